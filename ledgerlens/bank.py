@@ -110,7 +110,9 @@ class RawBank(Bank):
 
     @cached_property
     def history(self) -> DataFrame:
-        return stage(self.table("transactions").drop("description"), "history")
+        typed = cleaning.first_copies(self.raw("transactions"), "transactions")
+        stored = stage(typed.drop(schemas.SOURCE_SEQ, "description"), "history")
+        return cleaning.with_transaction_flags(stored, self.cut_off)
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -11,8 +11,9 @@ from ledgerlens.schemas import MONEY, MONEY_TOTAL
 _PLAIN_NUMERAL = r"^-?\d++(?:\.\d++)?\z"
 _ANY_NUMERAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
-# Smaller than the last digit of any decimal type.
+# Beyond the last digit, and beyond the first, of any decimal type.
 _VANISHING = 1e-40
+_ENORMOUS = 1e40
 
 # Holds any total of money or of rates.
 _OPERAND = "decimal(36,6)"
@@ -26,9 +27,10 @@ def parse_number(text: ColumnOrName, decimal_type: str = MONEY) -> Column:
     """
     text = as_column(text)
     numeral = F.translate(text, ", ", "")
-    # Rounding a value such as 1e-999999999 as a decimal would write out all of its digits.
-    vanishes = F.abs(numeral.try_cast("double")) < _VANISHING
-    tidied = F.when(numeral.rlike(_ANY_NUMERAL), F.when(vanishes, "0").otherwise(numeral))
+    # Reading 1e-999999999 or 1e999999999 as a decimal would write out all of its digits.
+    size = F.abs(numeral.try_cast("double"))
+    bounded = F.when(size < _VANISHING, "0").when(size < _ENORMOUS, numeral)
+    tidied = F.when(numeral.rlike(_ANY_NUMERAL), bounded)
     return F.when(text.rlike(_PLAIN_NUMERAL), text).otherwise(tidied).try_cast(decimal_type)
 
 

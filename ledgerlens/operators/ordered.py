@@ -3,11 +3,12 @@
 ``Window.partitionBy(account)`` sends an account's whole history to one task, and a payout
 account can hold a third of the bank's rows, perhaps all at one instant. ``OrderedGroups``
 samples the rows, cuts each large group into consecutive slices of its own order, and runs the
-window per slice. What a slice needs to know about the slices before it, a subtotal or their
-last few values, is computed separately and broadcast. Ordinary groups are one slice and pay
-nothing for this.
+window per slice. The result is always that of the plain window:
 
-The cuts only balance the work: wherever they fall, the result is that of the plain window.
+* For running totals, each slice is handed the subtotal of the slices before it.
+* For lags, the last rows of each slice are also copied to the start of the next.
+
+Ordinary groups are one slice and pay nothing for either.
 """
 
 from __future__ import annotations
@@ -22,16 +23,14 @@ from pyspark.sql.types import ArrayType
 
 from ledgerlens.functions.columns import ColumnOrName
 from ledgerlens.operators import sizing
-from ledgerlens.operators.dedup import first_rows
 from ledgerlens.operators.joins import attach_by_group, key_hash_in
 
-# These two bound the sample, the cuts and the broadcast carry-over by the number of shuffle
+# These two bound the sample, the cuts and the broadcast subtotals by the number of shuffle
 # partitions, whatever the number of rows.
 _SLICES_PER_PARTITION = 4
-_SAMPLED_ROWS_PER_SLICE = 32
+_SAMPLED_ROWS_PER_SLICE = 100
 
 _SLICE = "_slice"
-_GROUP = "_group"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -58,53 +57,71 @@ def running_max(value: ColumnOrName) -> Running:
     return Running(F.max, F.greatest, value)
 
 
+def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(F.struct(*keys).alias("_group"), *order)
+
+
 @dataclass(frozen=True)
 class _Cuts:
-    """The places where a new slice starts, as one sorted constant array."""
-
-    places: Column
-    count: int
-    in_cut_group: Column
+    """Where the large groups are cut.
 
-    def slice_after(self, is_passed: Callable[[Column], Column]) -> Column:
-        """Number a row's slice by a binary search of the cuts; 0 in groups that are not cut."""
-        steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
+    Attributes:
+        marks: A sorted constant array with two places per cut: where the rows start that are
+            copied across it, and the cut itself.
+    """
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = is_passed(F.get(self.places, passed + step - 1))
-            return F.when(reached, passed + step).otherwise(passed)
+    marks: Column
+    mark_count: int
+    in_cut_group: Column
 
-        return F.when(self.in_cut_group, F.aggregate(steps, F.lit(0), advance) + 1).otherwise(0)
+    def count_passed(
+        self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Add the number of marks that each row has passed; 0 in groups that are not cut.
 
+        It is a binary search with one projection per step, which stays in generated code.
+        """
+        rows, passed = rows.withColumn(name, F.lit(0)), F.col(name)
+        rows = rows.withColumn("_is_cut", self.in_cut_group)
+        for bit in reversed(range(self.mark_count.bit_length())):
+            reached = F.col("_is_cut") & is_passed(F.get(self.marks, passed + (2**bit - 1)))
+            rows = rows.withColumn(name, passed + F.when(reached, 2**bit).otherwise(0))
+        return rows.drop("_is_cut")
 
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.xxhash64(*keys).alias(_GROUP), *order)
 
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int = 0
+) -> _Cuts | None:
+    """Choose cuts from a sample, so that no slice is much larger than a fair share of the rows.
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Choose cuts from a sample so that no slice is much larger than a fair share of the rows."""
+    Sampled rows are real rows, so going back ``overlap`` of them from a cut is sure to take in
+    the ``overlap`` rows before it.
+    """
     if sizing.too_small_for_skew(rows):
         return None
     spark = rows.sparkSession
     fair_share = rows.count() // (sizing.shuffle_partitions(spark) * _SLICES_PER_PARTITION)
     slice_rows = max(fair_share, sizing.hot_group_rows(spark))
-    sampled_per_slice = min(slice_rows, _SAMPLED_ROWS_PER_SLICE)
+    per_slice = max(min(slice_rows, _SAMPLED_ROWS_PER_SLICE), 2 * overlap)
 
     sample = rows.select(_place(keys, order).alias("place")).where(
-        f"pmod(xxhash64(place), {slice_rows // sampled_per_slice}) = 0"
+        f"pmod(xxhash64(place), {max(1, slice_rows // per_slice)}) = 0"
     )
-    rank = F.row_number().over(Window.partitionBy(f"place.{_GROUP}").orderBy("place"))
-    cuts = sample.withColumn("rank", rank).where(f"rank % {sampled_per_slice} = 0")
+    in_group = "over (partition by place._group order by place)"
+    cuts = sample.selectExpr(
+        "place", f"row_number() {in_group} as rank", f"lag(place, {overlap}) {in_group} as start"
+    ).where(f"rank % {per_slice} = 0")
+    marks = F.expr("sort_array(flatten(collect_list(array(start, place))))")
     found = cuts.agg(
-        F.count("*").alias("total"),
-        F.collect_set(f"place.{_GROUP}").alias("groups"),
-        F.to_json(F.sort_array(F.collect_list("place")), _JSON_OPTIONS).alias("places"),
-    ).first()
-    if not found.total:
+        F.count("*").alias("cuts"),
+        F.expr("collect_set(xxhash64(place._group)) as groups"),
+        F.to_json(marks, _JSON_OPTIONS).alias("marks"),
+    ).collect()[0]
+    if not found.cuts:
         return None
     array_type = ArrayType(sample.schema["place"].dataType)
-    places = F.from_json(F.lit(found.places), array_type, _JSON_OPTIONS)
-    return _Cuts(places, found.total, key_hash_in(keys, found.groups))
+    constant = F.from_json(F.lit(found.marks), array_type, _JSON_OPTIONS)
+    return _Cuts(constant, 2 * found.cuts, key_hash_in(keys, found.groups))
 
 
 @dataclass(frozen=True)
@@ -123,19 +140,38 @@ class OrderedGroups:
     _cuts: _Cuts | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        lags: Mapping[str, tuple[str, int]] | None = None,
+    ) -> OrderedGroups:
         """Sample ``rows`` and slice its large groups.
 
         Args:
             rows: Read more than once, so it should be stored, staged or cheaply derived.
             keys: The grouping columns. Null is a group like any other.
             order: Columns to sort by, ascending with nulls first. They must leave no ties.
+            lags: Columns to add, each the value of a column some number of rows earlier.
         """
-        cuts = _find_cuts(rows, keys, order)
-        if cuts:
-            place = _place(keys, order)
-            rows = rows.withColumn(_SLICE, cuts.slice_after(lambda cut: cut <= place))
-        return cls(rows, keys, order, cuts)
+        lags = lags or {}
+        cuts = _find_cuts(rows, keys, order, max((back for _, back in lags.values()), default=0))
+        groups = cls(rows, keys, order, cuts)
+        lagged = {name: F.lag(*lag).over(groups._within_slice) for name, lag in lags.items()}
+        if not cuts:
+            return replace(groups, _sliced=rows.withColumns(lagged))
+
+        place = _place(keys, order)
+        rows = cuts.count_passed(rows, "_marks", lambda mark: mark <= place)
+        own_slice = F.expr("_marks div 2")
+        if lags:
+            with_copies = F.expr("explode(sequence(_marks div 2, (_marks + 1) div 2))")
+            rows = rows.withColumn(_SLICE, with_copies).withColumns(lagged)
+            rows = rows.where(F.col(_SLICE) == own_slice)
+        else:
+            rows = rows.withColumn(_SLICE, own_slice)
+        return replace(groups, _sliced=rows.drop("_marks"))
 
     @property
     def rows(self) -> DataFrame:
@@ -155,39 +191,13 @@ class OrderedGroups:
         if not self._cuts:
             return replace(self, _sliced=rows)
 
-        carried = {name: f"_carried_{name}" for name in totals}
-        subtotals = self._cut_groups.groupBy(*self._slice_keys).agg(
-            *(total.aggregate(total.value).alias(carried[name]) for name, total in totals.items())
-        )
-        earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        carry_over = subtotals.withColumns(
-            {
-                carried[name]: total.aggregate(carried[name]).over(earlier)
-                for name, total in totals.items()
-            }
-        )
-        merged = self._attach(rows, carry_over).withColumns(
-            {name: total.merge(F.col(name), F.col(carried[name])) for name, total in totals.items()}
-        )
-        return replace(self, _sliced=merged.drop(*carried.values()))
-
-    def with_lags(self, column: str, offsets: Mapping[str, int]) -> OrderedGroups:
-        """Add, under each name, the value that ``column`` has that many rows earlier."""
-        lags = {name: F.lag(column, back).over(self._within_slice) for name, back in offsets.items()}
-        if not self._cuts:
-            return replace(self, _sliced=self._sliced.withColumns(lags))
-
-        rows = self._sliced.withColumns({**lags, "_row": F.row_number().over(self._within_slice)})
-        rows = self._attach(rows, self._values_before_slice(column, max(offsets.values())))
-        completed = rows.withColumns(
-            {
-                name: F.when(F.col("_row") > back, F.col(name)).otherwise(
-                    F.try_element_at("_values_before", F.col("_row") - (back + 1))
-                )
-                for name, back in offsets.items()
-            }
-        )
-        return replace(self, _sliced=completed.drop("_row", "_values_before"))
+        carried = {f"_carried_{name}": total for name, total in totals.items()}
+        rows = attach_by_group(rows, F.broadcast(self._before_each_slice(carried)), self._slice_keys)
+        merged = {
+            name: total.merge(F.col(name), F.col(f"_carried_{name}"))
+            for name, total in totals.items()
+        }
+        return replace(self, _sliced=rows.withColumns(merged).drop(*carried))
 
     def with_group_columns(self, table: DataFrame) -> OrderedGroups:
         """Left-join a table with one row per group, without shuffling the rows again.
@@ -198,11 +208,11 @@ class OrderedGroups:
         if sizing.fits_broadcast(table):
             table = F.broadcast(table)
         elif self._cuts:
-            group = F.xxhash64(*keys)
-            first = self._cuts.slice_after(lambda cut: cut[_GROUP] < group)
-            last = self._cuts.slice_after(lambda cut: cut[_GROUP] <= group)
-            table = table.withColumn(_SLICE, F.explode(F.sequence(first, last)))
-            keys = self._slice_keys
+            group = F.struct(*keys)
+            table = self._cuts.count_passed(table, "_first", lambda mark: mark["_group"] < group)
+            table = self._cuts.count_passed(table, "_last", lambda mark: mark["_group"] <= group)
+            slices = F.expr("explode(sequence(_first div 2, _last div 2))")
+            table, keys = table.withColumn(_SLICE, slices).drop("_first", "_last"), self._slice_keys
         return replace(self, _sliced=self._sliced.join(table, list(keys), "left"))
 
     @property
@@ -213,25 +223,15 @@ class OrderedGroups:
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys).orderBy(*self._order)
 
-    @property
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(_SLICE)
-
-    @property
-    def _cut_groups(self) -> DataFrame:
-        return self._sliced.where(self._cuts.in_cut_group)
-
-    def _attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Broadcast one row per slice of the cut groups: at most two per cut."""
-        return attach_by_group(rows, F.broadcast(per_slice), self._slice_keys)
-
-    def _values_before_slice(self, column: str, count: int) -> DataFrame:
-        """For each slice, an array that ends with the ``count`` values just before it."""
-        backwards = [F.desc(name) for name in self._order]
-        last_rows = first_rows(self._cut_groups, self._slice_keys, backwards, count)
-        entry = F.struct(F.struct(*self._order).alias("place"), F.col(column).alias("value"))
-        tails = last_rows.groupBy(*self._slice_keys).agg(
-            F.sort_array(F.collect_list(entry))["value"].alias("tail")
+    def _before_each_slice(self, totals: Mapping[str, Running]) -> DataFrame:
+        """The totals over all earlier slices, for the cut groups: at most two rows per cut."""
+        subtotals = (
+            self._sliced.where(self._cuts.in_cut_group)
+            .groupBy(*self._slice_keys)
+            .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+        )
+        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        return subtotals.withColumns(
+            {name: total.aggregate(name).over(earlier) for name, total in totals.items()}
         )
-        earlier_tails = F.collect_list("tail").over(self._across_slices.rowsBetween(-count, -1))
-        return tails.select(*self._slice_keys, F.flatten(earlier_tails).alias("_values_before"))

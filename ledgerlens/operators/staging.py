@@ -48,5 +48,6 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, and return them as a table without lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    # Building dictionaries takes a third of the write, and pays off only for files that are kept.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -46,7 +46,7 @@ def score_transactions(
     limit, timelines, ceilings = run_together(
         transactions.sparkSession,
         lambda: high_amount(transactions, settings),
-        lambda: account_timelines(transactions),
+        lambda: _timelines(transactions, settings),
         lambda: usual_ceilings(transactions, settings),
     )
     return _apply_rules(timelines, origins, Baselines(ceilings, limit), settings)
@@ -59,21 +59,25 @@ def score_against(
     settings: ScoringRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score like ``score_transactions``, but against baselines that were drawn elsewhere."""
-    return _apply_rules(account_timelines(transactions), origins, baselines, settings)
+    return _apply_rules(_timelines(transactions, settings), origins, baselines, settings)
+
+
+def _timelines(transactions: DataFrame, settings: ScoringRules) -> OrderedGroups:
+    return account_timelines(transactions, {"burst_start": settings.burst_max_count})
 
 
 def _apply_rules(
     timelines: OrderedGroups, origins: DataFrame, baselines: Baselines, settings: ScoringRules
 ) -> DataFrame:
     evidence = (
-        timelines.with_lags("transaction_date", {"burst_start": settings.burst_max_count})
-        .with_group_columns(origins)
+        timelines.with_group_columns(origins)
         .with_group_columns(baselines.ceilings)
         .rows.withColumn("burst_start", of_known_origin("burst_start"))
     )
     flags = rules.rule_flags(settings, baselines.high_amount)
     flagged = evidence.withColumns({rules.RULES[name].column: flag for name, flag in flags.items()})
-    return with_score(flagged, settings).select(*timelines.rows.columns, *SCORE_COLUMNS)
+    own_columns = (name for name in timelines.rows.columns if name != "burst_start")
+    return with_score(flagged, settings).select(*own_columns, *SCORE_COLUMNS)
 
 
 def with_score(flagged: DataFrame, settings: ScoringRules = DEFAULT_RULES) -> DataFrame:

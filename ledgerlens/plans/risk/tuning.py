@@ -27,8 +27,7 @@ def score_variants(
         transactions.sparkSession, variants, lambda name: high_amount(transactions, variants[name])
     )
     lags = {f"{name}_burst": settings.burst_max_count for name, settings in variants.items()}
-    timelines = account_timelines(transactions).with_lags("transaction_date", lags)
-    timelines = timelines.with_group_columns(origins)
+    timelines = account_timelines(transactions, lags).with_group_columns(origins)
     scores, verdicts = {}, {}
     for name, settings in variants.items():
         ceiling = f"{name}_ceiling"

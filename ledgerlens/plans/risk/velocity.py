@@ -4,6 +4,8 @@ An account's transactions are ordered by time and then by id. Rows without a dat
 paying account have no place in that order.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,16 @@ ORIGIN = "account_origin_id"
 TIME = "transaction_date"
 
 
-def account_timelines(transactions: DataFrame) -> OrderedGroups:
+def account_timelines(transactions: DataFrame, earlier_times: Mapping[str, int]) -> OrderedGroups:
     """Each paying account's transactions in order.
 
     Undated rows sort first and have no time to pass on, so they never affect a dated row.
+
+    Args:
+        earlier_times: Columns to add, each with the time of the transaction that many rows back.
     """
-    return OrderedGroups.of(transactions, [ORIGIN], [TIME, ID])
+    lags = {name: (TIME, back) for name, back in earlier_times.items()}
+    return OrderedGroups.of(transactions, [ORIGIN], [TIME, ID], lags)
 
 
 def of_known_origin(column: str) -> Column:
@@ -34,12 +40,9 @@ def of_known_origin(column: str) -> Column:
 
 def transaction_gaps(transactions: DataFrame) -> DataFrame:
     """The time of the same account's previous transaction, and the minutes since."""
-    timelines = account_timelines(transactions.select(ID, ORIGIN, TIME))
-    return (
-        timelines.with_lags(TIME, {"prev_time": 1})
-        .rows.withColumn("prev_time", of_known_origin("prev_time"))
-        .withColumn("gap_minutes", dates.minutes_between("prev_time", TIME))
-    )
+    timelines = account_timelines(transactions.select(ID, ORIGIN, TIME), {"prev_time": 1})
+    gaps = timelines.rows.withColumn("prev_time", of_known_origin("prev_time"))
+    return gaps.withColumn("gap_minutes", dates.minutes_between("prev_time", TIME))
 
 
 def trailing_counts(transactions: DataFrame, minutes: int = 60) -> DataFrame:
@@ -66,8 +69,8 @@ def trailing_counts(transactions: DataFrame, minutes: int = 60) -> DataFrame:
 
 def burst_hits(transactions: DataFrame, settings: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """The transactions that fire the burst rule."""
-    timelines = account_timelines(transactions.dropna(subset=[ORIGIN, TIME]))
-    lagged = timelines.with_lags(TIME, {"burst_start": settings.burst_max_count}).rows
+    placed = transactions.dropna(subset=[ORIGIN, TIME])
+    lagged = account_timelines(placed, {"burst_start": settings.burst_max_count}).rows
     return lagged.where(rule_burst("burst_start", settings.burst_minutes)).drop("burst_start")
 
 
@@ -76,10 +79,8 @@ def burst_episodes(transactions: DataFrame, settings: ScoringRules = DEFAULT_RUL
     rows = transactions.select(ID, ORIGIN, TIME, "account_destination_id", "amount")
     hits = stage(burst_hits(rows, settings), "burst-hits")
     follows_a_hit = rule_burst("previous_hit", settings.burst_minutes)
-    in_episodes = (
-        account_timelines(hits)
-        .with_lags(TIME, {"previous_hit": 1})
-        .with_running({"first_hit": running_max(F.when(~follows_a_hit, F.col(TIME)))})
+    in_episodes = account_timelines(hits, {"previous_hit": 1}).with_running(
+        {"first_hit": running_max(F.when(~follows_a_hit, F.col(TIME)))}
     )
     return in_episodes.rows.groupBy(ORIGIN, "first_hit").agg(
         F.max(TIME).alias("last_hit"),

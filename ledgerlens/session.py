@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS: Mapping[str, str] = {
     # Joins salt their hottest keys themselves; this lets Spark split the next hottest too.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # One refresh generates more classes than the default 100, and many of them recur.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -8,13 +8,14 @@ import csv
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.functions.text import null_if_missing
+from ledgerlens.functions.text import MISSING_MARKERS, null_if_missing
 from ledgerlens.operators.joins import lookup, union_all
 from ledgerlens.schemas import SOURCE_SEQ, Layout
 from ledgerlens.sources import files
@@ -36,6 +37,13 @@ class InputError(ValueError):
     """A delivery lacks a file or a column."""
 
 
+class _Header(NamedTuple):
+    """A file's column names, folded by ``_fold``, and the line ending that it uses."""
+
+    names: tuple[str, ...]
+    line_ending: str
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of headed CSV files, one per task."""
     files.replacing_writer(rows).options(**_DIALECT).csv(path)
@@ -49,9 +57,9 @@ def read_export(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def export_header(spark: SparkSession, path: str) -> str | None:
+def export_header(spark: SparkSession, path: str) -> str:
     """Return the header line as it stands in an export's first file."""
-    return files.first_line(spark, min(spark.read.text(path).inputFiles()))
+    return files.first_line(spark, unquote(min(spark.read.text(path).inputFiles()))).rstrip()
 
 
 def find_input(spark: SparkSession, raw_dir: str, table: str) -> str:
@@ -101,18 +109,16 @@ def read_csv(
     if not files.exists(spark, path):
         raise InputError(f"The input {path} is absent")
     by_header = _files_by_header(spark, path)
-    unnumbered = SOURCE_SEQ in layout and all(_fold(SOURCE_SEQ) not in h for h in by_header)
-    columns = [name for name in layout if not (unnumbered and name == SOURCE_SEQ)]
-
-    parts = []
-    for header, uris in by_header.items():
-        part = _read_as_text(spark, uris, header, columns, multi_line or unnumbered)
-        parts.append(part.select(*columns, *(_position_columns() if unnumbered else [])))
-    text = union_all(parts)
-    if unnumbered:
-        text = _number_rows(text, sorted(uri for uris in by_header.values() for uri in uris))
-
-    def typed(name: str, kind: str):
+    is_numbered = any(_fold(SOURCE_SEQ) in header.names for header in by_header)
+    if is_numbered or SOURCE_SEQ not in layout:
+        text = union_all(
+            _read_as_text(spark, uris, header, list(layout), multi_line).select(*layout)
+            for header, uris in by_header.items()
+        )
+    else:
+        text = _read_and_number(spark, by_header, [name for name in layout if name != SOURCE_SEQ])
+
+    def typed(name: str, kind: str) -> Column:
         if kind == schemas.TEXT:
             return F.col(name) if keep_markers else null_if_missing(name)
         return _whole_number(name)
@@ -120,31 +126,32 @@ def read_csv(
     return text.select(*(typed(name, kind).alias(name) for name, kind in layout.items()))
 
 
-def _whole_number(name: str):
+def _whole_number(name: str) -> Column:
     """Read an id. Tools that hold ids with gaps as floats write ``17.0``; other junk is an error."""
-    tidied = F.regexp_replace(null_if_missing(name), r"\.0*\z", "")
-    strict = F.when(tidied.isNotNull(), F.coalesce(tidied.try_cast(schemas.ID), _refuse(name)))
-    return F.coalesce(F.col(name).try_cast(schemas.ID), strict)
-
-
-def _refuse(name: str):
-    return F.raise_error(F.concat(F.lit(f"The column {name} holds no whole number: "), name))
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(
+        f"""case when {name} not in ({markers}) then coalesce(
+            try_cast({name} as bigint),
+            try_cast(regexp_replace({name}, '[.]0*$', '') as bigint),
+            raise_error('The column {name} holds no whole number: ' || {name})) end"""
+    )
 
 
 def _fold(name: str) -> str:
     return name.strip().replace("_", "").lower()
 
 
-def _files_by_header(spark: SparkSession, path: str) -> Mapping[tuple[str, ...], list[str]]:
+def _files_by_header(spark: SparkSession, path: str) -> Mapping[_Header, list[str]]:
     """Group the data files by header. Spark alone would apply one file's header to them all."""
     uris = sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles())
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         lines = pool.map(lambda uri: files.first_line(spark, unquote(uri)), uris)
     by_header = defaultdict(list)
     for uri, line in zip(uris, lines):
-        if line is not None:
-            names = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
-            by_header[tuple(map(_fold, names))].append(uri)
+        if line:
+            content = line.rstrip("\r\n")
+            names = next(csv.reader([content.removeprefix(_BYTE_ORDER_MARK)]))
+            by_header[_Header(tuple(map(_fold, names)), line[len(content) :] or "\n")].append(uri)
     if not by_header:
         raise InputError(f"The input {path} has no file with a header")
     return by_header
@@ -153,27 +160,35 @@ def _files_by_header(spark: SparkSession, path: str) -> Mapping[tuple[str, ...],
 def _read_as_text(
     spark: SparkSession,
     uris: Sequence[str],
-    header: Sequence[str],
+    header: _Header,
     columns: Sequence[str],
     multi_line: bool,
 ) -> DataFrame:
-    absent = [name for name in columns if _fold(name) not in header]
+    paths = [unquote(uri) for uri in uris]
+    absent = [name for name in columns if _fold(name) not in header.names]
     if absent:
-        raise InputError(f"The file {unquote(uris[0])} lacks the columns {', '.join(absent)}")
-    name_at = {header.index(_fold(name)): name for name in columns}
-    in_file_order = [name_at.get(index, f"_unused_{index}") for index in range(len(header))]
+        raise InputError(f"The file {paths[0]} lacks the columns {', '.join(absent)}")
+    name_at = {header.names.index(_fold(name)): name for name in columns}
+    in_file_order = [name_at.get(index, f"_unused_{index}") for index in range(len(header.names))]
     reader = spark.read.schema(schemas.ddl(dict.fromkeys(in_file_order, schemas.TEXT)))
-    return reader.options(**_DIALECT).csv([unquote(uri) for uri in uris], multiLine=multi_line)
-
+    # Left to guess the line ending, the reader would also rewrite it inside quoted values.
+    return reader.options(**_DIALECT).csv(
+        [files.literally(path) for path in paths], multiLine=multi_line, lineSep=header.line_ending
+    )
 
-def _position_columns():
-    """A row's file, and a number that rises through that file because one task reads it all."""
-    file_path = F.parse_url("_metadata.file_path", F.lit("PATH"))
-    in_task = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
-    return [file_path.alias("_file"), in_task.alias("_row")]
 
-
-def _number_rows(rows: DataFrame, uris: Sequence[str]) -> DataFrame:
-    starts = [(urlsplit(uri).path, rank << _ROW_NUMBER_BITS) for rank, uri in enumerate(uris)]
-    file_starts = rows.sparkSession.createDataFrame(starts, "_file string, _start bigint")
-    return lookup(rows, file_starts, "_file").withColumn(SOURCE_SEQ, F.expr("_start + _row"))
+def _read_and_number(
+    spark: SparkSession, by_header: Mapping[_Header, list[str]], columns: Sequence[str]
+) -> DataFrame:
+    """Give each file its own range of numbers. They rise through it because one task reads it."""
+    file_path = F.parse_url("_metadata.file_path", F.lit("PATH")).alias("_file")
+    in_task = (F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)).alias("_row")
+    rows = union_all(
+        _read_as_text(spark, uris, header, columns, True).select(*columns, file_path, in_task)
+        for header, uris in by_header.items()
+    )
+    paths = sorted(urlsplit(uri).path for uris in by_header.values() for uri in uris)
+    listed = F.split(F.lit("\n".join(paths)), "\n")
+    ranks = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("_rank", "_file"))
+    place = F.expr(f"string(shiftleft(bigint(_rank), {_ROW_NUMBER_BITS}) + _row)")
+    return lookup(rows, ranks, "_file").withColumn(SOURCE_SEQ, place)

@@ -1,9 +1,14 @@
 """Looking at files through Hadoop's file system API, so that any storage Spark reads will do."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_LINE = r"[^\r\n]*\r?\n?"
+_MAX_LINE_LENGTH = 1_000_000
+
 
 def _locate(spark: SparkSession, path: str):
     """Return the file system that holds ``path``, and the path as Hadoop's own type."""
@@ -30,8 +35,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found)
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """Read the first line of a possibly compressed UTF-8 file; ``None`` if the file is empty."""
+def literally(path: str) -> str:
+    """Escape a path, so that readers do not take it for a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """Read the first line, with its line ending, of a possibly compressed UTF-8 file."""
     jvm = spark._jvm
     file_system, hadoop_path = _locate(spark, path)
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
@@ -40,7 +50,7 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     try:
         if codec is not None:
             stream = codec.createInputStream(stream)
-        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        return jvm.java.util.Scanner(stream, "UTF-8").findWithinHorizon(_LINE, _MAX_LINE_LENGTH)
     finally:
         stream.close()
 
@@ -54,12 +64,10 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(hadoop_path)
 
 
-def replacing_writer(rows: DataFrame):
+def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     """Return a writer that replaces its target and marks it once every file is in place."""
-    writer = rows.write.mode("overwrite")
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").option(
-        "partitionOverwriteMode", "static"
-    )
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -1,5 +1,7 @@
 """Baselines that a batch run stores, so that the stream scores against the same ones every day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ledgerlens.concurrency import run_together
 from ledgerlens.plans.risk.baselines import Baselines, account_baselines, high_amount
 from ledgerlens.schemas import COUNT, ID, MONEY, Layout
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
+from ledgerlens.sources.stores import MissingTableError
 from ledgerlens.sources.warehouse import Warehouse
 
 _ACCOUNTS_TABLE = "frozen_account_baselines"
@@ -43,3 +46,14 @@ def frozen_baselines(warehouse: Warehouse) -> Baselines:
     accounts = warehouse.read_table(_ACCOUNTS_TABLE, _ACCOUNTS)
     limit = warehouse.read_table(_LIMIT_TABLE, _LIMIT).first().high_amount
     return Baselines(accounts.select("account_origin_id", "usual_ceiling"), limit)
+
+
+def baselines_of_feed(
+    warehouse: Warehouse, history: Callable[[], DataFrame], settings: ScoringRules = DEFAULT_RULES
+) -> Baselines:
+    """Freeze baselines on a feed's first start, and find the same ones after every restart."""
+    try:
+        return frozen_baselines(warehouse)
+    except MissingTableError:
+        freeze_baselines(history(), warehouse, settings)
+        return frozen_baselines(warehouse)

@@ -14,11 +14,10 @@ from ledgerlens.functions.dates import midnight
 from ledgerlens.operators.staging import scratch_path
 from ledgerlens.settings import session_cut_off, start_of_year
 from ledgerlens.sources import parquet
-from ledgerlens.sources.stores import MissingTableError
 from ledgerlens.sources.warehouse import Warehouse
 from ledgerlens.streaming.alerts import BurstAlerts, FraudAlerts
 from ledgerlens.streaming.feed import LiveTable, TransactionFeed
-from ledgerlens.streaming.frozen import freeze_baselines, frozen_baselines
+from ledgerlens.streaming.frozen import baselines_of_feed
 from ledgerlens.streaming.totals import AccountBaselines, BranchDailyTotals, QualityCounters
 
 
@@ -86,10 +85,6 @@ def stream_score_transactions(
     """Raise fraud alerts against baselines that the first run freezes from earlier years' rows."""
     bank = open_export(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or scratch_path(spark, "feed"))
-    try:
-        baselines = frozen_baselines(warehouse)
-    except MissingTableError:
-        history_ends = midnight(frozen_before or start_of_year(bank.cut_off))
-        freeze_baselines(bank.history.where(F.col("transaction_date") < history_ends), warehouse)
-        baselines = frozen_baselines(warehouse)
+    is_earlier = F.col("transaction_date") < midnight(frozen_before or start_of_year(bank.cut_off))
+    baselines = baselines_of_feed(warehouse, lambda: bank.history.where(is_earlier))
     return _follow(spark, data_dir, warehouse.folder, FraudAlerts(bank.origins, baselines))

@@ -1,0 +1,42 @@
+"""Every ready-made query of the library, and a way to check many of them at once."""
+
+import inspect
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+import pytest
+
+from ledgerlens.jobs import queries as jobs
+from ledgerlens.plans.cleaning import queries as cleaning
+from ledgerlens.plans.dashboard import queries as dashboard
+from ledgerlens.plans.flows import queries as flows
+from ledgerlens.plans.learning import queries as learning
+from ledgerlens.plans.quality import queries as quality
+from ledgerlens.plans.reporting import queries as reporting
+from ledgerlens.plans.risk import queries as risk
+from ledgerlens.streaming import queries as streaming
+
+QUERIES = {
+    name: function
+    for module in (cleaning, quality, risk, flows, reporting, dashboard, learning, jobs, streaming)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+@contextmanager
+def checked_together(
+    request: pytest.FixtureRequest, check: Callable[[str], None]
+) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for the query of every selected test that uses the requesting fixture.
+
+    On small data a query spends most of its time being planned, so several can run side by side.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names: Iterable[str] = (item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
