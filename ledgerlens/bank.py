@@ -1,19 +1,17 @@
 """A bank's clean and scored tables, either derived from a raw export or read from storage.
 
-KPIs, views and analyses take a ``Bank`` and so run unchanged on both. Tables are only read or
-computed when they are first asked for.
+KPIs, views and analyses take a ``Bank`` and so run unchanged on both.
 """
 
-from __future__ import annotations
-
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import date
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
+from ledgerlens.concurrency import run_together
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.cleaning import tables as cleaning
 from ledgerlens.plans.risk import scoring
@@ -23,9 +21,11 @@ from ledgerlens.sources.warehouse import Warehouse
 
 
 class Bank(ABC):
-    """The tables that every report starts from."""
+    """The tables that every report starts from. Each is built once, when first asked for."""
 
-    spark: SparkSession
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._tables: dict[str, DataFrame] = {}
 
     @abstractmethod
     def clean_table(self, name: str) -> DataFrame:
@@ -37,7 +37,9 @@ class Bank(ABC):
 
     def table(self, name: str) -> DataFrame:
         """A clean table for analysis. It may lack the orphan flags, which cost a join."""
-        return self.clean_table(name)
+        if name not in self._tables:
+            self._tables[name] = self._table_for_analysis(name)
+        return self._tables[name]
 
     @cached_property
     def history(self) -> DataFrame:
@@ -54,6 +56,9 @@ class Bank(ABC):
         """What the fraud rules need to know about each paying account."""
         return scoring.origin_accounts(self.table("accounts"), self.table("account_statuses"))
 
+    def _table_for_analysis(self, name: str) -> DataFrame:
+        return self.clean_table(name)
+
 
 class RawBank(Bank):
     """Cleans and scores a raw export on demand.
@@ -70,23 +75,41 @@ class RawBank(Bank):
         cut_off: date,
         rules: ScoringRules = DEFAULT_RULES,
     ) -> None:
-        self.spark = spark
-        self.raw = raw
+        super().__init__(spark)
+        self.raw = cache(raw)
         self.cut_off = cut_off
         self.rules = rules
 
     def clean_table(self, name: str) -> DataFrame:
-        match name:
-            case "accounts":
-                return cleaning.clean_accounts(self.raw(name), self.raw("customers"), self.cut_off)
-            case "loans":
-                return cleaning.clean_loans(self.raw(name), self.raw("accounts"))
-            case "transactions":
-                accounts = self.raw("accounts")
-                return cleaning.clean_transactions(self.raw(name), accounts, self.cut_off)
-        return self.table(name)
+        if name not in cleaning.ORPHAN_FLAGS:
+            return self.table(name)
+        parent = self.raw(cleaning.ORPHAN_FLAGS[name].parent)
+        flagged = cleaning.with_orphan_flags(self.table(name), name, parent, self.raw(name))
+        return flagged.select(*schemas.CLEAN[name])
 
-    def table(self, name: str) -> DataFrame:
+    def scored_table(self) -> DataFrame:
+        return self._score(lambda: stage(self.clean_table("transactions"), "transactions"))
+
+    @cached_property
+    def history(self) -> DataFrame:
+        typed = cleaning.first_copies(self.raw("transactions"), "transactions")
+        stored = stage(typed.drop(schemas.SOURCE_SEQ, "description"), "history")
+        return cleaning.with_transaction_flags(stored, self.cut_off)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return self._score(lambda: self.history)
+
+    @cached_property
+    def origins(self) -> DataFrame:
+        accounts, statuses = self.table("accounts"), self.table("account_statuses")
+        return stage(scoring.origin_accounts(accounts, statuses), "origins")
+
+    def _score(self, stage_transactions: Callable[[], DataFrame]) -> DataFrame:
+        transactions, origins = run_together(self.spark, stage_transactions, lambda: self.origins)
+        return scoring.score_transactions(transactions, origins, self.rules)
+
+    def _table_for_analysis(self, name: str) -> DataFrame:
         raw = self.raw(name)
         match name:
             case "addresses":
@@ -96,34 +119,19 @@ class RawBank(Bank):
             case "customers":
                 return cleaning.clean_customers(raw, self.cut_off)
             case "accounts":
-                return cleaning.typed_accounts(raw, self.cut_off)
+                return cleaning.clean_accounts(raw, self.cut_off)
             case "loans":
-                return cleaning.first_copies(raw, name).drop(schemas.SOURCE_SEQ)
+                return cleaning.clean_loans(raw)
             case "transactions":
-                typed = cleaning.first_copies(raw, name).drop(schemas.SOURCE_SEQ)
-                return cleaning.with_transaction_flags(typed, self.cut_off)
+                return cleaning.clean_transactions(raw, self.cut_off)
         return raw
 
-    def scored_table(self) -> DataFrame:
-        transactions = stage(self.clean_table("transactions"), "transactions")
-        return scoring.score_transactions(transactions, self.origins, self.rules)
-
-    @cached_property
-    def history(self) -> DataFrame:
-        typed = cleaning.first_copies(self.raw("transactions"), "transactions")
-        stored = stage(typed.drop(schemas.SOURCE_SEQ, "description"), "history")
-        return cleaning.with_transaction_flags(stored, self.cut_off)
-
-    @cached_property
-    def scores(self) -> DataFrame:
-        return scoring.score_transactions(self.history, self.origins, self.rules)
-
 
 class StoredBank(Bank):
     """Reads what the batch jobs stored in a warehouse."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.spark = warehouse.spark
+        super().__init__(warehouse.spark)
         self.warehouse = warehouse
 
     def clean_table(self, name: str) -> DataFrame:

@@ -83,7 +83,9 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     """Follow arriving raw transactions, and keep alerts and totals current in the folder 'feed'."""
     spark, bank = warehouse.spark, StoredBank(warehouse)
     folder = f"{warehouse.folder}/feed"
-    baselines = frozen.baselines_of_feed(Warehouse(spark, folder), lambda: bank.history, options.rules)
+    baselines = frozen.baselines_of_feed(
+        Warehouse(spark, folder), lambda: bank.history, options.rules
+    )
     live_tables = [
         alerts.FraudAlerts(bank.origins, baselines, options.rules),
         alerts.BurstAlerts(options.rules),
@@ -153,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     def add(name: str, run: Command, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=groups, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(name, parents=groups, help=run.__doc__)
         command.add_argument("--output-dir", required=True, help="the folder of tables and exports")
         command.set_defaults(run=run)
         return command

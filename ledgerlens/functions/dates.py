@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import ColumnOrName, as_column, holds
-from ledgerlens.schemas import TIME
+from ledgerlens.schemas import TIMESTAMP
 
 # The years 1678 to 2261. Anything outside is a placeholder such as 9999-12-31.
 _YEAR = r"(2[01]\d\d|1[7-9]\d\d|167[89]|16[89]\d|22[0-5]\d|226[01])"
@@ -38,7 +38,7 @@ def date_readings(text: ColumnOrName) -> DateReadings:
 
     def read(pattern: str, iso_order: str) -> Column:
         iso_text = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_order))
-        return iso_text.try_cast(TIME)
+        return iso_text.try_cast(TIMESTAMP)
 
     return DateReadings(
         year_first=read(_YEAR_FIRST, "$1-$2-$3 $4"),
@@ -61,15 +61,15 @@ def parse_timestamp(
     any_format = F.coalesce(
         readings.year_first,
         *(reversed(year_last) if day_first else year_last),
-        *(F.try_to_timestamp(text, F.lit(pattern)).cast(TIME) for pattern in extra_formats),
+        *(F.try_to_timestamp(text, F.lit(pattern)).cast(TIMESTAMP) for pattern in extra_formats),
     )
     # Nearly all values are ISO already and need no rewriting.
-    return F.when(text.rlike(_ISO), text.try_cast(TIME)).otherwise(any_format)
+    return F.when(text.rlike(_ISO), text.try_cast(TIMESTAMP)).otherwise(any_format)
 
 
 def midnight(day: date) -> Column:
     """The start of a day."""
-    return F.lit(day.isoformat()).cast(TIME)
+    return F.lit(day.isoformat()).cast(TIMESTAMP)
 
 
 def minutes(count: int) -> Column:

@@ -132,7 +132,7 @@ def database_table_round_trip(
 def rescore_after_new_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_from: date | None = None
 ) -> DataFrame:
-    """Store the scores of earlier years, add this year's rows, and list the old scores that move."""
+    """Store the scores of earlier years, add this year's rows, and list the scores that move."""
     bank = open_export(spark, data_dir)
     transactions = stage(bank.clean_table("transactions"), "transactions")
     is_old = holds(F.col("transaction_date") < midnight(new_from or start_of_year(bank.cut_off)))

@@ -18,7 +18,12 @@ from ledgerlens.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "audit_constraints"
-AUDIT: Layout = {"table_name": TEXT, "constraint_kind": TEXT, "column_name": TEXT, "violations": COUNT}
+AUDIT: Layout = {
+    "table_name": TEXT,
+    "constraint_kind": TEXT,
+    "column_name": TEXT,
+    "violations": COUNT,
+}
 
 ACCEPTED_TABLE = "transactions_accepted"
 QUARANTINE_TABLE = "transactions_quarantined"

@@ -63,14 +63,16 @@ def salted_join(
 ) -> DataFrame:
     """Join with the ``hot`` keys' facts spread over all partitions and their table rows copied.
 
-    Any salt gives the same result. It is a hash of the row and not a random number, so a task
-    that runs again after an executor is lost sends each row where it went the first time.
+    Any salt gives the same result. It is a hash and not a random number, so a task that runs
+    again after an executor is lost sends each row where it went the first time. It hashes only
+    the row's other ids, if it has any, so that unused columns can still be pruned.
     """
     if not hot:
         return facts.join(table, list(keys), how)
     partitions = sizing.shuffle_partitions(facts.sparkSession)
     salts = F.when(key_hash_in(keys, hot), partitions * 4).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
+    other_ids = [name for name, kind in facts.dtypes if kind == "bigint" and name not in keys]
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(*(other_ids or facts.columns)), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import lookup
+
 
 def commonest_near_match(
     counts: DataFrame, within: Sequence[str], text: str, count: str
@@ -22,17 +24,25 @@ def commonest_near_match(
     Returns:
         The same rows with ``match`` and ``match_count``. Ties go to the lowest text.
     """
-    gaps = counts.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) as _gap")
-    # A digest, so that a long text costs the shuffle no more per gap than a short one.
-    pattern = F.expr(
-        f"unhex(md5(concat(left({text}, _gap div 2), substr({text}, (_gap + 1) div 2 + 1))))"
+    gaps = _with_rivals_in_length(counts, within, text).selectExpr(
+        "*", f"explode(sequence(0, if(_has_rival, 2 * length({text}), 0))) as _gap"
     )
-    filed = gaps.withColumns({"_pattern": pattern, "_position": F.expr("_gap div 2")})
+    pattern = [F.expr(f"left({text}, _gap div 2)"), F.expr(f"substr({text}, (_gap + 3) div 2)")]
     candidate = F.struct((-F.col(count)).alias("rarity"), F.col(text).alias("text"))
-    best_of_pattern = F.min(candidate).over(Window.partitionBy(*within, "_position", "_pattern"))
     best = (
-        filed.withColumn("_best", best_of_pattern)
+        gaps.withColumn("_best", F.min(candidate).over(Window.partitionBy(*within, *pattern)))
         .groupBy(*counts.columns)
         .agg(F.min("_best").alias("_best"))
     )
     return best.selectExpr(*counts.columns, "_best.text as match", "-_best.rarity as match_count")
+
+
+def _with_rivals_in_length(counts: DataFrame, within: Sequence[str], text: str) -> DataFrame:
+    """Flag the texts that another one comes within one character of in length.
+
+    The rest can match nothing, which spares a stray, very long text its many patterns.
+    """
+    measured = counts.withColumn("_length", F.length(text))
+    nearby = measured.selectExpr(*within, "explode(sequence(_length - 1, _length + 1)) as _length")
+    crowded = nearby.groupBy(*within, "_length").agg((F.count("*") > 1).alias("_has_rival"))
+    return lookup(measured, crowded, [*within, "_length"])

@@ -192,7 +192,8 @@ class OrderedGroups:
             return replace(self, _sliced=rows)
 
         carried = {f"_carried_{name}": total for name, total in totals.items()}
-        rows = attach_by_group(rows, F.broadcast(self._before_each_slice(carried)), self._slice_keys)
+        earlier_slices = F.broadcast(self._before_each_slice(carried))
+        rows = attach_by_group(rows, earlier_slices, self._slice_keys)
         merged = {
             name: total.merge(F.col(name), F.col(f"_carried_{name}"))
             for name, total in totals.items()

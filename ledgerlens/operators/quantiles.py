@@ -97,8 +97,9 @@ def estimated_quantiles(column: str, levels: Sequence[float], accuracy: int) ->
     The sketch works on doubles, which blur the cents of very large amounts, so estimates are
     held within the true minimum and maximum.
     """
+
+    def within_range(estimate: Column) -> Column:
+        return F.greatest(F.min(column), F.least(F.max(column), estimate.cast("decimal(38,2)")))
+
     estimates = F.percentile_approx(F.col(column).cast("double"), list(levels), accuracy)
-    lowest, highest = F.min(column), F.max(column)
-    return F.transform(
-        estimates, lambda estimate: F.greatest(lowest, F.least(highest, estimate.cast("decimal(38,2)")))
-    )
+    return F.transform(estimates, within_range)

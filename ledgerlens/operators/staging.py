@@ -8,6 +8,9 @@ Spark knows its true size.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +18,8 @@ from ledgerlens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, files.TemporaryFolder] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _lock = threading.Lock()
 
 
@@ -34,14 +38,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in a folder that this application makes and removes when it ends."""
+    """Return an unused path that lasts as long as the application, or the ``scratch_scope``."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            folder = f"{shared_folder(spark)}/ledgerlens-{uuid.uuid4().hex}"
-            files.make_temporary_folder(spark, folder)
-            _application_folders[application] = folder
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+            _application_folders[application] = files.TemporaryFolder(spark, shared_folder(spark))
+    return _application_folders[application].path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so a long-running job does not pile up.
+
+    Whatever has to outlast the block must be stored somewhere else before then.
+    """
+    folder = files.TemporaryFolder(spark, _application_folder(spark))
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

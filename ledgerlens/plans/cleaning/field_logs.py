@@ -42,7 +42,7 @@ def text_changes(bank: RawBank) -> DataFrame:
 def parsed_dates(bank: RawBank) -> DataFrame:
     """How every date was read, and whether reading it day first would give another date."""
     readings = date_readings("raw_value")
-    fields = _fields(bank, schemas.TIME).withColumns(
+    fields = _fields(bank, schemas.TIMESTAMP).withColumns(
         {
             "parsed_value": parse_timestamp("raw_value"),
             "month_first": readings.month_first,

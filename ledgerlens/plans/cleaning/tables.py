@@ -1,10 +1,14 @@
 """The cleaning recipe of each raw table.
 
 Only repeats are removed. Missing, unreadable, negative, future and orphan values stay, as nulls
-or with a flag, so that every total can still be traced to the delivery.
+or with a flag, so that every total can still be traced to the delivery. The orphan flags need a
+second table and are a step of their own, ``with_orphan_flags``.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
@@ -20,22 +24,35 @@ from ledgerlens.schemas import SOURCE_SEQ
 # Free text that reports group by, and that is therefore filled and put in title case.
 NAME_COLUMNS = ("street", "city", "country", "first_name", "last_name")
 
-# For each table with orphan flags: its parent table, and the column behind each flag.
+
+class OrphanCheck(NamedTuple):
+    """A table's parent table, and for each orphan flag the column that it checks."""
+
+    parent: str
+    flags: Mapping[str, str]
+
+
 ORPHAN_FLAGS = {
-    "accounts": ("customers", {"is_orphan_customer": "customer_id"}),
-    "loans": ("accounts", {"is_orphan_account": "account_id"}),
-    "transactions": (
+    "accounts": OrphanCheck("customers", {"is_orphan_customer": "customer_id"}),
+    "loans": OrphanCheck("accounts", {"is_orphan_account": "account_id"}),
+    "transactions": OrphanCheck(
         "accounts",
         {"origin_orphan": "account_origin_id", "destination_orphan": "account_destination_id"},
     ),
 }
 
 
+def orphan_flags(table: str) -> Mapping[str, str]:
+    """A table's orphan flags, if it has any, each with the column that it checks."""
+    return ORPHAN_FLAGS[table].flags if table in ORPHAN_FLAGS else {}
+
+
+@cache
 def clean_value(column: str, kind: str) -> Column:
-    """Read one raw column as its declared type."""
-    if kind == schemas.ID:
+    """Read one raw column as its declared type. The large expression is built only once."""
+    if kind == schemas.KEY:
         return as_column(column)
-    if kind == schemas.TIME:
+    if kind == schemas.TIMESTAMP:
         return dates.parse_timestamp(column)
     if kind == schemas.TEXT:
         return standard_name(column) if column in NAME_COLUMNS else normalize_text(column)
@@ -46,7 +63,7 @@ def typed_rows(raw: DataFrame, table: str) -> DataFrame:
     """Read the text columns of a raw table as dates, numbers and tidy text. All rows stay."""
     columns = schemas.TYPED[table].items()
     return raw.withColumns(
-        {name: clean_value(name, kind) for name, kind in columns if kind != schemas.ID}
+        {name: clean_value(name, kind) for name, kind in columns if kind != schemas.KEY}
     )
 
 
@@ -101,23 +118,17 @@ def clean_customers(raw: DataFrame, cut_off: date) -> DataFrame:
     return customers.withColumn("date_of_birth", dates.null_future_dates("date_of_birth", cut_off))
 
 
-def typed_accounts(raw: DataFrame, cut_off: date) -> DataFrame:
+def clean_accounts(raw: DataFrame, cut_off: date) -> DataFrame:
     """One typed row per account, with no opening date in the future."""
     accounts = first_copies(raw, "accounts").drop(SOURCE_SEQ)
     return accounts.withColumn("opening_date", dates.null_future_dates("opening_date", cut_off))
 
 
-def clean_accounts(raw: DataFrame, customers: DataFrame, cut_off: date) -> DataFrame:
-    """One typed row per account, flagged if its owner is unknown."""
-    return with_orphan_flags(typed_accounts(raw, cut_off), "accounts", customers, raw)
-
-
-def clean_loans(raw: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One typed row per loan, flagged if its account is unknown. Future dates are normal here."""
-    return with_orphan_flags(first_copies(raw, "loans").drop(SOURCE_SEQ), "loans", accounts, raw)
+def clean_loans(raw: DataFrame) -> DataFrame:
+    """One typed row per loan. Its dates may lie in the future."""
+    return first_copies(raw, "loans").drop(SOURCE_SEQ)
 
 
-def clean_transactions(raw: DataFrame, accounts: DataFrame, cut_off: date) -> DataFrame:
-    """One typed row per transaction, with its integrity flags and calendar fields."""
-    checked = with_orphan_flags(first_copies(raw, "transactions"), "transactions", accounts, raw)
-    return with_transaction_flags(checked, cut_off).select(*schemas.CLEAN["transactions"])
+def clean_transactions(raw: DataFrame, cut_off: date) -> DataFrame:
+    """One typed row per transaction, with its flags and calendar fields."""
+    return with_transaction_flags(first_copies(raw, "transactions").drop(SOURCE_SEQ), cut_off)

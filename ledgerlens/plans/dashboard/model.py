@@ -146,7 +146,8 @@ class DashboardModel:
             rows = self._groups(selection)
         for result in results:
             if not set(by) <= set(result.columns):
-                rows = attach_by_group(rows, result, [name for name in by if name in result.columns])
+                grain = [name for name in by if name in result.columns]
+                rows = attach_by_group(rows, result, grain)
         return rows.select(*by, *map(m.measure_column, measures))
 
     def _results(self, needed: Sequence[str], selection: _Selection) -> Iterator[DataFrame]:
@@ -207,7 +208,8 @@ class DashboardModel:
         # No row has both a loan status and a transaction's attributes, so each group of
         # transactions is shown beside each of the few statuses that its accounts' loans have.
         shared = selection.restricted_to(m.reachable_attributes(m.ACCOUNTS)).by
-        statuses = occurring_in(m.LOANS).groupBy(*shared).agg(F.collect_set("statut_pret").alias("_all"))
+        loan_groups = occurring_in(m.LOANS).groupBy(*shared)
+        statuses = loan_groups.agg(F.collect_set("statut_pret").alias("_all"))
         beside = attach_by_group(occurring_in(m.TRANSACTIONS), statuses, shared)
         return beside.withColumn("statut_pret", F.explode_outer("_all")).drop("_all")
 

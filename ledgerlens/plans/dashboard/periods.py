@@ -42,7 +42,8 @@ def period_amounts(
             days = _shifted_days(calendar, period, _MONTHS_BACK[name])
             amounts = daily.selectExpr(*groups, "date_key as _day", f"total_amount as {name}")
             parts.append(amounts.join(days, "_day"))
-    return union_all(parts).groupBy(*period, *groups).agg(*(money_sum(m).alias(m) for m in measures))
+    sums = (money_sum(name).alias(name) for name in measures)
+    return union_all(parts).groupBy(*period, *groups).agg(*sums)
 
 
 def _grid(

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.fields import DESTINATION, ORIGIN
 from ledgerlens.functions.numbers import money_sum, or_zero
 from ledgerlens.operators.graphs import connected_components, personalized_pagerank
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk.rules import is_suspect
 
-ORIGIN = "account_origin_id"
-DESTINATION = "account_destination_id"
-
 
 def suspect_rings(scored: DataFrame) -> DataFrame:
     """Group the accounts that suspect transactions link, however long the chain.

@@ -7,16 +7,13 @@ analyses instead lay the two out in one timeline and carry the answer along it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.fields import DESTINATION, ID, ORIGIN, TIME
 from ledgerlens.functions import dates
 from ledgerlens.operators.joins import lookup, union_all
 from ledgerlens.operators.ordered import OrderedGroups, running_min
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk.rules import is_suspect
 
-ID = "transaction_id"
-ORIGIN = "account_origin_id"
-DESTINATION = "account_destination_id"
-TIME = "transaction_date"
 SOURCE = "source_transaction_id"
 
 _MOVEMENT = [ID, ORIGIN, DESTINATION, "amount", TIME]

@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.concurrency import run_together
+from ledgerlens.fields import ORIGIN
 from ledgerlens.functions.numbers import log_scale, or_zero
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.ordered import OrderedGroups, running_sum
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk.rules import is_suspect
 
-ORIGIN = "account_origin_id"
-
 # The bank-wide habits weigh as much as this many of an account's own transactions.
 _PRIOR_ROWS = 5
 # Amounts follow a Student t on a log scale: its heavy tail keeps one amount from deciding all.
@@ -56,7 +55,7 @@ def anomaly_scores(scored: DataFrame) -> DataFrame:
         judged = lookup(judged, of_habit, [ORIGIN, habit], skewed_like=rows)
 
     parts = {reason: or_zero(f"{reason}_surprise") for reason in ["amount", *habits]}
-    reasons = (F.struct(part.alias("size"), F.lit(name).alias("name")) for name, part in parts.items())
+    reasons = (F.struct(parts[name].alias("size"), F.lit(name).alias("name")) for name in parts)
     return judged.select(
         *_SHOWN,
         "is_suspected_fraud",
@@ -85,7 +84,8 @@ def _level_sums(rows: DataFrame) -> DataFrame:
 
 def _amount_surprise(levels: DataFrame) -> Column:
     """How far a row's log amount lies from the rest of its account's, in either direction."""
-    count, total, squares = levels.agg(*map(F.sum, ["levels", "level_sum", "level_squares"])).first()
+    whole_bank = levels.agg(F.sum("levels"), F.sum("level_sum"), F.sum("level_squares"))
+    count, total, squares = whole_bank.first()
     if not count:
         return F.lit(0.0)
     level, others = F.col("level"), F.col("levels") - 1 + _PRIOR_ROWS

@@ -58,7 +58,8 @@ def suspect_probabilities(scored: DataFrame, test_from: date) -> Predictions:
     )
     examples = stage(examples, "screen-examples")
     merged = examples.where("is_training").groupBy(*features, LABEL).agg(F.count("*").alias(WEIGHT))
-    screen = fit_classifier(stage(merged, "screen-training"), list(features), LABEL, _PRIOR_DEVIATION)
+    training = stage(merged, "screen-training")
+    screen = fit_classifier(training, list(features), LABEL, _PRIOR_DEVIATION)
     rated = screen.with_probability(examples.where("not is_training"), PROBABILITY)
     rows = stage(rated.select("transaction_id", LABEL, PROBABILITY), "screen-probabilities")
     return Predictions(rows, measure_quality(rows, LABEL, PROBABILITY))

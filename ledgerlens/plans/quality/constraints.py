@@ -1,4 +1,4 @@
-"""The star schema's key, not-null, reference and length rules, checked as an audit.
+"""The star schema's primary-key, not-null, foreign-key and length rules, checked as an audit.
 
 Parquet enforces none of them, and a load that stopped at the first violation would hide all the
 others. So rows are loaded as they are and the violations are counted.
@@ -93,9 +93,11 @@ def check_constraints(clean: Callable[[str], DataFrame]) -> DataFrame:
     broken_pointers = (
         orphan_references(clean)
         .where("missing_id is not null")
-        .selectExpr("table_name", "'foreign_key ' || column_name as issue", "row_count as issue_count")
+        .withColumn("issue", F.expr("'foreign_key ' || column_name"))
+        .withColumnRenamed("row_count", "issue_count")
     )
-    counted = union_all([*(_own_rules(table, clean(table)) for table in STAR_NAMES), broken_pointers])
+    own_rules = (_own_rules(table, clean(table)) for table in STAR_NAMES)
+    counted = union_all([*own_rules, broken_pointers])
     rules = counted.groupBy("table_name", "issue").agg(F.sum("issue_count").alias("violations"))
     return rules.replace(dict(STAR_NAMES), subset="table_name").selectExpr(
         "table_name",

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.bank import open_export
-from ledgerlens.plans.quality import constraints, deliveries, reconciliation, report, spelling
+from ledgerlens.plans.quality import (
+    chronology,
+    constraints,
+    deliveries,
+    reconciliation,
+    report,
+    spelling,
+)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +47,8 @@ def city_typo_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's monthly figures against the summary view's, with every gap explained."""
     return reconciliation.reconcile_monthly_totals(open_export(spark, data_dir))
+
+
+def date_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, accounts and transactions whose dates contradict each other."""
+    return chronology.date_order_conflicts(open_export(spark, data_dir))

@@ -7,7 +7,7 @@ and means and percentages are rounded once, half away from zero.
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -46,7 +46,7 @@ def _account_holders(bank: Bank) -> DataFrame:
 
 
 def _loans_by_status(bank: Bank) -> DataFrame:
-    """Loan subtotals per status id, with a null ``status_name`` for unknown ids."""
+    """Loan subtotals per known status."""
     per_id = (
         bank.table("loans")
         .groupBy("loan_status_id")
@@ -57,12 +57,12 @@ def _loans_by_status(bank: Bank) -> DataFrame:
             F.count("interest_rate").alias("rates"),
         )
     )
-    return per_id.join(bank.table("loan_statuses"), "loan_status_id", "left")
+    return per_id.join(bank.table("loan_statuses"), "loan_status_id")
 
 
-def _share_of_all_statuses(count: str) -> Column:
-    """A status's share of all rows, over one row per status name and one for the unknown."""
-    return percentage(count, F.sum(count).over(Window.partitionBy()), _PERCENT)
+def _share_of(count: str, table: DataFrame) -> Column:
+    """A count as a percentage of all the table's rows, also those that no group shows."""
+    return percentage(count, table.agg(F.count("*")).scalar(), _PERCENT)
 
 
 def portfolio_overview(bank: Bank) -> DataFrame:
@@ -96,11 +96,10 @@ def account_status_share(bank: Bank) -> DataFrame:
     """Each status's share of all accounts. Those of unknown status stay in the divisor."""
     return (
         _balances(bank, "account_status_id")
-        .join(bank.table("account_statuses"), "account_status_id", "left")
+        .join(bank.table("account_statuses"), "account_status_id")
         .groupBy(F.col("status_name").alias("statut_compte"))
         .agg(F.sum("accounts").alias("nb_comptes"))
-        .withColumn("pct_du_total", _share_of_all_statuses("nb_comptes"))
-        .where("statut_compte is not null")
+        .withColumn("pct_du_total", _share_of("nb_comptes", bank.table("accounts")))
         .orderBy(F.desc("nb_comptes"))
     )
 
@@ -116,8 +115,7 @@ def loan_portfolio(bank: Bank) -> DataFrame:
             money_sum("principal").alias("encours_total"),
             mean_rate.alias("taux_interet_moyen_pct"),
         )
-        .withColumn("pct_du_portefeuille", _share_of_all_statuses("nb_prets"))
-        .where("statut_pret is not null")
+        .withColumn("pct_du_portefeuille", _share_of("nb_prets", bank.table("loans")))
         .orderBy(F.desc("encours_total"))
     )
 
@@ -126,7 +124,7 @@ def npl_ratio(bank: Bank) -> DataFrame:
     """The non-performing share of the principal of all loans with a known status."""
     bad_principal = or_zero(F.sum(F.when(is_non_performing(), F.col("principal"))))
     ratio = percentage(bad_principal, F.sum("principal"), MONEY_TOTAL)
-    return _loans_by_status(bank).where("status_name is not null").agg(ratio.alias("npl_ratio_pct"))
+    return _loans_by_status(bank).agg(ratio.alias("npl_ratio_pct"))
 
 
 def monthly_transactions(bank: Bank) -> DataFrame:

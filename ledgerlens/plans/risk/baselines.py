@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.fields import ORIGIN
 from ledgerlens.functions.dates import month_label, month_start
 from ledgerlens.functions.numbers import or_zero
 from ledgerlens.operators.joins import lookup
@@ -17,8 +18,6 @@ from ledgerlens.plans.risk import rules
 from ledgerlens.schemas import MONEY
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
 
-ORIGIN = "account_origin_id"
-
 
 class Baselines(NamedTuple):
     """What the two amount rules compare a transaction with.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.bank import Bank
+from ledgerlens.fields import ORIGIN
 from ledgerlens.functions.numbers import money_sum, or_zero
 from ledgerlens.functions.text import full_name
 from ledgerlens.operators.joins import lookup, union_all
@@ -12,8 +13,6 @@ from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk.credit import is_non_performing
 from ledgerlens.plans.risk.rules import fired_rules, is_suspect
 
-ORIGIN = "account_origin_id"
-
 
 def suspect_case_list(bank: Bank) -> DataFrame:
     """Each branch's suspects in working order, with the rules that fired and the customer.

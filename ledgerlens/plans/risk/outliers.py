@@ -7,6 +7,7 @@ included. That uses hindsight, and lets one huge amount hide others.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.fields import ID, ORIGIN, TIME
 from ledgerlens.operators.dedup import first_rows
 from ledgerlens.operators.joins import lookup, union_all
 from ledgerlens.operators.moments import MOMENTS, moment_sums, moment_terms, with_statistics
@@ -14,10 +15,6 @@ from ledgerlens.operators.ordered import OrderedGroups, running_max, running_sum
 from ledgerlens.operators.staging import stage
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
 
-ID = "transaction_id"
-ORIGIN = "account_origin_id"
-TIME = "transaction_date"
-
 # How many different amounts of one account a single pass of the trimming walks through.
 AMOUNTS_PER_PASS = 1000
 

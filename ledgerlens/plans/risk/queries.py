@@ -50,6 +50,11 @@ def burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return velocity.burst_episodes(open_export(spark, data_dir).history)
 
 
+def likely_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that repeat another's accounts and amount within ten minutes, under a new id."""
+    return velocity.likely_double_payments(open_export(spark, data_dir).history)
+
+
 def prior_history_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts that were outliers given only what their account had paid before."""
     return outliers.prior_history_outliers(open_export(spark, data_dir).history)
@@ -87,6 +92,11 @@ def rule_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.rule_combinations(open_export(spark, data_dir).scores)
 
 
+def monthly_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule fires per month, and how many verdicts hang on it."""
+    return tuning.monthly_rule_impact(open_export(spark, data_dir).scores)
+
+
 def review_sample_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty transactions from every score level, in a draw that an auditor can repeat."""
     scores = open_export(spark, data_dir).scores

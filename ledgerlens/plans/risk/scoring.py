@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.concurrency import run_together
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.ordered import OrderedGroups
+from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk import rules
 from ledgerlens.plans.risk.baselines import Baselines, high_amount, usual_ceilings
 from ledgerlens.plans.risk.velocity import account_timelines, of_known_origin
@@ -47,7 +48,7 @@ def score_transactions(
         transactions.sparkSession,
         lambda: high_amount(transactions, settings),
         lambda: _timelines(transactions, settings),
-        lambda: usual_ceilings(transactions, settings),
+        lambda: stage(usual_ceilings(transactions, settings), "ceilings"),
     )
     return _apply_rules(timelines, origins, Baselines(ceilings, limit), settings)
 

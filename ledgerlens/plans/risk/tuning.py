@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.concurrency import for_each
+from ledgerlens.fields import ORIGIN, SCORE
+from ledgerlens.functions.dates import month_label, month_start
 from ledgerlens.functions.numbers import fraction, money_sum, or_zero
 from ledgerlens.operators.dedup import first_rows
 from ledgerlens.operators.joins import union_all
@@ -13,16 +15,13 @@ from ledgerlens.plans.risk import rules
 from ledgerlens.plans.risk.baselines import high_amount, usual_ceilings
 from ledgerlens.plans.risk.velocity import account_timelines, of_known_origin
 from ledgerlens.schemas import MONEY_TOTAL
-from ledgerlens.settings import ScoringRules
-
-ORIGIN = "account_origin_id"
-SCORE = "fraud_risk_score"
+from ledgerlens.settings import DEFAULT_RULES, ScoringRules
 
 
 def score_variants(
     transactions: DataFrame, origins: DataFrame, variants: Mapping[str, ScoringRules]
 ) -> DataFrame:
-    """Score under several settings in one shuffle, adding ``<name>_score`` and ``<name>_verdict``."""
+    """Add ``<name>_score`` and ``<name>_verdict`` for several settings, in one shuffle."""
     limits = for_each(
         transactions.sparkSession, variants, lambda name: high_amount(transactions, variants[name])
     )
@@ -54,36 +53,37 @@ def changed_verdicts(
 def threshold_sweep(scored: DataFrame, step: int = 5, cap: int = 100) -> DataFrame:
     """The alerts, money and accounts that each threshold from 0 to ``cap`` would put under review.
 
-    Each row is counted once, at its own level, and each account once, at its highest. Summing
-    those few levels from the top down gives every threshold's figures.
+    Each row is counted once, at its own score, and each account once, at its highest. Only those
+    few subtotals are then compared with the thresholds.
     """
-    level = F.least(F.floor(F.col(SCORE) / step), F.lit(cap // step)) * step
-    per_account = scored.groupBy(ORIGIN, level.cast("int").alias("threshold")).agg(
+    per_account = scored.groupBy(ORIGIN, SCORE).agg(
         F.count("*").alias("rows"), F.sum("amount").alias("amount")
     )
-    highest = F.max("threshold").over(Window.partitionBy(ORIGIN))
-    is_highest = F.isnotnull(ORIGIN) & (F.col("threshold") == highest)
-    every_level = scored.sparkSession.range(0, cap + 1, step, 1).selectExpr("int(id) as threshold")
-    levels = (
-        union_all([per_account.withColumn("is_highest", is_highest), every_level])
-        .groupBy("threshold")
+    highest = F.max(SCORE).over(Window.partitionBy(ORIGIN))
+    per_score = (
+        per_account.withColumn("is_highest", F.isnotnull(ORIGIN) & (F.col(SCORE) == highest))
+        .groupBy(SCORE)
         .agg(
-            or_zero(F.sum("rows")).alias("rows"),
+            F.sum("rows").alias("rows"),
             F.sum("amount").alias("amount"),
             F.count_if("is_highest").alias("accounts"),
         )
     )
-    from_the_top = Window.orderBy(F.desc("threshold"))
-    everything = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    alerts = F.sum("rows").over(from_the_top)
-    sweep = levels.select(
-        "threshold",
-        alerts.alias("alert_count"),
-        fraction(alerts, F.sum("rows").over(everything)).alias("alert_rate"),
-        or_zero(F.sum("amount").over(from_the_top)).cast(MONEY_TOTAL).alias("alert_amount"),
-        F.sum("accounts").over(from_the_top).alias("account_count"),
+    # The blank row keeps every threshold in the result when there are no transactions.
+    compared = union_all([per_score, scored.sparkSession.range(1, numPartitions=1)]).withColumn(
+        "threshold", F.explode(F.sequence(F.lit(0), F.lit(cap), F.lit(step)))
     )
-    return sweep.where("threshold >= 0").orderBy("threshold")
+
+    def of_alerts(subtotal: str) -> Column:
+        return or_zero(F.sum(F.when(F.col(SCORE) >= F.col("threshold"), F.col(subtotal))))
+
+    sweep = compared.groupBy("threshold").agg(
+        of_alerts("rows").alias("alert_count"),
+        fraction(of_alerts("rows"), F.sum("rows")).alias("alert_rate"),
+        of_alerts("amount").cast(MONEY_TOTAL).alias("alert_amount"),
+        of_alerts("accounts").alias("account_count"),
+    )
+    return sweep.orderBy("threshold")
 
 
 def rule_combinations(scored: DataFrame) -> DataFrame:
@@ -97,6 +97,31 @@ def rule_combinations(scored: DataFrame) -> DataFrame:
     return combinations.select(rules.fired_rules().alias("fired_rules"), "*").drop(*flags)
 
 
+def monthly_rule_impact(scored: DataFrame, settings: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Per month and rule: its hits, the suspects among them, and those that it alone tipped over.
+
+    A rule that fires often but is rarely decisive costs attention and changes few verdicts.
+    """
+    flags = rules.stored_flags()
+    dated = scored.where("transaction_date is not null")
+    pointed = dated.withColumn("points", rules.points(flags, settings.weights))
+
+    def impact(name: str) -> Column:
+        on_suspect = flags[name] & rules.is_suspect()
+        falls_short = F.col("points") - settings.weights[name] < settings.threshold
+        return F.struct(
+            F.lit(rules.RULES[name].label).alias("regle"),
+            F.count_if(flags[name]).alias("hit_count"),
+            fraction(F.count_if(flags[name]), F.count("*")).alias("hit_rate"),
+            F.count_if(on_suspect).alias("suspect_count"),
+            F.count_if(on_suspect & falls_short).alias("decisive_count"),
+        )
+
+    months = pointed.groupBy(month_start("transaction_date").alias("month"))
+    impacts = months.agg(F.array(*map(impact, flags)).alias("rules"))
+    return impacts.select(month_label("month").alias("annee_mois"), F.inline("rules"))
+
+
 def review_sample(scored: DataFrame, per_score: int = 50) -> DataFrame:
     """A weighted sample from every score level, for an expert to check the rules on.
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.fields import ID, ORIGIN, TIME
 from ledgerlens.functions import dates
 from ledgerlens.functions.numbers import money_sum
 from ledgerlens.operators.ordered import OrderedGroups, running_max, running_sum
@@ -16,10 +17,6 @@ from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk.rules import rule_burst
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
 
-ID = "transaction_id"
-ORIGIN = "account_origin_id"
-TIME = "transaction_date"
-
 
 def account_timelines(transactions: DataFrame, earlier_times: Mapping[str, int]) -> OrderedGroups:
     """Each paying account's transactions in order.
@@ -55,10 +52,11 @@ def trailing_counts(transactions: DataFrame, minutes: int = 60) -> DataFrame:
     rows = transactions.select(ID, ORIGIN, TIME)
     placed = F.isnotnull(ORIGIN) & F.isnotnull(TIME)
     leaves = F.col("leaves")
+    event_time = F.when(leaves, F.col(TIME) + dates.minutes(minutes)).otherwise(F.col(TIME))
     events = (
         rows.where(placed)
         .withColumn("leaves", F.explode(F.lit([False, True])))
-        .withColumn(TIME, F.when(leaves, F.col(TIME) + dates.minutes(minutes)).otherwise(F.col(TIME)))
+        .withColumn(TIME, event_time)
     )
     counted = OrderedGroups.of(events, [ORIGIN], [TIME, "leaves", ID]).with_running(
         {"trailing_count": running_sum(F.when(leaves, -1).otherwise(1))}
@@ -88,3 +86,19 @@ def burst_episodes(transactions: DataFrame, settings: ScoringRules = DEFAULT_RUL
         money_sum("amount").alias("hit_amount"),
         F.count_distinct("account_destination_id").alias("destination_count"),
     )
+
+
+def likely_double_payments(transactions: DataFrame, within_minutes: int = 10) -> DataFrame:
+    """Payments that soon repeat an earlier one's accounts and amount under a new id.
+
+    Cleaning removes only repeated ids, so a payment that was submitted twice is counted twice.
+    """
+    same_payment = [ORIGIN, "account_destination_id", "amount"]
+    payments = transactions.select(ID, *same_payment, TIME).dropna().where("amount > 0")
+    lags = {"earlier_id": (ID, 1), "earlier_time": (TIME, 1)}
+    repeats = OrderedGroups.of(payments, same_payment, [TIME, ID], lags).rows
+    return (
+        repeats.where(F.col("earlier_time") >= F.col(TIME) - dates.minutes(within_minutes))
+        .withColumn("minutes_apart", dates.minutes_between("earlier_time", TIME))
+        .drop("earlier_time")
+    )

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 Layout = Mapping[str, str]
 
-ID = "bigint"
+KEY = "bigint"
 COUNT = "bigint"
 INT = "int"
 TEXT = "string"
 FLAG = "boolean"
 DATE = "date"
-TIME = "timestamp_ntz"
+TIMESTAMP = "timestamp_ntz"
 RATE = "decimal(9,6)"
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
@@ -52,64 +52,64 @@ def own_id(layout: Layout) -> str:
 
 
 LOOKUPS: Mapping[str, Layout] = {
-    "account_statuses": {"account_status_id": ID, "status_name": TEXT},
-    "account_types": {"account_type_id": ID, "type_name": TEXT},
-    "customer_types": {"customer_type_id": ID, "type_name": TEXT},
-    "loan_statuses": {"loan_status_id": ID, "status_name": TEXT},
-    "transaction_types": {"transaction_type_id": ID, "type_name": TEXT},
+    "account_statuses": {"account_status_id": KEY, "status_name": TEXT},
+    "account_types": {"account_type_id": KEY, "type_name": TEXT},
+    "customer_types": {"customer_type_id": KEY, "type_name": TEXT},
+    "loan_statuses": {"loan_status_id": KEY, "status_name": TEXT},
+    "transaction_types": {"transaction_type_id": KEY, "type_name": TEXT},
 }
 
 # The six delivered tables once their text has been read as dates and numbers.
 TYPED: Mapping[str, Layout] = {
-    "addresses": {"address_id": ID, "street": TEXT, "city": TEXT, "country": TEXT},
-    "branches": {"branch_id": ID, "branch_name": TEXT, "address_id": ID},
+    "addresses": {"address_id": KEY, "street": TEXT, "city": TEXT, "country": TEXT},
+    "branches": {"branch_id": KEY, "branch_name": TEXT, "address_id": KEY},
     "customers": {
-        "customer_id": ID,
+        "customer_id": KEY,
         "first_name": TEXT,
         "last_name": TEXT,
-        "date_of_birth": TIME,
-        "address_id": ID,
-        "customer_type_id": ID,
+        "date_of_birth": TIMESTAMP,
+        "address_id": KEY,
+        "customer_type_id": KEY,
     },
     "accounts": {
-        "account_id": ID,
-        "customer_id": ID,
-        "account_type_id": ID,
-        "account_status_id": ID,
+        "account_id": KEY,
+        "customer_id": KEY,
+        "account_type_id": KEY,
+        "account_status_id": KEY,
         "balance": MONEY,
-        "opening_date": TIME,
+        "opening_date": TIMESTAMP,
     },
     "loans": {
-        "loan_id": ID,
-        "account_id": ID,
-        "loan_status_id": ID,
+        "loan_id": KEY,
+        "account_id": KEY,
+        "loan_status_id": KEY,
         "principal_amount": MONEY,
         "interest_rate": RATE,
-        "start_date": TIME,
-        "estimated_end_date": TIME,
+        "start_date": TIMESTAMP,
+        "estimated_end_date": TIMESTAMP,
     },
     "transactions": {
-        "transaction_id": ID,
-        "account_origin_id": ID,
-        "account_destination_id": ID,
-        "transaction_type_id": ID,
+        "transaction_id": KEY,
+        "account_origin_id": KEY,
+        "account_destination_id": KEY,
+        "transaction_type_id": KEY,
         "amount": MONEY,
-        "transaction_date": TIME,
-        "branch_id": ID,
+        "transaction_date": TIMESTAMP,
+        "branch_id": KEY,
         "description": TEXT,
     },
 }
 
 # The same six tables as delivered: everything but the ids is text.
 RAW: Mapping[str, Layout] = {
-    table: {SOURCE_SEQ: ID, **{name: ID if kind == ID else TEXT for name, kind in layout.items()}}
+    table: {SOURCE_SEQ: KEY, **{name: KEY if kind == KEY else TEXT for name, kind in layout.items()}}
     for table, layout in TYPED.items()
 }
 
 INPUTS: Mapping[str, Layout] = {**LOOKUPS, **RAW}
 
 # Typed transactions that remember their place in the source, so that later copies can be judged.
-DELIVERED_TRANSACTIONS: Layout = {SOURCE_SEQ: ID, **TYPED["transactions"]}
+DELIVERED_TRANSACTIONS: Layout = {SOURCE_SEQ: KEY, **TYPED["transactions"]}
 
 CLEAN: Mapping[str, Layout] = {
     **LOOKUPS,
@@ -139,7 +139,7 @@ SCORE_COLUMNS: Layout = {
     "rule_r4_burst": FLAG,
     "origin_balance": MONEY,
     "rule_r5_drains_balance": FLAG,
-    "origin_status_id": ID,
+    "origin_status_id": KEY,
     "rule_r6_inactive_account": FLAG,
     "fraud_risk_score": INT,
     "is_suspected_fraud": INT,
@@ -167,14 +167,14 @@ CALENDAR: Layout = {
 
 VIEWS: Mapping[str, Layout] = {
     "vw_fact_transactions": {
-        "transaction_id": ID,
-        "transaction_date": TIME,
+        "transaction_id": KEY,
+        "transaction_date": TIMESTAMP,
         "annee_mois": TEXT,
         "amount": MONEY,
         "type_transaction": TEXT,
         "agence": TEXT,
-        "account_origin_id": ID,
-        "account_destination_id": ID,
+        "account_origin_id": KEY,
+        "account_destination_id": KEY,
         "is_weekend": FLAG,
         "is_night": FLAG,
         "is_self_transfer": FLAG,
@@ -182,9 +182,9 @@ VIEWS: Mapping[str, Layout] = {
         "is_suspected_fraud": INT,
     },
     "vw_dim_customer_360": {
-        "customer_id": ID,
+        "customer_id": KEY,
         "nom_complet": TEXT,
-        "date_of_birth": TIME,
+        "date_of_birth": TIMESTAMP,
         "type_client": TEXT,
         "ville": TEXT,
         "pays": TEXT,
@@ -192,22 +192,22 @@ VIEWS: Mapping[str, Layout] = {
         "balance_totale": MONEY_TOTAL,
     },
     "vw_dim_account": {
-        "account_id": ID,
-        "customer_id": ID,
+        "account_id": KEY,
+        "customer_id": KEY,
         "type_compte": TEXT,
         "statut_compte": TEXT,
         "balance": MONEY,
-        "opening_date": TIME,
+        "opening_date": TIMESTAMP,
     },
     "vw_fact_loans": {
-        "loan_id": ID,
-        "account_id": ID,
-        "customer_id": ID,
+        "loan_id": KEY,
+        "account_id": KEY,
+        "customer_id": KEY,
         "statut_pret": TEXT,
         "principal_amount": MONEY,
         "interest_rate": RATE,
-        "start_date": TIME,
-        "estimated_end_date": TIME,
+        "start_date": TIMESTAMP,
+        "estimated_end_date": TIMESTAMP,
     },
     "vw_kpi_monthly_summary": {
         "annee_mois": TEXT,

@@ -127,7 +127,7 @@ def read_csv(
 
 
 def _whole_number(name: str) -> Column:
-    """Read an id. Tools that hold ids with gaps as floats write ``17.0``; other junk is an error."""
+    """Read an id, also as ``17.0``, which some tools write. Any other junk is an error."""
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
     return F.expr(
         f"""case when {name} not in ({markers}) then coalesce(

@@ -1,6 +1,7 @@
 """Looking at files through Hadoop's file system API, so that any storage Spark reads will do."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -55,13 +56,22 @@ def first_line(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away with the application. An existing path is refused."""
-    file_system, hadoop_path = _locate(spark, path)
-    if file_system.exists(hadoop_path):
-        raise FileExistsError(path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
+class TemporaryFolder:
+    """A new folder with a random name, which goes away with the application at the latest.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/ledgerlens-{uuid.uuid4().hex}"
+        self._file_system, self._hadoop_path = _locate(spark, self.path)
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder and its contents now."""
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
 
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:

@@ -40,5 +40,6 @@ def with_definitions(statement: str) -> str:
         name = pending.pop()
         needs[name] = _reads(_statements()[name])
         pending += [other for other in needs[name] if other not in needs]
-    steps = [f"{name} AS (\n{_statements()[name]})" for name in TopologicalSorter(needs).static_order()]
+    in_order = TopologicalSorter(needs).static_order()
+    steps = [f"{name} AS (\n{_statements()[name]})" for name in in_order]
     return "WITH " + ",\n".join([*steps, f"result AS (\n{statement})"]) + "\nSELECT * FROM result"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.fields import ID, ORIGIN, TIME
 from ledgerlens.functions.dates import period_number
 from ledgerlens.operators.joins import lookup, union_all
 from ledgerlens.operators.staging import stage
@@ -23,10 +24,6 @@ from ledgerlens.settings import DEFAULT_RULES, ScoringRules
 from ledgerlens.sources.journal import SIGN, added, net_changes
 from ledgerlens.streaming.feed import LiveTable, MicroBatch
 
-ID = "transaction_id"
-ORIGIN = "account_origin_id"
-TIME = "transaction_date"
-
 _EVIDENCE = [ID, ORIGIN, TIME, "amount", "is_night", "is_self_transfer"]
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens import schemas
 from ledgerlens.concurrency import for_each
 from ledgerlens.jobs.incremental import first_copy_changes, transaction_table
+from ledgerlens.operators.staging import scratch_scope
 from ledgerlens.plans.cleaning import tables as cleaning
 from ledgerlens.schemas import SOURCE_SEQ, Layout
 from ledgerlens.sources.journal import JournalTable
@@ -85,11 +86,10 @@ class TransactionFeed:
         self.cut_off = cut_off
         self.accounts = accounts
         self.live_tables = live_tables
-        _, orphan_flags = cleaning.ORPHAN_FLAGS["transactions"]
         layout = {
             name: kind
-            for name, kind in {SOURCE_SEQ: schemas.ID, **schemas.CLEAN["transactions"]}.items()
-            if accounts is not None or name not in orphan_flags
+            for name, kind in {SOURCE_SEQ: schemas.KEY, **schemas.CLEAN["transactions"]}.items()
+            if accounts is not None or name not in cleaning.orphan_flags("transactions")
         }
         self._transactions = transaction_table(spark, f"{folder}/transactions", layout)
 
@@ -104,18 +104,12 @@ class TransactionFeed:
 
     def process(self, raw: DataFrame, number: int) -> None:
         """Apply one micro-batch to every table that does not have it yet."""
-        if _lacks(self._transactions, number):
-            arrivals = self._clean(raw)
-            self._transactions.commit(number, first_copy_changes(self._transactions, arrivals))
-        changes, transactions = self._transactions.changes(number), self._transactions.read()
-        batch = MicroBatch(number, self.cut_off, raw, changes, transactions)
-
-        def update(live: LiveTable) -> None:
-            table = self._stored(live)
-            if _lacks(table, number):
-                table.commit(number, live.changes(batch, table.read()))
-
-        for_each(self.spark, self.live_tables, update)
+        clean = self._transactions
+        with scratch_scope(self.spark):
+            if _lacks(clean, number):
+                clean.commit(number, first_copy_changes(clean, self._clean(raw)))
+            batch = MicroBatch(number, self.cut_off, raw, clean.changes(number), clean.read())
+            for_each(self.spark, self.live_tables, lambda live: self._update(live, batch))
 
     def transactions(self) -> DataFrame:
         """The clean table as it stands."""
@@ -125,6 +119,11 @@ class TransactionFeed:
         """A live table as it stands."""
         return live.present(self._stored(live).read())
 
+    def _update(self, live: LiveTable, batch: MicroBatch) -> None:
+        table = self._stored(live)
+        if _lacks(table, batch.number):
+            table.commit(batch.number, live.changes(batch, table.read()))
+
     def _stored(self, live: LiveTable) -> JournalTable:
         return JournalTable(self.spark, f"{self.folder}/{live.name}", live.layout, live.keys)
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.concurrency import run_together
 from ledgerlens.plans.risk.baselines import Baselines, account_baselines, high_amount
-from ledgerlens.schemas import COUNT, ID, MONEY, Layout
+from ledgerlens.schemas import COUNT, KEY, MONEY, Layout
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
 from ledgerlens.sources.stores import MissingTableError
 from ledgerlens.sources.warehouse import Warehouse
 
 _ACCOUNTS_TABLE = "frozen_account_baselines"
 _ACCOUNTS: Layout = {
-    "account_origin_id": ID,
+    "account_origin_id": KEY,
     "amount_count": COUNT,
     "mean_amount": "double",
     "std_amount": "double",

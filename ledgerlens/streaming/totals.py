@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.fields import ORIGIN
 from ledgerlens.functions.columns import all_of
 from ledgerlens.functions.numbers import or_zero
 from ledgerlens.operators.joins import lookup, union_all
@@ -12,13 +13,11 @@ from ledgerlens.operators.moments import MOMENTS, moment_terms, with_statistics
 from ledgerlens.operators.profiling import tally
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.quality.report import fault_flags, raw_fault_counts
-from ledgerlens.schemas import COUNT, DATE, ID, MONEY_TOTAL, TEXT, TIME
+from ledgerlens.schemas import COUNT, DATE, KEY, MONEY_TOTAL, TEXT, TIMESTAMP
 from ledgerlens.settings import DEFAULT_RULES
 from ledgerlens.sources.journal import SIGN, added, taken_back
 from ledgerlens.streaming.feed import LiveTable, MicroBatch
 
-ORIGIN = "account_origin_id"
-
 
 def _signed_sums(values: Mapping[str, Column]) -> list[Column]:
     is_added = F.col(SIGN) == 1
@@ -46,7 +45,7 @@ class BranchDailyTotals(LiveTable):
     name = "branch_daily_totals"
     keys = ("branch_id", "date_key")
     layout = {
-        "branch_id": ID,
+        "branch_id": KEY,
         "date_key": DATE,
         "transaction_count": COUNT,
         "night_count": COUNT,
@@ -79,7 +78,7 @@ class AccountBaselines(LiveTable):
 
     name = "account_baselines"
     keys = (ORIGIN,)
-    layout = {ORIGIN: ID, "transaction_count": COUNT, **MOMENTS, "last_transaction": TIME}
+    layout = {ORIGIN: KEY, "transaction_count": COUNT, **MOMENTS, "last_transaction": TIMESTAMP}
 
     def changes(self, batch: MicroBatch, current: DataFrame) -> DataFrame:
         values = {"transaction_count": F.lit(1), **moment_terms("amount")}
@@ -112,7 +111,7 @@ class AccountBaselines(LiveTable):
         accounts = totals.where(lost_latest).select(ORIGIN)
         if accounts.isEmpty():
             return totals
-        histories = lookup(transactions.select(ORIGIN, "transaction_date"), accounts, ORIGIN, "inner")
+        histories = lookup(transactions, accounts, ORIGIN, "inner")
         found = histories.groupBy(ORIGIN).agg(F.max("transaction_date").alias("found"))
         latest = F.when(lost_latest, F.col("found")).otherwise(F.col("last_transaction"))
         return totals.join(found, ORIGIN, "left").withColumn("last_transaction", latest)

@@ -12,7 +12,8 @@ _TEXTS = [
 ]
 _CITIES = ["Lorne"] * 14 + ["Lörne", "Lorn", "Lornes", "Lrone", "lorne ", "Borne", None]
 _AMOUNTS = [
-    None, "N/A", "", "12.50 CR", "0", "-0.004", "-25", "1,234.505", " 1 200 ", "+9e1", ".5", "9" * 20,
+    None, "N/A", "", "12.50 CR", "9" * 20,
+    "0", "-0.004", "-25", "1,234.505", " 1 200 ", "+9e1", ".5",
 ]
 _DATES = [
     None, "NULL", "pending", "30/02/2023", "9999-12-31", "03/04/2023", "25.04.2023 7:05",

@@ -52,7 +52,7 @@ def raw_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
         {**dict.fromkeys(numbered, number), **_USUAL_VALUES.get(table, {}), **row}
         for number, row in enumerate(rows, start=1)
     ]
-    types = {schemas.ID: pa.int64(), schemas.TEXT: pa.string()}
+    types = {schemas.KEY: pa.int64(), schemas.TEXT: pa.string()}
     return pa.Table.from_pylist(complete, pa.schema({n: types[kind] for n, kind in layout.items()}))
 
 

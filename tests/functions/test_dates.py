@@ -3,7 +3,7 @@
 from datetime import date, datetime
 
 from ledgerlens.functions import dates
-from ledgerlens.schemas import TIME
+from ledgerlens.schemas import TIMESTAMP
 
 
 def test_readable_dates(apply):
@@ -48,22 +48,25 @@ def test_day_first_and_extra_formats_are_options(apply):
 def test_the_future_starts_just_after_the_cut_off_midnight(apply):
     cut_off = date(2024, 7, 1)
     times = [datetime(2024, 7, 1), datetime(2024, 7, 1, 0, 0, 0, 1), None]
-    assert apply(lambda t: dates.flag_future_dates(t, cut_off), times, TIME) == [False, True, False]
-    assert apply(lambda t: dates.null_future_dates(t, cut_off), times, TIME) == [times[0], None, None]
+    flags = apply(lambda time: dates.flag_future_dates(time, cut_off), times, TIMESTAMP)
+    kept = apply(lambda time: dates.null_future_dates(time, cut_off), times, TIMESTAMP)
+    assert flags == [False, True, False]
+    assert kept == [times[0], None, None]
 
 
 def test_night_runs_from_22_to_6(apply):
     clock = [(21, 59, 59), (22, 0, 0), (0, 0, 0), (5, 59, 59), (6, 0, 0)]
     times = [datetime(2023, 1, 2, *time) for time in clock] + [None]
-    assert apply(dates.flag_night, times, TIME) == [False, True, True, True, False, False]
+    assert apply(dates.flag_night, times, TIMESTAMP) == [False, True, True, True, False, False]
 
 
 def test_weekend(apply):
     friday_to_monday = [datetime(2024, 6, day) for day in (7, 8, 9, 10)] + [None]
-    assert apply(dates.flag_weekend, friday_to_monday, TIME) == [False, True, True, False, False]
+    flags = apply(dates.flag_weekend, friday_to_monday, TIMESTAMP)
+    assert flags == [False, True, True, False, False]
 
 
 def test_minutes_ignore_daylight_saving(apply):
     start = dates.midnight(date(2023, 3, 12))
     later = [datetime(2023, 3, 12, 4, 0, 0, 600)]
-    assert apply(lambda time: dates.minutes_between(start, time), later, TIME) == [240.00001]
+    assert apply(lambda time: dates.minutes_between(start, time), later, TIMESTAMP) == [240.00001]

@@ -7,7 +7,8 @@ from ledgerlens.functions import text
 
 
 def test_only_the_exact_markers_are_missing(apply):
-    assert all(apply(text.is_missing, [None, "", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"]))
+    missing = [None, "", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"]
+    assert all(apply(text.is_missing, missing))
     assert not any(apply(text.is_missing, [" ", "na", " NA", "NONE", "n/a"]))
 
 

@@ -83,9 +83,10 @@ def test_every_raw_row_is_accepted_or_quarantined(spark, awkward_export, tmp_pat
     bank, output = open_export(spark, awkward_export), Warehouse(spark, str(tmp_path))
     quarantine = strict_load.quarantine_transactions(bank, output)
     accepted = output.read_table(strict_load.ACCEPTED_TABLE, schemas.DELIVERED_TRANSACTIONS)
-    places = [rows.select("source_seq") for rows in (quarantine, accepted, bank.raw("transactions"))]
-    assert_same_rows(places[0].collect() + places[1].collect(), places[2].collect())
-    assert quarantine.drop("reasons").exceptAll(bank.raw("transactions")).isEmpty()
+    raw = bank.raw("transactions")
+    stored = quarantine.select("source_seq").union(accepted.select("source_seq"))
+    assert_same_rows(stored.collect(), raw.select("source_seq").collect())
+    assert quarantine.drop("reasons").exceptAll(raw).isEmpty()
 
 
 def test_command_line_stages_run_one_by_one(spark, raw_dir, tmp_path):

@@ -18,7 +18,8 @@ def plan_of(rows) -> str:
 def test_lookup_equals_the_plain_join(any_spark, make_frame, how):
     facts = make_frame(any_spark, FACTS, "id long, key long")
     table = make_frame(any_spark, TABLE, "key long, label string")
-    assert_same_rows(lookup(facts, table, "key", how).collect(), facts.join(table, "key", how).collect())
+    expected = facts.join(table, "key", how)
+    assert_same_rows(lookup(facts, table, "key", how).collect(), expected.collect())
 
 
 def test_a_large_table_is_not_broadcast_and_hot_keys_are_spread(spark_at_scale, make_frame):

@@ -1,12 +1,13 @@
 import itertools
 import random
+from os.path import commonprefix
 
 from ledgerlens.operators.near_matches import commonest_near_match
 
 
 def within_one_edit(one: str, other: str) -> bool:
-    while one and other and one[0] == other[0]:
-        one, other = one[1:], other[1:]
+    shared = len(commonprefix([one, other]))
+    one, other = one[shared:], other[shared:]
     return one[1:] == other[1:] or one[1:] == other or one == other[1:]
 
 
@@ -14,9 +15,11 @@ def test_equals_comparing_all_pairs(spark, make_frame):
     rng = random.Random(6)
     words = ["".join(w) for size in range(1, 6) for w in itertools.product("aé🎁", repeat=size)]
     rows = [(group, word, rng.randrange(1, 6)) for group in "xy" for word in rng.sample(words, 70)]
+    rows.append(("x", "long" * 250_000, 1))
     counts = make_frame(spark, rows, "country string, city string, n long")
     matched = commonest_near_match(counts, ["country"], "city", "n").collect()
     assert len(matched) == len(rows)
     for row in matched:
-        near = [(-n, w) for group, w, n in rows if group == row.country and within_one_edit(row.city, w)]
+        rivals = [(-count, word) for group, word, count in rows if group == row.country]
+        near = [rival for rival in rivals if within_one_edit(row.city, rival[1])]
         assert (-row.match_count, row.match) == min(near)

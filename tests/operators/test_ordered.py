@@ -47,7 +47,7 @@ def test_lags_equal_the_plain_window(rows, far):
 
 
 def test_group_columns_reach_every_slice_once(rows, any_spark, make_frame):
-    labels = make_frame(any_spark, [(key, f"k{key}") for key in range(100)], "key long, label string")
+    labels = make_frame(any_spark, [(n, f"k{n}") for n in range(100)], "key long, label string")
     actual = OrderedGroups.of(rows, ["key"], ["time", "id"]).with_group_columns(labels).rows
     assert_same_rows(actual.collect(), rows.join(labels, "key", "left").collect())
 

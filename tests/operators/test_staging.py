@@ -2,7 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerlens.operators.staging import CHECKPOINT_SETTING, shared_folder, stage
+from ledgerlens.concurrency import run_together
+from ledgerlens.operators.staging import CHECKPOINT_SETTING, scratch_scope, shared_folder, stage
+from ledgerlens.sources import files
 
 
 def session_like(master: str, settings: dict[str, str]):
@@ -25,3 +27,13 @@ def test_the_clusters_own_folder_is_used():
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_like(master, {}))
+
+
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    before = stage(spark.range(3), "before")
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: stage(before, "inside"))
+        paths = inside.inputFiles()
+        assert all(files.exists(spark, path) for path in paths)
+    assert not any(files.exists(spark, path) for path in paths)
+    assert stage(before, "after").count() == 3

@@ -1,13 +1,14 @@
 """The approximate queries stay within their error bounds of the exact answers."""
 
 from bisect import bisect_left, bisect_right
+from itertools import product
 
 import pytest
 
 from ledgerlens.plans.dashboard.queries import approx_active_accounts
 from ledgerlens.plans.risk.queries import approx_amount_quantiles, approx_score_transactions
 from ledgerlens.sql_definitions import with_definitions
-from tests.comparison import connect
+from tests.comparison import assert_same_rows, connect
 
 
 @pytest.fixture(params=["medium_export", "awkward_export"])
@@ -32,7 +33,7 @@ def test_monthly_quantiles(spark, export):
         FROM clean_transactions WHERE month IS NOT NULL AND amount IS NOT NULL GROUP BY month"""
     amounts = dict(exact(export, statement))
     rows = approx_amount_quantiles(spark, export).collect()
-    assert sorted(row[:2] for row in rows) == [(m, q) for m in sorted(amounts) for q in (50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == sorted(product(amounts, (50, 90, 99)))
     for month, level, count, estimate in rows:
         assert count == len(amounts[month])
         assert_rank_is_close(estimate, amounts[month], level / 100)
@@ -45,7 +46,7 @@ def test_scores_follow_exactly_from_the_estimated_limit(spark, export):
             + 25 * rule_r6_inactive_account::INT
         FROM score_transactions"""
     rows = approx_score_transactions(spark, export).collect()
-    assert sorted((r.transaction_id, r.other_points) for r in rows) == sorted(exact(export, statement))
+    assert_same_rows([(r.transaction_id, r.other_points) for r in rows], exact(export, statement))
     (limit,) = {row.amount_limit for row in rows}
     assert_rank_is_close(limit, sorted(r.amount for r in rows if r.amount is not None), 0.9)
     for row in rows:

@@ -42,14 +42,13 @@ def test_the_loan_model_ranks_and_is_calibrated(bank):
 
 def test_a_loans_own_label_does_not_move_its_probability(make_bank):
     rng = random.Random(11)
-    others = [
-        {"interest_rate": rng.choice([None, f"0.0{rng.randrange(10)}"]), "loan_status_id": n % 2 + 1}
-        for n in range(60)
-    ]
+    rates = [rng.choice([None, f"0.0{rng.randrange(10)}"]) for _ in range(60)]
+    others = [{"interest_rate": rate, "loan_status_id": n % 2 + 1} for n, rate in enumerate(rates)]
 
     def probabilities(first_status: int) -> list[float]:
         bank = make_bank(loans=[{"loan_status_id": first_status}, *others])
-        return column(loan_default.default_probabilities(bank).rows, "default_probability", "loan_id")
+        rows = loan_default.default_probabilities(bank).rows
+        return column(rows, "default_probability", "loan_id")
 
     performing, overdue = probabilities(1), probabilities(2)
     assert performing[0] == pytest.approx(overdue[0], abs=1e-9)
@@ -75,7 +74,8 @@ def test_the_screen_beats_the_baselines_without_seeing_the_later_labels(bank):
     assert log_loss(labels, probabilities) < log_loss(labels, training_share)
 
     hidden = F.when(is_earlier, F.col("is_suspected_fraud")).otherwise(0)
-    blind = suspect_screen.suspect_probabilities(scored.withColumn("is_suspected_fraud", hidden), split)
+    unlabelled = scored.withColumn("is_suspected_fraud", hidden)
+    blind = suspect_screen.suspect_probabilities(unlabelled, split)
     assert column(blind.rows, "suspect_probability") == pytest.approx(
         column(rows, "suspect_probability")
     )

@@ -55,8 +55,8 @@ def test_a_return_is_strictly_later_and_within_a_day(make_bank):
             *[transfer(5, 6), transfer(6, 5, hours=24, microseconds=1)],
         ]
     )
-    trips = transfers.round_trips(bank.history)
-    assert trips.select("transaction_id", "return_id", "minutes_to_return").collect() == [(3, 4, 1440)]
+    (trip,) = transfers.round_trips(bank.history).collect()
+    assert (trip.transaction_id, trip.return_id, trip.minutes_to_return) == (3, 4, 1440)
 
 
 def test_funds_are_traced_for_five_hops_from_the_lowest_source(make_bank):
@@ -65,7 +65,8 @@ def test_funds_are_traced_for_five_hops_from_the_lowest_source(make_bank):
     too_early_and_too_late = [transfer(1, 50, hours=1), transfer(1, 50, hours=26, microseconds=1)]
     only_after_the_second = [transfer(1, 50, hours=26)]
     rows = two_suspects + chain + too_early_and_too_late + only_after_the_second
-    traced = transfers.trace_suspect_funds(with_suspects(make_bank(transactions=rows).history, 1, 2))
+    bank = make_bank(transactions=rows)
+    traced = transfers.trace_suspect_funds(with_suspects(bank.history, 1, 2))
     assert_same_rows(
         traced.select("transaction_id", "hops", "source_transaction_id").collect(),
         [(1, 0, 1), (2, 0, 2), *((2 + hop, hop, 1) for hop in range(1, 6)), (12, 1, 2)],

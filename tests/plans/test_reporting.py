@@ -17,7 +17,7 @@ def test_unknown_statuses_stay_in_the_divisor(make_bank):
 
 def test_npl_ratio_counts_overdue_and_default_but_not_delinquent(make_bank):
     principals = {2: "100", 3: "100", 4: "200", 99: "5000"}
-    loans = [{"loan_status_id": key, "principal_amount": value} for key, value in principals.items()]
+    loans = [{"loan_status_id": key, "principal_amount": text} for key, text in principals.items()]
     assert kpis.npl_ratio(make_bank(loans=loans)).collect() == [(Decimal("50.00"),)]
 
 

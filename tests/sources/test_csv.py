@@ -77,7 +77,7 @@ def test_an_id_that_is_no_number_stops_the_job(spark, tmp_path):
 
 
 def test_exports_come_back_with_every_value(spark_at_scale, make_frame, tmp_path):
-    layout = {"note": "string", "at": schemas.TIME, "day": "date", "amount": schemas.MONEY}
+    layout = {"note": "string", "at": schemas.TIMESTAMP, "day": "date", "amount": schemas.MONEY}
     times = [datetime(2023, 3, 12, 2, 30, 0, 1), datetime(1678, 1, 1), None]
     rows = [
         (text, times[number % 3], date(1678, 1, 1), Decimal("-9999999999999999.99"))

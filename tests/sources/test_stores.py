@@ -16,8 +16,9 @@ from tests.comparison import assert_same_rows
 LAYOUT = schemas.pick(
     schemas.SCORED, "transaction_id", "amount", "transaction_date", "description", "is_night"
 )
+SKIPPED_BY_SUMMER_TIME = datetime(2023, 3, 12, 2, 30, 0, 1)
 ROWS = [
-    (2**63 - 1, Decimal("9999999999999999.99"), datetime(2023, 3, 12, 2, 30, 0, 1), "é🎁" * 9000, True),
+    (2**63 - 1, Decimal("9999999999999999.99"), SKIPPED_BY_SUMMER_TIME, "é🎁" * 9000, True),
     (-5, Decimal("-0.01"), datetime(1678, 1, 1), ' "a",\n\\ ', False),
     (None, None, None, None, None),
 ]

@@ -93,7 +93,8 @@ def test_late_rows_raise_alerts_and_earlier_copies_take_them_back(spark, tmp_pat
     deliver("future", [{"source_seq": 7, "transaction_id": 7, "transaction_date": "2030-01-01"}])
     assert feed.read(alerts).isEmpty()
 
-    deliver("late", [{"source_seq": 8, "transaction_id": 8, "transaction_date": after(minutes=-20)}])
+    before_the_five = {"transaction_date": after(minutes=-20)}
+    deliver("late", [{"source_seq": 8, "transaction_id": 8, **before_the_five}])
     assert column(feed.read(alerts), "transaction_id") == [5]
 
     undated = {"transaction_date": None, "amount": None}
