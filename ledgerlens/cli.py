@@ -26,6 +26,7 @@ Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], None]
 
 _PREVIEW_ROWS = 50
+_SOURCE_NAMES_HELP = "name columns as the source systems do: AccountID and not account_id"
 
 
 def _clean(warehouse: Warehouse, options: Options) -> None:
@@ -73,9 +74,7 @@ def _measures(warehouse: Warehouse, options: Options) -> None:
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
     """Run Spark SQL on the stored tables, the calendar and the six views."""
-    bank = StoredBank(warehouse)
-    views.register_tables(bank)
-    views.register_views(bank)
+    views.register_all(StoredBank(warehouse), options.source_columns)
     _deliver(warehouse.spark.sql(options.statement), warehouse, options)
 
 
@@ -134,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     def options_group() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    dated, raw, rules, report = (options_group() for _ in range(4))
+    dated, raw, rules, headed, report = (options_group() for _ in range(5))
     dated.add_argument(
         "--cut-off",
         type=date.fromisoformat,
@@ -150,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument(
         "--rules", type=_rules_file, default=DEFAULT_RULES, help="a JSON file of scoring settings"
     )
+    headed.add_argument("--source-names", action="store_true", help=_SOURCE_NAMES_HELP)
     report.add_argument(
         "--export", type=_report_name, help="write the whole result as a CSV report of this name"
     )
@@ -157,16 +157,21 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, run: Command, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=groups, help=run.__doc__)
         command.add_argument("--output-dir", required=True, help="the folder of tables and exports")
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, source_names=False)
         return command
 
-    add("refresh", _refresh, raw, dated, rules)
-    add("clean", _clean, raw, dated)
-    add("score", _score, rules)
-    add("publish", _publish)
+    add("refresh", _refresh, raw, dated, rules, headed)
+    add("clean", _clean, raw, dated, headed)
+    add("score", _score, rules, headed)
+    add("publish", _publish, headed)
     add("star", _star)
     add("kpis", _kpis, report).add_argument("name", nargs="?", choices=kpis.KPIS)
-    add("sql", _sql, report).add_argument("statement")
+
+    sql = add("sql", _sql, report)
+    sql.add_argument("statement")
+    sql.add_argument(
+        "--source-names", action="store_true", dest="source_columns", help=_SOURCE_NAMES_HELP
+    )
 
     measures = add("measures", _measures, report)
     measures.add_argument("measures", nargs="+")
@@ -191,6 +196,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     database = Database.from_environment()
     store = DatabaseStore(spark, database) if database else None
     try:
-        options.run(Warehouse(spark, options.output_dir, store), options)
+        options.run(Warehouse(spark, options.output_dir, store, options.source_names), options)
     except (InputError, MissingTableError) as error:
         raise SystemExit(f"ledgerlens: {error}") from error

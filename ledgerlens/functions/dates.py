@@ -15,7 +15,7 @@ _YEAR = r"(2[01]\d\d|1[7-9]\d\d|167[89]|16[89]\d|22[0-5]\d|226[01])"
 _DAY_OR_MONTH = r"(\d\d?)"
 _TIME_OF_DAY = r"(?:[ T](\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?))?"
 
-_ISO = rf"^{_YEAR}-\d\d-\d\d{_TIME_OF_DAY}\z"
+_USUAL_FORMAT = r"^20\d{2}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{6}|)\z"
 _YEAR_FIRST = rf"^ *{_YEAR}[-/.]{_DAY_OR_MONTH}[-/.]{_DAY_OR_MONTH}{_TIME_OF_DAY} *\z"
 _YEAR_LAST = rf"^ *{_DAY_OR_MONTH}[-/.]{_DAY_OR_MONTH}[-/.]{_YEAR}{_TIME_OF_DAY} *\z"
 
@@ -63,8 +63,8 @@ def parse_timestamp(
         *(reversed(year_last) if day_first else year_last),
         *(F.try_to_timestamp(text, F.lit(pattern)).cast(TIMESTAMP) for pattern in extra_formats),
     )
-    # Nearly all values are ISO already and need no rewriting.
-    return F.when(text.rlike(_ISO), text.try_cast(TIMESTAMP)).otherwise(any_format)
+    # Nearly all values have one format, which is cheap to recognise and needs no rewriting.
+    return F.when(text.rlike(_USUAL_FORMAT), text.try_cast(TIMESTAMP)).otherwise(any_format)
 
 
 def midnight(day: date) -> Column:

@@ -14,7 +14,7 @@ from ledgerlens.bank import open_export
 from ledgerlens.functions.columns import holds
 from ledgerlens.functions.dates import midnight
 from ledgerlens.jobs import control_totals, incremental, refresh, strict_load
-from ledgerlens.operators.staging import scratch_path, stage
+from ledgerlens.operators.staging import scratch_path, scratch_scope, stage
 from ledgerlens.plans.dashboard.measures import HEADLINE_MEASURES
 from ledgerlens.plans.dashboard.model import DashboardModel
 from ledgerlens.plans.reporting import kpis, views
@@ -49,7 +49,8 @@ def score_transactions(
 ) -> DataFrame:
     """Score every transaction from 0 to 100, store and export the result, and log the hits."""
     warehouse = _warehouse(spark, output_dir)
-    refresh.store_scores(open_export(spark, data_dir, rules).scored_table(), warehouse)
+    with scratch_scope(spark):
+        refresh.store_scores(open_export(spark, data_dir, rules).scored_table(), warehouse)
     return warehouse.read_table(schemas.SCORED_TABLE, schemas.SCORED)
 
 
@@ -90,8 +91,7 @@ def adhoc_sql_over_views(
 ) -> DataFrame:
     """Run an analyst's SQL on the clean tables, scores, calendar and six views, by name."""
     bank = refresh.load_bank(open_export(spark, data_dir), _warehouse(spark, output_dir))
-    views.register_tables(bank)
-    views.register_views(bank)
+    views.register_all(bank)
     return spark.sql(statement)
 
 
@@ -99,7 +99,9 @@ def load_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the twelve typed star tables and their audit; returns ``fact_transaction``."""
-    star = strict_load.load_star_schema(open_export(spark, data_dir), _warehouse(spark, output_dir))
+    warehouse = _warehouse(spark, output_dir)
+    with scratch_scope(spark):
+        star = strict_load.load_star_schema(open_export(spark, data_dir), warehouse)
     return star["fact_transaction"]
 
 

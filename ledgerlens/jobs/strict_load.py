@@ -10,9 +10,9 @@ from ledgerlens.concurrency import for_each, run_together
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.cleaning.tables import typed_rows
 from ledgerlens.plans.quality.constraints import check_constraints
-from ledgerlens.plans.quality.quarantine import with_refusal_reasons
+from ledgerlens.plans.quality.quarantine import refusals
 from ledgerlens.plans.reporting.star import STAR_NAMES, to_star_schema
-from ledgerlens.schemas import COUNT, TEXT, Layout
+from ledgerlens.schemas import COUNT, SOURCE_SEQ, TEXT, Layout
 from ledgerlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,11 +50,11 @@ def quarantine_transactions(bank: RawBank, warehouse: Warehouse) -> DataFrame:
     Returns:
         The quarantine, read back.
     """
-    checked = stage(with_refusal_reasons(bank), "checked")
-    accepted = typed_rows(checked.where("reasons = ''"), "transactions")
+    raw, refused = bank.raw("transactions"), stage(refusals(bank), "refusals")
+    accepted = typed_rows(raw.join(refused, SOURCE_SEQ, "left_anti"), "transactions")
     _, quarantine = run_together(
         warehouse.spark,
         lambda: warehouse.write_table(ACCEPTED_TABLE, accepted, schemas.DELIVERED_TRANSACTIONS),
-        lambda: warehouse.write_table(QUARANTINE_TABLE, checked.where("reasons != ''"), QUARANTINE),
+        lambda: warehouse.write_table(QUARANTINE_TABLE, raw.join(refused, SOURCE_SEQ), QUARANTINE),
     )
     return quarantine

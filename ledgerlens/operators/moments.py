@@ -27,6 +27,17 @@ MOMENTS: Layout = {
 _SPLIT = 10**9
 _MAX_CENTS = 10**18 - 1
 
+# n * sum(x^2) - sum(x)^2, which is n * (n - 1) times the variance. It is null if it overflows,
+# which takes amounts of some fifteen digits, and then doubles stand in.
+_SPREAD = f"""try_subtract(
+    try_multiply(amount_count, try_add(try_multiply(squares_high, {_SPLIT**2}), squares_low)),
+    try_multiply(cents_sum, cents_sum))"""
+_ROUGH_SPREAD = f"""greatest(0,
+    amount_count * (double(squares_high) * {_SPLIT**2} + squares_low) - pow(cents_sum, 2))"""
+_MEAN_CENTS = "try_divide(double(cents_sum), amount_count)"
+_DEVIATION_CENTS = f"""if(amount_count < 2, 0,
+    sqrt(coalesce(double({_SPREAD}), {_ROUGH_SPREAD}) / amount_count / (amount_count - 1)))"""
+
 
 def moment_terms(amount: str) -> dict[str, Column]:
     """What one row's amount adds to each of the ``MOMENTS``; zeros for a null amount."""
@@ -46,6 +57,31 @@ def moment_sums(amount: str) -> list[Column]:
     return [F.sum(term).alias(name) for name, term in moment_terms(amount).items()]
 
 
+def _exceeds_limit(cents: str, sigmas: float) -> str:
+    """SQL: whether an amount is over the limit, in integers alone; null if they overflow.
+
+    Multiplied out, ``x > mean + k * deviation`` needs neither a division nor a square root.
+    """
+    squared = Fraction(str(sigmas)) ** 2
+    excess = f"(cast({cents} as decimal(19,0)) * amount_count - cents_sum)"
+    return f"""({excess} > 0 and
+        try_multiply(try_multiply({excess}, {excess}), (amount_count - 1) * {squared.denominator}BD)
+        > try_multiply({_SPREAD}, amount_count * {squared.numerator}BD))"""
+
+
+def _nearest_cent(sigmas: float) -> str:
+    """SQL: the limit to the nearest cent, erring upwards where a double cannot tell cents apart."""
+    limit = f"({_MEAN_CENTS} + {sigmas} * {_DEVIATION_CENTS})"
+    return f"least({_MAX_CENTS}, floor({limit} + abs({_MEAN_CENTS}) * 1e-15 + 0.5))"
+
+
+def is_outlier(amount: str, sigmas: float, min_count: int) -> Column:
+    """Whether an amount is over ``sigmas`` deviations above the mean of its row's ``MOMENTS``."""
+    cents = f"cast({amount} * 100 as bigint)"
+    verdict = f"coalesce({_exceeds_limit(cents, sigmas)}, {cents} > {_nearest_cent(sigmas)})"
+    return F.expr(f"amount_count >= {min_count} and {verdict}")
+
+
 def with_statistics(moments: DataFrame, sigmas: float, min_count: int) -> DataFrame:
     """Add the statistics that follow from the ``MOMENTS`` columns of each row.
 
@@ -56,29 +92,13 @@ def with_statistics(moments: DataFrame, sigmas: float, min_count: int) -> DataFr
         exceed it; both are null with fewer than ``min_count`` amounts. Compare amounts with the
         ceiling: it is settled in integer arithmetic wherever that fits in 38 digits.
     """
-    squared = Fraction(str(sigmas)) ** 2
-    n = "amount_count"
-    steps = {
-        # n * sum(x^2) - sum(x)^2, which is n * (n - 1) times the variance; null on overflow.
-        "_spread": f"""try_subtract(
-            try_multiply({n}, try_add(try_multiply(squares_high, {_SPLIT**2}), squares_low)),
-            try_multiply(cents_sum, cents_sum))""",
-        "_rough_spread": f"""coalesce(double(_spread), greatest(0,
-            {n} * (double(squares_high) * {_SPLIT**2} + double(squares_low))
-            - pow(cents_sum, 2)))""",
-        "mean_amount": f"try_divide(double(cents_sum), {n}) / 100",
-        "std_amount": f"if({n} > 1, sqrt(_rough_spread / {n} / ({n} - 1)) / 100, 0)",
-        "outlier_limit": f"if({n} >= {min_count}, mean_amount + {sigmas} * std_amount, null)",
-        # The ceiling is this cent or the one below. The small margin covers the rounding of
-        # limits so large that a double cannot tell their cents apart.
-        "_nearest_cent": f"""least({_MAX_CENTS},
-            floor(outlier_limit * 100 + abs(outlier_limit) * 1e-13 + 0.5))""",
-        "_excess": f"cast(_nearest_cent as decimal(19,0)) * {n} - cents_sum",
-        "_is_above": f"""_excess > 0 and
-            try_multiply(try_multiply(_excess, _excess), ({n} - 1) * {squared.denominator}BD)
-            > try_multiply(_spread, {n} * {squared.numerator}BD)""",
-        "usual_ceiling": f"""if(outlier_limit is null, null,
-            cast((_nearest_cent - if(_is_above, 1, 0)) * 0.01 as {MONEY}))""",
-    }
-    computed = moments.selectExpr("*", *(f"{sql} as {name}" for name, sql in steps.items()))
-    return computed.drop(*(name for name in steps if name.startswith("_")))
+    has_limit = f"amount_count >= {min_count}"
+    ceiling_cents = f"(_nearest - if({_exceeds_limit('_nearest', sigmas)}, 1, 0))"
+    return moments.selectExpr(
+        "*",
+        f"{_MEAN_CENTS} / 100 as mean_amount",
+        f"{_DEVIATION_CENTS} / 100 as std_amount",
+        f"if({has_limit}, mean_amount + {sigmas} * std_amount, null) as outlier_limit",
+        f"{_nearest_cent(sigmas)} as _nearest",
+        f"if({has_limit}, cast({ceiling_cents} * 0.01 as {MONEY}), null) as usual_ceiling",
+    ).drop("_nearest")

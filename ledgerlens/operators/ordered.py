@@ -13,6 +13,7 @@ Ordinary groups are one slice and pay nothing for either.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -57,36 +58,40 @@ def running_max(value: ColumnOrName) -> Running:
     return Running(F.max, F.greatest, value)
 
 
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.struct(*keys).alias("_group"), *order)
-
-
 @dataclass(frozen=True)
 class _Cuts:
     """Where the large groups are cut.
 
     Attributes:
-        marks: A sorted constant array with two places per cut: where the rows start that are
-            copied across it, and the cut itself.
+        marks: A sorted JSON array of keys and order values, two per cut: where the rows start
+            that are copied across it, and the cut itself.
     """
 
-    marks: Column
+    marks: str
     mark_count: int
     in_cut_group: Column
 
-    def count_passed(
-        self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]
+    def count_marks(
+        self,
+        rows: DataFrame,
+        name: str,
+        compare: Callable[[Column, Column], Column],
+        columns: Sequence[str],
     ) -> DataFrame:
-        """Add the number of marks that each row has passed; 0 in groups that are not cut.
+        """Add the number of marks that a row's ``columns`` are past; 0 in groups that are not cut.
 
-        It is a binary search with one projection per step, which stays in generated code.
+        It is a binary search of a constant array, with one projection per step so that it stays
+        in generated code.
         """
-        rows, passed = rows.withColumn(name, F.lit(0)), F.col(name)
-        rows = rows.withColumn("_is_cut", self.in_cut_group)
+        rows = rows.withColumns(
+            {name: F.lit(0), "_place": F.when(self.in_cut_group, F.struct(*columns))}
+        )
+        array_type = ArrayType(rows.schema["_place"].dataType)
+        marks, passed = F.from_json(F.lit(self.marks), array_type, _JSON_OPTIONS), F.col(name)
         for bit in reversed(range(self.mark_count.bit_length())):
-            reached = F.col("_is_cut") & is_passed(F.get(self.marks, passed + (2**bit - 1)))
-            rows = rows.withColumn(name, passed + F.when(reached, 2**bit).otherwise(0))
-        return rows.drop("_is_cut")
+            is_past = compare(F.col("_place"), F.get(marks, passed + (2**bit - 1)))
+            rows = rows.withColumn(name, passed + F.when(is_past, 2**bit).otherwise(0))
+        return rows.drop("_place")
 
 
 def _find_cuts(
@@ -104,24 +109,17 @@ def _find_cuts(
     slice_rows = max(fair_share, sizing.hot_group_rows(spark))
     per_slice = max(min(slice_rows, _SAMPLED_ROWS_PER_SLICE), 2 * overlap)
 
-    sample = rows.select(_place(keys, order).alias("place")).where(
-        f"pmod(xxhash64(place), {max(1, slice_rows // per_slice)}) = 0"
-    )
-    in_group = "over (partition by place._group order by place)"
-    cuts = sample.selectExpr(
-        "place", f"row_number() {in_group} as rank", f"lag(place, {overlap}) {in_group} as start"
+    places = rows.select(F.xxhash64(*keys), F.struct(*keys, *order)).toDF("key_hash", "place")
+    sample = places.where(f"pmod(xxhash64(place), {max(1, slice_rows // per_slice)}) = 0")
+    in_group = Window.partitionBy(*(f"place.{key}" for key in keys)).orderBy("place")
+    cuts = sample.withColumns(
+        {"rank": F.row_number().over(in_group), "start": F.lag("place", overlap).over(in_group)}
     ).where(f"rank % {per_slice} = 0")
     marks = F.expr("sort_array(flatten(collect_list(array(start, place))))")
-    found = cuts.agg(
-        F.count("*").alias("cuts"),
-        F.expr("collect_set(xxhash64(place._group)) as groups"),
-        F.to_json(marks, _JSON_OPTIONS).alias("marks"),
-    ).collect()[0]
-    if not found.cuts:
-        return None
-    array_type = ArrayType(sample.schema["place"].dataType)
-    constant = F.from_json(F.lit(found.marks), array_type, _JSON_OPTIONS)
-    return _Cuts(constant, 2 * found.cuts, key_hash_in(keys, found.groups))
+    count, key_hashes, marks_json = cuts.agg(
+        F.count("*"), F.collect_set("key_hash"), F.to_json(marks, _JSON_OPTIONS)
+    ).first()
+    return _Cuts(marks_json, 2 * count, key_hash_in(keys, key_hashes)) if count else None
 
 
 @dataclass(frozen=True)
@@ -162,8 +160,7 @@ class OrderedGroups:
         if not cuts:
             return replace(groups, _sliced=rows.withColumns(lagged))
 
-        place = _place(keys, order)
-        rows = cuts.count_passed(rows, "_marks", lambda mark: mark <= place)
+        rows = cuts.count_marks(rows, "_marks", operator.ge, [*keys, *order])
         own_slice = F.expr("_marks div 2")
         if lags:
             with_copies = F.expr("explode(sequence(_marks div 2, (_marks + 1) div 2))")
@@ -209,9 +206,8 @@ class OrderedGroups:
         if sizing.fits_broadcast(table):
             table = F.broadcast(table)
         elif self._cuts:
-            group = F.struct(*keys)
-            table = self._cuts.count_passed(table, "_first", lambda mark: mark["_group"] < group)
-            table = self._cuts.count_passed(table, "_last", lambda mark: mark["_group"] <= group)
+            table = self._cuts.count_marks(table, "_first", operator.gt, keys)
+            table = self._cuts.count_marks(table, "_last", operator.ge, keys)
             slices = F.expr("explode(sequence(_first div 2, _last div 2))")
             table, keys = table.withColumn(_SLICE, slices).drop("_first", "_last"), self._slice_keys
         return replace(self, _sliced=self._sliced.join(table, list(keys), "left"))

@@ -1,43 +1,39 @@
 """Transactions that break their account's habits, found without any label.
 
 An account's habits are its usual amount and how it spreads over times of day, transaction types
-and branches. A short history is blended with the whole bank's, and a transaction is left out of
-the habits that it is judged by. Surprise is in nats above what is normal for that account, so a
-score of 7 is about a thousand times less likely than one of its ordinary payments.
+and branches. For each habit, a transaction's surprise is minus the logarithm of how often the
+account does something at least that unusual. The score is the sum of the four (Fisher's method),
+so 7 means that the four chances multiply to about one in a thousand.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.concurrency import run_together
-from ledgerlens.fields import ORIGIN
+from ledgerlens.concurrency import for_each
+from ledgerlens.fields import ID, ORIGIN, SCORE, TIME
 from ledgerlens.functions.numbers import log_scale, or_zero
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.ordered import OrderedGroups, running_sum
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk.rules import is_suspect
 
-# The bank-wide habits weigh as much as this many of an account's own transactions.
+# For a short history's sake, the whole bank's amounts weigh as much as this many of its own.
 _PRIOR_ROWS = 5
-# Amounts follow a Student t on a log scale: its heavy tail keeps one amount from deciding all.
+# Log amounts are taken to have the heavy tail of a Student t, so that no amount decides alone.
 _DEGREES_OF_FREEDOM = 8
-_HOURS_PER_SLOT = 4
 _MIN_VARIANCE = 0.01
+_HOURS_PER_SLOT = 4
 
-_SHOWN = ["transaction_id", ORIGIN, "transaction_date", "amount", "fraud_risk_score"]
+_SHOWN = [ID, ORIGIN, TIME, "amount", SCORE]
 
 
-def _habits() -> dict[str, Column]:
-    return {
-        "time_of_day": F.floor(F.hour("transaction_date") / _HOURS_PER_SLOT),
+def anomaly_scores(scored: DataFrame) -> DataFrame:
+    """Give each transaction with a payer its ``anomaly_score`` and the ``main_reason`` for it."""
+    habits = {
+        "time_of_day": F.floor(F.hour(TIME) / _HOURS_PER_SLOT),
         "transaction_type": F.col("transaction_type_id"),
         "branch": F.col("branch_id"),
     }
-
-
-def anomaly_scores(scored: DataFrame) -> DataFrame:
-    """Give each transaction with a payer its ``anomaly_score`` and the ``main_reason`` for it."""
-    habits = _habits()
     rows = scored.where(F.isnotnull(ORIGIN)).select(
         *_SHOWN,
         "is_suspected_fraud",
@@ -45,14 +41,11 @@ def anomaly_scores(scored: DataFrame) -> DataFrame:
         *(value.alias(habit) for habit, value in habits.items()),
     )
     rows = stage(rows, "habits")
-    levels, surprises = run_together(
-        rows.sparkSession, lambda: _level_sums(rows), lambda: _habit_surprises(rows, list(habits))
-    )
-    judged = lookup(rows, levels, ORIGIN).withColumn("amount_surprise", _amount_surprise(levels))
-    for habit in habits:
-        of_habit = surprises.where(F.col("habit") == habit).select(ORIGIN, "value", "surprise")
-        of_habit = of_habit.toDF(ORIGIN, habit, f"{habit}_surprise")
-        judged = lookup(judged, of_habit, [ORIGIN, habit], skewed_like=rows)
+
+    judged = _with_amount_surprise(rows)
+    surprises = for_each(rows.sparkSession, habits, lambda habit: _habit_surprises(rows, habit))
+    for habit, per_value in surprises.items():
+        judged = lookup(judged, per_value, [ORIGIN, habit], skewed_like=rows)
 
     parts = {reason: or_zero(f"{reason}_surprise") for reason in ["amount", *habits]}
     reasons = (F.struct(parts[name].alias("size"), F.lit(name).alias("name")) for name in parts)
@@ -68,49 +61,36 @@ def missed_anomalies(scored: DataFrame, min_score: float = 7.0) -> DataFrame:
     """Rank all transactions that are no suspects by the rules but reach ``min_score``."""
     missed = anomaly_scores(scored).where(~is_suspect() & (F.col("anomaly_score") >= min_score))
     missed = stage(missed.withColumn("lower_score", -F.col("anomaly_score")), "anomalies")
-    ranking = OrderedGroups.of(missed, ["is_suspected_fraud"], ["lower_score", "transaction_id"])
+    ranking = OrderedGroups.of(missed, ["is_suspected_fraud"], ["lower_score", ID])
     ranked = ranking.with_running({"anomaly_rank": running_sum(F.lit(1))}).rows
     return ranked.select("anomaly_rank", *_SHOWN, "anomaly_score", "main_reason")
 
 
-def _level_sums(rows: DataFrame) -> DataFrame:
+def _with_amount_surprise(rows: DataFrame) -> DataFrame:
+    """Judge each log amount, high or low, against the other amounts of its account."""
     sums = rows.groupBy(ORIGIN).agg(
         F.count("level").alias("levels"),
         F.sum("level").alias("level_sum"),
         F.sum(F.pow("level", 2)).alias("level_squares"),
     )
-    return stage(sums, "levels")
-
-
-def _amount_surprise(levels: DataFrame) -> Column:
-    """How far a row's log amount lies from the rest of its account's, in either direction."""
-    whole_bank = levels.agg(F.sum("levels"), F.sum("level_sum"), F.sum("level_squares"))
+    sums = stage(sums, "levels")
+    whole_bank = sums.agg(F.sum("levels"), F.sum("level_sum"), F.sum("level_squares"))
     count, total, squares = whole_bank.first()
     if not count:
-        return F.lit(0.0)
+        return rows.withColumn("amount_surprise", F.lit(0.0))
+
     level, others = F.col("level"), F.col("levels") - 1 + _PRIOR_ROWS
     mean = (F.col("level_sum") - level + _PRIOR_ROWS * total / count) / others
     mean_square = (F.col("level_squares") - level**2 + _PRIOR_ROWS * squares / count) / others
     squared_distance = (level - mean) ** 2 / F.greatest(mean_square - mean**2, F.lit(_MIN_VARIANCE))
-    excess = (_DEGREES_OF_FREEDOM + squared_distance) / (_DEGREES_OF_FREEDOM + 1)
-    return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log(excess)
-
-
-def _habit_surprises(rows: DataFrame, habits: list[str]) -> DataFrame:
-    """The surprise of each ``value`` that an account has shown for each ``habit``."""
-    cells = rows.unpivot(ORIGIN, habits, "habit", "value").where("value is not null")
-    counts = stage(cells.groupBy(ORIGIN, "habit", "value").count(), "habit-counts")
-    per_value = counts.groupBy("habit", "value").agg(F.sum("count").alias("bank_count"))
-    per_habit = counts.groupBy("habit").agg(F.sum("count").alias("bank_total"))
-    bank_shares = per_value.join(per_habit, "habit").selectExpr(
-        "habit", "value", "bank_count / bank_total as bank_share"
-    )
-    accounts = counts.groupBy(ORIGIN, "habit").agg(
-        F.sum("count").alias("total"),
-        F.expr("ln(sum(count)) - sum(count * ln(count)) / sum(count) as entropy"),
-    )
-    known = lookup(counts, stage(bank_shares, "bank-habits"), ["habit", "value"])
-    known = lookup(known, accounts, [ORIGIN, "habit"], skewed_like=counts)
-    chance = f"(count - 1 + {_PRIOR_ROWS} * bank_share) / (total - 1 + {_PRIOR_ROWS})"
-    surprises = known.selectExpr(ORIGIN, "habit", "value", f"-ln({chance}) - entropy as surprise")
-    return stage(surprises, "surprises")
+    surprise = _DEGREES_OF_FREEDOM / 2 * F.log1p(squared_distance / _DEGREES_OF_FREEDOM)
+    return lookup(rows, sums, ORIGIN).withColumn("amount_surprise", surprise)
+
+
+def _habit_surprises(rows: DataFrame, habit: str) -> DataFrame:
+    """The surprise of each value that an account has shown. A habit has few values."""
+    counts = rows.where(F.isnotnull(habit)).groupBy(ORIGIN, habit).count()
+    account = Window.partitionBy(ORIGIN)
+    as_rare_or_rarer = F.sum("count").over(account.orderBy("count"))
+    surprise = F.log(F.sum("count").over(account) / as_rare_or_rarer)
+    return stage(counts.select(ORIGIN, habit, surprise.alias(f"{habit}_surprise")), "surprises")

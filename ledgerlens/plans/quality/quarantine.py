@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.bank import RawBank
+from ledgerlens.fields import ID
 from ledgerlens.functions.columns import labels_that_apply
 from ledgerlens.functions.text import is_missing, normalize_text
 from ledgerlens.operators.joins import flag_orphans, lookup
@@ -21,14 +22,23 @@ _UNKNOWN_ID_REASONS = {
 }
 
 
-def with_refusal_reasons(bank: RawBank) -> DataFrame:
-    """Every raw transaction with all its ``reasons`` for refusal; empty text if it has none.
+def refusals(bank: RawBank) -> DataFrame:
+    """The ``source_seq`` of each raw transaction that would be refused, with all its ``reasons``.
 
     A value that is simply missing is no reason, and neither is a negative amount or a future
     date: the strict schema can hold those.
     """
     raw = bank.raw("transactions")
-    checked = lookup(raw, repeated_keys(raw, "transaction_id"), "transaction_id")
+    # The text is judged first, so that only ids and flags go through the joins.
+    checked = raw.select(
+        SOURCE_SEQ,
+        ID,
+        *_UNKNOWN_ID_REASONS.values(),
+        _is_unreadable("amount").alias("bad_amount"),
+        _is_unreadable("transaction_date").alias("bad_date"),
+        _is_too_long("description").alias("long_description"),
+    )
+    checked = lookup(checked, repeated_keys(raw, ID), ID)
     for reason, column in _UNKNOWN_ID_REASONS.items():
         parent = PARENTS[column]
         parent_id = schemas.own_id(schemas.INPUTS[parent])
@@ -36,12 +46,13 @@ def with_refusal_reasons(bank: RawBank) -> DataFrame:
 
     reasons = {
         "repeated_id": F.col(SOURCE_SEQ) > F.col("kept_source_seq"),
-        "bad_amount": _is_unreadable("amount"),
-        "bad_date": _is_unreadable("transaction_date"),
+        "bad_amount": F.col("bad_amount"),
+        "bad_date": F.col("bad_date"),
         **{reason: F.col(reason) & F.isnotnull(key) for reason, key in _UNKNOWN_ID_REASONS.items()},
-        "long_description": _is_too_long("description"),
+        "long_description": F.col("long_description"),
     }
-    return checked.select(*raw.columns, labels_that_apply(reasons, ",").alias("reasons"))
+    listed = checked.select(SOURCE_SEQ, labels_that_apply(reasons, ",").alias("reasons"))
+    return listed.where("reasons != ''")
 
 
 def _is_unreadable(column: str) -> Column:

@@ -10,6 +10,7 @@ from ledgerlens.bank import Bank
 from ledgerlens.functions.dates import month_label
 from ledgerlens.functions.numbers import or_zero
 from ledgerlens.functions.text import full_name
+from ledgerlens.naming import with_source_names
 from ledgerlens.operators.dedup import dedup_by_key
 from ledgerlens.operators.joins import lookup
 from ledgerlens.plans.reporting import totals
@@ -120,9 +121,17 @@ def register_views(bank: Bank) -> dict[str, DataFrame]:
     return views
 
 
-def register_tables(bank: Bank) -> None:
-    """Let SQL read the eleven clean tables, the scored transactions and the calendar by name."""
-    for name in schemas.CLEAN:
-        bank.clean_table(name).createOrReplaceTempView(name)
-    bank.scored_table().createOrReplaceTempView(schemas.SCORED_TABLE)
-    dim_date(bank.table("transactions")).createOrReplaceTempView(schemas.CALENDAR_TABLE)
+def register_all(bank: Bank, source_names: bool = False) -> None:
+    """Let SQL read the clean tables, the scored transactions, the calendar and the views by name.
+
+    Args:
+        source_names: Name the columns as the source systems do, as in ``AccountID``.
+    """
+    datasets = {
+        **{name: bank.clean_table(name) for name in schemas.CLEAN},
+        schemas.SCORED_TABLE: bank.scored_table(),
+        schemas.CALENDAR_TABLE: dim_date(bank.table("transactions")),
+        **{name: build(bank) for name, build in VIEWS.items()},
+    }
+    for name, rows in datasets.items():
+        (with_source_names(rows) if source_names else rows).createOrReplaceTempView(name)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from ledgerlens.fields import ID, ORIGIN, TIME
 from ledgerlens.operators.dedup import first_rows
 from ledgerlens.operators.joins import lookup, union_all
-from ledgerlens.operators.moments import MOMENTS, moment_sums, moment_terms, with_statistics
+from ledgerlens.operators.moments import (
+    MOMENTS,
+    is_outlier,
+    moment_sums,
+    moment_terms,
+    with_statistics,
+)
 from ledgerlens.operators.ordered import OrderedGroups, running_max, running_sum
 from ledgerlens.operators.staging import stage
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
@@ -33,11 +39,9 @@ def prior_history_outliers(
     history = OrderedGroups.of(events, [ORIGIN], [TIME, "joins_history", ID]).with_running(
         {name: running_sum(term) for name, term in moment_terms("past_amount").items()}
     )
-    above_mean = history.rows.where(
-        "not joins_history and amount * 100 * amount_count > cents_sum"
-    )
-    judged = with_statistics(above_mean, settings.outlier_sigmas, settings.outlier_min_count)
-    return judged.where("amount > usual_ceiling").select(
+    rule = settings.outlier_sigmas, settings.outlier_min_count
+    found = history.rows.where(~F.col("joins_history") & is_outlier("amount", *rule))
+    return with_statistics(found, *rule).select(
         ID,
         ORIGIN,
         "amount",
@@ -90,13 +94,14 @@ def _outlying_tops(rows: DataFrame, settings: ScoringRules) -> DataFrame:
     up_to_here = OrderedGroups.of(per_amount, [ORIGIN], ["amount"]).with_running(
         {name: running_sum(name) for name in MOMENTS}
     )
-    limits = with_statistics(up_to_here.rows, settings.outlier_sigmas, settings.outlier_min_count)
-    is_outlying = F.col("amount") > F.col("usual_ceiling")
-    top = F.when(is_outlying, F.struct("amount", "usual_ceiling", "outlier_limit"))
-    tops = stage(limits.select(ORIGIN, "amount", top.alias("top")), "tops")
-    stops = tops.where("top is null").groupBy(ORIGIN).agg(F.max("amount").alias("stop"))
-    above_stop = lookup(tops.where("top is not null"), stops, ORIGIN).where("amount > stop")
-    return above_stop.select(ORIGIN, "top", F.lit(0).alias("trims_done"))
+    rule = settings.outlier_sigmas, settings.outlier_min_count
+    if_outlying = F.when(is_outlier("amount", *rule), F.struct(*MOMENTS)).alias("moments")
+    tops = stage(up_to_here.rows.select(ORIGIN, "amount", if_outlying), "tops")
+    stops = tops.where("moments is null").groupBy(ORIGIN).agg(F.max("amount").alias("stop"))
+    outlying = tops.where("moments is not null").select(ORIGIN, "amount", "moments.*")
+    above_stop = lookup(outlying, stops, ORIGIN).where("amount > stop")
+    top = F.struct("amount", "usual_ceiling", "outlier_limit").alias("top")
+    return with_statistics(above_stop, *rule).select(ORIGIN, top, F.lit(0).alias("trims_done"))
 
 
 def _find_trims(tops: DataFrame, amounts_per_pass: int) -> DataFrame:

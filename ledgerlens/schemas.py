@@ -102,7 +102,7 @@ TYPED: Mapping[str, Layout] = {
 
 # The same six tables as delivered: everything but the ids is text.
 RAW: Mapping[str, Layout] = {
-    table: {SOURCE_SEQ: KEY, **{name: KEY if kind == KEY else TEXT for name, kind in layout.items()}}
+    table: {SOURCE_SEQ: KEY} | {name: KEY if kind == KEY else TEXT for name, kind in layout.items()}
     for table, layout in TYPED.items()
 }
 

@@ -3,17 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
+from ledgerlens.naming import source_name
 from ledgerlens.schemas import Layout
 from ledgerlens.sources import csv
 from ledgerlens.sources.stores import ParquetStore, TableStore
 
 
 class Warehouse:
-    """Exports go to ``<folder>/exports``; tables to ``<folder>/tables`` or to another store."""
-
-    def __init__(self, spark: SparkSession, folder: str, store: TableStore | None = None) -> None:
+    """Exports go to ``<folder>/exports``; tables to ``<folder>/tables`` or to another store.
+
+    Args:
+        source_names: Head the exports' columns as the source systems do, as in ``AccountID``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        store: TableStore | None = None,
+        source_names: bool = False,
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self._heading = source_name if source_names else str
         self._store = store or ParquetStore(spark, f"{folder}/tables")
 
     def write_table(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
@@ -27,11 +39,12 @@ class Warehouse:
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Replace the headed CSV export of that name."""
-        csv.write_csv(rows, self.export_path(name))
+        csv.write_csv(rows.toDF(*map(self._heading, rows.columns)), self.export_path(name))
 
     def read_export(self, name: str, layout: Layout) -> DataFrame:
         """Read a CSV export back with its declared types."""
-        return csv.read_export(self.spark, self.export_path(name), layout)
+        headed = {self._heading(column): kind for column, kind in layout.items()}
+        return csv.read_export(self.spark, self.export_path(name), headed).toDF(*layout)
 
     def export_path(self, name: str) -> str:
         """Return the folder of CSV files that holds an export."""

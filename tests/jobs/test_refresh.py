@@ -11,6 +11,7 @@ from ledgerlens import cli, schemas
 from ledgerlens.bank import StoredBank, open_export
 from ledgerlens.jobs import control_totals, refresh, strict_load
 from ledgerlens.settings import DEFAULT_CUT_OFF
+from ledgerlens.sources.csv import export_header
 from ledgerlens.sources.parquet import input_path
 from ledgerlens.sources.stores import Database, DatabaseStore, ParquetStore
 from ledgerlens.sources.warehouse import Warehouse
@@ -102,7 +103,9 @@ def test_command_line_stages_run_one_by_one(spark, raw_dir, tmp_path):
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"weights": {"self_transfer": 100}}))
     run("score", "--rules", str(rules))
-    run("publish")
+    run("publish", "--source-names")
+    header = export_header(spark, f"{tmp_path}/exports/vw_dim_account")
+    assert header == "AccountID,CustomerID,TypeCompte,StatutCompte,Balance,OpeningDate"
     scored = StoredBank(Warehouse(spark, str(tmp_path))).scored_table()
     assert scored.where("is_future_date or (is_self_transfer and fraud_risk_score < 100)").isEmpty()
     assert len(list((tmp_path / "exports").iterdir())) == 20
@@ -115,6 +118,8 @@ def test_command_line_reports(spark, warehouse, awkward_export, capsys):
 
     assert "R4_burst" in run("kpis", "kpi_rule_hits")
     assert "1200" in run("sql", "SELECT count(*) FROM transactions_flagged")
+    old_style = "SELECT max(TransactionDOW), max(rule_R4_burst) FROM transactions_flagged"
+    assert "true" in run("sql", old_style, "--source-names")
     filters = ["--where", "year=2023..2024", "--where", "agence=Pier|Old Pier"]
     sliced = run("measures", "fraud_rate", "--by", "agence", *filters)
     assert "Old Pier" in sliced and "Head Office" not in sliced

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from ledgerlens.operators.moments import moment_sums, with_statistics
+from ledgerlens.operators.moments import is_outlier, moment_sums, with_statistics
 from ledgerlens.operators.quantiles import estimated_quantiles, exact_quantiles
 from ledgerlens.schemas import MONEY
 
@@ -62,7 +62,10 @@ def exceeds_limit(amount: Decimal, values: list[Decimal], sigmas: Fraction) -> b
 def statistics_of(spark, make_frame, groups, sigmas=3.0):
     rows = [(key, value) for key, values in enumerate(groups) for value in values]
     moments = make_frame(spark, rows, f"key int, amount {MONEY}").groupBy("key")
-    return sorted(with_statistics(moments.agg(*moment_sums("amount")), sigmas, 5).collect())
+    found = with_statistics(moments.agg(*moment_sums("amount")), sigmas, 5)
+    found = found.withColumn("next_cent", found.usual_ceiling + CENT)
+    flips = is_outlier("next_cent", sigmas, 5) & ~is_outlier("usual_ceiling", sigmas, 5)
+    return sorted(found.withColumn("test_flips_at_ceiling", flips).collect())
 
 
 @pytest.mark.parametrize("sigmas", ["3", "2.5"])
@@ -77,6 +80,7 @@ def test_the_ceiling_is_the_last_cent_within_the_limit(spark, make_frame, sigmas
     for values, row in zip(groups, statistics_of(spark, make_frame, groups, float(sigmas))):
         assert not exceeds_limit(row.usual_ceiling, values, Fraction(sigmas))
         assert exceeds_limit(row.usual_ceiling + CENT, values, Fraction(sigmas))
+        assert row.test_flips_at_ceiling
         assert row.std_amount == pytest.approx(float(statistics.stdev(values)), rel=1e-12)
 
 
@@ -87,3 +91,4 @@ def test_short_empty_and_enormous_histories(spark, make_frame):
     assert short.outlier_limit is None and short.usual_ceiling is None
     assert all_huge.usual_ceiling == LARGEST
     assert CENT < one_huge.usual_ceiling < LARGEST
+    assert all_huge.test_flips_at_ceiling and one_huge.test_flips_at_ceiling
