@@ -145,3 +145,12 @@ def open_export(spark: SparkSession, data_dir: str, rules: ScoringRules = DEFAUL
     """Open a folder of raw Parquet tables, with the session's cut-off date."""
     read_raw = partial(parquet.read_input, spark, data_dir)
     return RawBank(spark, read_raw, session_cut_off(spark), rules)
+
+
+def open_bank(spark: SparkSession, data_dir: str) -> Bank:
+    """Open the output folder of an earlier run, or else a folder of raw Parquet tables.
+
+    The first saves every query from cleaning and scoring again.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return StoredBank(warehouse) if warehouse.has_own_tables() else open_export(spark, data_dir)

@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.bank import StoredBank
+from ledgerlens.catalogue import QUERIES, describe_queries
 from ledgerlens.jobs import control_totals, refresh, strict_load
 from ledgerlens.plans.dashboard.model import Between, DashboardModel
 from ledgerlens.plans.reporting import kpis, views
@@ -78,6 +79,12 @@ def _sql(warehouse: Warehouse, options: Options) -> None:
     _deliver(warehouse.spark.sql(options.statement), warehouse, options)
 
 
+def _query(warehouse: Warehouse, options: Options) -> None:
+    """Run a ready-made query on the stored tables, or on raw Parquet tables."""
+    result = QUERIES[options.name](warehouse.spark, options.data_dir or warehouse.folder)
+    _deliver(result, warehouse, options)
+
+
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Follow arriving raw transactions, and keep alerts and totals current in the folder 'feed'."""
     spark, bank = warehouse.spark, StoredBank(warehouse)
@@ -180,6 +187,11 @@ def _parser() -> argparse.ArgumentParser:
         "--where", type=_filter, action="append", default=[], help="'pays=A|B' or 'year=2022..2023'"
     )
 
+    query = add("query", _query, report)
+    query.epilog, query.formatter_class = describe_queries(), argparse.RawDescriptionHelpFormatter
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.add_argument("--data-dir", help="a folder of raw Parquet tables, which some queries need")
+
     stream = add("stream", _stream, dated, rules)
     stream.add_argument("--arrivals", required=True, help="the folder that Parquet files arrive in")
     stream.add_argument("--every", help="keep running, with this interval, such as '1 minute'")

@@ -1,9 +1,10 @@
 """Helpers shared by the column functions."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +16,17 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep a large expression per Spark context: building it takes hundreds of calls to the JVM."""
+    kept = cache(lambda context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def find(*arguments: Hashable) -> Column:
+        return kept(SparkContext.getOrCreate(), *arguments)
+
+    return find
+
+
 def holds(condition: Column) -> Column:
     """Turn a condition into a flag that is false, not null, when a value is missing."""
     return condition.eqNullSafe(True)

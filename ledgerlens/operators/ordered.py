@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ledgerlens.functions.columns import ColumnOrName
+from ledgerlens.functions.columns import ColumnOrName, holds
 from ledgerlens.operators import sizing
 from ledgerlens.operators.joins import attach_by_group, key_hash_in
 
-# These two bound the sample, the cuts and the broadcast subtotals by the number of shuffle
-# partitions, whatever the number of rows.
+# These bound the sample, the cuts and the broadcast subtotals, whatever the number of rows.
 _SLICES_PER_PARTITION = 4
+_MAX_SLICES = 20_000
 _SAMPLED_ROWS_PER_SLICE = 100
 
 _SLICE = "_slice"
@@ -63,12 +63,11 @@ class _Cuts:
     """Where the large groups are cut.
 
     Attributes:
-        marks: A sorted JSON array of keys and order values, two per cut: where the rows start
-            that are copied across it, and the cut itself.
+        marks: Keys and order values as JSON objects, in order. There are two per cut: where the
+            rows start that are copied across it, and the cut itself.
     """
 
-    marks: str
-    mark_count: int
+    marks: Sequence[str]
     in_cut_group: Column
 
     def count_marks(
@@ -80,17 +79,18 @@ class _Cuts:
     ) -> DataFrame:
         """Add the number of marks that a row's ``columns`` are past; 0 in groups that are not cut.
 
-        It is a binary search of a constant array, with one projection per step so that it stays
-        in generated code.
+        It is a binary search with one projection per bit of the answer, so that it stays in
+        generated code. Each step holds only the marks that it can look at.
         """
         rows = rows.withColumns(
             {name: F.lit(0), "_place": F.when(self.in_cut_group, F.struct(*columns))}
         )
         array_type = ArrayType(rows.schema["_place"].dataType)
-        marks, passed = F.from_json(F.lit(self.marks), array_type, _JSON_OPTIONS), F.col(name)
-        for bit in reversed(range(self.mark_count.bit_length())):
-            is_past = compare(F.col("_place"), F.get(marks, passed + (2**bit - 1)))
-            rows = rows.withColumn(name, passed + F.when(is_past, 2**bit).otherwise(0))
+        for bit in reversed(range(len(self.marks).bit_length())):
+            midpoints = ",".join(self.marks[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), array_type, _JSON_OPTIONS), name)
+            is_past = holds(compare(F.col("_place"), midpoint))
+            rows = rows.withColumn(name, F.col(name) * 2 + is_past.cast("int"))
         return rows.drop("_place")
 
 
@@ -105,8 +105,8 @@ def _find_cuts(
     if sizing.too_small_for_skew(rows):
         return None
     spark = rows.sparkSession
-    fair_share = rows.count() // (sizing.shuffle_partitions(spark) * _SLICES_PER_PARTITION)
-    slice_rows = max(fair_share, sizing.hot_group_rows(spark))
+    slices = min(sizing.shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    slice_rows = max(rows.count() // slices, sizing.hot_group_rows(spark))
     per_slice = max(min(slice_rows, _SAMPLED_ROWS_PER_SLICE), 2 * overlap)
 
     places = rows.select(F.xxhash64(*keys), F.struct(*keys, *order)).toDF("key_hash", "place")
@@ -115,11 +115,10 @@ def _find_cuts(
     cuts = sample.withColumns(
         {"rank": F.row_number().over(in_group), "start": F.lag("place", overlap).over(in_group)}
     ).where(f"rank % {per_slice} = 0")
-    marks = F.expr("sort_array(flatten(collect_list(array(start, place))))")
-    count, key_hashes, marks_json = cuts.agg(
-        F.count("*"), F.collect_set("key_hash"), F.to_json(marks, _JSON_OPTIONS)
-    ).first()
-    return _Cuts(marks_json, 2 * count, key_hash_in(keys, key_hashes)) if count else None
+    in_order = F.expr("sort_array(flatten(collect_list(array(start, place))))")
+    as_json = F.transform(in_order, lambda mark: F.to_json(mark, _JSON_OPTIONS))
+    marks, key_hashes = cuts.agg(as_json, F.collect_set("key_hash")).first()
+    return _Cuts(marks, key_hash_in(keys, key_hashes)) if marks else None
 
 
 @dataclass(frozen=True)

@@ -7,14 +7,13 @@ second table and are a step of their own, ``with_orphan_flags``.
 
 from collections.abc import Mapping
 from datetime import date
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from ledgerlens import schemas
 from ledgerlens.functions import dates
-from ledgerlens.functions.columns import ColumnOrName, as_column, holds
+from ledgerlens.functions.columns import ColumnOrName, as_column, built_once, holds
 from ledgerlens.functions.numbers import parse_number
 from ledgerlens.functions.text import normalize_text, standard_name
 from ledgerlens.operators.dedup import dedup_by_key, dedup_exact
@@ -47,9 +46,9 @@ def orphan_flags(table: str) -> Mapping[str, str]:
     return ORPHAN_FLAGS[table].flags if table in ORPHAN_FLAGS else {}
 
 
-@cache
+@built_once
 def clean_value(column: str, kind: str) -> Column:
-    """Read one raw column as its declared type. The large expression is built only once."""
+    """Read one raw column as its declared type."""
     if kind == schemas.KEY:
         return as_column(column)
     if kind == schemas.TIMESTAMP:

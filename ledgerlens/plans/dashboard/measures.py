@@ -54,6 +54,9 @@ ATTRIBUTES: Mapping[str, tuple[str, ...]] = {
     ),
 }
 
+# The attributes that can have as many values as one customer has accounts.
+PER_ACCOUNT_ATTRIBUTES = ("account_id", "opening_date")
+
 
 def reachable_attributes(table: str) -> tuple[str, ...]:
     """The attributes that narrow a table: its own, and those of the tables above it."""

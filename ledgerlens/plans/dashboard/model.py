@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.bank import Bank
 from ledgerlens.functions.columns import all_of
-from ledgerlens.operators.joins import attach_by_group, union_all
+from ledgerlens.operators.joins import attach_by_group, lookup, union_all
 from ledgerlens.operators.profiling import count_duplicates, tally
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.dashboard import measures as m
@@ -165,8 +165,8 @@ class DashboardModel:
     def _sum(self, table: str, values: Mapping[str, Column], selection: _Selection) -> DataFrame:
         """Sum a table's values by the selection, climbing to other tables only as far as needed.
 
-        The rows are summed per key before each step up, so no join meets a hot account or a hot
-        customer as more than a few subtotals.
+        The rows are summed per key before each step up, so a join meets a hot account or a hot
+        customer as a few subtotals. Only a grouping as fine as single accounts needs salting.
         """
         rows, names, grouped = self.table(table).withColumns(values), list(values), []
         if table == m.TRANSACTIONS and selection.attributes.intersection(m.CALENDAR_ATTRIBUTES):
@@ -184,7 +184,11 @@ class DashboardModel:
                 return _summed(rows, grouped, names)
             table = link.parent
             rows = _summed(rows.withColumn("_key", F.col(link.column)), ["_key", *grouped], names)
-            rows = rows.join(self.table(table), F.expr(f"_key = {m.UNIQUE_KEYS[table]}"), "left")
+            parent = self.table(table).withColumn("_key", F.col(m.UNIQUE_KEYS[table]))
+            if set(grouped).isdisjoint(m.PER_ACCOUNT_ATTRIBUTES):
+                rows = rows.join(parent, "_key", "left")
+            else:
+                rows = lookup(stage(rows, "subtotals"), parent, "_key")
 
     def _over_time(self, names: Sequence[str], selection: _Selection) -> DataFrame:
         """Date filters pick the periods to show; the earlier amounts come from outside them."""

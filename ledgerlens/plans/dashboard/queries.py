@@ -1,11 +1,11 @@
-"""The dashboard's measures and visuals, run on a folder of raw Parquet tables."""
+"""The dashboard's measures and visuals, on raw Parquet tables or an earlier run's output."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.bank import open_export
+from ledgerlens.bank import open_bank
 from ledgerlens.plans.dashboard import visuals
 from ledgerlens.plans.dashboard.measures import HEADLINE_MEASURES
 from ledgerlens.plans.dashboard.model import Between, DashboardModel, Filters
@@ -14,7 +14,7 @@ ALL_NINETEEN = (*HEADLINE_MEASURES, "previous_month_amount", "amount_mom_growth"
 
 
 def _model(spark: SparkSession, data_dir: str) -> DashboardModel:
-    return DashboardModel.of(open_export(spark, data_dir))
+    return DashboardModel.of(open_bank(spark, data_dir))
 
 
 def evaluate_any_measures(
@@ -89,32 +89,32 @@ def fraud_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's amount against the month before, per transaction type."""
     names = ["total_amount", "previous_month_amount", "amount_mom_growth"]
-    bank = open_export(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return visuals.amount_trend(bank, "annee_mois", "type_transaction", names)
 
 
 def amount_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running amount since 1 January for every day, per transaction type."""
     names = ["total_amount", "amount_ytd"]
-    return visuals.amount_trend(open_export(spark, data_dir), "date_key", "type_transaction", names)
+    return visuals.amount_trend(open_bank(spark, data_dir), "date_key", "type_transaction", names)
 
 
 def amount_same_month_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's monthly amount against the same month a year earlier."""
     names = ["total_amount", "last_year_amount"]
-    return visuals.amount_trend(open_export(spark, data_dir), "annee_mois", "agence", names)
+    return visuals.amount_trend(open_bank(spark, data_dir), "annee_mois", "agence", names)
 
 
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction count and amount by day of week and hour."""
-    return visuals.activity_heatmap(open_export(spark, data_dir))
+    return visuals.activity_heatmap(open_bank(spark, data_dir))
 
 
 def customers_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and their balance by country and city, for the map."""
-    return visuals.customers_by_location(open_export(spark, data_dir))
+    return visuals.customers_by_location(open_bank(spark, data_dir))
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different paying accounts per branch and month, with totals."""
-    return visuals.active_account_estimates(open_export(spark, data_dir).table("transactions"))
+    return visuals.active_account_estimates(open_bank(spark, data_dir).table("transactions"))

@@ -1,26 +1,26 @@
-"""Following the money, run on a folder of raw Parquet tables."""
+"""Following the money, on raw Parquet tables or an earlier run's output."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.bank import open_export
+from ledgerlens.bank import open_bank
 from ledgerlens.plans.flows import network, transfers
 
 
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money that goes to another account and comes back within a day."""
-    return transfers.round_trips(open_export(spark, data_dir).history)
+    return transfers.round_trips(open_bank(spark, data_dir).history)
 
 
 def trace_suspect_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where suspect money went next, through up to five transfers within a day of each other."""
-    return transfers.trace_suspect_funds(open_export(spark, data_dir).scores)
+    return transfers.trace_suspect_funds(open_bank(spark, data_dir).scores)
 
 
 def suspect_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that suspect transactions link, to be investigated together."""
-    return network.suspect_rings(open_export(spark, data_dir).scores)
+    return network.suspect_rings(open_bank(spark, data_dir).scores)
 
 
 def account_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's share of the suspicion once it has spread along the money flows."""
-    return network.risk_propagation(open_export(spark, data_dir).scores)
+    return network.risk_propagation(open_bank(spark, data_dir).scores)

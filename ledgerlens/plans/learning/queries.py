@@ -1,20 +1,20 @@
-"""The learnt models, trained and applied on a folder of raw Parquet tables."""
+"""Training and applying the models, on raw Parquet tables or an earlier run's output."""
 
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.bank import open_export
+from ledgerlens.bank import open_bank
 from ledgerlens.plans.learning import anomalies, loan_default, segments, suspect_screen
-from ledgerlens.settings import start_of_year
+from ledgerlens.settings import session_cut_off, start_of_year
 
 log = logging.getLogger(__name__)
 
 
 def learn_loan_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's probability of being non-performing, from a model trained on other loans."""
-    rows, quality = loan_default.default_probabilities(open_export(spark, data_dir))
+    rows, quality = loan_default.default_probabilities(open_bank(spark, data_dir))
     log.info("Loan default model on unseen loans: %s", quality)
     return rows
 
@@ -23,8 +23,8 @@ def learn_suspect_screen(
     spark: SparkSession, data_dir: str, test_from: date | None = None
 ) -> DataFrame:
     """This year's transactions, rated by a screen that learnt from earlier years' verdicts."""
-    bank = open_export(spark, data_dir)
-    test_from = test_from or start_of_year(bank.cut_off)
+    bank = open_bank(spark, data_dir)
+    test_from = test_from or start_of_year(session_cut_off(spark))
     rows, quality = suspect_screen.suspect_probabilities(bank.scores, test_from)
     log.info("Suspect screen on the transactions from %s on: %s", test_from, quality)
     return rows
@@ -32,9 +32,9 @@ def learn_suspect_screen(
 
 def learn_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of account holders, by balance, activity and borrowing."""
-    return segments.with_segments(segments.customer_behaviour(open_export(spark, data_dir)))
+    return segments.with_segments(segments.customer_behaviour(open_bank(spark, data_dir)))
 
 
 def learn_transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that the rules let through but that break their account's habits, ranked."""
-    return anomalies.missed_anomalies(open_export(spark, data_dir).scores)
+    return anomalies.missed_anomalies(open_bank(spark, data_dir).scores)

@@ -1,8 +1,11 @@
-"""The data-quality checks, run on a folder of raw Parquet tables."""
+"""The data-quality checks, run on a folder of raw Parquet tables.
+
+Those that look only at clean rows also accept an earlier run's output folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.bank import open_export
+from ledgerlens.bank import open_bank, open_export
 from ledgerlens.plans.quality import (
     chronology,
     constraints,
@@ -21,12 +24,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each of the star schema's 41 rules."""
-    return constraints.check_constraints(open_export(spark, data_dir).table)
+    return constraints.check_constraints(open_bank(spark, data_dir).table)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that point nowhere, with the rows and money behind each."""
-    return constraints.orphan_references(open_export(spark, data_dir).table)
+    return constraints.orphan_references(open_bank(spark, data_dir).table)
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +44,14 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_typo_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rare city spellings that are one edit away from a common city."""
-    return spelling.city_typo_suggestions(open_export(spark, data_dir).table("addresses"))
+    return spelling.city_typo_suggestions(open_bank(spark, data_dir).table("addresses"))
 
 
 def reconcile_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's monthly figures against the summary view's, with every gap explained."""
-    return reconciliation.reconcile_monthly_totals(open_export(spark, data_dir))
+    return reconciliation.reconcile_monthly_totals(open_bank(spark, data_dir))
 
 
 def date_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans, accounts and transactions whose dates contradict each other."""
-    return chronology.date_order_conflicts(open_export(spark, data_dir))
+    return chronology.date_order_conflicts(open_bank(spark, data_dir))

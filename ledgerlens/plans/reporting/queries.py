@@ -1,116 +1,116 @@
-"""The KPIs, reporting views and calendar, run on a folder of raw Parquet tables."""
+"""The KPIs, reporting views and calendar, on raw Parquet tables or an earlier run's output."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.bank import open_export
+from ledgerlens.bank import open_bank
 from ledgerlens.plans.reporting import calendar, kpis, views
 
 
 def kpi_portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many account holders and accounts there are, with total and mean balance."""
-    return kpis.portfolio_overview(open_export(spark, data_dir))
+    return kpis.portfolio_overview(open_bank(spark, data_dir))
 
 
 def kpi_balance_by_type_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts and balances per account type and status."""
-    return kpis.balance_by_type_status(open_export(spark, data_dir))
+    return kpis.balance_by_type_status(open_bank(spark, data_dir))
 
 
 def kpi_account_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account status's share of all accounts."""
-    return kpis.account_status_share(open_export(spark, data_dir))
+    return kpis.account_status_share(open_bank(spark, data_dir))
 
 
 def kpi_loan_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, principal, mean rate and share of the loans in each status."""
-    return kpis.loan_portfolio(open_export(spark, data_dir))
+    return kpis.loan_portfolio(open_bank(spark, data_dir))
 
 
 def kpi_npl_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of loan principal that is overdue or in default."""
-    return kpis.npl_ratio(open_export(spark, data_dir))
+    return kpis.npl_ratio(open_bank(spark, data_dir))
 
 
 def kpi_monthly_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of transaction count and amount."""
-    return kpis.monthly_transactions(open_export(spark, data_dir))
+    return kpis.monthly_transactions(open_bank(spark, data_dir))
 
 
 def kpi_transactions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction count and amount per type."""
-    return kpis.transactions_by_type(open_export(spark, data_dir))
+    return kpis.transactions_by_type(open_bank(spark, data_dir))
 
 
 def kpi_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest total balance."""
-    return kpis.top_customers(open_export(spark, data_dir))
+    return kpis.top_customers(open_bank(spark, data_dir))
 
 
 def kpi_branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction count and amount per branch."""
-    return kpis.branch_performance(open_export(spark, data_dir))
+    return kpis.branch_performance(open_bank(spark, data_dir))
 
 
 def kpi_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall number, rate and amount of suspect transactions."""
-    return kpis.fraud_rate(open_export(spark, data_dir))
+    return kpis.fraud_rate(open_bank(spark, data_dir))
 
 
 def kpi_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of the six fraud rules fires."""
-    return kpis.rule_hits(open_export(spark, data_dir))
+    return kpis.rule_hits(open_bank(spark, data_dir))
 
 
 def kpi_top_risky_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten riskiest transactions."""
-    return kpis.top_risky_transactions(open_export(spark, data_dir))
+    return kpis.top_risky_transactions(open_bank(spark, data_dir))
 
 
 def kpi_branch_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branches ranked by mean fraud risk score."""
-    return kpis.branch_risk(open_export(spark, data_dir))
+    return kpis.branch_risk(open_bank(spark, data_dir))
 
 
 def kpi_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account holders and balances per customer type."""
-    return kpis.customer_segments(open_export(spark, data_dir))
+    return kpis.customer_segments(open_bank(spark, data_dir))
 
 
 def kpi_new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of accounts opened in each month."""
-    return kpis.new_accounts(open_export(spark, data_dir))
+    return kpis.new_accounts(open_bank(spark, data_dir))
 
 
 def vw_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored transactions with their month, type name and branch name."""
-    return views.fact_transactions(open_export(spark, data_dir))
+    return views.fact_transactions(open_bank(spark, data_dir))
 
 
 def vw_dim_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with type, town, country, number of accounts and total balance."""
-    return views.customer_360(open_export(spark, data_dir))
+    return views.customer_360(open_bank(spark, data_dir))
 
 
 def vw_dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with the names of their type and status."""
-    return views.dim_account(open_export(spark, data_dir))
+    return views.dim_account(open_bank(spark, data_dir))
 
 
 def vw_fact_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans with their status name and the customer who owns the account."""
-    return views.fact_loans(open_export(spark, data_dir))
+    return views.fact_loans(open_bank(spark, data_dir))
 
 
 def vw_kpi_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, amount and fraud rate per month."""
-    return views.monthly_summary(open_export(spark, data_dir))
+    return views.monthly_summary(open_bank(spark, data_dir))
 
 
 def vw_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which branches carry the most suspected fraud."""
-    return views.fraud_summary(open_export(spark, data_dir))
+    return views.fraud_summary(open_bank(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """A calendar without gaps over the whole span of the transactions."""
-    return calendar.dim_date(open_export(spark, data_dir).table("transactions"))
+    return calendar.dim_date(open_bank(spark, data_dir).table("transactions"))

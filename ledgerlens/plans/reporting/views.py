@@ -11,7 +11,6 @@ from ledgerlens.functions.dates import month_label
 from ledgerlens.functions.numbers import or_zero
 from ledgerlens.functions.text import full_name
 from ledgerlens.naming import with_source_names
-from ledgerlens.operators.dedup import dedup_by_key
 from ledgerlens.operators.joins import lookup
 from ledgerlens.plans.reporting import totals
 from ledgerlens.plans.reporting.calendar import dim_date
@@ -47,8 +46,11 @@ def located_customers(bank: Bank) -> DataFrame:
     neither repeat a customer nor multiply a balance.
     """
     customers = bank.table("customers")
-    places = dedup_by_key(bank.table("addresses"), ["address_id"], ["country", "city"]).selectExpr(
-        "address_id", "city as ville", "country as pays"
+    # As an aggregate, Spark knows the id to be unique and skips the join if no place is needed.
+    places = (
+        bank.table("addresses")
+        .groupBy("address_id")
+        .agg(F.min("country").alias("pays"), F.min(F.struct("country", "city")).city.alias("ville"))
     )
     holdings = (
         bank.table("accounts")

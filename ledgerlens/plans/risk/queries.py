@@ -1,8 +1,8 @@
-"""The fraud rules' evidence and the analyses around them, run on a folder of raw Parquet tables."""
+"""The fraud rules' evidence and analyses, on raw Parquet tables or an earlier run's output."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.bank import open_export
+from ledgerlens.bank import open_bank
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk import baselines, cases, outliers, scoring, tuning, velocity
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
@@ -22,54 +22,54 @@ TRIAL_RULES = ScoringRules(
 
 def account_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying account's usual amount, spread and outlier limit."""
-    return baselines.account_amount_stats(open_export(spark, data_dir).history)
+    return baselines.account_amount_stats(open_bank(spark, data_dir).history)
 
 
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of all amounts, and how many transactions lie above each."""
-    return baselines.amount_quantiles(open_export(spark, data_dir).history)
+    return baselines.amount_quantiles(open_bank(spark, data_dir).history)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of each month's amounts."""
-    return baselines.monthly_quantile_estimates(open_export(spark, data_dir).table("transactions"))
+    return baselines.monthly_quantile_estimates(open_bank(spark, data_dir).table("transactions"))
 
 
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time between each transaction and its account's previous one."""
-    return velocity.transaction_gaps(open_export(spark, data_dir).history)
+    return velocity.transaction_gaps(open_bank(spark, data_dir).history)
 
 
 def trailing_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions the account made in the hour up to each one."""
-    return velocity.trailing_counts(open_export(spark, data_dir).history, minutes=60)
+    return velocity.trailing_counts(open_bank(spark, data_dir).history, minutes=60)
 
 
 def burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The burst rule's hits, gathered into one case per burst."""
-    return velocity.burst_episodes(open_export(spark, data_dir).history)
+    return velocity.burst_episodes(open_bank(spark, data_dir).history)
 
 
 def likely_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that repeat another's accounts and amount within ten minutes, under a new id."""
-    return velocity.likely_double_payments(open_export(spark, data_dir).history)
+    return velocity.likely_double_payments(open_bank(spark, data_dir).history)
 
 
 def prior_history_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts that were outliers given only what their account had paid before."""
-    return outliers.prior_history_outliers(open_export(spark, data_dir).history)
+    return outliers.prior_history_outliers(open_bank(spark, data_dir).history)
 
 
 def trimmed_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All outliers, including those that a still larger amount was hiding."""
-    return outliers.trimmed_outliers(open_export(spark, data_dir).history)
+    return outliers.trimmed_outliers(open_bank(spark, data_dir).history)
 
 
 def approx_score_transactions(
     spark: SparkSession, data_dir: str, accuracy: int = 5000
 ) -> DataFrame:
     """Scores with the night rule's limit estimated in one pass; all other rules are exact."""
-    bank = open_export(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     settings = ScoringRules(quantile_accuracy=accuracy)
     return scoring.score_with_estimated_limit(bank.history, bank.origins, settings)
 
@@ -78,37 +78,37 @@ def rescore_with_settings(
     spark: SparkSession, data_dir: str, trial: ScoringRules = TRIAL_RULES
 ) -> DataFrame:
     """The transactions whose verdict would change under other limits, weights and threshold."""
-    bank = open_export(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return tuning.changed_verdicts(bank.history, bank.origins, DEFAULT_RULES, trial)
 
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert workload at every threshold from 0 to 100."""
-    return tuning.threshold_sweep(open_export(spark, data_dir).scores)
+    return tuning.threshold_sweep(open_bank(spark, data_dir).scores)
 
 
 def rule_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules fire together, and which combinations make the suspects."""
-    return tuning.rule_combinations(open_export(spark, data_dir).scores)
+    return tuning.rule_combinations(open_bank(spark, data_dir).scores)
 
 
 def monthly_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule fires per month, and how many verdicts hang on it."""
-    return tuning.monthly_rule_impact(open_export(spark, data_dir).scores)
+    return tuning.monthly_rule_impact(open_bank(spark, data_dir).scores)
 
 
 def review_sample_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty transactions from every score level, in a draw that an auditor can repeat."""
-    scores = open_export(spark, data_dir).scores
+    scores = open_bank(spark, data_dir).scores
     verdicts = scores.select("transaction_id", "amount", "fraud_risk_score", "is_suspected_fraud")
     return tuning.review_sample(stage(verdicts, "verdicts"))
 
 
 def suspect_case_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's ranked list of suspects, with the rules that fired and the customer."""
-    return cases.suspect_case_list(open_export(spark, data_dir))
+    return cases.suspect_case_list(open_bank(spark, data_dir))
 
 
 def customer_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's deposits, loans, bad loans and suspect activity."""
-    return cases.customer_risk_exposure(open_export(spark, data_dir))
+    return cases.customer_risk_exposure(open_bank(spark, data_dir))

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from ledgerlens import schemas
+from ledgerlens.operators.sizing import estimated_bytes
 from ledgerlens.schemas import Layout
 from ledgerlens.sources import files
 
+_PARTITION_COLUMNS = {schemas.SCORED_TABLE: ("transaction_year", "transaction_month")}
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has finished storing."""
@@ -31,19 +34,31 @@ class TableStore(Protocol):
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """One Parquet folder per table."""
+    """One Parquet folder per table.
+
+    Attributes:
+        partition_from_bytes: From this size, the scored transactions get a folder per month, so
+            that a date slicer reads only its months. Smaller ones would end up in tiny files.
+    """
 
     spark: SparkSession
     folder: str
+    partition_from_bytes: int = 8 << 30
 
     def write_table(self, name: str, rows: DataFrame) -> None:
-        files.replacing_writer(rows).parquet(f"{self.folder}/{name}")
+        columns = _PARTITION_COLUMNS.get(name)
+        if columns and estimated_bytes(rows) >= self.partition_from_bytes:
+            # Rebalancing gathers each month's rows, but splits a month that is too large.
+            writer = files.replacing_writer(rows.hint("rebalance", *columns)).partitionBy(*columns)
+        else:
+            writer = files.replacing_writer(rows)
+        writer.parquet(f"{self.folder}/{name}")
 
     def read_table(self, name: str, layout: Layout) -> DataFrame:
         path = f"{self.folder}/{name}"
         if not files.is_complete(self.spark, path):
             raise MissingTableError(f"The table {path} is absent or was not written to its end")
-        return self.spark.read.schema(schemas.ddl(layout)).parquet(path)
+        return self.spark.read.schema(schemas.ddl(layout)).parquet(path).select(*layout)
 
 
 @dataclass(frozen=True)

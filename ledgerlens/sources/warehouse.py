@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens import schemas
 from ledgerlens.naming import source_name
 from ledgerlens.schemas import Layout
-from ledgerlens.sources import csv
+from ledgerlens.sources import csv, files
 from ledgerlens.sources.stores import ParquetStore, TableStore
 
 
@@ -26,7 +26,12 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self._heading = source_name if source_names else str
-        self._store = store or ParquetStore(spark, f"{folder}/tables")
+        self._tables_folder = f"{folder}/tables"
+        self._store = store or ParquetStore(spark, self._tables_folder)
+
+    def has_own_tables(self) -> bool:
+        """Tell whether a job has stored tables in this folder."""
+        return files.exists(self.spark, self._tables_folder)
 
     def write_table(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
         """Replace a table with the layout's columns of ``rows``, and return it read back."""

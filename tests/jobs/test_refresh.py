@@ -9,6 +9,7 @@ import pytest
 
 from ledgerlens import cli, schemas
 from ledgerlens.bank import StoredBank, open_export
+from ledgerlens.catalogue import QUERIES
 from ledgerlens.jobs import control_totals, refresh, strict_load
 from ledgerlens.settings import DEFAULT_CUT_OFF
 from ledgerlens.sources.csv import export_header
@@ -16,6 +17,7 @@ from ledgerlens.sources.parquet import input_path
 from ledgerlens.sources.stores import Database, DatabaseStore, ParquetStore
 from ledgerlens.sources.warehouse import Warehouse
 from ledgerlens.sql_definitions import definition
+from tests.builders import column
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 # The result that each exported dataset must equal.
@@ -117,6 +119,7 @@ def test_command_line_reports(spark, warehouse, awkward_export, capsys):
         return capsys.readouterr().out
 
     assert "R4_burst" in run("kpis", "kpi_rule_hits")
+    assert "R1+R5" in run("query", "rule_combinations")
     assert "1200" in run("sql", "SELECT count(*) FROM transactions_flagged")
     old_style = "SELECT max(TransactionDOW), max(rule_R4_burst) FROM transactions_flagged"
     assert "true" in run("sql", old_style, "--source-names")
@@ -132,3 +135,17 @@ def test_command_line_reports(spark, warehouse, awkward_export, capsys):
     for table, layout in {**schemas.STAR, strict_load.AUDIT_TABLE: strict_load.AUDIT}.items():
         stored = spark.read.parquet(str(Path(warehouse.folder, "star", "tables", table)))
         assert stored.dtypes == list(layout.items())
+
+
+@pytest.mark.parametrize("name", ["suspect_case_list", "orphan_references", "slicer_totals"])
+def test_ready_made_queries_run_on_the_stored_tables_too(spark, warehouse, awkward_export, name):
+    assert_matches_sql(QUERIES[name](spark, warehouse.folder), awkward_export, definition(name))
+
+
+def test_command_line_stream_finds_the_batch_suspects(spark, warehouse, awkward_export):
+    arrivals = input_path(awkward_export, "transactions")
+    for _ in range(2):
+        cli.main(["stream", "--arrivals", arrivals, "--output-dir", warehouse.folder], spark)
+    alerts = spark.read.parquet(f"{warehouse.folder}/feed/fraud_alerts")
+    suspects = StoredBank(warehouse).scores.where("is_suspected_fraud = 1")
+    assert column(alerts, "transaction_id") == column(suspects, "transaction_id")

@@ -86,6 +86,11 @@ def test_groups_that_a_filter_empties_can_be_kept(model):
     check(with_empty, [("Company", 0, None), ("Person", 2, 150)])
 
 
+def test_groups_can_be_as_fine_as_single_accounts(model):
+    per_account = model.evaluate(["total_amount", "customer_count"], ["account_id", "type_client"])
+    check(per_account, [(1, "Person", 150, 1), (2, "Company", 30, 2)])
+
+
 def test_null_can_be_filtered_for(model):
     check(model.evaluate(["total_amount"], filters={"annee_mois": [None, "2023-03"]}), [(80,)])
 

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from ledgerlens.catalogue import QUERIES
 from ledgerlens.sql_definitions import definition, has_definition
 from tests import builders
-from tests.catalogue import QUERIES, checked_together
 from tests.comparison import assert_matches_sql
+from tests.side_by_side import checked_together
 
 STATED_IN_SQL = [name for name in QUERIES if has_definition(name)]
 
