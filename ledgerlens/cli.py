@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.bank import StoredBank
 from ledgerlens.catalogue import QUERIES, describe_queries
 from ledgerlens.jobs import control_totals, refresh, strict_load
+from ledgerlens.plans.dashboard.measures import MEASURES
 from ledgerlens.plans.dashboard.model import Between, DashboardModel
 from ledgerlens.plans.reporting import kpis, views
 from ledgerlens.session import build_session
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
 from ledgerlens.sources import parquet
-from ledgerlens.sources.csv import InputError
+from ledgerlens.sources.files import InputError
 from ledgerlens.sources.stores import Database, DatabaseStore, MissingTableError
 from ledgerlens.sources.warehouse import Warehouse
 from ledgerlens.streaming import alerts, frozen, totals
@@ -125,7 +126,10 @@ def _report_name(text: str) -> str:
 
 
 def _rules_file(path: str) -> ScoringRules:
-    return ScoringRules(**json.loads(Path(path).read_text()))
+    try:
+        return ScoringRules(**json.loads(Path(path).read_text()))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _filter(text: str) -> tuple[str, Between | list[str]]:
@@ -181,7 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     measures = add("measures", _measures, report)
-    measures.add_argument("measures", nargs="+")
+    measures.add_argument(
+        "measures", nargs="+", choices=MEASURES, metavar="measure", help="any of %(choices)s"
+    )
     measures.add_argument("--by", nargs="+", default=[], help="the attributes to group by")
     measures.add_argument(
         "--where", type=_filter, action="append", default=[], help="'pays=A|B' or 'year=2022..2023'"

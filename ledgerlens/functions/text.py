@@ -18,6 +18,7 @@ _WHITE_SPACE = r"(?U)\s+"
 _BLANK_ONCE_TRIMMED = r"(?U)^\s*+(?:nan|None)?\s*+\z"
 _CASED_LETTERS = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _LETTERS_OR_THE_REST = f"[{_CASED_LETTERS}]++|[^{_CASED_LETTERS}]++"
+_IN_TITLE_CASE = rf"^(?:\p{{Lu}}\p{{Ll}}*+(?![{_CASED_LETTERS}])|[^{_CASED_LETTERS}])*+\z"
 
 
 def is_missing(text: ColumnOrName) -> Column:
@@ -50,10 +51,13 @@ def fill_unknown(text: ColumnOrName, label: str = UNKNOWN_LABEL) -> Column:
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise every run of letters: ``d'ARN-el`` gives ``D'Arn-El``.
 
-    ``initcap`` alone starts a word only after a space, so it is applied run by run.
+    ``initcap`` alone starts a word only after a space, so it is applied run by run. That is
+    slow, and most values are in title case already, so those are passed over.
     """
+    text = as_column(text)
     runs = F.regexp_extract_all(text, F.lit(_LETTERS_OR_THE_REST), 0)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    recased = F.array_join(F.transform(runs, F.initcap), "")
+    return F.when(text.rlike(_IN_TITLE_CASE), text).otherwise(recased)
 
 
 def standard_name(text: ColumnOrName) -> Column:

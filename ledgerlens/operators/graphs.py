@@ -24,10 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges: Two columns of node ids. Direction, repeats, loops and null ends do not matter.
     """
     links = stage(_downward(edges, *edges.columns), "links")
-    step_is_large = True
     while not _are_stars(links):
-        links = stage(_large_star(links) if step_is_large else _small_star(links), "links")
-        step_is_large = not step_is_large
+        links = stage(_small_star(links), "links")
+        links = stage(_large_star(links), "links")
     centres = links.selectExpr("low as node", "low as component").distinct()
     return links.selectExpr("high as node", "low as component").unionByName(centres)
 

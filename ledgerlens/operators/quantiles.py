@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The first histogram is logarithmic, to suit long-tailed amounts: under 12,000 buckets for any
-# decimal. Each later one divides a single bucket evenly.
-_BUCKETS_PER_LOG_UNIT = 64
+# The first histogram is logarithmic, to suit long-tailed amounts: under 19,000 buckets for any
+# money. Each later one divides a single bucket evenly.
+_BUCKETS_PER_LOG_UNIT = 256
 _BUCKETS_PER_RANGE = 4096
 
 
@@ -21,19 +21,23 @@ class _Bucket(NamedTuple):
 
 
 class _Search(NamedTuple):
-    """The wanted value is number ``rank``, from 0, among the values from ``low`` to ``high``."""
+    """The wanted value is number ``rank``, from 0, among the bucket's values."""
 
-    low: Decimal
-    high: Decimal
+    bucket: _Bucket
     rank: int
 
 
-def exact_quantiles(rows: DataFrame, column: str, levels: Sequence[float]) -> list[Decimal | None]:
+def quantiles(
+    rows: DataFrame, column: str, levels: Sequence[float], rank_error: float = 0
+) -> list[Decimal | None]:
     """Return exact, linearly interpolated quantiles; ``None`` when there are no values.
 
     Spark's ``percentile`` gathers every distinct value in one task. This instead narrows down
     on the wanted ranks with small histograms, usually two, each a scan of the one column.
     Nothing is sorted and only bucket counts are shuffled.
+
+    Args:
+        rank_error: Accept an answer that is off by this share of the rows, to save a scan.
     """
     value = F.col(column)
     values = rows.select(column).where(value.isNotNull())
@@ -44,19 +48,24 @@ def exact_quantiles(rows: DataFrame, column: str, levels: Sequence[float]) -> li
     if not buckets:
         return [None] * len(levels)
 
-    last_rank = sum(bucket.rows for bucket in buckets) - 1
-    positions = [last_rank * Decimal(str(level)) for level in levels]
+    count = sum(bucket.rows for bucket in buckets)
+    everything = _Bucket(buckets[0].low, buckets[-1].high, count)
+    positions = [(count - 1) * Decimal(str(level)) for level in levels]
     ranks = {side(position) for position in positions for side in (math.floor, math.ceil)}
-    searches = {rank: _Search(buckets[0].low, buckets[-1].high, rank) for rank in ranks}
+    searches = {rank: _Search(everything, rank) for rank in ranks}
     while True:
         searches = {rank: _narrow(search, buckets) for rank, search in searches.items()}
-        open_ranges = {(low, high) for low, high, _ in searches.values() if low < high}
-        if not open_ranges:
+        too_wide = {
+            bucket
+            for bucket, _ in searches.values()
+            if bucket.low < bucket.high and bucket.rows > rank_error * count
+        }
+        if not too_wide:
             break
-        buckets = _histogram(values, _even_buckets(value, sorted(open_ranges)))
+        buckets = _histogram(values, _even_buckets(value, sorted(too_wide)))
 
     def interpolate(position: Decimal) -> Decimal:
-        below, above = searches[math.floor(position)].low, searches[math.ceil(position)].low
+        below, above = (searches[side(position)].bucket.low for side in (math.floor, math.ceil))
         return below + (above - below) * (position % 1)
 
     return [interpolate(position) for position in positions]
@@ -70,10 +79,10 @@ def _histogram(values: DataFrame, bucket: Column) -> list[_Bucket]:
     return sorted(_Bucket(*row[1:]) for row in counts.collect())
 
 
-def _even_buckets(value: Column, ranges: Sequence[tuple[Decimal, Decimal]]) -> Column:
+def _even_buckets(value: Column, ranges: Sequence[_Bucket]) -> Column:
     """Divide each range into equal buckets, numbered so that no two ranges share one."""
     numbered = []
-    for index, (low, high) in enumerate(ranges):
+    for index, (low, high, _) in enumerate(ranges):
         way_through = (value - low).cast("double") / float(high - low)
         bucket = F.floor((way_through + 2 * index) * _BUCKETS_PER_RANGE)
         numbered.append(F.when(value.between(low, high), bucket))
@@ -81,18 +90,18 @@ def _even_buckets(value: Column, ranges: Sequence[tuple[Decimal, Decimal]]) -> C
 
 
 def _narrow(search: _Search, buckets: Sequence[_Bucket]) -> _Search:
-    """Move a search into the bucket that holds its rank."""
+    """Move a search into the bucket that holds its rank, if the histogram covers it."""
     rank = search.rank
     for bucket in buckets:
-        if search.low <= bucket.low <= search.high:
+        if search.bucket.low <= bucket.low <= search.bucket.high:
             if rank < bucket.rows:
-                return _Search(bucket.low, bucket.high, rank)
+                return _Search(bucket, rank)
             rank -= bucket.rows
     return search
 
 
 def estimated_quantiles(column: str, levels: Sequence[float], accuracy: int) -> Column:
-    """An aggregate: an array of money quantiles, each off by at most ``1 / accuracy`` in rank.
+    """An aggregate for groups: money quantiles, each off by at most ``1 / accuracy`` in rank.
 
     The sketch works on doubles, which blur the cents of very large amounts, so estimates are
     held within the true minimum and maximum.

@@ -12,7 +12,7 @@ from ledgerlens.functions.dates import month_label, month_start
 from ledgerlens.functions.numbers import or_zero
 from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.moments import moment_sums, with_statistics
-from ledgerlens.operators.quantiles import estimated_quantiles, exact_quantiles
+from ledgerlens.operators.quantiles import estimated_quantiles, quantiles
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk import rules
 from ledgerlens.schemas import MONEY
@@ -48,12 +48,10 @@ def usual_ceilings(transactions: DataFrame, settings: ScoringRules = DEFAULT_RUL
 
 
 def high_amount(transactions: DataFrame, settings: ScoringRules = DEFAULT_RULES) -> Decimal | None:
-    """The limit of the night rule: a quantile of all amounts, by day and by night."""
+    """The limit of the night rule: a quantile of all amounts, day and night, in whole cents."""
     levels = [settings.high_amount_quantile]
-    if settings.quantile_accuracy is None:
-        return exact_quantiles(transactions, "amount", levels)[0]
-    estimates = estimated_quantiles("amount", levels, settings.quantile_accuracy)
-    return transactions.agg(estimates[0]).first()[0]
+    (limit,) = quantiles(transactions, "amount", levels, settings.quantile_rank_error)
+    return None if limit is None else rules.whole_cents_below(limit)
 
 
 def account_amount_stats(
@@ -79,7 +77,7 @@ def amount_quantiles(
     transactions: DataFrame, percent_levels: Sequence[int] = (50, 75, 90, 95, 99)
 ) -> DataFrame:
     """Exact percentiles of all amounts, and what each would flag as the night rule's limit."""
-    limits = exact_quantiles(transactions, "amount", [level / 100 for level in percent_levels])
+    limits = quantiles(transactions, "amount", [level / 100 for level in percent_levels])
     per_level = (
         F.struct(
             F.lit(level).alias("percent_level"),

@@ -66,11 +66,11 @@ def trimmed_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_transactions(
-    spark: SparkSession, data_dir: str, accuracy: int = 5000
+    spark: SparkSession, data_dir: str, rank_error: float = 0.001
 ) -> DataFrame:
-    """Scores with the night rule's limit estimated in one pass; all other rules are exact."""
+    """Scores with the night rule's limit estimated; all other rules are exact."""
     bank = open_bank(spark, data_dir)
-    settings = ScoringRules(quantile_accuracy=accuracy)
+    settings = ScoringRules(quantile_rank_error=rank_error)
     return scoring.score_with_estimated_limit(bank.history, bank.origins, settings)
 
 

@@ -46,11 +46,16 @@ def rule_amount_outlier(usual_ceiling: ColumnOrName) -> Column:
     return holds(F.col("amount") > as_column(usual_ceiling))
 
 
+def whole_cents_below(limit: Decimal) -> Decimal:
+    """Drop a limit's fraction of a cent. The same amounts lie above it as before."""
+    return limit.quantize(_CENT, ROUND_FLOOR)
+
+
 def amount_above(limit: Decimal | None) -> Column:
     """The amount is strictly above a limit that may lie between two cents."""
     if limit is None:
         return F.lit(False)
-    return holds(F.col("amount") > limit.quantize(_CENT, ROUND_FLOOR))
+    return holds(F.col("amount") > whole_cents_below(limit))
 
 
 def rule_night_high_amount(high_amount: Decimal | None) -> Column:

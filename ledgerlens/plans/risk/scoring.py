@@ -101,7 +101,7 @@ def score_with_estimated_limit(
 ) -> DataFrame:
     """Score with the night rule's limit shown on each row, beside the points of the other rules.
 
-    With ``quantile_accuracy`` set that limit is an estimate, and this shows what rests on it.
+    With ``quantile_rank_error`` set that limit is an estimate, and this shows what rests on it.
     """
     limit = high_amount(transactions, settings)
     baselines = Baselines(usual_ceilings(transactions, settings), limit)

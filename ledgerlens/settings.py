@@ -42,8 +42,8 @@ class ScoringRules:
         outlier_min_count: Amounts an account needs before one of them can be an outlier.
         outlier_sigmas: Standard deviations above the account's mean that make an outlier.
         high_amount_quantile: The quantile of all amounts above which a night payment is high.
-        quantile_accuracy: Estimate that quantile in one pass, with a rank error of one over
-            this number. By default it is exact.
+        quantile_rank_error: The share of the rows by which that quantile may be off. Allowing
+            0.001 usually saves a scan.
         burst_max_count: Transactions an account may make within ``burst_minutes``.
         burst_minutes: The length of the burst window.
         drain_ratio: The share of the balance from which a payment drains the account.
@@ -56,7 +56,7 @@ class ScoringRules:
     outlier_min_count: int = 5
     outlier_sigmas: float = 3.0
     high_amount_quantile: float = 0.9
-    quantile_accuracy: int | None = None
+    quantile_rank_error: float = 0.0
     burst_max_count: int = 5
     burst_minutes: int = 60
     drain_ratio: float = 0.9

@@ -19,6 +19,7 @@ from ledgerlens.functions.text import MISSING_MARKERS, null_if_missing
 from ledgerlens.operators.joins import lookup, union_all
 from ledgerlens.schemas import SOURCE_SEQ, Layout
 from ledgerlens.sources import files
+from ledgerlens.sources.files import InputError
 
 _DIALECT = {
     "header": "true",
@@ -33,10 +34,6 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ROW_NUMBER_BITS = 33
 
 
-class InputError(ValueError):
-    """A delivery lacks a file or a column."""
-
-
 class _Header(NamedTuple):
     """A file's column names, folded by ``_fold``, and the line ending that it uses."""
 
@@ -46,7 +43,7 @@ class _Header(NamedTuple):
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of headed CSV files, one per task."""
-    files.replacing_writer(rows).options(**_DIALECT).csv(path)
+    files.replacing_writer(rows, path).options(**_DIALECT).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_WRITTEN_BY_SPARK = re.compile(r"\.?part-|\.?_|\.spark-staging-|\w+=")
+
 _LINE = r"[^\r\n]*\r?\n?"
 _MAX_LINE_LENGTH = 1_000_000
 
 
+class InputError(ValueError):
+    """A delivery lacks a file or a column."""
+
+
 def _locate(spark: SparkSession, path: str):
     """Return the file system that holds ``path``, and the path as Hadoop's own type."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,8 +38,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern, in name order."""
     file_system, hadoop_path = _locate(spark, pattern)
-    found = file_system.globStatus(hadoop_path) or []
-    return sorted(status.getPath().toString() for status in found)
+    jvm = spark._jvm
+    found = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(hadoop_path))
+    # Fetched as one text, because asking the JVM path by path is slow for a large folder.
+    listing = jvm.scala.Predef.genericWrapArray(found).mkString("\n") if found else ""
+    return sorted(listing.splitlines())
 
 
 def literally(path: str) -> str:
@@ -57,10 +66,7 @@ def first_line(spark: SparkSession, path: str) -> str:
 
 
 class TemporaryFolder:
-    """A new folder with a random name, which goes away with the application at the latest.
-
-    These are the only folders that the library ever removes.
-    """
+    """A new folder with a random name, which goes away with the application at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.path = f"{parent}/ledgerlens-{uuid.uuid4().hex}"
@@ -74,8 +80,19 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
 
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """Return a writer that replaces its target and marks it once every file is in place."""
+def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """Return a writer that replaces ``folder`` and marks it once every file is in place.
+
+    Only an earlier output, whole or broken off, is ever replaced.
+
+    Raises:
+        FileExistsError: The folder holds something that Spark did not write.
+    """
+    for path in matching(rows.sparkSession, f"{literally(folder)}/*"):
+        if not _WRITTEN_BY_SPARK.match(path.rpartition("/")[2]):
+            raise FileExistsError(f"{folder} is not replaced, because it holds {path}")
+    if is_file(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not replaced, because it is a file")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 

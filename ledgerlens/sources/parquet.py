@@ -14,8 +14,10 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    schema = schemas.ddl(schemas.INPUTS[table])
-    return spark.read.schema(schema).parquet(input_path(data_dir, table))
+    path = input_path(data_dir, table)
+    if not files.exists(spark, path):
+        raise files.InputError(f"The raw table {path} is absent")
+    return spark.read.schema(schemas.ddl(schemas.INPUTS[table])).parquet(path)
 
 
 def stream_raw_transactions(

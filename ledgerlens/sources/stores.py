@@ -46,13 +46,13 @@ class ParquetStore:
     partition_from_bytes: int = 8 << 30
 
     def write_table(self, name: str, rows: DataFrame) -> None:
-        columns = _PARTITION_COLUMNS.get(name)
+        path, columns = f"{self.folder}/{name}", _PARTITION_COLUMNS.get(name)
         if columns and estimated_bytes(rows) >= self.partition_from_bytes:
             # Rebalancing gathers each month's rows, but splits a month that is too large.
-            writer = files.replacing_writer(rows.hint("rebalance", *columns)).partitionBy(*columns)
+            gathered = rows.hint("rebalance", *columns)
+            files.replacing_writer(gathered, path).partitionBy(*columns).parquet(path)
         else:
-            writer = files.replacing_writer(rows)
-        writer.parquet(f"{self.folder}/{name}")
+            files.replacing_writer(rows, path).parquet(path)
 
     def read_table(self, name: str, layout: Layout) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -69,7 +69,8 @@ class CatalogStore:
     folder: str
 
     def write_table(self, name: str, rows: DataFrame) -> None:
-        files.replacing_writer(rows).saveAsTable(name, "parquet", path=f"{self.folder}/{name}")
+        path = f"{self.folder}/{name}"
+        files.replacing_writer(rows, path).saveAsTable(name, "parquet", path=path)
 
     def read_table(self, name: str, layout: Layout) -> DataFrame:
         if not self.spark.catalog.tableExists(name):

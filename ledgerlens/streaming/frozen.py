@@ -22,7 +22,7 @@ _ACCOUNTS: Layout = {
 }
 
 _LIMIT_TABLE = "frozen_high_amount"
-_LIMIT: Layout = {"high_amount": "decimal(28,12)"}
+_LIMIT: Layout = {"high_amount": MONEY}
 
 
 def freeze_baselines(

@@ -1,4 +1,4 @@
-"""Live totals. Each adds a batch's new rows, subtracts its displaced ones, and rereads nothing."""
+"""Live totals. Each adds a batch's new rows and subtracts its displaced ones."""
 
 from collections.abc import Mapping, Sequence
 

@@ -29,8 +29,8 @@ def test_normalize_text(apply):
 
 
 def test_long_text_is_processed_whole(apply):
-    long = "ab  " * 50_000
-    assert apply(text.standard_name, [long]) == [" ".join(["Ab"] * 50_000)]
+    tidy = " ".join(["Ab"] * 50_000)
+    assert apply(text.standard_name, ["ab  " * 50_000, tidy[:-1] + "B", tidy]) == [tidy] * 3
 
 
 def test_standard_name(apply):

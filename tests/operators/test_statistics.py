@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from ledgerlens.operators.moments import is_outlier, moment_sums, with_statistics
-from ledgerlens.operators.quantiles import estimated_quantiles, exact_quantiles
+from ledgerlens.operators.quantiles import estimated_quantiles, quantiles
 from ledgerlens.schemas import MONEY
 
 CENT = Decimal("0.01")
@@ -27,8 +27,8 @@ def sorted_quantile(values: list[Decimal], level: float) -> Decimal:
 
 def test_quantiles_are_interpolated(amounts):
     values = [Decimal(value) for value in (1, 2, 3, 4, 10)] + [None]
-    assert exact_quantiles(amounts(values), "amount", [0.9]) == [Decimal("7.6")]
-    assert exact_quantiles(amounts([None]), "amount", [0.5, 0.9]) == [None, None]
+    assert quantiles(amounts(values), "amount", [0.9]) == [Decimal("7.6")]
+    assert quantiles(amounts([None]), "amount", [0.5, 0.9]) == [None, None]
 
 
 @pytest.mark.parametrize(
@@ -45,7 +45,9 @@ def test_quantiles_equal_those_of_the_sorted_list(amounts, draw):
     rng = random.Random(2)
     values = [draw(rng) for _ in range(1234)]
     expected = [sorted_quantile(values, level) for level in LEVELS]
-    assert exact_quantiles(amounts(values), "amount", LEVELS) == expected
+    assert quantiles(amounts(values), "amount", LEVELS) == expected
+    (estimate,) = quantiles(amounts(values), "amount", [0.9], rank_error=0.02)
+    assert sorted_quantile(values, 0.88) <= estimate <= sorted_quantile(values, 0.92)
 
 
 def test_estimates_stay_within_the_true_range(amounts):

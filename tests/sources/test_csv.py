@@ -10,6 +10,7 @@ import pytest
 
 from ledgerlens import schemas
 from ledgerlens.sources import csv
+from ledgerlens.sources.files import InputError
 from tests.builders import column
 from tests.comparison import assert_same_rows
 
@@ -62,11 +63,11 @@ def test_rows_are_numbered_in_file_order_when_the_files_are_not(spark, tmp_path)
 
 
 def test_absent_files_and_columns_are_named(spark, tmp_path):
-    with pytest.raises(csv.InputError, match="loans.csv is absent"):
+    with pytest.raises(InputError, match="loans.csv is absent"):
         csv.read_input(spark, str(tmp_path), "loans")
     write_file(tmp_path / "branches" / "good.csv", schemas.RAW["branches"], [])
     write_file(tmp_path / "branches" / "short.csv", ["source_seq", "branch_id"], [])
-    with pytest.raises(csv.InputError, match="short.csv lacks the columns branch_name, address_id"):
+    with pytest.raises(InputError, match="short.csv lacks the columns branch_name, address_id"):
         csv.read_input(spark, str(tmp_path), "branches")
 
 
@@ -87,3 +88,14 @@ def test_exports_come_back_with_every_value(spark_at_scale, make_frame, tmp_path
     csv.write_csv(make_frame(spark_at_scale, rows, schemas.ddl(layout)), path)
     assert_same_rows(csv.read_export(spark_at_scale, path, layout).collect(), rows)
     assert csv.export_header(spark_at_scale, path) == "note,at,day,amount"
+
+
+def test_an_export_replaces_an_earlier_export_and_nothing_else(spark, tmp_path):
+    for _ in range(2):
+        csv.write_csv(spark.range(3), str(tmp_path))
+    notes = tmp_path / "notes.txt"
+    notes.write_text("mine")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            csv.write_csv(spark.range(3), str(target))
+    assert notes.read_text() == "mine"
