@@ -3,9 +3,10 @@
 import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from ledgerlens.plans.dashboard.model import Between, DashboardModel
 from ledgerlens.plans.reporting import kpis, views
 from ledgerlens.session import build_session
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
-from ledgerlens.sources import parquet
+from ledgerlens.sources import csv, parquet
 from ledgerlens.sources.files import InputError
 from ledgerlens.sources.stores import Database, DatabaseStore, MissingTableError
 from ledgerlens.sources.warehouse import Warehouse
@@ -28,7 +29,6 @@ Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], None]
 
 _PREVIEW_ROWS = 50
-_SOURCE_NAMES_HELP = "name columns as the source systems do: AccountID and not account_id"
 
 
 def _clean(warehouse: Warehouse, options: Options) -> None:
@@ -64,7 +64,7 @@ def _star(warehouse: Warehouse, options: Options) -> None:
 
 def _kpis(warehouse: Warehouse, options: Options) -> None:
     """Compute one KPI, or all fifteen as one report."""
-    compute = kpis.KPIS[options.name].compute if options.name else kpis.kpi_report
+    compute = kpis.KPIS[options.kpi].compute if options.kpi else kpis.kpi_report
     _deliver(compute(StoredBank(warehouse)), warehouse, options)
 
 
@@ -76,13 +76,13 @@ def _measures(warehouse: Warehouse, options: Options) -> None:
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
     """Run Spark SQL on the stored tables, the calendar and the six views."""
-    views.register_all(StoredBank(warehouse), options.source_columns)
+    views.register_all(StoredBank(warehouse), options.source_names)
     _deliver(warehouse.spark.sql(options.statement), warehouse, options)
 
 
 def _query(warehouse: Warehouse, options: Options) -> None:
     """Run a ready-made query on the stored tables, or on raw Parquet tables."""
-    result = QUERIES[options.name](warehouse.spark, options.data_dir or warehouse.folder)
+    result = QUERIES[options.query](warehouse.spark, options.data_dir or warehouse.folder)
     _deliver(result, warehouse, options)
 
 
@@ -114,7 +114,7 @@ def _show(rows: DataFrame) -> None:
 
 def _deliver(rows: DataFrame, warehouse: Warehouse, options: Options) -> None:
     if options.export:
-        warehouse.export(f"reports/{options.export}", rows)
+        csv.write_csv(rows, warehouse.export_path(f"reports/{options.export}"))
     else:
         _show(rows)
 
@@ -137,71 +137,70 @@ def _filter(text: str) -> tuple[str, Between | list[str]]:
     return attribute, Between(*values.split("..")) if ".." in values else values.split("|")
 
 
+# The arguments of all commands, as ``add_argument`` takes them.
+_ARGUMENTS: Mapping[str, Mapping[str, Any]] = {
+    "--output-dir": {"required": True, "help": "the folder of tables and exports"},
+    "--raw-dir": {"required": True, "help": "the folder with the eleven CSV files"},
+    "--single-line": {
+        "action": "store_true",
+        "help": "no value holds a line break, so a large file can be read in parallel",
+    },
+    "--cut-off": {
+        "type": date.fromisoformat,
+        "default": date.today(),
+        "help": "times after this day's start lie in the future (default: today)",
+    },
+    "--rules": {"type": _rules_file, "default": DEFAULT_RULES, "help": "scoring settings as JSON"},
+    "--source-names": {
+        "action": "store_true",
+        "help": "name columns as the source systems do: AccountID and not account_id",
+    },
+    "--export": {"type": _report_name, "help": "write the whole result as CSV under this name"},
+    "kpi": {"nargs": "?", "choices": kpis.KPIS, "metavar": "kpi", "help": "one of %(choices)s"},
+    "statement": {"help": "a statement in Spark SQL"},
+    "measures": {"nargs": "+", "choices": MEASURES, "metavar": "measure", "help": "%(choices)s"},
+    "--by": {"nargs": "+", "default": [], "help": "the attributes to group by"},
+    "--where": {
+        "type": _filter,
+        "action": "append",
+        "default": [],
+        "help": "a filter such as 'pays=A|B' or 'year=2022..2023'",
+    },
+    "query": {"choices": QUERIES, "metavar": "query", "help": "one of the queries below"},
+    "--data-dir": {"help": "a folder of raw Parquet tables, which some queries need"},
+    "--arrivals": {"required": True, "help": "the folder that Parquet files arrive in"},
+    "--every": {"help": "keep running, with an interval such as '1 minute'"},
+    "--max-files": {"type": int, "help": "the most files per micro-batch"},
+}
+
+_COMMANDS: Mapping[str, tuple[Command, Sequence[str]]] = {
+    "refresh": (_refresh, ["--raw-dir", "--single-line", "--cut-off", "--rules", "--source-names"]),
+    "clean": (_clean, ["--raw-dir", "--single-line", "--cut-off", "--source-names"]),
+    "score": (_score, ["--rules", "--source-names"]),
+    "publish": (_publish, ["--source-names"]),
+    "star": (_star, []),
+    "kpis": (_kpis, ["kpi", "--export"]),
+    "sql": (_sql, ["statement", "--source-names", "--export"]),
+    "measures": (_measures, ["measures", "--by", "--where", "--export"]),
+    "query": (_query, ["query", "--data-dir", "--export"]),
+    "stream": (_stream, ["--arrivals", "--every", "--max-files", "--cut-off", "--rules"]),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def options_group() -> argparse.ArgumentParser:
-        return argparse.ArgumentParser(add_help=False)
-
-    dated, raw, rules, headed, report = (options_group() for _ in range(5))
-    dated.add_argument(
-        "--cut-off",
-        type=date.fromisoformat,
-        default=date.today(),
-        help="times after this day's start lie in the future (default: today)",
-    )
-    raw.add_argument("--raw-dir", required=True, help="the folder with the eleven CSV files")
-    raw.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no value holds a line break, so a large file can be read in parallel",
-    )
-    rules.add_argument(
-        "--rules", type=_rules_file, default=DEFAULT_RULES, help="a JSON file of scoring settings"
-    )
-    headed.add_argument("--source-names", action="store_true", help=_SOURCE_NAMES_HELP)
-    report.add_argument(
-        "--export", type=_report_name, help="write the whole result as a CSV report of this name"
-    )
-
-    def add(name: str, run: Command, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=groups, help=run.__doc__)
-        command.add_argument("--output-dir", required=True, help="the folder of tables and exports")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=describe_queries() if name == "query" else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run, source_names=False)
-        return command
-
-    add("refresh", _refresh, raw, dated, rules, headed)
-    add("clean", _clean, raw, dated, headed)
-    add("score", _score, rules, headed)
-    add("publish", _publish, headed)
-    add("star", _star)
-    add("kpis", _kpis, report).add_argument("name", nargs="?", choices=kpis.KPIS)
-
-    sql = add("sql", _sql, report)
-    sql.add_argument("statement")
-    sql.add_argument(
-        "--source-names", action="store_true", dest="source_columns", help=_SOURCE_NAMES_HELP
-    )
-
-    measures = add("measures", _measures, report)
-    measures.add_argument(
-        "measures", nargs="+", choices=MEASURES, metavar="measure", help="any of %(choices)s"
-    )
-    measures.add_argument("--by", nargs="+", default=[], help="the attributes to group by")
-    measures.add_argument(
-        "--where", type=_filter, action="append", default=[], help="'pays=A|B' or 'year=2022..2023'"
-    )
-
-    query = add("query", _query, report)
-    query.epilog, query.formatter_class = describe_queries(), argparse.RawDescriptionHelpFormatter
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
-    query.add_argument("--data-dir", help="a folder of raw Parquet tables, which some queries need")
-
-    stream = add("stream", _stream, dated, rules)
-    stream.add_argument("--arrivals", required=True, help="the folder that Parquet files arrive in")
-    stream.add_argument("--every", help="keep running, with this interval, such as '1 minute'")
-    stream.add_argument("--max-files", type=int, help="the most files per micro-batch")
+        for argument in ["--output-dir", *arguments]:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

@@ -1,6 +1,6 @@
 """Why the dashboard's monthly totals differ from the monthly summary view."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.bank import Bank
@@ -20,24 +20,12 @@ def reconcile_monthly_totals(bank: Bank) -> DataFrame:
     dated = bank.scores.where("transaction_date is not null")
     month = month_start("transaction_date").alias("month")
     cells = stage(subtotals(dated, month, "transaction_type_id", "branch_id"), "subtotals")
-
-    def figures(side: str) -> list:
-        return [
-            F.sum("rows").alias(f"{side}_count"),
-            money_sum("amount_sum").alias(f"{side}_amount"),
-            F.sum("suspects").alias(f"{side}_suspects"),
-        ]
-
-    model = with_type_and_branch(cells, bank).groupBy("month").agg(*figures("model"))
-    branch_versions = bank.table("branches").groupBy("branch_id").count()
-    copies = F.when(F.isnotnull("type_name"), or_zero("count")).otherwise(0)
+    model = with_type_and_branch(cells, bank).groupBy("month").agg(*_figures("model"))
     summary = (
-        cells.join(bank.table("transaction_types"), "transaction_type_id", "left")
-        .join(branch_versions, "branch_id", "left")
-        .withColumn("copies", copies)
+        _with_copies(cells, bank)
         .groupBy("month")
         .agg(
-            *figures("summary"),
+            *_figures("summary"),
             F.expr("sum(if(copies = 0, `rows`, 0)) as dropped_count"),
             F.expr("sum(greatest(copies - 1, 0) * `rows`) as extra_count"),
         )
@@ -54,3 +42,21 @@ def reconcile_monthly_totals(bank: Bank) -> DataFrame:
         "extra_count",
         F.expr("dropped_count = 0 and extra_count = 0 as is_reconciled"),
     )
+
+
+def _figures(side: str) -> list[Column]:
+    return [
+        F.sum("rows").alias(f"{side}_count"),
+        money_sum("amount_sum").alias(f"{side}_amount"),
+        F.sum("suspects").alias(f"{side}_suspects"),
+    ]
+
+
+def _with_copies(cells: DataFrame, bank: Bank) -> DataFrame:
+    """Work out, apart from the view itself, how often it should show each cell's transactions."""
+    branch_versions = bank.table("branches").groupBy("branch_id").count()
+    return (
+        cells.join(bank.table("transaction_types"), "transaction_type_id", "left")
+        .join(branch_versions, "branch_id", "left")
+        .withColumn("copies", F.when(F.isnotnull("type_name"), or_zero("count")).otherwise(0))
+    )

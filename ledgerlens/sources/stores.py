@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from ledgerlens import schemas
 from ledgerlens.operators.sizing import estimated_bytes
@@ -115,6 +115,12 @@ class Database:
     def quote(self, column: str) -> str:
         return f"`{column}`" if self.is_mysql else f'"{column}"'
 
+    def column_changes(self, schema: StructType) -> str:
+        """What to alter in a table that Spark has made. In MySQL its times lack microseconds."""
+        times = (column.name for column in schema if column.dataType == TimestampNTZType())
+        changes = (f"MODIFY {self.quote(time)} DATETIME(6)" for time in times)
+        return ", ".join(changes) if self.is_mysql else ""
+
     def options(self, table: str) -> dict[str, str]:
         """The options of Spark's JDBC reader and writer for one table."""
         login = {"user": self.user, "password": self.password}
@@ -144,8 +150,8 @@ class DatabaseStore:
         """
         options = self.database.options(name)
         rows.limit(0).write.save(format="jdbc", mode="overwrite", **options)
-        if self.database.is_mysql:
-            self._keep_microseconds(name, rows)
+        if changes := self.database.column_changes(rows.schema):
+            self._alter_empty_table(name, changes)
         rows.write.save(format="jdbc", mode="append", **options)
         expected, stored = rows.count(), self._read(name).count()
         if stored != expected:
@@ -165,12 +171,8 @@ class DatabaseStore:
         shares = [f"ABS(MOD(COALESCE({key}, 0), {parts})) = {part}" for part in range(parts)]
         return self.spark.read.jdbc(self.database.url, name, predicates=shares, properties=options)
 
-    def _keep_microseconds(self, name: str, rows: DataFrame) -> None:
-        """Widen the time columns: Spark creates them in MySQL with whole seconds only."""
-        times = [column.name for column in rows.schema if column.dataType == TimestampNTZType()]
-        if not times:
-            return
-        changes = ", ".join(f"MODIFY {self.database.quote(time)} DATETIME(6)" for time in times)
-        options = self.database.options("(SELECT 1) AS one_row")
-        options["sessionInitStatement"] = f"ALTER TABLE {name} {changes}"
-        self.spark.read.load(format="jdbc", **options).first()
+    def _alter_empty_table(self, name: str, changes: str) -> None:
+        """Spark runs a statement of ours only when it opens a connection, so read the table."""
+        statement = f"ALTER TABLE {name} {changes}"
+        reader = self.spark.read.format("jdbc").option("sessionInitStatement", statement)
+        reader.load(**self.database.options(name)).isEmpty()

@@ -42,6 +42,20 @@ def test_a_replaced_table_comes_back_whole(store, make_frame):
     assert_same_rows(stored.collect(), ROWS)
 
 
+def test_column_changes_are_applied_before_the_rows_are_written(spark):
+    class WithLoadMark(Database):
+        def column_changes(self, schema):
+            return 'ADD COLUMN "mark" INT DEFAULT 7'
+
+    store = DatabaseStore(spark, WithLoadMark("jdbc:derby:memory:stores;create=true"))
+    store.write_table("marked", spark.range(1))
+    assert store.read_table("marked", {"id": "bigint", "mark": "int"}).collect() == [(0, 7)]
+
+    schema = schemas.empty(spark, LAYOUT).schema
+    changes = Database("jdbc:mysql://db.example/bank").column_changes(schema)
+    assert changes == "MODIFY `transaction_date` DATETIME(6)"
+
+
 def test_a_half_written_table_is_refused(spark, tmp_path):
     (tmp_path / "partial").mkdir()
     (tmp_path / "partial" / "part-0.parquet").touch()
