@@ -84,7 +84,7 @@ class RawBank(Bank):
         if name not in cleaning.ORPHAN_FLAGS:
             return self.table(name)
         parent = self.raw(cleaning.ORPHAN_FLAGS[name].parent)
-        flagged = cleaning.with_orphan_flags(self.table(name), name, parent, self.raw(name))
+        flagged = cleaning.with_orphan_flags(self._cleaned(name), name, parent, self.raw(name))
         return flagged.select(*schemas.CLEAN[name])
 
     def scored_table(self) -> DataFrame:
@@ -110,6 +110,9 @@ class RawBank(Bank):
         return scoring.score_transactions(transactions, origins, self.rules)
 
     def _table_for_analysis(self, name: str) -> DataFrame:
+        return self._cleaned(name).drop(schemas.SOURCE_SEQ)
+
+    def _cleaned(self, name: str) -> DataFrame:
         raw = self.raw(name)
         match name:
             case "addresses":

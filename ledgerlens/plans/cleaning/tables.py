@@ -10,6 +10,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.functions import dates
@@ -17,7 +18,8 @@ from ledgerlens.functions.columns import ColumnOrName, as_column, built_once, ho
 from ledgerlens.functions.numbers import parse_number
 from ledgerlens.functions.text import normalize_text, standard_name
 from ledgerlens.operators.dedup import dedup_by_key, dedup_exact
-from ledgerlens.operators.joins import flag_orphans
+from ledgerlens.operators.joins import flag_orphans, lookup
+from ledgerlens.operators.sizing import fits_broadcast
 from ledgerlens.schemas import SOURCE_SEQ
 
 # Free text that reports group by, and that is therefore filled and put in title case.
@@ -71,15 +73,37 @@ def first_copies(raw: DataFrame, table: str) -> DataFrame:
     return typed_rows(dedup_by_key(raw, [schemas.own_id(schemas.RAW[table])]), table)
 
 
-def with_orphan_flags(
-    rows: DataFrame, table: str, parent: DataFrame, raw: DataFrame | None = None
-) -> DataFrame:
-    """Add a table's orphan flags. ``parent`` may be raw or clean: only its ids matter.
+def with_orphan_flags(rows: DataFrame, table: str, parent: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add a table's orphan flags.
 
-    Given the ``raw`` rows, the search for hot keys samples those and does not clean them twice.
+    If the parent's ids are too many to broadcast, joining to them would shuffle the whole rows
+    again for each flag. Then only the raw ids are joined, and the few orphans are matched to the
+    rows by their own id, which removing the repeats has already partitioned them by.
+
+    Args:
+        rows: The first copies among the ``raw`` rows, with their ``source_seq``.
+        parent: Raw or clean: only its ids matter.
     """
     parent_table, flags = ORPHAN_FLAGS[table]
-    return flag_orphans(rows, parent, schemas.own_id(schemas.RAW[parent_table]), flags, raw)
+    own_id, parent_id = (schemas.own_id(schemas.RAW[name]) for name in (table, parent_table))
+    if fits_broadcast(parent.select(parent_id)):
+        return flag_orphans(rows, parent, parent_id, flags)
+
+    pointers = raw.unpivot([own_id, SOURCE_SEQ], list(flags.values()), "_column", "_pointer")
+    known = parent.select(F.col(parent_id).alias("_pointer")).distinct()
+    broken = lookup(pointers.where("_pointer is not null"), known, "_pointer", "left_anti")
+    first_broken = broken.groupBy(own_id).agg(
+        *(
+            F.min(F.when(F.col("_column") == column, F.col(SOURCE_SEQ))).alias(flag)
+            for flag, column in flags.items()
+        )
+    )
+    return rows.join(first_broken, own_id, "left").withColumns(
+        {
+            flag: F.isnull(column) | holds(F.col(flag) == F.col(SOURCE_SEQ))
+            for flag, column in flags.items()
+        }
+    )
 
 
 def flag_self_transfer(origin: ColumnOrName, destination: ColumnOrName) -> Column:
@@ -113,21 +137,21 @@ def clean_branches(raw: DataFrame) -> DataFrame:
 
 def clean_customers(raw: DataFrame, cut_off: date) -> DataFrame:
     """One row per customer, with standard names and no birth date in the future."""
-    customers = first_copies(raw, "customers").drop(SOURCE_SEQ)
+    customers = first_copies(raw, "customers")
     return customers.withColumn("date_of_birth", dates.null_future_dates("date_of_birth", cut_off))
 
 
 def clean_accounts(raw: DataFrame, cut_off: date) -> DataFrame:
     """One typed row per account, with no opening date in the future."""
-    accounts = first_copies(raw, "accounts").drop(SOURCE_SEQ)
+    accounts = first_copies(raw, "accounts")
     return accounts.withColumn("opening_date", dates.null_future_dates("opening_date", cut_off))
 
 
 def clean_loans(raw: DataFrame) -> DataFrame:
     """One typed row per loan. Its dates may lie in the future."""
-    return first_copies(raw, "loans").drop(SOURCE_SEQ)
+    return first_copies(raw, "loans")
 
 
 def clean_transactions(raw: DataFrame, cut_off: date) -> DataFrame:
     """One typed row per transaction, with its flags and calendar fields."""
-    return with_transaction_flags(first_copies(raw, "transactions").drop(SOURCE_SEQ), cut_off)
+    return with_transaction_flags(first_copies(raw, "transactions"), cut_off)

@@ -128,10 +128,10 @@ class TransactionFeed:
         return JournalTable(self.spark, f"{self.folder}/{live.name}", live.layout, live.keys)
 
     def _clean(self, raw: DataFrame) -> DataFrame:
-        rows = cleaning.first_copies(raw, "transactions")
-        if self.accounts is not None:
-            rows = cleaning.with_orphan_flags(rows, "transactions", self.accounts, raw)
-        return cleaning.with_transaction_flags(rows, self.cut_off)
+        rows = cleaning.clean_transactions(raw, self.cut_off)
+        if self.accounts is None:
+            return rows
+        return cleaning.with_orphan_flags(rows, "transactions", self.accounts, raw)
 
 
 def _lacks(table: JournalTable, number: int) -> bool:
