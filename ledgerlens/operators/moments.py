@@ -32,8 +32,8 @@ _MAX_CENTS = 10**18 - 1
 _SPREAD = f"""try_subtract(
     try_multiply(amount_count, try_add(try_multiply(squares_high, {_SPLIT**2}), squares_low)),
     try_multiply(cents_sum, cents_sum))"""
-_ROUGH_SPREAD = f"""greatest(0,
-    amount_count * (double(squares_high) * {_SPLIT**2} + squares_low) - pow(cents_sum, 2))"""
+_ROUGH_SQUARES = f"(double(squares_high) * {_SPLIT**2} + squares_low)"
+_ROUGH_SPREAD = f"greatest(0, amount_count * {_ROUGH_SQUARES} - pow(cents_sum, 2))"
 _MEAN_CENTS = "try_divide(double(cents_sum), amount_count)"
 _DEVIATION_CENTS = f"""if(amount_count < 2, 0,
     sqrt(coalesce(double({_SPREAD}), {_ROUGH_SPREAD}) / amount_count / (amount_count - 1)))"""
@@ -82,6 +82,13 @@ def is_outlier(amount: str, sigmas: float, min_count: int) -> Column:
     return F.expr(f"amount_count >= {min_count} and {verdict}")
 
 
+def may_be_outlier(amount: str, sigmas: float) -> Column:
+    """A cheap test in doubles, with enough slack that every outlier passes it."""
+    excess = f"(double({amount}) * 100 * amount_count - cents_sum)"
+    least_spread = f"(amount_count * {_ROUGH_SQUARES} * (1 - 1e-9) - pow(cents_sum, 2))"
+    return F.expr(f"pow({excess}, 2) >= {sigmas**2} * {least_spread}")
+
+
 def with_statistics(moments: DataFrame, sigmas: float, min_count: int) -> DataFrame:
     """Add the statistics that follow from the ``MOMENTS`` columns of each row.
 

@@ -13,6 +13,7 @@ from ledgerlens.operators.joins import lookup, union_all
 from ledgerlens.operators.moments import (
     MOMENTS,
     is_outlier,
+    may_be_outlier,
     moment_sums,
     moment_terms,
     with_statistics,
@@ -40,7 +41,8 @@ def prior_history_outliers(
         {name: running_sum(term) for name, term in moment_terms("past_amount").items()}
     )
     rule = settings.outlier_sigmas, settings.outlier_min_count
-    found = history.rows.where(~F.col("joins_history") & is_outlier("amount", *rule))
+    is_candidate = ~F.col("joins_history") & may_be_outlier("amount", settings.outlier_sigmas)
+    found = stage(history.rows.where(is_candidate), "candidates").where(is_outlier("amount", *rule))
     return with_statistics(found, *rule).select(
         ID,
         ORIGIN,

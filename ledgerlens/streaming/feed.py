@@ -24,6 +24,7 @@ from ledgerlens.jobs.incremental import first_copy_changes, transaction_table
 from ledgerlens.operators.staging import scratch_scope
 from ledgerlens.plans.cleaning import tables as cleaning
 from ledgerlens.schemas import SOURCE_SEQ, Layout
+from ledgerlens.sources import files
 from ledgerlens.sources.journal import JournalTable
 
 
@@ -95,8 +96,11 @@ class TransactionFeed:
 
     def start(self, raw_stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start, or resume, the stream with a trigger such as ``processingTime="1 minute"``."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if self._transactions.last_commit() >= 0 and not files.exists(self.spark, checkpoint):
+            raise RuntimeError(f"{checkpoint} is gone; start the feed in a new folder")
         writer = raw_stream.writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, raw_stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""

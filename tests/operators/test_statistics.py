@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from ledgerlens.operators.moments import is_outlier, moment_sums, with_statistics
+from ledgerlens.operators.moments import is_outlier, may_be_outlier, moment_sums, with_statistics
 from ledgerlens.operators.quantiles import estimated_quantiles, quantiles
 from ledgerlens.schemas import MONEY
 
@@ -67,6 +67,7 @@ def statistics_of(spark, make_frame, groups, sigmas=3.0):
     found = with_statistics(moments.agg(*moment_sums("amount")), sigmas, 5)
     found = found.withColumn("next_cent", found.usual_ceiling + CENT)
     flips = is_outlier("next_cent", sigmas, 5) & ~is_outlier("usual_ceiling", sigmas, 5)
+    flips &= may_be_outlier("next_cent", sigmas)
     return sorted(found.withColumn("test_flips_at_ceiling", flips).collect())
 
 

@@ -106,3 +106,10 @@ def test_late_rows_raise_alerts_and_earlier_copies_take_them_back(spark, tmp_pat
     feed.live_tables = [QualityCounters()]
     with pytest.raises(StreamingQueryException, match="start the feed in a new folder"):
         deliver("more", [{}])
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_export, tmp_path):
+    feed = TransactionFeed(spark, str(tmp_path), DEFAULT_CUT_OFF)
+    feed.process(open_export(spark, awkward_export).raw("transactions"), 0)
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        feed.catch_up(stream_raw_transactions(spark, input_path(awkward_export, "transactions")))
