@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import fraction, or_zero
 from ledgerlens.operators.joins import find_hot_keys, lookup, salted_join, union_all
-from ledgerlens.operators.staging import stage
+from ledgerlens.operators.staging import restage, stage
 
 # Staging costs a write, and a longer plan costs time to optimize and to recompute after a loss.
 _STEPS_PER_STAGE = 5
@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = stage(_downward(edges, *edges.columns), "links")
     while not _are_stars(links):
-        links = stage(_small_star(links), "links")
-        links = stage(_large_star(links), "links")
+        links = restage(_small_star(links), "links", links)
+        links = restage(_large_star(links), "links", links)
     centres = links.selectExpr("low as node", "low as component").distinct()
     return links.selectExpr("high as node", "low as component").unionByName(centres)
 
@@ -88,12 +88,13 @@ def personalized_pagerank(
     fresh = restart.withColumn("mass", F.lit(1 - damping))
     passed_on = ["target as node", "to_restart as is_restart", f"{damping}D * share * mass as mass"]
 
-    masses = restart.withColumn("mass", F.lit(1.0))
+    masses, earlier = restart.withColumn("mass", F.lit(1.0)), []
     for step in range(1, steps + 1):
         received = salted_join(moves, masses, _NODE, "inner", hot).selectExpr(*passed_on)
         masses = received.unionByName(fresh).groupBy(*_NODE).agg(F.sum("mass").alias("mass"))
         if step % _STEPS_PER_STAGE == 0 or step == steps:
-            masses = stage(masses, "ranks")
+            masses = restage(masses, "ranks", *earlier)
+            earlier = [masses]
 
     restart_mass = masses.where("is_restart").select("mass").scalar()
     ranks = seeds.join(masses.where("not is_restart"), "node", "left")

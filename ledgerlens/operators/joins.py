@@ -23,6 +23,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     skewed_like: DataFrame | None = None,
+    salt_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` that has one row, or a few, per key.
 
@@ -33,12 +34,13 @@ def lookup(
         on: Key columns that both sides have.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         skewed_like: A frame with the same keys as ``facts`` that is cheaper to sample.
+        salt_on: Columns in which the facts of one key differ. By default their other ids.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if sizing.fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
     hot = find_hot_keys(facts if skewed_like is None else skewed_like, keys)
-    return salted_join(facts, table, keys, how, hot)
+    return salted_join(facts, table, keys, how, hot, salt_on)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -59,20 +61,26 @@ def key_hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: Sequence[int],
+    salt_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join with the ``hot`` keys' facts spread over all partitions and their table rows copied.
 
     Any salt gives the same result. It is a hash and not a random number, so a task that runs
     again after an executor is lost sends each row where it went the first time. It hashes only
-    the row's other ids, if it has any, so that unused columns can still be pruned.
+    ``salt_on``, or else the row's other ``_id`` columns, so that unused columns can still be
+    pruned. A row that has neither is hashed whole.
     """
     if not hot:
         return facts.join(table, list(keys), how)
     partitions = sizing.shuffle_partitions(facts.sparkSession)
     salts = F.when(key_hash_in(keys, hot), partitions * 4).otherwise(1)
-    other_ids = [name for name, kind in facts.dtypes if kind == "bigint" and name not in keys]
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*(other_ids or facts.columns)), salts))
+    other_ids = [name for name in facts.columns if name.endswith("_id") and name not in keys]
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(*(salt_on or other_ids or ["*"])), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 

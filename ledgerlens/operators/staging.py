@@ -7,10 +7,10 @@ Spark knows its true size.
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, files.TemporaryFolder] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_staged_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -39,14 +40,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path that lasts as long as the application, or the ``scratch_scope``."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return scratch_folder(spark, purpose).path
 
 
-def _application_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    """Like ``scratch_path``, for files that are to be removed before then."""
+    return files.TemporaryFolder(spark, _scope_folder.get() or application_folder(spark), purpose)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """Return this application's own folder in the shared one, which goes away when it ends."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            _application_folders[application] = files.TemporaryFolder(spark, shared_folder(spark))
+            folder = files.TemporaryFolder(spark, shared_folder(spark), "ledgerlens")
+            folder.remove_on_exit()
+            _application_folders[application] = folder
     return _application_folders[application].path
 
 
@@ -56,7 +65,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Whatever has to outlast the block must be stored somewhere else before then.
     """
-    folder = files.TemporaryFolder(spark, _application_folder(spark))
+    folder = files.TemporaryFolder(spark, application_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:
         yield
@@ -68,7 +77,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, and return them as a table without lineage."""
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    folder = scratch_folder(spark, purpose)
     # Building dictionaries takes a third of the write, and pays off only for files that are kept.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
+    staged = spark.read.schema(rows.schema).parquet(folder.path)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove the files of tables that ``stage`` returned and that nothing will read again."""
+    for table in staged:
+        _staged_folders.pop(table).remove()
+
+
+def restage(rows: DataFrame, purpose: str, *replaced: DataFrame) -> DataFrame:
+    """Stage the next state of an iteration, and release the tables that it was computed from."""
+    staged = stage(rows, purpose)
+    release(*replaced)
+    return staged

@@ -65,19 +65,32 @@ def first_line(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create one small file, which must not exist yet, and return its full URI."""
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file_system.makeQualified(hadoop_path).toUri().toString()
+
+
 class TemporaryFolder:
-    """A new folder with a random name, which goes away with the application at the latest."""
+    """A folder with a new random name, so that removing it can never touch anyone's files."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/ledgerlens-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
         self._file_system, self._hadoop_path = _locate(spark, self.path)
+
+    def remove_on_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:
         """Remove the folder and its contents now."""
         self._file_system.delete(self._hadoop_path, True)
-        self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
 
 def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
