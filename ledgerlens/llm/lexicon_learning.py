@@ -1,19 +1,18 @@
 """Learning a toxicity lexicon, in any language, from labelled documents.
 
-1. Spark counts every word and word stem in toxic and in clean documents. Those that stand almost
-   only in toxic ones, more often than chance explains, become candidates.
-2. The candidates are matched in the same documents. One that adds too little to a single stronger
+1. Spark counts every word and word stem in toxic and in clean documents. Those that stand mostly in
+   toxic ones, more often than chance explains, become candidates.
+2. The candidates are matched in the same documents. One that adds too little to a single better
    candidate is dropped. This removes the harmless words of a toxic text that has many copies.
-3. A term's weight is the share of its documents that are toxic, and the midpoint is set where the
-   fewest labelled documents are misjudged.
+   The weight of each other term is the share of its documents that are toxic.
+3. The documents are scored, and the midpoint is set where the fewest of them are misjudged.
 """
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from ledgerlens.llm.batches import map_batches
 from ledgerlens.llm.documents import utf8
 from ledgerlens.llm.folding import fold
 from ledgerlens.llm.scratch import materialize
-from ledgerlens.llm.toxicity import Lexicon, Matcher, density
+from ledgerlens.llm.toxicity import Lexicon, Matcher
 from ledgerlens.operators.staging import release
 
 STEM_LENGTHS = (4, 5, 6)
@@ -35,19 +34,15 @@ MIN_DOCUMENTS = 3
 _PRIOR_DOCUMENTS = 2
 _PRIOR_WEIGHT = 0.5
 
-
-class _Example(NamedTuple):
-    toxic: bool
-    n_words: int
-    terms: list[int]
-    counts: list[int]
+# A term can explain another away unless it is this much less precise.
+_PRECISION_MARGIN = 0.05
 
 
 def learn_lexicon(
     documents: DataFrame,
     labels: DataFrame,
     start: Lexicon = Lexicon(),
-    min_precision: float = 0.9,
+    min_precision: float = 0.75,
     max_labelled_rows: int = 20_000,
     max_terms: int = 2_000,
 ) -> Lexicon:
@@ -57,7 +52,7 @@ def learn_lexicon(
     Without usable labels, ``start`` is returned as it is.
 
     Args:
-        min_precision: The least share of a new term's documents that must be toxic.
+        min_precision: The least share of a new term's occurrences that must be in toxic documents.
         max_labelled_rows: The bound on the labelled documents learned from, which are chosen by
             the hash of their id. With ``max_terms`` it bounds all that is broadcast or collected.
         max_terms: The most new terms to consider.
@@ -71,10 +66,14 @@ def learn_lexicon(
     candidates = _candidates(sample, min_precision, max_terms)
     priors = {**dict.fromkeys(candidates, _PRIOR_WEIGHT), **start.weights}
     match = partial(_match_batch, matcher=Matcher(replace(start, weights=priors)))
-    matched = map_batches(sample, match, "toxic boolean, n long, terms array<int>, c array<int>")
-    examples = [_Example(*row) for row in matched.collect()]
+    matched = map_batches(sample, match, "toxic boolean, terms array<int>").where("size(terms) > 0")
+    lexicon = replace(start, weights=_weights(start, priors, matched.collect()))
+
+    weigh = partial(_density_batch, matcher=Matcher(lexicon))
+    densities = map_batches(sample, weigh, "toxic boolean, density double").where("density > 0")
+    midpoint = _best_midpoint(densities.collect())
     release(sample)
-    return _fit(start, priors, examples, min_precision)
+    return replace(lexicon, midpoint=midpoint or start.midpoint)
 
 
 def _candidates(sample: DataFrame, min_precision: float, max_terms: int) -> list[str]:
@@ -117,49 +116,43 @@ def _count_batch(sample: pa.RecordBatch) -> list:
 
 
 def _match_batch(sample: pa.RecordBatch, matcher: Matcher) -> list:
-    hits = zip(sample["toxic"].to_pylist(), matcher.hits(sample["data"], overlapping=True))
-    examples = [
-        (toxic, n_words, *np.unique(terms, return_counts=True))
-        for toxic, (n_words, terms) in hits
-        if terms
-    ]
-    return [[example[field] for example in examples] for field in range(len(_Example._fields))]
+    hits = matcher.hits(sample["data"], overlapping=True)
+    return [sample["toxic"], [sorted(set(terms)) for _, terms in hits]]
 
 
-def _fit(
-    start: Lexicon, priors: dict[str, float], examples: Sequence[_Example], min_precision: float
-) -> Lexicon:
-    with_term = defaultdict(list)
-    for example in examples:
-        for term in example.terms:
-            with_term[term].append(example)
+def _density_batch(sample: pa.RecordBatch, matcher: Matcher) -> list:
+    return [sample["toxic"], matcher.densities(sample["data"])]
+
+
+def _weights(
+    start: Lexicon, priors: Mapping[str, float], examples: Iterable[tuple[bool, list[int]]]
+) -> dict[str, float]:
+    """Go through the terms, best first, and weigh those that tell something of their own."""
+    toxic_with, clean_with = defaultdict(list), Counter()
+    for toxic, terms in examples:
+        for term in terms:
+            if toxic:
+                toxic_with[term].append(terms)
+            else:
+                clean_with[term] += 1
 
     weights: dict[int, float] = {}
     for term, (phrase, prior) in enumerate(priors.items()):
-        toxic = [example for example in with_term[term] if example.toxic]
-        clean = len(with_term[term]) - len(toxic)
-        beside = Counter(other for example in toxic for other in example.terms if other in weights)
-        own = len(toxic) - max(beside.values(), default=0)
-        is_telling = own >= MIN_DOCUMENTS and own >= min_precision * (own + clean)
-        if is_telling or phrase in start.weights:
-            seen = len(with_term[term]) + _PRIOR_DOCUMENTS
-            weights[term] = (len(toxic) + prior * _PRIOR_DOCUMENTS) / seen
-
-    phrases = list(priors)
-    return replace(
-        start,
-        weights={phrases[term]: weight for term, weight in weights.items()},
-        midpoint=_best_midpoint(examples, weights) or start.midpoint,
-    )
+        toxic, clean = len(toxic_with[term]), clean_with[term]
+        weight = (toxic + prior * _PRIOR_DOCUMENTS) / (toxic + clean + _PRIOR_DOCUMENTS)
+        better = {other for other in weights if weights[other] > weight - _PRECISION_MARGIN}
+        beside = Counter(other for terms in toxic_with[term] for other in terms if other in better)
+        own = toxic - max(beside.values(), default=0)
+        if own >= max(MIN_DOCUMENTS, clean) or phrase in start.weights:
+            weights[term] = weight
+    return {phrase: weights[term] for term, phrase in enumerate(priors) if term in weights}
 
 
-def _best_midpoint(examples: Iterable[_Example], weights: dict[int, float]) -> float | None:
+def _best_midpoint(examples: Iterable[tuple[bool, float]]) -> float | None:
     """The density that separates the examples best, halfway between two of them on a log scale."""
     balance: Counter[float] = Counter()
-    for toxic, n_words, terms, counts in examples:
-        weight = sum(weights.get(term, 0) * count for term, count in zip(terms, counts))
-        if weight:
-            balance[density(weight, n_words)] += 1 if toxic else -1
+    for toxic, density in examples:
+        balance[density] += 1 if toxic else -1
     if not balance:
         return None
     densities = sorted(balance)

@@ -80,11 +80,6 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -
     return documents.where(toxicity_score(lexicon) < threshold)
 
 
-def density(weight: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """The weight per word."""
-    return weight / (n_words + SMOOTHING_WORDS)
-
-
 class Matcher:
     """Finds a lexicon's terms in one pass over a text, however many terms there are."""
 
@@ -96,10 +91,14 @@ class Matcher:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The score of each UTF-8 text."""
-        found = [(sum(self._weights[term] for term in terms), n) for n, terms in self.hits(texts)]
-        odds = (density(*np.array(found, float).T) / self._lexicon.midpoint) ** 2
+        odds = (self.densities(texts) / self._lexicon.midpoint) ** 2
         return odds / (1 + odds)
 
+    def densities(self, texts: pa.Array) -> np.ndarray:
+        """The weight per word of each UTF-8 text."""
+        found = [(sum(self._weights[term] for term in terms), n) for n, terms in self.hits(texts)]
+        return np.array([weight / (n_words + SMOOTHING_WORDS) for weight, n_words in found])
+
     def hits(self, texts: pa.Array, overlapping: bool = False) -> Iterator[tuple[int, list[int]]]:
         """Yield each text's number of words, and the lexicon's index of every term in it.
 
