@@ -1,9 +1,10 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import os
+import re
+import string
+import struct
 import uuid
 from functools import partial
-from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,13 @@ MAX_REMEMBERED_WORDS = 690_000
 
 _SPACING_PROBE = b" One  two,\tthree\nfour\r\n5 6\x0bit's\x0c. "
 
+# Latin and Cyrillic letters, none of which combines with its neighbour, and closing punctuation.
+_LETTERS = string.ascii_letters + "".join(
+    filter(str.isalpha, map(chr, [*range(0xC0, 0x130), *range(0x400, 0x460)]))
+)
+_STOPS = ("", *".,;:!?")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{''.join(_STOPS)}]?)")
+
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int
@@ -54,38 +62,64 @@ def token_pieces(
     )
 
 
-class Encoder:
-    """A tokenizer that remembers the ids of words, if it never looks across white space."""
+class Encoder(dict[bytes, bytes]):
+    """A tokenizer with two shortcuts, each taken only if probes show it to change no id.
+
+    If the tokenizer never looks across white space, the ids of words are remembered. If it
+    prepares a run of letters one letter at a time, a new plain word goes straight to its model,
+    which takes a quarter of the time.
+    """
 
     def __init__(self, definition: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._goes_by_word = whole == b"".join(words)
-        self._known: dict[bytes, bytes] = {}
+        self._tokenize = self._tokenizer.model.tokenize
+        self._spellings = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        self._stops = {stop: self._encode_whole(stop) for stop in _STOPS}
+
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = [*added, *(word + stop for word in (_LETTERS, "Letters") for stop in _STOPS)]
+        is_by_letter = all(self._encode_word(word) == self._encode_whole(word) for word in probes)
+        self._encode_new = self._encode_word if is_by_letter else self._encode_whole
+        by_word = self._encode_words(_SPACING_PROBE.split())
+        self._goes_by_word = by_word == self._encode_whole(_SPACING_PROBE.decode())
 
     def encode(self, data: bytes) -> bytes:
         """The ids of a UTF-8 text, without special tokens added."""
         if not self._goes_by_word:
-            return self._encode_each([data])[0]
+            return self._encode_whole(data.decode(errors="replace"))
         return b"".join(map(self._encode_words, split_in_chunks(data)))
 
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        known = self._known
-        new = list(set(filterfalse(known.__contains__, words)))
-        known.update(zip(new, self._encode_each(new)))
-        ids = b"".join(map(known.__getitem__, words))
-        if len(known) > MAX_REMEMBERED_WORDS:
-            # Frequent words are met early, so the latest are the ones to forget.
-            for _ in range(len(known) - MAX_REMEMBERED_WORDS * 3 // 4):
-                known.popitem()
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self._encode_new(word.decode(errors="replace"))
         return ids
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [data.decode(errors="replace") for data in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _encode_words(self, words: list[bytes]) -> bytes:
+        # Frequent words are met early, so the latest are the ones to forget.
+        if len(self) > MAX_REMEMBERED_WORDS:
+            for _ in range(len(self) - MAX_REMEMBERED_WORDS * 3 // 4):
+                self.popitem()
+        return b"".join(map(self.__getitem__, words))
+
+    def _encode_word(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._encode_whole(word)
+        tokens = self._tokenize(plain[1].translate(self._spellings))
+        return _packed([token.id for token in tokens]) + self._stops[plain[2]]
+
+    def _encode_whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _prepared(self, text: str) -> str:
+        """The text as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(p for p, _ in splitter.pre_tokenize_str(text))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 # The current job's encoder, which a reused Python worker keeps from task to task.
@@ -96,11 +130,9 @@ def _piece_batch(
     documents: pa.RecordBatch, job: str, definition: Broadcast, end_id: int, size: int
 ) -> list:
     if job not in _encoders:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _encoders.clear()
         _encoders[job] = Encoder(definition.value)
-    end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
+    end, width = _packed([end_id]), ID_TYPE.itemsize
     pieces = []
     for doc_id, data in zip(documents["doc_id"].to_pylist(), documents["data"].to_pylist()):
         ids = _encoders[job].encode(data) + end
