@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.wide_integers import LIMB, Product, sum_of_products
 from ledgerlens.schemas import COUNT, MONEY, Layout
 
 _WHOLE = "decimal(38,0)"
@@ -24,25 +25,32 @@ MOMENTS: Layout = {
     "squares_low": _WHOLE,
 }
 
-_SPLIT = 10**9
 _MAX_CENTS = 10**18 - 1
 
-# n * sum(x^2) - sum(x)^2, which is n * (n - 1) times the variance. It is null if it overflows,
-# which takes amounts of some fifteen digits, and then doubles stand in.
-_SPREAD = f"""try_subtract(
-    try_multiply(amount_count, try_add(try_multiply(squares_high, {_SPLIT**2}), squares_low)),
+# n * sum(x^2) - sum(x)^2, which is n * (n - 1) times the variance. Both forms are exact; the first
+# is quicker, and null where it overflows.
+_NARROW_SPREAD = f"""try_subtract(
+    try_multiply(amount_count, try_add(try_multiply(squares_high, {LIMB**2}), squares_low)),
     try_multiply(cents_sum, cents_sum))"""
-_ROUGH_SQUARES = f"(double(squares_high) * {_SPLIT**2} + squares_low)"
-_ROUGH_SPREAD = f"greatest(0, amount_count * {_ROUGH_SQUARES} - pow(cents_sum, 2))"
+_SPREAD_TERMS = (
+    Product("squares_high", "amount_count", shift=2),
+    Product("squares_low", "amount_count"),
+    Product("cents_sum", "-cents_sum"),
+)
+_SPREAD = f"coalesce(double({_NARROW_SPREAD}), {sum_of_products(_SPREAD_TERMS)})"
+
+_ROUGH_SQUARES = f"(double(squares_high) * {LIMB**2} + squares_low)"
 _MEAN_CENTS = "try_divide(double(cents_sum), amount_count)"
-_DEVIATION_CENTS = f"""if(amount_count < 2, 0,
-    sqrt(coalesce(double({_SPREAD}), {_ROUGH_SPREAD}) / amount_count / (amount_count - 1)))"""
+_DEVIATION_CENTS = f"if(amount_count > 1, sqrt({_SPREAD} / amount_count / (amount_count - 1)), 0)"
+
+# A generous bound on the relative error that a few steps in doubles add up to.
+_ROUNDING = 1e-14
 
 
 def moment_terms(amount: str) -> dict[str, Column]:
     """What one row's amount adds to each of the ``MOMENTS``; zeros for a null amount."""
     cents = f"coalesce(cast({amount} * 100 as bigint), 0)"
-    high, low = f"({cents} div {_SPLIT})", f"({cents} % {_SPLIT})"
+    high, low = f"({cents} div {LIMB})", f"({cents} % {LIMB})"
     terms = {
         "amount_count": f"cast({amount} is not null as bigint)",
         "cents_sum": f"cast({cents} as decimal(18,0))",
@@ -57,29 +65,32 @@ def moment_sums(amount: str) -> list[Column]:
     return [F.sum(term).alias(name) for name, term in moment_terms(amount).items()]
 
 
-def _exceeds_limit(cents: str, sigmas: float) -> str:
-    """SQL: whether an amount is over the limit, in integers alone; null if they overflow.
+def _headroom(cents: str, deviation: str, sigmas: float) -> str:
+    """SQL: the cents from an amount up to the limit. The sign is exact for any number of rows.
 
-    Multiplied out, ``x > mean + k * deviation`` needs neither a division nor a square root.
+    Where rounding could matter, the difference is taken between the squares of the two distances
+    from the mean. Multiplied out, that is an integer and needs neither a division nor a root.
     """
     squared = Fraction(str(sigmas)) ** 2
     excess = f"(cast({cents} as decimal(19,0)) * amount_count - cents_sum)"
-    return f"""({excess} > 0 and
-        try_multiply(try_multiply({excess}, {excess}), (amount_count - 1) * {squared.denominator}BD)
-        > try_multiply({_SPREAD}, amount_count * {squared.numerator}BD))"""
-
+    degrees = f"((amount_count - 1) * {squared.denominator}BD)"
+    scale = f"amount_count * {squared.numerator}BD"
+    allowed = (term._replace(third=scale) for term in _SPREAD_TERMS)
+    between_squares = sum_of_products([*allowed, Product(excess, f"-{excess}", degrees)])
 
-def _nearest_cent(sigmas: float) -> str:
-    """SQL: the limit to the nearest cent, erring upwards where a double cannot tell cents apart."""
-    limit = f"({_MEAN_CENTS} + {sigmas} * {_DEVIATION_CENTS})"
-    return f"least({_MAX_CENTS}, floor({limit} + abs({_MEAN_CENTS}) * 1e-15 + 0.5))"
+    reach, distance = f"({sigmas}D * {deviation})", f"(double({excess}) / amount_count)"
+    return f"""if(
+        {distance} <= 0 or abs({reach} - {distance}) > {_ROUNDING} * {distance},
+        {reach} - {distance},
+        {between_squares} / {degrees} / pow(amount_count, 2) / ({reach} + {distance}))"""
 
 
 def is_outlier(amount: str, sigmas: float, min_count: int) -> Column:
     """Whether an amount is over ``sigmas`` deviations above the mean of its row's ``MOMENTS``."""
-    cents = f"cast({amount} * 100 as bigint)"
-    verdict = f"coalesce({_exceeds_limit(cents, sigmas)}, {cents} > {_nearest_cent(sigmas)})"
-    return F.expr(f"amount_count >= {min_count} and {verdict}")
+    headroom = _headroom(f"cast({amount} * 100 as bigint)", "deviation", sigmas)
+    is_over = F.expr(f"exists(array({_DEVIATION_CENTS}), deviation -> {headroom} < 0)")
+    is_candidate = (F.col("amount_count") >= min_count) & may_be_outlier(amount, sigmas)
+    return F.when(is_candidate, is_over).otherwise(False)
 
 
 def may_be_outlier(amount: str, sigmas: float) -> Column:
@@ -97,15 +108,20 @@ def with_statistics(moments: DataFrame, sigmas: float, min_count: int) -> DataFr
         is the sample deviation, 0 with fewer than two. ``outlier_limit`` is the mean plus
         ``sigmas`` deviations, and ``usual_ceiling`` the highest whole-cent amount that does not
         exceed it; both are null with fewer than ``min_count`` amounts. Compare amounts with the
-        ceiling: it is settled in integer arithmetic wherever that fits in 38 digits.
+        ceiling: close calls are settled in integer arithmetic.
     """
     has_limit = f"amount_count >= {min_count}"
-    ceiling_cents = f"(_nearest - if({_exceeds_limit('_nearest', sigmas)}, 1, 0))"
-    return moments.selectExpr(
-        "*",
-        f"{_MEAN_CENTS} / 100 as mean_amount",
-        f"{_DEVIATION_CENTS} / 100 as std_amount",
-        f"if({has_limit}, mean_amount + {sigmas} * std_amount, null) as outlier_limit",
-        f"{_nearest_cent(sigmas)} as _nearest",
-        f"if({has_limit}, cast({ceiling_cents} * 0.01 as {MONEY}), null) as usual_ceiling",
-    ).drop("_nearest")
+    headroom = _headroom("_nearest", "_deviation", sigmas)
+    ceiling_cents = f"least({_MAX_CENTS}, _nearest + floor(least({headroom}, {_MAX_CENTS})))"
+    limit_cents = f"({_MEAN_CENTS} + {sigmas} * _deviation)"
+    return (
+        moments.selectExpr("*", f"{_DEVIATION_CENTS} as _deviation")
+        .selectExpr("*", f"floor(least({_MAX_CENTS}, {limit_cents} + 0.5)) as _nearest")
+        .selectExpr(
+            *moments.columns,
+            f"{_MEAN_CENTS} / 100 as mean_amount",
+            "_deviation / 100 as std_amount",
+            f"if({has_limit}, {limit_cents} / 100, null) as outlier_limit",
+            f"if({has_limit}, cast({ceiling_cents} * 0.01 as {MONEY}), null) as usual_ceiling",
+        )
+    )

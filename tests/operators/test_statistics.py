@@ -1,3 +1,4 @@
+import math
 import random
 import statistics
 from decimal import Decimal
@@ -5,7 +6,14 @@ from fractions import Fraction
 
 import pytest
 
-from ledgerlens.operators.moments import is_outlier, may_be_outlier, moment_sums, with_statistics
+from ledgerlens import schemas
+from ledgerlens.operators.moments import (
+    MOMENTS,
+    is_outlier,
+    may_be_outlier,
+    moment_sums,
+    with_statistics,
+)
 from ledgerlens.operators.quantiles import estimated_quantiles, quantiles
 from ledgerlens.schemas import MONEY
 
@@ -95,3 +103,28 @@ def test_short_empty_and_enormous_histories(spark, make_frame):
     assert all_huge.usual_ceiling == LARGEST
     assert CENT < one_huge.usual_ceiling < LARGEST
     assert all_huge.test_flips_at_ceiling and one_huge.test_flips_at_ceiling
+
+
+def test_the_ceiling_is_exact_for_any_number_of_rows(spark, make_frame):
+    rng = random.Random(5)
+    histories = [{100: 3 * 10**power, 700_002: 10**power} for power in range(6, 13)]
+    # One amount beside a * (a - 1) equal ones gives a limit that falls exactly on a cent.
+    histories += [{0: a * a - 1, 7 * a * a: 1} for a in (10**3, 10**5, 10**6)]
+    histories += [
+        {base + rng.randrange(spread): rng.randrange(1, 10**power) for _ in range(4)}
+        for power in (6, 9, 12)
+        for base in (-(10**9), 0, 10**12, 10**17)
+        for spread in (1, 3, 10**6, 10**17)
+        for _ in range(5)
+    ]
+    rows = []
+    for history in histories:
+        n, total, squares = (sum(k * cents**p for cents, k in history.items()) for p in range(3))
+        reach = math.isqrt(9 * n * (n * squares - total**2) // (n - 1))
+        sums = map(Decimal, (total, *divmod(squares, 10**18)))
+        rows.append((n, *sums, (total + reach) // n * CENT))
+    assert rows[3][-1] == Decimal("10842.74")
+    moments = make_frame(spark, rows, f"{schemas.ddl(MOMENTS)}, expected {MONEY}")
+    found = with_statistics(moments, 3.0, 5).withColumn("next_cent", moments.expected + CENT)
+    flips = is_outlier("next_cent", 3.0, 5) & ~is_outlier("expected", 3.0, 5)
+    assert found.where(flips & (found.usual_ceiling == found.expected)).count() == len(rows)
