@@ -24,6 +24,9 @@ _DEGREES_OF_FREEDOM = 8
 _MIN_VARIANCE = 0.01
 _HOURS_PER_SLOT = 4
 
+# The score from which a transaction is reported, unless the caller sets another.
+REPORTED_SCORE = 7.0
+
 _SHOWN = [ID, ORIGIN, TIME, "amount", SCORE]
 
 
@@ -57,7 +60,7 @@ def anomaly_scores(scored: DataFrame) -> DataFrame:
     )
 
 
-def missed_anomalies(scored: DataFrame, min_score: float = 7.0) -> DataFrame:
+def missed_anomalies(scored: DataFrame, min_score: float = REPORTED_SCORE) -> DataFrame:
     """Rank all transactions that are no suspects by the rules but reach ``min_score``."""
     missed = anomaly_scores(scored).where(~is_suspect() & (F.col("anomaly_score") >= min_score))
     missed = stage(missed.withColumn("lower_score", -F.col("anomaly_score")), "anomalies")

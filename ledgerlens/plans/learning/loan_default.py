@@ -19,16 +19,18 @@ from ledgerlens.plans.risk.credit import is_non_performing
 LABEL = "is_non_performing"
 PROBABILITY = "default_probability"
 
-# A rate above this is a typing error, and must not outweigh all the other loans.
-_HIGHEST_REAL_RATE = 0.3
+# Rates are squeezed towards a bound from about this size on. That keeps their order, while a
+# mistyped 625% cannot outweigh all the other loans.
+_TYPICAL_RATE = 0.1
+_RATE_POINTS = 30
 _PRIOR_DEVIATION = 0.25
 
 
 def _numeric_features() -> dict[str, Column]:
     """Each is scaled so that one unit could plausibly matter as much as one unit of another."""
-    rate = F.col("interest_rate")
+    rate = F.col("interest_rate").cast("double")
     return {
-        "rate_points": F.when(rate.between(0, _HIGHEST_REAL_RATE), rate.cast("double") * 100),
+        "rate_points": _RATE_POINTS * rate / (F.abs(rate) + _TYPICAL_RATE),
         "principal_level": log_scale("principal_amount") / 2,
         "balance_level": log_scale("balance") / 2,
     }

@@ -35,6 +35,11 @@ def learn_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.with_segments(segments.customer_behaviour(open_bank(spark, data_dir)))
 
 
-def learn_transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that the rules let through but that break their account's habits, ranked."""
-    return anomalies.missed_anomalies(open_bank(spark, data_dir).scores)
+def learn_transaction_anomalies(
+    spark: SparkSession, data_dir: str, min_score: float = anomalies.REPORTED_SCORE
+) -> DataFrame:
+    """Transactions that the rules let through but that break their account's habits, ranked.
+
+    Every transaction with a payer is scored; ``min_score=0`` returns them all.
+    """
+    return anomalies.missed_anomalies(open_bank(spark, data_dir).scores, min_score)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import midnight
-from ledgerlens.functions.numbers import fraction, log_scale, or_zero
+from ledgerlens.functions.numbers import fraction, or_zero
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.learning.classifier import (
     WEIGHT,
@@ -25,17 +25,14 @@ PROBABILITY = "suspect_probability"
 _PRIOR_DEVIATION = 2.0
 
 
-def _in_steps(value: Column, per_unit: int) -> Column:
-    return F.floor(or_zero(value) * per_unit) / per_unit
-
-
 def screen_features() -> dict[str, Column]:
-    """The screen's inputs. Numbers move in coarse steps, so that few combinations exist."""
+    """The screen's inputs."""
+    amount = or_zero("amount").cast("double")
     positive_balance = F.when(F.col("origin_balance") > 0, F.col("origin_balance"))
     share = or_zero(fraction("amount", positive_balance))
     return {
-        "amount_level": _in_steps(log_scale("amount"), 2),
-        "share_of_balance": _in_steps(F.greatest(F.lit(0), F.least(F.lit(1), share)), 4),
+        "amount_level": F.signum(amount) * F.log1p(F.abs(amount)),
+        "share_of_balance": F.greatest(F.lit(0), F.least(F.lit(1), share)),
         "at_night": F.col("is_night"),
         "to_itself": F.col("is_self_transfer"),
         "payer_status": F.col("origin_status_id").cast("string"),
@@ -43,11 +40,15 @@ def screen_features() -> dict[str, Column]:
     }
 
 
-def suspect_probabilities(scored: DataFrame, test_from: date) -> Predictions:
+def suspect_probabilities(
+    scored: DataFrame, test_from: date, rows_per_label: int = 100_000
+) -> Predictions:
     """Train on the transactions before ``test_from``, and rate and measure on those from then on.
 
-    Training rows with equal features and label are merged into one weighted row. The optimizer
-    then iterates over a few thousand rows, however many transactions there are.
+    Args:
+        rows_per_label: About the most training rows of each label that the model is fitted on.
+            They are drawn by a hash of their id and weighted to stand for all. Every later
+            transaction is rated, whatever this bound.
     """
     features = screen_features()
     examples = scored.where("transaction_date is not null").select(
@@ -57,9 +58,16 @@ def suspect_probabilities(scored: DataFrame, test_from: date) -> Predictions:
         *(value.alias(name) for name, value in features.items()),
     )
     examples = stage(examples, "screen-examples")
-    merged = examples.where("is_training").groupBy(*features, LABEL).agg(F.count("*").alias(WEIGHT))
-    training = stage(merged, "screen-training")
+    training = stage(_drawn(examples.where("is_training"), rows_per_label), "screen-training")
     screen = fit_classifier(training, list(features), LABEL, _PRIOR_DEVIATION)
     rated = screen.with_probability(examples.where("not is_training"), PROBABILITY)
     rows = stage(rated.select("transaction_id", LABEL, PROBABILITY), "screen-probabilities")
     return Predictions(rows, measure_quality(rows, LABEL, PROBABILITY))
+
+
+def _drawn(examples: DataFrame, rows_per_label: int) -> DataFrame:
+    counts = dict(examples.groupBy(LABEL).count().collect())
+    one_in = [max(1.0, counts.get(label, 0) / rows_per_label) for label in (0, 1)]
+    draw = F.shiftrightunsigned(F.xxhash64("transaction_id"), 11) / 2**53
+    weighted = examples.withColumn(WEIGHT, F.lit(one_in)[F.col(LABEL)])
+    return weighted.where(draw * F.col(WEIGHT) < 1)

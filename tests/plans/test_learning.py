@@ -55,6 +55,33 @@ def test_a_loans_own_label_does_not_move_its_probability(make_bank):
     assert performing[1:] != pytest.approx(overdue[1:], abs=1e-9)
 
 
+def test_high_rates_keep_their_order(make_bank):
+    rng = random.Random(13)
+    rates = [rng.uniform(0.05, 0.45) for _ in range(2000)]
+    labels = [int(rng.random() < (rate / 0.5) ** 3) for rate in rates]
+    loans = [{"interest_rate": f"{r:.4f}", "loan_status_id": 1 + n} for r, n in zip(rates, labels)]
+    quality = loan_default.default_probabilities(make_bank(loans=loans)).quality
+    assert quality.area_under_roc >= area_under_roc(labels, rates) - 0.01
+
+
+def test_the_screen_tells_close_amounts_apart_from_a_bounded_sample(make_bank):
+    rng = random.Random(14)
+    payments = [
+        {
+            "account_origin_id": account,
+            "amount": f"{(140 if rng.random() < 0.03 else 100) + rng.uniform(-2, 2):.2f}",
+            "transaction_date": after(days=day),
+            "account_destination_id": 99,
+        }
+        for account in range(1, 11)
+        for day in range(480)
+    ]
+    bank = make_bank(accounts=[{"account_status_id": 2}] * 10, transactions=payments)
+    quality = suspect_screen.suspect_probabilities(bank.scores, date(2024, 1, 1), 500).quality
+    assert quality.positives > 20 and quality.area_under_roc == 1
+    assert quality.mean_probability == pytest.approx(quality.positives / quality.rows, abs=0.01)
+
+
 def test_loans_of_a_single_label_still_get_probabilities(make_bank):
     rows = loan_default.default_probabilities(make_bank(loans=[{}, {}, {"account_id": None}])).rows
     assert [0 < p < 1 for p in column(rows, "default_probability", "loan_id")] == [True] * 3
