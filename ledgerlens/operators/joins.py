@@ -72,14 +72,14 @@ def salted_join(
 
     Any salt gives the same result. It is a hash and not a random number, so a task that runs
     again after an executor is lost sends each row where it went the first time. It hashes only
-    ``salt_on``, or else the row's other ``_id`` columns, so that unused columns can still be
-    pruned. A row that has neither is hashed whole.
+    ``salt_on``, or else the row's other ``_id`` and ``_seq`` columns, so that unused columns can
+    still be pruned. A row that has neither is hashed whole.
     """
     if not hot:
         return facts.join(table, list(keys), how)
     partitions = sizing.shuffle_partitions(facts.sparkSession)
     salts = F.when(key_hash_in(keys, hot), partitions * 4).otherwise(1)
-    other_ids = [name for name in facts.columns if name.endswith("_id") and name not in keys]
+    other_ids = [n for n in facts.columns if n.endswith(("_id", "_seq")) and n not in keys]
     salted = facts.withColumn(_SALT, F.pmod(F.hash(*(salt_on or other_ids or ["*"])), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

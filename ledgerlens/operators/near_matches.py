@@ -1,11 +1,14 @@
-"""Finding texts that are one edit apart, without comparing any pair of them."""
+"""Finding texts that are one edit apart, without comparing all pairs of them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import lookup
+from ledgerlens.operators.staging import stage
+
+_PATTERN = ["_pattern_1", "_pattern_2"]
 
 
 def commonest_near_match(
@@ -16,7 +19,8 @@ def commonest_near_match(
     An edit inserts, deletes or replaces one code point. Every text is filed under each way of
     opening a gap in it, in place of a character or between two. Two different texts share such
     a pattern exactly when they are one edit apart. Only the best text of each pattern is passed
-    on, and a pattern has at most one text per possible character.
+    on, and a pattern has at most one text per possible character. Patterns travel as 128-bit
+    hashes beside a text's number, so the work is in proportion to the texts' length.
 
     Args:
         counts: One row per ``within`` and ``text``, with its ``count``.
@@ -24,25 +28,64 @@ def commonest_near_match(
     Returns:
         The same rows with ``match`` and ``match_count``. Ties go to the lowest text.
     """
-    gaps = _with_rivals_in_length(counts, within, text).selectExpr(
-        "*", f"explode(sequence(0, if(_has_rival, 2 * length({text}), 0))) as _gap"
-    )
-    pattern = [F.expr(f"left({text}, _gap div 2)"), F.expr(f"substr({text}, (_gap + 3) div 2)")]
-    candidate = F.struct((-F.col(count)).alias("rarity"), F.col(text).alias("text"))
+    # The length is stored, because generated code would count it again for every character.
+    best_first = counts.withColumn("_length", F.length(text)).orderBy(F.desc(count), text)
+    numbered = stage(best_first.withColumn("_number", F.monotonically_increasing_id()), "texts")
     best = (
-        gaps.withColumn("_best", F.min(candidate).over(Window.partitionBy(*within, *pattern)))
-        .groupBy(*counts.columns)
-        .agg(F.min("_best").alias("_best"))
+        _patterns(_with_rivals_in_length(numbered, within), within, text)
+        .withColumn("_best", F.min("_number").over(Window.partitionBy(*_PATTERN)))
+        .groupBy("_number")
+        .agg(F.min("_best").alias("_best"), F.min_by("_gap", "_best").alias("_gap"))
+    )
+    matches = numbered.selectExpr("_number as _best", f"struct({text}, {count}) as _match")
+    found = lookup(stage(best, "best-matches"), matches, "_best", salt_on=["_number"])
+    match = F.when(_fits_gap(text), F.col("_match")).otherwise(F.struct(text, count))
+    return numbered.join(found, "_number", "left").select(
+        *counts.columns, match[text].alias("match"), match[count].alias("match_count")
+    )
+
+
+def _fits_gap(text: str) -> Column:
+    """Verify a match on the texts themselves. Spark's edit distance takes quadratic time."""
+    before, after = f"left({text}, _gap div 2)", f"substr({text}, (_gap + 3) div 2)"
+    return F.expr(
+        f"""startswith(_match.{text}, {before}) and endswith(_match.{text}, {after})
+        and length(_match.{text}) - length({before} || {after}) in (0, 1)"""
+    )
+
+
+def _patterns(texts: DataFrame, within: Sequence[str], text: str) -> DataFrame:
+    """Hash what stands before and after each gap, from running hashes over the characters.
+
+    Gap ``2n`` lies before character ``n``, and gap ``2n + 1`` takes its place.
+    """
+    characters = texts.select(
+        "_number",
+        F.xxhash64(F.lit(0), *within).alias("group"),
+        "_length",
+        F.posexplode(F.array_append(F.split(text, ""), "")).alias("place", "character"),
     )
-    return best.selectExpr(*counts.columns, "_best.text as match", "-_best.rarity as match_count")
+    in_text = Window.partitionBy("_number").orderBy("place")
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inserting, replacing = [F.expr("2 * place as _gap")], [F.expr("2 * place + 1 as _gap")]
+    for name in _PATTERN:
+        from_start = F.xxhash64(F.lit(name), "place", "character")
+        from_end = F.xxhash64(F.lit(name), F.expr("_length - place"), "character")
+        before = F.bit_xor(from_start).over(earlier)
+        passed = F.coalesce(F.bit_xor(from_end).over(earlier), F.lit(0))
+        rest = F.bit_xor(from_end).over(whole).bitwiseXOR(passed)
+        inserting.append(F.xxhash64("group", before, rest).alias(name))
+        replacing.append(F.xxhash64("group", before, rest.bitwiseXOR(from_end)).alias(name))
+    gaps = characters.withColumn("gaps", F.array(F.struct(*inserting), F.struct(*replacing)))
+    return gaps.select("_number", F.inline("gaps"))
 
 
-def _with_rivals_in_length(counts: DataFrame, within: Sequence[str], text: str) -> DataFrame:
-    """Flag the texts that another one comes within one character of in length.
+def _with_rivals_in_length(measured: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Keep the texts that another one comes within one character of in length.
 
     The rest can match nothing, which spares a stray, very long text its many patterns.
     """
-    measured = counts.withColumn("_length", F.length(text))
     nearby = measured.selectExpr(*within, "explode(sequence(_length - 1, _length + 1)) as _length")
-    crowded = nearby.groupBy(*within, "_length").agg((F.count("*") > 1).alias("_has_rival"))
-    return lookup(measured, crowded, [*within, "_length"])
+    crowded = nearby.groupBy(*within, "_length").count().where("count > 1")
+    return lookup(measured, crowded, [*within, "_length"], "left_semi", salt_on=["_number"])

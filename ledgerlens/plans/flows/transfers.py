@@ -11,7 +11,7 @@ from ledgerlens.fields import DESTINATION, ID, ORIGIN, TIME
 from ledgerlens.functions import dates
 from ledgerlens.operators.joins import lookup, union_all
 from ledgerlens.operators.ordered import OrderedGroups, running_min
-from ledgerlens.operators.staging import stage
+from ledgerlens.operators.staging import restage, stage
 from ledgerlens.plans.risk.rules import is_suspect
 
 SOURCE = "source_transaction_id"
@@ -73,22 +73,18 @@ def trace_suspect_funds(
     others = movements.where(~is_suspect()).select(*_MOVEMENT)
     levels = [movements.where(is_suspect()).select(*_MOVEMENT, F.col(ID).alias(SOURCE))]
     while len(levels) <= max_hops and not levels[-1].isEmpty():
-        reached = _followers(levels[-1], others, within_minutes)
+        events = stage(_events(levels[-1], others, within_minutes), "events")
+        reached = _followers(events, within_minutes)
         unseen = reached.join(union_all(levels).select(ID), ID, "left_anti")
-        levels.append(stage(unseen, "followers"))
+        levels.append(restage(unseen, "followers", events))
     return union_all(
         level.select(ID, ORIGIN, DESTINATION, "amount", F.lit(hops).alias("hops"), SOURCE)
         for hops, level in enumerate(levels)
     )
 
 
-def _followers(arrivals: DataFrame, movements: DataFrame, minutes: int) -> DataFrame:
-    """The movements that follow one of ``arrivals``, each with the lowest source among those.
-
-    Time is divided into periods as long as the window. A departure's window is then the start
-    of its own period and the end of the one before. A running minimum forwards through each
-    period answers the first part, and one backwards answers the second.
-    """
+def _events(arrivals: DataFrame, movements: DataFrame, minutes: int) -> DataFrame:
+    """The arrivals at each account, and its departures in the same or the next ``period``."""
     period = dates.period_number(TIME, minutes)
     arrivals = (
         arrivals.groupBy(F.col(DESTINATION).alias(ORIGIN), TIME)
@@ -102,8 +98,16 @@ def _followers(arrivals: DataFrame, movements: DataFrame, minutes: int) -> DataF
         [ORIGIN, "period"],
         "left_semi",
     )
-    events = stage(union_all([departures, arrivals]), "events")
+    return union_all([departures, arrivals])
+
 
+def _followers(events: DataFrame, minutes: int) -> DataFrame:
+    """The departures that follow an arrival, each with the lowest source among those.
+
+    Time is divided into periods as long as the window. A departure's window is then the start
+    of its own period and the end of the one before. A running minimum forwards through each
+    period answers the first part, and one backwards answers the second.
+    """
     backwards, is_arrival = F.col("backwards"), F.isnotnull(SOURCE)
     looks_back = backwards & ~is_arrival
     moment = dates.since_epoch(

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from ledgerlens.operators.graphs import connected_components, personalized_pagerank
+from ledgerlens.operators.staging import scratch_path, scratch_scope
+from ledgerlens.sources import files
 
 
 def components_by_flooding(edges) -> dict[int, int]:
@@ -47,3 +49,11 @@ def test_pagerank_equals_the_dense_iteration(any_spark, make_frame):
         steps=steps,
     )
     assert [row.rank for row in sorted(ranks.collect())] == pytest.approx(expected, abs=1e-14)
+
+
+def test_only_the_last_step_keeps_its_files(spark):
+    with scratch_scope(spark):
+        components = connected_components(spark.range(8).selectExpr("id", "id + 1 as next"))
+        scope = scratch_path(spark, "unused").rpartition("/")[0]
+        assert len(files.matching(spark, f"{scope}/*")) == 1
+        assert components.where("component = 0").count() == 9

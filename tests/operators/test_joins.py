@@ -34,6 +34,18 @@ def test_a_large_table_is_not_broadcast_and_hot_keys_are_spread(spark_at_scale,
     assert sizes.agg(F.max("count")).first()[0] < len(FACTS) / 4
 
 
+@pytest.mark.parametrize("salt_on", [(), ["name"]])
+def test_a_hot_key_is_spread_although_its_counts_are_constant(spark_at_scale, make_frame, salt_on):
+    session = spark_at_scale.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.ledgerlens.hotGroupRows", "12")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [(7, 1, str(number)) for number in range(5000)]
+    facts = make_frame(session, rows, "key long, n long, name string")
+    joined = lookup(facts, make_frame(session, [(7,)], "key long"), "key", salt_on=salt_on)
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5000 / 3
+
+
 def test_null_and_unknown_ids_are_orphans(any_spark, make_frame):
     child = make_frame(any_spark, [(1, 10), (2, 11), (3, None)], "id long, parent_id long")
     parent = make_frame(any_spark, [(10,), (10,), (None,)], "key long")

@@ -23,3 +23,10 @@ def test_equals_comparing_all_pairs(spark, make_frame):
         rivals = [(-count, word) for group, word, count in rows if group == row.country]
         near = [rival for rival in rivals if within_one_edit(row.city, rival[1])]
         assert (-row.match_count, row.match) == min(near)
+
+
+def test_two_very_long_similar_texts_take_time_in_proportion(spark, make_frame):
+    common, rare = "é" * 150_000 + "town", "é" * 150_000 + "twn"
+    counts = make_frame(spark, [(common, 9), (rare, 1)], "city string, n long")
+    matched = commonest_near_match(counts, [], "city", "n").collect()
+    assert [(row.match == common, row.match_count) for row in matched] == [(True, 9)] * 2
