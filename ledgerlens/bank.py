@@ -3,6 +3,8 @@
 KPIs, views and analyses take a ``Bank`` and so run unchanged on both.
 """
 
+from __future__ import annotations
+
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import date
@@ -15,13 +17,26 @@ from ledgerlens.concurrency import run_together
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.cleaning import tables as cleaning
 from ledgerlens.plans.risk import scoring
-from ledgerlens.settings import DEFAULT_RULES, ScoringRules, session_cut_off
+from ledgerlens.settings import (
+    DEFAULT_DATES,
+    DEFAULT_RULES,
+    DateSettings,
+    ScoringRules,
+    session_cut_off,
+)
 from ledgerlens.sources import parquet
+from ledgerlens.sources.stores import configured_store
 from ledgerlens.sources.warehouse import Warehouse
 
 
 class Bank(ABC):
-    """The tables that every report starts from. Each is built once, when first asked for."""
+    """The tables that every report starts from. Each is built once, when first asked for.
+
+    Attributes:
+        rules: The settings that the scores are made with.
+    """
+
+    rules: ScoringRules
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
@@ -51,6 +66,11 @@ class Bank(ABC):
         """``history`` with rule flags, score and verdict."""
         return self.scored_table()
 
+    @cached_property
+    def movements(self) -> DataFrame:
+        """The transactions in the form that one pass reads most cheaply; they may lack scores."""
+        return self.scores
+
     @cached_property
     def origins(self) -> DataFrame:
         """What the fraud rules need to know about each paying account."""
@@ -66,6 +86,7 @@ class RawBank(Bank):
     Args:
         raw: Returns one of the eleven input tables by name.
         cut_off: The day of the export.
+        dates: How the export writes its dates.
     """
 
     def __init__(
@@ -74,11 +95,21 @@ class RawBank(Bank):
         raw: Callable[[str], DataFrame],
         cut_off: date,
         rules: ScoringRules = DEFAULT_RULES,
+        dates: DateSettings = DEFAULT_DATES,
     ) -> None:
         super().__init__(spark)
         self.raw = cache(raw)
         self.cut_off = cut_off
         self.rules = rules
+        self.dates = dates
+
+    def with_raw_table(self, table: str, rows: DataFrame) -> RawBank:
+        """The same bank with other rows for one of its raw tables."""
+
+        def raw(name: str) -> DataFrame:
+            return rows if name == table else self.raw(name)
+
+        return RawBank(self.spark, raw, self.cut_off, self.rules, self.dates)
 
     def clean_table(self, name: str) -> DataFrame:
         if name not in cleaning.ORPHAN_FLAGS:
@@ -92,7 +123,7 @@ class RawBank(Bank):
 
     @cached_property
     def history(self) -> DataFrame:
-        typed = cleaning.first_copies(self.raw("transactions"), "transactions")
+        typed = cleaning.first_copies(self.raw("transactions"), "transactions", self.dates)
         stored = stage(typed.drop(schemas.SOURCE_SEQ, "description"), "history")
         return cleaning.with_transaction_flags(stored, self.cut_off)
 
@@ -100,6 +131,10 @@ class RawBank(Bank):
     def scores(self) -> DataFrame:
         return self._score(lambda: self.history)
 
+    @cached_property
+    def movements(self) -> DataFrame:
+        return self.table("transactions")
+
     @cached_property
     def origins(self) -> DataFrame:
         accounts, statuses = self.table("accounts"), self.table("account_statuses")
@@ -113,21 +148,7 @@ class RawBank(Bank):
         return self._cleaned(name).drop(schemas.SOURCE_SEQ)
 
     def _cleaned(self, name: str) -> DataFrame:
-        raw = self.raw(name)
-        match name:
-            case "addresses":
-                return cleaning.clean_addresses(raw)
-            case "branches":
-                return cleaning.clean_branches(raw)
-            case "customers":
-                return cleaning.clean_customers(raw, self.cut_off)
-            case "accounts":
-                return cleaning.clean_accounts(raw, self.cut_off)
-            case "loans":
-                return cleaning.clean_loans(raw)
-            case "transactions":
-                return cleaning.clean_transactions(raw, self.cut_off)
-        return raw
+        return cleaning.clean_rows(self.raw(name), name, self.cut_off, self.dates)
 
 
 class StoredBank(Bank):
@@ -143,17 +164,28 @@ class StoredBank(Bank):
     def scored_table(self) -> DataFrame:
         return self.warehouse.read_table(schemas.SCORED_TABLE, schemas.SCORED)
 
+    @cached_property
+    def rules(self) -> ScoringRules:
+        stored = self.warehouse.read_table(schemas.RULES_TABLE, schemas.RULES)
+        return ScoringRules.from_json(stored.first().settings)
+
 
-def open_export(spark: SparkSession, data_dir: str, rules: ScoringRules = DEFAULT_RULES) -> RawBank:
+def open_export(
+    spark: SparkSession,
+    data_dir: str,
+    rules: ScoringRules = DEFAULT_RULES,
+    dates: DateSettings = DEFAULT_DATES,
+) -> RawBank:
     """Open a folder of raw Parquet tables, with the session's cut-off date."""
     read_raw = partial(parquet.read_input, spark, data_dir)
-    return RawBank(spark, read_raw, session_cut_off(spark), rules)
+    return RawBank(spark, read_raw, session_cut_off(spark), rules, dates)
 
 
 def open_bank(spark: SparkSession, data_dir: str) -> Bank:
     """Open the output folder of an earlier run, or else a folder of raw Parquet tables.
 
-    The first saves every query from cleaning and scoring again.
+    The first saves every query from cleaning and scoring again. Its tables are read from the
+    database that the environment names, if it names one.
     """
-    warehouse = Warehouse(spark, data_dir)
-    return StoredBank(warehouse) if warehouse.has_own_tables() else open_export(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, configured_store(spark))
+    return StoredBank(warehouse) if warehouse.has_output() else open_export(spark, data_dir)

@@ -1,7 +1,6 @@
 """Run the bank's batch jobs, reports and transaction feed."""
 
 import argparse
-import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -12,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.bank import StoredBank
 from ledgerlens.catalogue import QUERIES, describe_queries
+from ledgerlens.functions.dates import format_parts
 from ledgerlens.jobs import control_totals, refresh, strict_load
+from ledgerlens.jobs.live_bank import LiveWarehouse
+from ledgerlens.naming import kpi_with_source_names
 from ledgerlens.plans.dashboard.measures import MEASURES
 from ledgerlens.plans.dashboard.model import Between, DashboardModel
 from ledgerlens.plans.reporting import kpis, views
 from ledgerlens.session import build_session
-from ledgerlens.settings import DEFAULT_RULES, ScoringRules
+from ledgerlens.settings import DEFAULT_RULES, DateSettings, ScoringRules
 from ledgerlens.sources import csv, parquet
 from ledgerlens.sources.files import InputError
-from ledgerlens.sources.stores import Database, DatabaseStore, MissingTableError
+from ledgerlens.sources.stores import Database, MissingTableError, configured_store
 from ledgerlens.sources.warehouse import Warehouse
 from ledgerlens.streaming import alerts, frozen, totals
 from ledgerlens.streaming.feed import TransactionFeed
@@ -31,10 +33,14 @@ Command = Callable[[Warehouse, Options], None]
 _PREVIEW_ROWS = 50
 
 
+def _dates(options: Options) -> DateSettings:
+    return DateSettings(options.day_first, options.date_format)
+
+
 def _clean(warehouse: Warehouse, options: Options) -> None:
     """Clean the raw CSV files, store and export the tables, and export the quality report."""
     delivery = refresh.open_delivery(
-        warehouse.spark, options.raw_dir, options.cut_off, multi_line=not options.single_line
+        warehouse.spark, options.raw_dir, options.cut_off, not options.single_line, _dates(options)
     )
     refresh.clean_and_load(delivery, warehouse)
 
@@ -56,16 +62,26 @@ def _refresh(warehouse: Warehouse, options: Options) -> None:
     _show(control_totals.export_totals(warehouse, refresh.EXPORTED).drop("header"))
 
 
+def _apply(warehouse: Warehouse, options: Options) -> None:
+    """Apply a delivery of new rows to the warehouse that is kept current in the folder 'live'."""
+    folder = f"{warehouse.folder}/live"
+    live = LiveWarehouse(warehouse.spark, folder, options.cut_off, options.rules, _dates(options))
+    live.apply(options.raw_dir, multi_line=not options.single_line)
+    if options.with_exports:
+        live.export(warehouse)
+
+
 def _star(warehouse: Warehouse, options: Options) -> None:
     """Load the typed star schema and its constraint audit into the folder 'star'."""
-    star = Warehouse(warehouse.spark, f"{warehouse.folder}/star")
+    star = Warehouse(warehouse.spark, f"{warehouse.folder}/star", None, options.source_names)
     strict_load.load_star_schema(StoredBank(warehouse), star)
 
 
 def _kpis(warehouse: Warehouse, options: Options) -> None:
     """Compute one KPI, or all fifteen as one report."""
     compute = kpis.KPIS[options.kpi].compute if options.kpi else kpis.kpi_report
-    _deliver(compute(StoredBank(warehouse)), warehouse, options)
+    result = compute(StoredBank(warehouse))
+    _deliver(kpi_with_source_names(result) if options.source_names else result, warehouse, options)
 
 
 def _measures(warehouse: Warehouse, options: Options) -> None:
@@ -100,7 +116,8 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
         totals.AccountBaselines(),
         totals.QualityCounters(),
     ]
-    feed = TransactionFeed(spark, folder, options.cut_off, bank.table("accounts"), live_tables)
+    accounts = bank.table("accounts")
+    feed = TransactionFeed(spark, folder, options.cut_off, accounts, live_tables, _dates(options))
     arrivals = parquet.stream_raw_transactions(spark, options.arrivals, options.max_files)
     if options.every:
         feed.start(arrivals, processingTime=options.every).awaitTermination()
@@ -127,11 +144,19 @@ def _report_name(text: str) -> str:
 
 def _rules_file(path: str) -> ScoringRules:
     try:
-        return ScoringRules(**json.loads(Path(path).read_text()))
+        return ScoringRules.from_json(Path(path).read_text())
     except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _date_format(text: str) -> str:
+    try:
+        format_parts(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return text
+
+
 def _filter(text: str) -> tuple[str, Between | list[str]]:
     attribute, values = text.split("=", 1)
     return attribute, Between(*values.split("..")) if ".." in values else values.split("|")
@@ -143,8 +168,16 @@ _ARGUMENTS: Mapping[str, Mapping[str, Any]] = {
     "--raw-dir": {"required": True, "help": "the folder with the eleven CSV files"},
     "--single-line": {
         "action": "store_true",
-        "help": "no value holds a line break, so a large file can be read in parallel",
+        "help": "no value holds a line break, which saves two passes over a large file",
+    },
+    "--day-first": {"action": "store_true", "help": "read 03/04/2021 as 3 April"},
+    "--date-format": {
+        "type": _date_format,
+        "action": "append",
+        "default": [],
+        "help": "a further way that dates are written, such as 'd MMM yyyy'",
     },
+    "--with-exports": {"action": "store_true", "help": "also write all CSV exports afresh"},
     "--cut-off": {
         "type": date.fromisoformat,
         "default": date.today(),
@@ -173,17 +206,21 @@ _ARGUMENTS: Mapping[str, Mapping[str, Any]] = {
     "--max-files": {"type": int, "help": "the most files per micro-batch"},
 }
 
+_DATE_ARGUMENTS = ["--cut-off", "--day-first", "--date-format"]
+_DELIVERY_ARGUMENTS = ["--raw-dir", "--single-line", *_DATE_ARGUMENTS, "--source-names"]
+
 _COMMANDS: Mapping[str, tuple[Command, Sequence[str]]] = {
-    "refresh": (_refresh, ["--raw-dir", "--single-line", "--cut-off", "--rules", "--source-names"]),
-    "clean": (_clean, ["--raw-dir", "--single-line", "--cut-off", "--source-names"]),
+    "refresh": (_refresh, [*_DELIVERY_ARGUMENTS, "--rules"]),
+    "clean": (_clean, _DELIVERY_ARGUMENTS),
     "score": (_score, ["--rules", "--source-names"]),
     "publish": (_publish, ["--source-names"]),
-    "star": (_star, []),
-    "kpis": (_kpis, ["kpi", "--export"]),
+    "apply": (_apply, [*_DELIVERY_ARGUMENTS, "--rules", "--with-exports"]),
+    "star": (_star, ["--source-names"]),
+    "kpis": (_kpis, ["kpi", "--source-names", "--export"]),
     "sql": (_sql, ["statement", "--source-names", "--export"]),
     "measures": (_measures, ["measures", "--by", "--where", "--export"]),
     "query": (_query, ["query", "--data-dir", "--export"]),
-    "stream": (_stream, ["--arrivals", "--every", "--max-files", "--cut-off", "--rules"]),
+    "stream": (_stream, ["--arrivals", "--every", "--max-files", *_DATE_ARGUMENTS, "--rules"]),
 }
 
 
@@ -210,8 +247,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
     spark = spark or build_session()
-    database = Database.from_environment()
-    store = DatabaseStore(spark, database) if database else None
+    store = configured_store(spark)
     try:
         options.run(Warehouse(spark, options.output_dir, store, options.source_names), options)
     except (InputError, MissingTableError) as error:

@@ -5,3 +5,6 @@ ORIGIN = "account_origin_id"
 DESTINATION = "account_destination_id"
 TIME = "transaction_date"
 SCORE = "fraud_risk_score"
+
+# All that the fraud rules read from a transaction itself.
+EVIDENCE = (ID, ORIGIN, TIME, "amount", "is_night", "is_self_transfer")

@@ -1,5 +1,6 @@
 """Dates and times. All are zone-less, so no result depends on the session's time zone."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -19,6 +20,21 @@ _USUAL_FORMAT = r"^20\d{2}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{6}|)\z"
 _YEAR_FIRST = rf"^ *{_YEAR}[-/.]{_DAY_OR_MONTH}[-/.]{_DAY_OR_MONTH}{_TIME_OF_DAY} *\z"
 _YEAR_LAST = rf"^ *{_DAY_OR_MONTH}[-/.]{_DAY_OR_MONTH}[-/.]{_YEAR}{_TIME_OF_DAY} *\z"
 
+_MONTHS = (
+    "january february march april may june july august september october november december".split()
+)
+
+# What each field of a date format stands for.
+_FORMAT_FIELDS = {
+    "yyyy": _YEAR,
+    "MMMM": f"((?i:{'|'.join(_MONTHS)}))",
+    "MMM": f"((?i:{'|'.join(month[:3] for month in _MONTHS)}))",
+    "MM": r"(\d\d)",
+    "M": _DAY_OR_MONTH,
+    "dd": r"(\d\d)",
+    "d": _DAY_OR_MONTH,
+}
+
 NIGHT_START_HOUR = 22
 NIGHT_END_HOUR = 6
 _SATURDAY = 5
@@ -47,13 +63,43 @@ def date_readings(text: ColumnOrName) -> DateReadings:
     )
 
 
+def format_parts(date_format: str) -> list[str]:
+    """Split a date format into its fields and the text between them.
+
+    Raises:
+        ValueError: It does not have exactly one year, one month and one day.
+    """
+    parts = re.split(f"({'|'.join(_FORMAT_FIELDS)})", date_format)
+    if sorted(field[0] for field in parts[1::2]) != sorted("yMd"):
+        raise ValueError(f"{date_format!r} needs one each of yyyy, M to MMMM, and d or dd")
+    return parts
+
+
+def read_in_format(text: Column, date_format: str) -> Column:
+    """Read a date written like ``yyyyMMdd``, ``d MMM yyyy`` or ``MMMM d, yyyy``; else null.
+
+    Month names are English, in any case. As in all dates, a time of day may follow.
+    """
+    parts = format_parts(date_format)
+    written = "".join(_FORMAT_FIELDS.get(part) or re.escape(part) for part in parts)
+    pattern = rf"^ *{written}{_TIME_OF_DAY} *\z"
+    group = {field[0]: number for number, field in enumerate(parts[1::2], start=1)}
+    year, month, day = (F.regexp_extract(text, pattern, group[letter]) for letter in "yMd")
+    if "MMM" in date_format:
+        names = F.lit([name[:3] for name in _MONTHS])
+        month = F.array_position(names, F.lower(F.substring(month, 1, 3))).cast("string")
+    iso_day = F.concat_ws("-", year, month, day)
+    iso_text = F.concat_ws(" ", iso_day, F.regexp_extract(text, pattern, 4))
+    return F.when(text.rlike(pattern), iso_text).try_cast(TIMESTAMP)
+
+
 def parse_timestamp(
     text: ColumnOrName, day_first: bool = False, extra_formats: Sequence[str] = ()
 ) -> Column:
     """Read dates in mixed formats value by value; unreadable text gives null.
 
     ``03/04/2021`` is 4 March, or 3 April with ``day_first``; ``25/04/2021`` is 25 April either
-    way. ``extra_formats`` are Spark datetime patterns to try last, such as ``d MMM yyyy``.
+    way. ``extra_formats`` are tried last; see ``read_in_format``.
     """
     text = as_column(text)
     readings = date_readings(text)
@@ -61,7 +107,7 @@ def parse_timestamp(
     any_format = F.coalesce(
         readings.year_first,
         *(reversed(year_last) if day_first else year_last),
-        *(F.try_to_timestamp(text, F.lit(pattern)).cast(TIMESTAMP) for pattern in extra_formats),
+        *(read_in_format(text, date_format) for date_format in extra_formats),
     )
     # Nearly all values have one format, which is cheap to recognise and needs no rewriting.
     return F.when(text.rlike(_USUAL_FORMAT), text.try_cast(TIMESTAMP)).otherwise(any_format)

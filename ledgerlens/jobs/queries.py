@@ -13,34 +13,56 @@ from ledgerlens import schemas
 from ledgerlens.bank import open_export
 from ledgerlens.functions.columns import holds
 from ledgerlens.functions.dates import midnight
-from ledgerlens.jobs import control_totals, incremental, refresh, strict_load
+from ledgerlens.jobs import control_totals, incremental, redating, refresh, strict_load
 from ledgerlens.operators.staging import scratch_path, scratch_scope, stage
 from ledgerlens.plans.dashboard.measures import HEADLINE_MEASURES
 from ledgerlens.plans.dashboard.model import DashboardModel
 from ledgerlens.plans.reporting import kpis, views
-from ledgerlens.settings import DEFAULT_RULES, ScoringRules, start_of_year
+from ledgerlens.settings import DEFAULT_RULES, DateSettings, ScoringRules, start_of_year
+from ledgerlens.sources.parquet import FALLBACK_TABLE, read_input
 from ledgerlens.sources.stores import CatalogStore, Database, DatabaseStore
 from ledgerlens.sources.warehouse import Warehouse
 
-# The kind of question an analyst asks: where was the suspect money, quarter by quarter?
+# The kind of question an analyst asks: where was the suspect money, quarter by quarter? Summing
+# per payer first keeps a hot account out of the joins.
 SUSPECT_MONEY_BY_QUARTER_AND_COUNTRY = """
-SELECT d.year, d.quarter, c.pays,
-       count(*) AS suspect_count,
+WITH per_payer AS (
+    SELECT d.year, d.quarter, t.account_origin_id, count(*) AS suspects, sum(t.amount) AS amount
+    FROM vw_fact_transactions AS t
+    JOIN dim_date AS d ON d.date_key = CAST(t.transaction_date AS DATE)
+    WHERE t.is_suspected_fraud = 1
+    GROUP BY d.year, d.quarter, t.account_origin_id
+)
+SELECT p.year, p.quarter, c.pays,
+       sum(p.suspects) AS suspect_count,
        count(DISTINCT c.customer_id) AS customer_count,
-       sum(t.amount) AS suspect_amount
-FROM vw_fact_transactions AS t
-JOIN dim_date AS d ON d.date_key = CAST(t.transaction_date AS DATE)
-JOIN accounts AS a ON a.account_id = t.account_origin_id
+       CAST(sum(p.amount) AS DECIMAL(28, 2)) AS suspect_amount
+FROM per_payer AS p
+JOIN accounts AS a ON a.account_id = p.account_origin_id
 JOIN vw_dim_customer_360 AS c ON c.customer_id = a.customer_id
-WHERE t.is_suspected_fraud = 1
-GROUP BY d.year, d.quarter, c.pays
+GROUP BY p.year, p.quarter, c.pays
 """
 
+# How the fallback channel's senders write dates: 25/04/2023, 20230425, 25 Apr 2023, April 25, 2023.
+FALLBACK_DATES = DateSettings(True, ("yyyyMMdd", "d MMM yyyy", "MMMM d, yyyy"))
+
 
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_dir or scratch_path(spark, "warehouse"))
 
 
+def clean_with_date_settings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: DateSettings = FALLBACK_DATES,
+) -> DataFrame:
+    """Clean and store both channels with other date settings; returns the dates that change."""
+    channels = {FALLBACK_TABLE: read_input(spark, data_dir, FALLBACK_TABLE)}
+    bank = open_export(spark, data_dir, dates=dates)
+    return redating.store_and_compare(bank, channels, _warehouse(spark, output_dir))
+
+
 def score_transactions(
     spark: SparkSession,
     data_dir: str,
@@ -50,7 +72,7 @@ def score_transactions(
     """Score every transaction from 0 to 100, store and export the result, and log the hits."""
     warehouse = _warehouse(spark, output_dir)
     with scratch_scope(spark):
-        refresh.store_scores(open_export(spark, data_dir, rules).scored_table(), warehouse)
+        refresh.store_scores(open_export(spark, data_dir, rules).scored_table(), rules, warehouse)
     return warehouse.read_table(schemas.SCORED_TABLE, schemas.SCORED)
 
 

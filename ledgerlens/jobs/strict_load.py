@@ -11,6 +11,7 @@ from ledgerlens.operators.staging import stage
 from ledgerlens.plans.cleaning.tables import typed_rows
 from ledgerlens.plans.quality.constraints import check_constraints
 from ledgerlens.plans.quality.quarantine import refusals
+from ledgerlens.plans.reporting.calendar import dim_date
 from ledgerlens.plans.reporting.star import STAR_NAMES, to_star_schema
 from ledgerlens.schemas import COUNT, SOURCE_SEQ, TEXT, Layout
 from ledgerlens.sources.warehouse import Warehouse
@@ -33,11 +34,14 @@ QUARANTINE: Layout = {**schemas.RAW["transactions"], "reasons": TEXT}
 def load_star_schema(bank: Bank, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the twelve star tables, store their audit beside them, and return them read back."""
     star = to_star_schema(bank)
-    stored = for_each(
-        warehouse.spark,
-        reversed(star),
-        lambda name: warehouse.write_table(name, star[name], schemas.STAR[name]),
-    )
+
+    def store(name: str) -> DataFrame:
+        return warehouse.write_table(name, star[name], schemas.STAR[name])
+
+    stored = for_each(warehouse.spark, reversed(STAR_NAMES.values()), store)
+    # Taken from the stored facts, the calendar costs one column and no second cleaning.
+    star[schemas.CALENDAR_TABLE] = dim_date(stored["fact_transaction"])
+    stored[schemas.CALENDAR_TABLE] = store(schemas.CALENDAR_TABLE)
     audit = check_constraints(lambda table: stored[STAR_NAMES[table]])
     broken = warehouse.write_table(AUDIT_TABLE, audit, AUDIT).where("violations > 0").count()
     log.info("Loaded the star schema; %d of its rules are broken, see %s", broken, AUDIT_TABLE)

@@ -4,19 +4,35 @@ import re
 
 from pyspark.sql import DataFrame
 
+from ledgerlens import schemas
+
 # Flags and scores are not the source systems' own, and keep their underscores.
 _DERIVED_PREFIXES = ("is_", "origin_", "destination_", "fraud_", "rule_")
 _ABBREVIATIONS = ("id", "dow")
 
+# The names that follow no rule, by dataset.
+_IRREGULAR = {
+    schemas.CALENDAR_TABLE: {"is_weekend": "IsWeekend"},
+    schemas.QUALITY_REPORT_TABLE: {"table_name": "table", "issue": "issue", "issue_count": "count"},
+}
+
 
-def source_name(column: str) -> str:
+def source_name(column: str, dataset: str = "") -> str:
     """``account_origin_id`` gives ``AccountOriginID``, and ``annee_mois`` gives ``AnneeMois``."""
+    if irregular := _IRREGULAR.get(dataset, {}).get(column):
+        return irregular
     if column.startswith(_DERIVED_PREFIXES):
         return re.sub("^rule_r", "rule_R", column)
     words = column.split("_")
     return "".join(word.upper() if word in _ABBREVIATIONS else word.title() for word in words)
 
 
-def with_source_names(rows: DataFrame) -> DataFrame:
-    """Rename all columns by ``source_name``."""
-    return rows.toDF(*map(source_name, rows.columns))
+def with_source_names(rows: DataFrame, dataset: str = "") -> DataFrame:
+    """Rename all columns of a table or view by ``source_name``."""
+    return rows.toDF(*(source_name(column, dataset) for column in rows.columns))
+
+
+def kpi_with_source_names(result: DataFrame) -> DataFrame:
+    """Rename the columns that a KPI takes from a table. Its own figures keep their names."""
+    columns = (column for layout in schemas.CLEAN.values() for column in layout)
+    return result.withColumnsRenamed({column: source_name(column) for column in columns})

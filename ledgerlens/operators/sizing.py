@@ -34,6 +34,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """Return ``spark.sql.files.maxPartitionBytes``: the most that one task reads of a file."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

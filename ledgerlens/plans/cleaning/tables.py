@@ -21,6 +21,7 @@ from ledgerlens.operators.dedup import dedup_by_key, dedup_exact
 from ledgerlens.operators.joins import flag_orphans, lookup
 from ledgerlens.operators.sizing import fits_broadcast
 from ledgerlens.schemas import SOURCE_SEQ
+from ledgerlens.settings import DEFAULT_DATES, DateSettings
 
 # Free text that reports group by, and that is therefore filled and put in title case.
 NAME_COLUMNS = ("street", "city", "country", "first_name", "last_name")
@@ -49,28 +50,28 @@ def orphan_flags(table: str) -> Mapping[str, str]:
 
 
 @built_once
-def clean_value(column: str, kind: str) -> Column:
+def clean_value(column: str, kind: str, written: DateSettings = DEFAULT_DATES) -> Column:
     """Read one raw column as its declared type."""
     if kind == schemas.KEY:
         return as_column(column)
     if kind == schemas.TIMESTAMP:
-        return dates.parse_timestamp(column)
+        return dates.parse_timestamp(column, written.day_first, written.extra_formats)
     if kind == schemas.TEXT:
         return standard_name(column) if column in NAME_COLUMNS else normalize_text(column)
     return parse_number(column, kind)
 
 
-def typed_rows(raw: DataFrame, table: str) -> DataFrame:
+def typed_rows(raw: DataFrame, table: str, written: DateSettings = DEFAULT_DATES) -> DataFrame:
     """Read the text columns of a raw table as dates, numbers and tidy text. All rows stay."""
     columns = schemas.TYPED[table].items()
     return raw.withColumns(
-        {name: clean_value(name, kind) for name, kind in columns if kind != schemas.KEY}
+        {name: clean_value(name, kind, written) for name, kind in columns if kind != schemas.KEY}
     )
 
 
-def first_copies(raw: DataFrame, table: str) -> DataFrame:
+def first_copies(raw: DataFrame, table: str, written: DateSettings = DEFAULT_DATES) -> DataFrame:
     """Keep the first delivered row of each record, typed, with its ``source_seq``."""
-    return typed_rows(dedup_by_key(raw, [schemas.own_id(schemas.RAW[table])]), table)
+    return typed_rows(dedup_by_key(raw, [schemas.own_id(schemas.RAW[table])]), table, written)
 
 
 def with_orphan_flags(rows: DataFrame, table: str, parent: DataFrame, raw: DataFrame) -> DataFrame:
@@ -135,23 +136,49 @@ def clean_branches(raw: DataFrame) -> DataFrame:
     return dedup_exact(typed_rows(raw, "branches"))
 
 
-def clean_customers(raw: DataFrame, cut_off: date) -> DataFrame:
+def clean_customers(
+    raw: DataFrame, cut_off: date, written: DateSettings = DEFAULT_DATES
+) -> DataFrame:
     """One row per customer, with standard names and no birth date in the future."""
-    customers = first_copies(raw, "customers")
+    customers = first_copies(raw, "customers", written)
     return customers.withColumn("date_of_birth", dates.null_future_dates("date_of_birth", cut_off))
 
 
-def clean_accounts(raw: DataFrame, cut_off: date) -> DataFrame:
+def clean_accounts(
+    raw: DataFrame, cut_off: date, written: DateSettings = DEFAULT_DATES
+) -> DataFrame:
     """One typed row per account, with no opening date in the future."""
-    accounts = first_copies(raw, "accounts")
+    accounts = first_copies(raw, "accounts", written)
     return accounts.withColumn("opening_date", dates.null_future_dates("opening_date", cut_off))
 
 
-def clean_loans(raw: DataFrame) -> DataFrame:
+def clean_loans(raw: DataFrame, written: DateSettings = DEFAULT_DATES) -> DataFrame:
     """One typed row per loan. Its dates may lie in the future."""
-    return first_copies(raw, "loans")
+    return first_copies(raw, "loans", written)
 
 
-def clean_transactions(raw: DataFrame, cut_off: date) -> DataFrame:
+def clean_transactions(
+    raw: DataFrame, cut_off: date, written: DateSettings = DEFAULT_DATES
+) -> DataFrame:
     """One typed row per transaction, with its flags and calendar fields."""
-    return with_transaction_flags(first_copies(raw, "transactions"), cut_off)
+    return with_transaction_flags(first_copies(raw, "transactions", written), cut_off)
+
+
+def clean_rows(
+    raw: DataFrame, table: str, cut_off: date, written: DateSettings = DEFAULT_DATES
+) -> DataFrame:
+    """Apply the recipe of any of the eleven tables, up to the orphan flags. Lookups have none."""
+    match table:
+        case "addresses":
+            return clean_addresses(raw)
+        case "branches":
+            return clean_branches(raw)
+        case "customers":
+            return clean_customers(raw, cut_off, written)
+        case "accounts":
+            return clean_accounts(raw, cut_off, written)
+        case "loans":
+            return clean_loans(raw, written)
+        case "transactions":
+            return clean_transactions(raw, cut_off, written)
+    return raw

@@ -37,6 +37,12 @@ LINKS: Mapping[str, Link] = {
 
 CALENDAR_ATTRIBUTES = tuple(name for name in CALENDAR if name != "is_weekend")
 
+# Those that all days of a month share, and that can therefore be told from a month's folder.
+MONTH_ATTRIBUTES = ("year", "month", "month_name", "quarter", "annee_mois")
+
+# The transactions' columns that only scoring gives.
+SCORE_ATTRIBUTES = ("fraud_risk_score", "is_suspected_fraud")
+
 # What users can group and filter by. A transaction's day gives it the calendar's attributes.
 ATTRIBUTES: Mapping[str, tuple[str, ...]] = {
     CUSTOMERS: ("customer_id", "nom_complet", "date_of_birth", "type_client", "ville", "pays"),
@@ -48,8 +54,7 @@ ATTRIBUTES: Mapping[str, tuple[str, ...]] = {
         "is_weekend",
         "is_night",
         "is_self_transfer",
-        "fraud_risk_score",
-        "is_suspected_fraud",
+        *SCORE_ATTRIBUTES,
         *CALENDAR_ATTRIBUTES,
     ),
 }

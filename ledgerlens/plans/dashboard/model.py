@@ -26,9 +26,11 @@ from ledgerlens.operators.staging import stage
 from ledgerlens.plans.dashboard import measures as m
 from ledgerlens.plans.dashboard.periods import period_amounts
 from ledgerlens.plans.reporting.calendar import calendar_fields, dim_date
-from ledgerlens.plans.reporting.views import VIEWS
+from ledgerlens.plans.reporting.views import VIEWS, named_transactions
 from ledgerlens.sources.warehouse import Warehouse
 
+_MONTH_COLUMNS = ("transaction_year", "transaction_month")
+
 
 class DuplicateKeyError(ValueError):
     """A table that others point to has a key twice, so measures would count rows twice."""
@@ -52,6 +54,7 @@ class _Selection:
     by: Sequence[str]
     filters: Filters
     keep_empty_groups: bool
+    fill_periods: bool
 
     def restricted_to(self, attributes: Collection[str]) -> _Selection:
         by = [name for name in self.by if name in attributes]
@@ -77,6 +80,17 @@ def _passes(value: Column, kept: Between | Collection[Any]) -> Column:
     return value.isin(kept) | (value.isNull() & F.lit(None in kept))
 
 
+def _in_selected_months(filters: Filters) -> Column:
+    """What the date filters say about the columns that a stored table is partitioned by."""
+    month = F.make_date(*_MONTH_COLUMNS, F.lit(1))
+    fields = calendar_fields(month)
+    conditions = [_passes(fields[n], filters[n]) for n in m.MONTH_ATTRIBUTES if n in filters]
+    if "date_key" in filters:
+        days = F.coalesce(F.sequence(month, F.last_day(month)), F.array(month))
+        conditions.append(F.exists(days, lambda day: _passes(day, filters["date_key"])))
+    return all_of(conditions)
+
+
 def _summed(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
 
@@ -93,14 +107,26 @@ class DashboardModel:
         )
     """
 
-    def __init__(self, read_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self,
+        read_table: Callable[[str], DataFrame],
+        read_unscored: Callable[[], DataFrame] | None = None,
+    ) -> None:
+        """``read_unscored`` gives the transactions for measures that need no scores."""
         self.table = cache(read_table)
+        self._unscored = cache(read_unscored or (lambda: self.table(m.TRANSACTIONS)))
 
     @classmethod
     def of(cls, bank: Bank) -> DashboardModel:
         """Build the model directly on a bank's tables."""
-        builders = {**VIEWS, schemas.CALENDAR_TABLE: lambda bank: dim_date(bank.history)}
-        return cls(lambda name: builders[name](bank))
+        builders = {
+            **VIEWS,
+            m.TRANSACTIONS: lambda bank: named_transactions(bank.scores, bank),
+            schemas.CALENDAR_TABLE: lambda bank: dim_date(bank.history),
+        }
+        return cls(
+            lambda name: builders[name](bank), lambda: named_transactions(bank.movements, bank)
+        )
 
     @classmethod
     def from_exports(cls, warehouse: Warehouse) -> DashboardModel:
@@ -124,6 +150,7 @@ class DashboardModel:
         by: Sequence[str] = (),
         filters: Filters | None = None,
         keep_empty_groups: bool = False,
+        fill_periods: bool = False,
     ) -> DataFrame:
         """Compute measures for each group that occurs, or one row without a grouping.
 
@@ -133,8 +160,10 @@ class DashboardModel:
                 its null group.
             filters: For each attribute, a ``Between`` or the values to keep.
             keep_empty_groups: Also show the groups that the filters leave no rows in.
+            fill_periods: With a time measure, give every group a row in every period. Otherwise
+                a group has only the periods with transactions in them or in the compared one.
         """
-        selection = _Selection(list(by), filters or {}, keep_empty_groups)
+        selection = _Selection(list(by), filters or {}, keep_empty_groups, fill_periods)
         _check_names(measures, selection)
         needed = m.ingredients(measures)
         results = list(self._results(needed, selection))
@@ -156,22 +185,27 @@ class DashboardModel:
         for name in needed:
             if total := m.TOTALS.get(name):
                 ignored = total.overrides if total.overrides in selection.attributes else None
-                passes[total.table, ignored][name] = F.expr(total.value)
+                passes[total.table, ignored][name] = total.value
         for (table, ignored), values in passes.items():
             yield self._sum(table, values, selection.without([ignored]))
         if over_time := [name for name in needed if name in m.TIME_MEASURES]:
             yield self._over_time(over_time, selection)
 
-    def _sum(self, table: str, values: Mapping[str, Column], selection: _Selection) -> DataFrame:
+    def _sum(self, table: str, values: Mapping[str, str], selection: _Selection) -> DataFrame:
         """Sum a table's values by the selection, climbing to other tables only as far as needed.
 
         The rows are summed per key before each step up, so a join meets a hot account or a hot
         customer as a few subtotals. Only a grouping as fine as single accounts needs salting.
         """
-        rows, names, grouped = self.table(table).withColumns(values), list(values), []
-        if table == m.TRANSACTIONS and selection.attributes.intersection(m.CALENDAR_ATTRIBUTES):
-            rows = rows.withColumn("date_key", F.to_date("transaction_date"))
-            rows = rows.withColumns(calendar_fields())
+        is_by_owner = set(selection.by) <= set(m.reachable_attributes(m.ACCOUNTS))
+        is_fact = table == m.TRANSACTIONS
+        if is_fact and selection.keep_empty_groups and is_by_owner:
+            sliced = self._sum(table, values, replace(selection, keep_empty_groups=False))
+            return union_all([sliced, self._owner_groups(selection)]) if selection.by else sliced
+
+        names, grouped = list(values), []
+        rows = self._transactions(values, selection) if is_fact else self.table(table)
+        rows = rows.withColumns({name: F.expr(value) for name, value in values.items()})
         while True:
             here = selection.restricted_to(m.ATTRIBUTES[table])
             grouped += here.by
@@ -188,7 +222,33 @@ class DashboardModel:
             if set(grouped).isdisjoint(m.PER_ACCOUNT_ATTRIBUTES):
                 rows = rows.join(parent, "_key", "left")
             else:
-                rows = lookup(stage(rows, "subtotals"), parent, "_key")
+                rows = lookup(stage(rows, "subtotals"), parent, "_key", salt_on=grouped)
+
+    def _transactions(self, values: Mapping[str, str], selection: _Selection) -> DataFrame:
+        """The transactions, scored only if need be, and without months that cannot count."""
+        used = " ".join([*values.values(), *selection.attributes])
+        needs_scores = any(name in used for name in m.SCORE_ATTRIBUTES)
+        rows = self.table(m.TRANSACTIONS) if needs_scores else self._unscored()
+        if selection.attributes.isdisjoint(m.CALENDAR_ATTRIBUTES):
+            return rows
+        if set(_MONTH_COLUMNS) <= set(rows.columns) and not selection.keep_empty_groups:
+            rows = rows.where(_in_selected_months(selection.filters))
+        dated = rows.withColumn("date_key", F.to_date("transaction_date"))
+        return dated.withColumns(calendar_fields())
+
+    def _owner_groups(self, selection: _Selection) -> DataFrame:
+        """The groups that transactions can fall into, taken from the accounts and not from them.
+
+        Only if no account is in the null group are the transactions searched for one that is.
+        """
+        unfiltered = replace(selection, filters={})
+        groups = stage(self._sum(m.ACCOUNTS, {"_rows": "1"}, unfiltered).drop("_rows"), "groups")
+        if not groups.where(all_of(map(F.isnull, selection.by))).isEmpty():
+            return groups
+        payer = m.LINKS[m.TRANSACTIONS].column
+        known = self.table(m.ACCOUNTS).select(F.col(m.UNIQUE_KEYS[m.ACCOUNTS]).alias(payer))
+        strays = self._unscored().select(payer).distinct().join(known, payer, "left_anti")
+        return union_all([groups, strays.limit(1)]).drop(payer)
 
     def _over_time(self, names: Sequence[str], selection: _Selection) -> DataFrame:
         """Date filters pick the periods to show; the earlier amounts come from outside them."""
@@ -196,15 +256,17 @@ class DashboardModel:
         what = selection.restricted_to(m.reachable_attributes(m.TRANSACTIONS))
         what = what.without(m.CALENDAR_ATTRIBUTES)
         by_day = replace(what, by=[*what.by, "date_key"])
-        daily = stage(self._sum(m.TRANSACTIONS, {"total_amount": F.col("amount")}, by_day), "daily")
+        daily = stage(self._sum(m.TRANSACTIONS, {"total_amount": "amount"}, by_day), "daily")
         calendar = self.table(schemas.CALENDAR_TABLE)
-        return period_amounts(daily, calendar, what.by, when.by, names, when.condition)
+        return period_amounts(
+            daily, calendar, what.by, when.by, names, when.condition, selection.fill_periods
+        )
 
     def _groups(self, selection: _Selection) -> DataFrame:
         """The groups to show when every wanted measure is coarser than the grouping."""
 
         def occurring_in(table: str) -> DataFrame:
-            return self._sum(table, {"_rows": F.lit(1)}, selection).drop("_rows")
+            return self._sum(table, {"_rows": "1"}, selection).drop("_rows")
 
         for table in m.ATTRIBUTES:
             if set(selection.by) <= set(m.reachable_attributes(table)):

@@ -18,8 +18,9 @@ def period_amounts(
     period: Sequence[str],
     measures: Sequence[str],
     selected: Column | None = None,
+    fill_periods: bool = True,
 ) -> DataFrame:
-    """Give every group a row for every period, empty ones included, with the wanted amounts.
+    """The wanted amounts per group and period.
 
     Args:
         daily: The ``total_amount`` per group and ``date_key``, over all days, selected or not.
@@ -28,34 +29,36 @@ def period_amounts(
         measures: Any of ``total_amount``, ``previous_month_amount``, ``last_year_amount`` and
             ``amount_ytd``, which runs from 1 January to the period's last day.
         selected: A condition on the calendar that picks the days to show.
+        fill_periods: Give every group every period, and not only those in which it has
+            transactions, now or in a compared period. Without groups, all periods are shown.
     """
     month = Window.partitionBy(F.trunc("date_key", "month"))
     calendar = calendar.withColumn("_days_in_month", F.count("*").over(month))
     if selected is not None:
         calendar = calendar.where(selected)
-    grid = _grid(daily, calendar, groups, period)
+
+    def amounts(name: str) -> DataFrame:
+        days = _shifted_days(calendar, period, _MONTHS_BACK[name])
+        named = daily.selectExpr(*groups, "date_key as _day", f"total_amount as {name}")
+        return named.join(days, "_day")
+
+    parts = [amounts(name) for name in measures if name in _MONTHS_BACK]
+    grid = calendar.groupBy(*period).agg(F.max("date_key").alias("_day"))
+    if groups and period and not fill_periods:
+        occurring = union_all([*parts, amounts("total_amount")]).select(*groups, *period)
+        grid = occurring.distinct().join(grid, list(period))
+    elif groups:
+        grid = _for_every_group(grid, daily.select(*groups).distinct())
     if "amount_ytd" in measures:
         grid = _with_year_to_date(grid, daily, groups)
-    parts = [grid]
-    for name in measures:
-        if name in _MONTHS_BACK:
-            days = _shifted_days(calendar, period, _MONTHS_BACK[name])
-            amounts = daily.selectExpr(*groups, "date_key as _day", f"total_amount as {name}")
-            parts.append(amounts.join(days, "_day"))
     sums = (money_sum(name).alias(name) for name in measures)
-    return union_all(parts).groupBy(*period, *groups).agg(*sums)
+    return union_all([grid, *parts]).groupBy(*period, *groups).agg(*sums)
 
 
-def _grid(
-    daily: DataFrame, calendar: DataFrame, groups: Sequence[str], period: Sequence[str]
-) -> DataFrame:
-    """Each group with each period and its last ``_day``. There are never more periods than days."""
-    periods = calendar.groupBy(*period).agg(F.max("date_key").alias("_day"))
-    if not groups:
-        return periods
+def _for_every_group(periods: DataFrame, groups: DataFrame) -> DataFrame:
+    """Repeat the periods for each group. There are never more periods than days."""
     listed = periods.agg(F.collect_list(F.struct(*periods.columns)).alias("_periods"))
-    every_group = attach_by_group(daily.select(*groups).distinct(), listed, [])
-    return every_group.select(*groups, F.inline("_periods"))
+    return attach_by_group(groups, listed, []).select(*groups.columns, F.inline("_periods"))
 
 
 def _with_year_to_date(grid: DataFrame, daily: DataFrame, groups: Sequence[str]) -> DataFrame:

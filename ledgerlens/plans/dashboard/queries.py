@@ -23,9 +23,10 @@ def evaluate_any_measures(
     measures: Sequence[str] = ALL_NINETEEN,
     by: Sequence[str] = ("annee_mois", "type_client"),
     filters: Filters | None = None,
+    fill_periods: bool = False,
 ) -> DataFrame:
     """Any measures for any grouping and filters; by default all, per month and customer type."""
-    return _model(spark, data_dir).evaluate(measures, by, filters)
+    return _model(spark, data_dir).evaluate(measures, by, filters, fill_periods=fill_periods)
 
 
 def overview_cards(spark: SparkSession, data_dir: str) -> DataFrame:

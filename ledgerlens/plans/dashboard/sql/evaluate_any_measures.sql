@@ -12,6 +12,8 @@ WITH payments AS (
            avg(fraud_risk_score) AS mean_score,
            lag(total) OVER (PARTITION BY type_client, annee_mois IS NULL ORDER BY annee_mois)
                AS previous,
+           lag(n) OVER (PARTITION BY type_client, annee_mois IS NULL ORDER BY annee_mois)
+               AS previous_count,
            sum(total) OVER (PARTITION BY type_client, left(annee_mois, 4) ORDER BY annee_mois)
                AS so_far
     FROM payments
@@ -26,3 +28,4 @@ SELECT annee_mois, m.type_client, customer_count, account_count, total_balance,
        if(annee_mois IS NULL, NULL, so_far)::DECIMAL(28, 2) AS amount_ytd
 FROM monthly m
 JOIN measures_by_customer_type c ON c.type_client IS NOT DISTINCT FROM m.type_client
+WHERE n > 0 OR previous_count > 0

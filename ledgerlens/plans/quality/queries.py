@@ -19,7 +19,7 @@ from ledgerlens.plans.quality import (
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often cleaning meets each kind of fault, per table."""
     bank = open_export(spark, data_dir)
-    return report.quality_report(bank.raw, bank.clean_table, bank.cut_off)
+    return report.quality_report(bank.raw, bank.clean_table, bank.cut_off, bank.dates)
 
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

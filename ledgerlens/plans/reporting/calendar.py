@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import ColumnOrName
 from ledgerlens.functions.dates import flag_weekend, month_label
 
 
-def calendar_fields(day: str = "date_key") -> dict[str, Column]:
+def calendar_fields(day: ColumnOrName = "date_key") -> dict[str, Column]:
     """The descriptive fields of a day, ready for ``withColumns``. Monday is day 0."""
     return {
         "year": F.year(day),

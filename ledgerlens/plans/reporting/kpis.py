@@ -1,7 +1,8 @@
 """The fifteen banking KPIs.
 
 Their columns keep the French names that the bank's reports use. Percentages run from 0 to 100,
-and means and percentages are rounded once, half away from zero.
+and means and percentages are rounded once, half away from zero. Those that total transactions
+can share one scan: give them ``totals.report_cells`` as ``cells``.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,6 +17,7 @@ from ledgerlens.functions.dates import month_label
 from ledgerlens.functions.numbers import money_sum, or_zero, percentage, quotient
 from ledgerlens.functions.text import full_name
 from ledgerlens.operators.joins import lookup, union_all
+from ledgerlens.operators.staging import stage
 from ledgerlens.plans.reporting import totals
 from ledgerlens.plans.risk.credit import is_non_performing
 from ledgerlens.plans.risk.rules import RULES
@@ -127,17 +129,16 @@ def npl_ratio(bank: Bank) -> DataFrame:
     return _loans_by_status(bank).agg(ratio.alias("npl_ratio_pct"))
 
 
-def monthly_transactions(bank: Bank) -> DataFrame:
+def monthly_transactions(bank: Bank, cells: DataFrame | None = None) -> DataFrame:
     """Count, total and mean amount per month."""
-    return totals.by_month(
-        bank.table("transactions"), "mois", "nb_transactions", "montant_total", "montant_moyen"
-    )
+    names = ("nb_transactions", "montant_total", "montant_moyen")
+    return totals.by_month(cells or bank.table("transactions"), "mois", *names)
 
 
-def transactions_by_type(bank: Bank) -> DataFrame:
+def transactions_by_type(bank: Bank, cells: DataFrame | None = None) -> DataFrame:
     """Count, total and mean amount per transaction type, largest total first."""
     return (
-        totals.subtotals(bank.table("transactions"), "transaction_type_id")
+        totals.subtotals(cells or bank.table("transactions"), "transaction_type_id")
         .join(bank.table("transaction_types"), "transaction_type_id")
         .groupBy(F.col("type_name").alias("type_transaction"))
         .agg(*totals.figures("nb_transactions", "montant_total", "montant_moyen"))
@@ -156,23 +157,24 @@ def top_customers(bank: Bank, count: int = 10) -> DataFrame:
     return holders.orderBy(F.desc("balance_totale"), "customer_id").limit(count)
 
 
-def branch_performance(bank: Bank) -> DataFrame:
+def branch_performance(bank: Bank, cells: DataFrame | None = None) -> DataFrame:
     """Count, total and mean amount per branch name, largest total first."""
     names = ("nb_transactions", "montant_total", "montant_moyen")
-    report = totals.by_branch(bank.table("transactions"), bank.table("branches"), *names)
+    report = totals.by_branch(cells or bank.table("transactions"), bank.table("branches"), *names)
     return report.orderBy(F.desc("montant_total"))
 
 
-def fraud_rate(bank: Bank) -> DataFrame:
+def fraud_rate(bank: Bank, cells: DataFrame | None = None) -> DataFrame:
     """The overall number, rate and amount of suspect transactions."""
     names = ("nb_transactions", "nb_suspectes", "taux_fraude_pct", "montant_suspect_total")
-    overall = totals.subtotals(bank.scores).agg(*totals.figures(*names))
+    overall = totals.subtotals(cells or bank.scores).agg(*totals.figures(*names))
     return overall.withColumnRenamed("nb_transactions", "total_transactions")
 
 
-def rule_hits(bank: Bank) -> DataFrame:
+def rule_hits(bank: Bank, cells: DataFrame | None = None) -> DataFrame:
     """How often each rule fires, on suspects or not, counted in one scan."""
-    hits = bank.scores.agg(*(F.count_if(rule.column).alias(rule.label) for rule in RULES.values()))
+    counts = (or_zero(rule.label).alias(rule.label) for rule in RULES.values())
+    hits = totals.subtotals(cells or bank.scores).select(*counts)
     return hits.unpivot([], None, "regle", "occurrences").orderBy(F.desc("occurrences"))
 
 
@@ -190,10 +192,10 @@ def top_risky_transactions(bank: Bank, count: int = 10) -> DataFrame:
     return shown.orderBy(*riskiest_first).limit(count)
 
 
-def branch_risk(bank: Bank) -> DataFrame:
+def branch_risk(bank: Bank, cells: DataFrame | None = None) -> DataFrame:
     """Mean score and number of suspects per branch name, highest mean first."""
     names = ("score_risque_moyen", "nb_suspectes")
-    report = totals.by_branch(bank.scores, bank.table("branches"), *names)
+    report = totals.by_branch(cells or bank.scores, bank.table("branches"), *names)
     return report.orderBy(F.desc("score_risque_moyen"))
 
 
@@ -223,10 +225,11 @@ def new_accounts(bank: Bank) -> DataFrame:
 
 
 class Kpi(NamedTuple):
-    """A KPI, and the columns that identify one of its rows."""
+    """A KPI, the columns that identify one of its rows, and whether it can take ``cells``."""
 
-    compute: Callable[[Bank], DataFrame]
+    compute: Callable[..., DataFrame]
     keys: tuple[str, ...] = ()
+    takes_cells: bool = False
 
 
 KPIS: Mapping[str, Kpi] = {
@@ -235,14 +238,14 @@ KPIS: Mapping[str, Kpi] = {
     "kpi_account_status_share": Kpi(account_status_share, ("statut_compte",)),
     "kpi_loan_portfolio": Kpi(loan_portfolio, ("statut_pret",)),
     "kpi_npl_ratio": Kpi(npl_ratio),
-    "kpi_monthly_transactions": Kpi(monthly_transactions, ("mois",)),
-    "kpi_transactions_by_type": Kpi(transactions_by_type, ("type_transaction",)),
+    "kpi_monthly_transactions": Kpi(monthly_transactions, ("mois",), takes_cells=True),
+    "kpi_transactions_by_type": Kpi(transactions_by_type, ("type_transaction",), takes_cells=True),
     "kpi_top_customers": Kpi(top_customers, ("customer_id",)),
-    "kpi_branch_performance": Kpi(branch_performance, ("branch_name",)),
-    "kpi_fraud_rate": Kpi(fraud_rate),
-    "kpi_rule_hits": Kpi(rule_hits, ("regle",)),
+    "kpi_branch_performance": Kpi(branch_performance, ("branch_name",), takes_cells=True),
+    "kpi_fraud_rate": Kpi(fraud_rate, takes_cells=True),
+    "kpi_rule_hits": Kpi(rule_hits, ("regle",), takes_cells=True),
     "kpi_top_risky_transactions": Kpi(top_risky_transactions, ("transaction_id",)),
-    "kpi_branch_risk": Kpi(branch_risk, ("branch_name",)),
+    "kpi_branch_risk": Kpi(branch_risk, ("branch_name",), takes_cells=True),
     "kpi_customer_segments": Kpi(customer_segments, ("type_client",)),
     "kpi_new_accounts": Kpi(new_accounts, ("mois_ouverture",)),
 }
@@ -254,7 +257,11 @@ def kpi_report(bank: Bank) -> DataFrame:
     Give it a stored bank, so that every KPI describes the same state and nothing is cleaned or
     scored more than once.
     """
-    return union_all(_long_form(name, kpi.compute(bank), kpi.keys) for name, kpi in KPIS.items())
+    cells = stage(totals.report_cells(bank.scores), "kpi-cells")
+    return union_all(
+        _long_form(name, kpi.compute(bank, *[cells] * kpi.takes_cells), kpi.keys)
+        for name, kpi in KPIS.items()
+    )
 
 
 def _long_form(name: str, result: DataFrame, keys: tuple[str, ...]) -> DataFrame:

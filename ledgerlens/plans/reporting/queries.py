@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.bank import open_bank
-from ledgerlens.plans.reporting import calendar, kpis, views
+from ledgerlens.plans.reporting import activity, calendar, kpis, views
+from ledgerlens.settings import session_cut_off
 
 
 def kpi_portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +115,16 @@ def vw_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """A calendar without gaps over the whole span of the transactions."""
     return calendar.dim_date(open_bank(spark, data_dir).table("transactions"))
+
+
+def account_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly statement totals: money in and out, net flow and counterparties."""
+    return activity.account_monthly_flows(open_bank(spark, data_dir).table("transactions"))
+
+
+def account_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new accounts that is in use in every later month."""
+    bank = open_bank(spark, data_dir)
+    return activity.cohort_retention(
+        bank.table("accounts"), bank.table("transactions"), session_cut_off(spark)
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import ColumnOrName
 from ledgerlens.functions.dates import month_label, month_start
 from ledgerlens.functions.numbers import money_sum, or_zero, percentage, quotient
+from ledgerlens.plans.risk.rules import RULES
 from ledgerlens.schemas import MONEY
 
 _AMOUNT_SUBTOTALS = {"rows": "count(*)", "amount_sum": "sum(amount)", "amounts": "count(amount)"}
@@ -17,13 +18,14 @@ _RISK_SUBTOTALS = {
     "suspects": "count_if(is_suspected_fraud = 1)",
     "suspect_sum": "sum(if(is_suspected_fraud = 1, amount, null))",
     "score_sum": "sum(fraud_risk_score)",
+    **{rule.label: f"count_if({rule.column})" for rule in RULES.values()},
 }
 
 _FIGURES = {
-    "nb_transactions": lambda: F.sum("rows"),
+    "nb_transactions": lambda: or_zero(F.sum("rows")),
     "montant_total": lambda: money_sum("amount_sum"),
     "montant_moyen": lambda: quotient(F.sum("amount_sum"), F.sum("amounts"), MONEY),
-    "nb_suspectes": lambda: F.sum("suspects"),
+    "nb_suspectes": lambda: or_zero(F.sum("suspects")),
     "taux_fraude_pct": lambda: percentage(F.sum("suspects"), F.sum("rows"), "decimal(9,3)"),
     "score_risque_moyen": lambda: quotient(F.sum("score_sum"), F.sum("rows"), "decimal(9,2)"),
     "montant_suspect_total": lambda: or_zero(money_sum("suspect_sum")),
@@ -31,14 +33,26 @@ _FIGURES = {
 
 
 def subtotals(transactions: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Counts and sums per key; the ones about risk only if the transactions are scored."""
-    is_scored = "fraud_risk_score" in transactions.columns
-    wanted = {**_AMOUNT_SUBTOTALS, **(_RISK_SUBTOTALS if is_scored else {})}
+    """Counts and sums per key; the ones about risk only if the transactions are scored.
+
+    Finer subtotals, such as ``report_cells``, can stand in for the transactions.
+    """
+    wanted = {**_AMOUNT_SUBTOTALS, **_RISK_SUBTOTALS}
+    if "rows" in transactions.columns:
+        wanted = {name: f"sum(`{name}`)" for name in wanted if name in transactions.columns}
+    elif "fraud_risk_score" not in transactions.columns:
+        wanted = _AMOUNT_SUBTOTALS
     return transactions.groupBy(*keys).agg(
         *(F.expr(f"{aggregate} as `{name}`") for name, aggregate in wanted.items())
     )
 
 
+def report_cells(scored: DataFrame) -> DataFrame:
+    """Subtotals by month, type and branch, from which every transaction total follows."""
+    month = month_start("transaction_date").alias("transaction_date")
+    return subtotals(scored, month, "transaction_type_id", "branch_id")
+
+
 def figures(*names: str) -> list[Column]:
     """The named report figures, as aggregates over ``subtotals``."""
     return [_FIGURES[name]().alias(name) for name in names]

@@ -34,9 +34,13 @@ def with_type_and_branch(rows: DataFrame, bank: Bank) -> DataFrame:
 
 def fact_transactions(bank: Bank) -> DataFrame:
     """The dashboard's main fact table: scored transactions with month, type and branch."""
-    named = with_type_and_branch(bank.scores, bank)
-    dated = named.withColumn("annee_mois", month_label("transaction_date"))
-    return dated.select(*schemas.VIEWS["vw_fact_transactions"])
+    return named_transactions(bank.scores, bank).select(*schemas.VIEWS["vw_fact_transactions"])
+
+
+def named_transactions(transactions: DataFrame, bank: Bank) -> DataFrame:
+    """The rows of the fact table with all their own columns, whether they are scored or not."""
+    named = with_type_and_branch(transactions, bank)
+    return named.withColumn("annee_mois", month_label("transaction_date"))
 
 
 def located_customers(bank: Bank) -> DataFrame:
@@ -115,11 +119,10 @@ VIEWS: Mapping[str, Callable[[Bank], DataFrame]] = {
 }
 
 
-def register_views(bank: Bank) -> dict[str, DataFrame]:
+def register_views(bank: Bank, source_names: bool = False) -> dict[str, DataFrame]:
     """Define or replace the six views in the session, so that SQL can read them by name."""
     views = {name: build(bank) for name, build in VIEWS.items()}
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
+    _register(views, source_names)
     return views
 
 
@@ -135,5 +138,9 @@ def register_all(bank: Bank, source_names: bool = False) -> None:
         schemas.CALENDAR_TABLE: dim_date(bank.table("transactions")),
         **{name: build(bank) for name, build in VIEWS.items()},
     }
+    _register(datasets, source_names)
+
+
+def _register(datasets: Mapping[str, DataFrame], source_names: bool) -> None:
     for name, rows in datasets.items():
-        (with_source_names(rows) if source_names else rows).createOrReplaceTempView(name)
+        (with_source_names(rows, name) if source_names else rows).createOrReplaceTempView(name)

@@ -1,11 +1,13 @@
 """The fraud rules' evidence and analyses, on raw Parquet tables or an earlier run's output."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.bank import open_bank
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk import baselines, cases, outliers, scoring, tuning, velocity
-from ledgerlens.settings import DEFAULT_RULES, ScoringRules
+from ledgerlens.settings import ScoringRules
 
 # A proposal to compare with the default rules: tighter limits, and a higher threshold.
 TRIAL_RULES = ScoringRules(
@@ -22,7 +24,8 @@ TRIAL_RULES = ScoringRules(
 
 def account_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying account's usual amount, spread and outlier limit."""
-    return baselines.account_amount_stats(open_bank(spark, data_dir).history)
+    bank = open_bank(spark, data_dir)
+    return baselines.account_amount_stats(bank.history, bank.rules)
 
 
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,8 @@ def trailing_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The burst rule's hits, gathered into one case per burst."""
-    return velocity.burst_episodes(open_bank(spark, data_dir).history)
+    bank = open_bank(spark, data_dir)
+    return velocity.burst_episodes(bank.history, bank.rules)
 
 
 def likely_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +61,14 @@ def likely_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_history_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts that were outliers given only what their account had paid before."""
-    return outliers.prior_history_outliers(open_bank(spark, data_dir).history)
+    bank = open_bank(spark, data_dir)
+    return outliers.prior_history_outliers(bank.history, bank.rules)
 
 
 def trimmed_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All outliers, including those that a still larger amount was hiding."""
-    return outliers.trimmed_outliers(open_bank(spark, data_dir).history)
+    bank = open_bank(spark, data_dir)
+    return outliers.trimmed_outliers(bank.history, bank.rules)
 
 
 def approx_score_transactions(
@@ -70,7 +76,7 @@ def approx_score_transactions(
 ) -> DataFrame:
     """Scores with the night rule's limit estimated; all other rules are exact."""
     bank = open_bank(spark, data_dir)
-    settings = ScoringRules(quantile_rank_error=rank_error)
+    settings = replace(bank.rules, quantile_rank_error=rank_error)
     return scoring.score_with_estimated_limit(bank.history, bank.origins, settings)
 
 
@@ -79,7 +85,7 @@ def rescore_with_settings(
 ) -> DataFrame:
     """The transactions whose verdict would change under other limits, weights and threshold."""
     bank = open_bank(spark, data_dir)
-    return tuning.changed_verdicts(bank.history, bank.origins, DEFAULT_RULES, trial)
+    return tuning.changed_verdicts(bank.history, bank.origins, bank.rules, trial)
 
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +100,8 @@ def rule_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule fires per month, and how many verdicts hang on it."""
-    return tuning.monthly_rule_impact(open_bank(spark, data_dir).scores)
+    bank = open_bank(spark, data_dir)
+    return tuning.monthly_rule_impact(bank.scores, bank.rules)
 
 
 def review_sample_by_score(spark: SparkSession, data_dir: str) -> DataFrame:

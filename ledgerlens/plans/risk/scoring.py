@@ -1,21 +1,20 @@
 """Scoring transactions: gathering each one's evidence and applying the rules to it.
 
-The transactions are shuffled once, by paying account, with hot accounts cut into slices. The
-burst window and the joins to accounts and baselines all use that one partitioning.
+Only ids, payers and times go through the burst window, with hot accounts cut into slices. What
+the rules find is then joined to the whole rows, which are shuffled once at most.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.concurrency import run_together
+from ledgerlens.fields import EVIDENCE, ID, ORIGIN, TIME
 from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.ordered import OrderedGroups
+from ledgerlens.operators.sizing import fits_broadcast
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk import rules
 from ledgerlens.plans.risk.baselines import Baselines, high_amount, usual_ceilings
-from ledgerlens.plans.risk.velocity import account_timelines, of_known_origin
+from ledgerlens.plans.risk.velocity import burst_hits
 from ledgerlens.schemas import MONEY, SCORE_COLUMNS
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
 
@@ -44,13 +43,13 @@ def score_transactions(
     Returns:
         The same rows with the rule flags, the payer's balance and status, score and verdict.
     """
-    limit, timelines, ceilings = run_together(
+    limit, bursts, ceilings = run_together(
         transactions.sparkSession,
         lambda: high_amount(transactions, settings),
-        lambda: _timelines(transactions, settings),
+        lambda: staged_bursts(transactions, settings),
         lambda: stage(usual_ceilings(transactions, settings), "ceilings"),
     )
-    return _apply_rules(timelines, origins, Baselines(ceilings, limit), settings)
+    return _apply_rules(transactions, bursts, origins, Baselines(ceilings, limit), settings)
 
 
 def score_against(
@@ -60,25 +59,38 @@ def score_against(
     settings: ScoringRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score like ``score_transactions``, but against baselines that were drawn elsewhere."""
-    return _apply_rules(_timelines(transactions, settings), origins, baselines, settings)
+    bursts = staged_bursts(transactions, settings)
+    return _apply_rules(transactions, bursts, origins, baselines, settings)
 
 
-def _timelines(transactions: DataFrame, settings: ScoringRules) -> OrderedGroups:
-    return account_timelines(transactions, {"burst_start": settings.burst_max_count})
+def staged_bursts(transactions: DataFrame, settings: ScoringRules) -> DataFrame:
+    """The id and ``burst_start`` of the transactions that fire the burst rule."""
+    hits = burst_hits(transactions.select(ID, ORIGIN, TIME), settings)
+    return stage(hits.select(ID, "burst_start"), "bursts")
 
 
 def _apply_rules(
-    timelines: OrderedGroups, origins: DataFrame, baselines: Baselines, settings: ScoringRules
+    transactions: DataFrame,
+    bursts: DataFrame,
+    origins: DataFrame,
+    baselines: Baselines,
+    settings: ScoringRules,
 ) -> DataFrame:
-    evidence = (
-        timelines.with_group_columns(origins)
-        .with_group_columns(baselines.ceilings)
-        .rows.withColumn("burst_start", of_known_origin("burst_start"))
-    )
+    """Join the evidence to whole rows if no shuffle by payer is needed, else to narrow ones."""
+    is_direct = fits_broadcast(origins) and fits_broadcast(baselines.ceilings)
+    if is_direct:
+        rows = lookup(lookup(transactions, origins, ORIGIN), baselines.ceilings, ORIGIN)
+    else:
+        payers = stage(origins.join(baselines.ceilings, ORIGIN, "full"), "payers")
+        rows = lookup(transactions.select(*EVIDENCE), payers, ORIGIN)
     flags = rules.rule_flags(settings, baselines.high_amount)
-    flagged = evidence.withColumns({rules.RULES[name].column: flag for name, flag in flags.items()})
-    own_columns = (name for name in timelines.rows.columns if name != "burst_start")
-    return with_score(flagged, settings).select(*own_columns, *SCORE_COLUMNS)
+    flagged = rows.join(bursts, ID, "left").withColumns(
+        {rules.RULES[name].column: flag for name, flag in flags.items()}
+    )
+    scored = with_score(flagged, settings)
+    if not is_direct:
+        scored = transactions.join(scored.select(ID, *SCORE_COLUMNS), ID)
+    return scored.select(*transactions.columns, *SCORE_COLUMNS)
 
 
 def with_score(flagged: DataFrame, settings: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -88,14 +100,6 @@ def with_score(flagged: DataFrame, settings: ScoringRules = DEFAULT_RULES) -> Da
     return flagged.withColumn("fraud_risk_score", score).withColumn("is_suspected_fraud", verdict)
 
 
-def with_high_amount(
-    scored: DataFrame, limit: Decimal | None, settings: ScoringRules = DEFAULT_RULES
-) -> DataFrame:
-    """Bring scored rows up to date with a new limit for the night rule."""
-    night_rule = rules.RULES["night_high_amount"].column
-    return with_score(scored.withColumn(night_rule, rules.rule_night_high_amount(limit)), settings)
-
-
 def score_with_estimated_limit(
     transactions: DataFrame, origins: DataFrame, settings: ScoringRules
 ) -> DataFrame:

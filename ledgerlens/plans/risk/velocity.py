@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.fields import ID, ORIGIN, TIME
 from ledgerlens.functions import dates
 from ledgerlens.functions.numbers import money_sum
+from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.ordered import OrderedGroups, running_max, running_sum
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk.rules import rule_burst
@@ -66,10 +67,32 @@ def trailing_counts(transactions: DataFrame, minutes: int = 60) -> DataFrame:
 
 
 def burst_hits(transactions: DataFrame, settings: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """The transactions that fire the burst rule."""
+    """The transactions that fire the burst rule, with the ``burst_start`` that shows it."""
     placed = transactions.dropna(subset=[ORIGIN, TIME])
     lagged = account_timelines(placed, {"burst_start": settings.burst_max_count}).rows
-    return lagged.where(rule_burst("burst_start", settings.burst_minutes)).drop("burst_start")
+    return lagged.where(rule_burst("burst_start", settings.burst_minutes))
+
+
+def periods_around(changes: DataFrame, minutes: int) -> DataFrame:
+    """The stretches of each account's timeline that decide the bursts around changed transactions.
+
+    Time is divided into periods of one window. A change affects its own ``period`` and the next.
+    The one before is only their context, and has ``is_affected`` false.
+    """
+    period = dates.period_number(TIME, minutes) + F.col("offset")
+    periods = (
+        changes.dropna(subset=[ORIGIN, TIME])
+        .withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(ORIGIN, period.alias("period"))
+        .agg((F.max("offset") >= 0).alias("is_affected"))
+    )
+    return stage(periods, "periods")
+
+
+def in_periods(transactions: DataFrame, periods: DataFrame, minutes: int) -> DataFrame:
+    """The transactions within the result of ``periods_around``, with its ``is_affected``."""
+    dated = transactions.withColumn("period", dates.period_number(TIME, minutes))
+    return lookup(dated, periods, [ORIGIN, "period"], "inner").drop("period")
 
 
 def burst_episodes(transactions: DataFrame, settings: ScoringRules = DEFAULT_RULES) -> DataFrame:

@@ -32,7 +32,8 @@ def ddl(layout: Layout) -> str:
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """Return exactly the layout's columns, in its order and with its types."""
-    return rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in layout.items()))
+    casts = (f"cast(`{name}` as {kind}) as `{name}`" for name, kind in layout.items())
+    return rows.selectExpr(*casts)
 
 
 def empty(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -148,6 +149,10 @@ SCORE_COLUMNS: Layout = {
 SCORED_TABLE = "transactions_flagged"
 SCORED: Layout = {**CLEAN["transactions"], **SCORE_COLUMNS}
 
+# One row, with the settings that the stored scores were made with, as JSON.
+RULES_TABLE = "scoring_rules"
+RULES: Layout = {"settings": TEXT}
+
 QUALITY_REPORT_TABLE = "data_quality_report"
 QUALITY_REPORT: Layout = {"table_name": TEXT, "issue": TEXT, "issue_count": COUNT}
 

@@ -1,7 +1,10 @@
-"""What an operator or a fraud expert may tune: the cut-off date and the scoring rules."""
+"""What an operator or a fraud expert may tune: the cut-off, date formats and scoring rules."""
 
+from __future__ import annotations
+
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -33,6 +36,25 @@ def start_of_year(day: date) -> date:
     return day.replace(month=1, day=1)
 
 
+@dataclass(frozen=True)
+class DateSettings:
+    """How a delivery writes its dates.
+
+    Attributes:
+        day_first: Read ``03/04/2021`` as 3 April. A date that exists only month first still is.
+        extra_formats: Further spellings, such as ``yyyyMMdd`` or ``d MMM yyyy``.
+    """
+
+    day_first: bool = False
+    extra_formats: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "extra_formats", tuple(self.extra_formats))
+
+
+DEFAULT_DATES = DateSettings()
+
+
 @dataclass(frozen=True)
 class ScoringRules:
     """The limits and weights of the six fraud rules.
@@ -75,6 +97,16 @@ class ScoringRules:
         if self.outlier_sigmas < 1:
             raise ValueError("outlier_sigmas must be at least 1")
         object.__setattr__(self, "weights", {**DEFAULT_WEIGHTS, **self.weights})
+        object.__setattr__(self, "inactive_words", tuple(self.inactive_words))
+
+    def to_json(self) -> str:
+        """All settings as one JSON object."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> ScoringRules:
+        """Read a JSON object; settings that it leaves out keep their defaults."""
+        return cls(**json.loads(text))
 
 
 DEFAULT_RULES = ScoringRules()

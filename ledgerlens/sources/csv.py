@@ -6,19 +6,23 @@ quotes, inner quotes are doubled, and a backslash is an ordinary character.
 
 import csv
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.concurrency import for_each
 from ledgerlens.functions.text import MISSING_MARKERS, null_if_missing
 from ledgerlens.operators.joins import lookup, union_all
+from ledgerlens.operators.sizing import split_bytes
+from ledgerlens.operators.staging import stage
 from ledgerlens.schemas import SOURCE_SEQ, Layout
-from ledgerlens.sources import files
+from ledgerlens.sources import csv_lines, files
 from ledgerlens.sources.files import InputError
 
 _DIALECT = {
@@ -31,15 +35,30 @@ _DIALECT = {
 
 _HEADER_READERS = 16
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_ROW_NUMBER_BITS = 33
+_COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
+_ROWS_PER_TASK = 1 << 33
+_FROM_FILES = "numbered_in_files"
 
 
 class _Header(NamedTuple):
-    """A file's column names, folded by ``_fold``, and the line ending that it uses."""
+    """A file's first line, and the line ending that it uses."""
 
-    names: tuple[str, ...]
+    text: str
     line_ending: str
 
+    @property
+    def names(self) -> list[str]:
+        return [_fold(name) for name in next(csv.reader([self.text]))]
+
+
+class _File(NamedTuple):
+    """A data file. Its rows get places from ``first_place`` on, below those of the next file."""
+
+    uri: str
+    header: _Header
+    is_worth_splitting: bool
+    first_place: int
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of headed CSV files, one per task."""
@@ -81,6 +100,27 @@ def read_input(spark: SparkSession, raw_dir: str, table: str, multi_line: bool =
     return read_csv(spark, path, layout, multi_line, keep_markers=table in schemas.LOOKUPS)
 
 
+def read_delivery(
+    spark: SparkSession, raw_dir: str, tables: Iterable[str], multi_line: bool = True
+) -> dict[str, DataFrame]:
+    """Parse each of the tables once, to the end, so that any fault shows before they are used."""
+
+    def read(table: str) -> DataFrame:
+        try:
+            return stage(read_input(spark, raw_dir, table, multi_line), f"raw-{table}")
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise InputError(error.getMessageParameters()["errorMessage"]) from error
+
+    return for_each(spark, tables, read)
+
+
+def is_numbered(rows: DataFrame) -> bool:
+    """Tell whether the ``source_seq`` of rows that ``read_csv`` gave was in the files."""
+    return rows.schema[SOURCE_SEQ].metadata[_FROM_FILES]
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -95,32 +135,40 @@ def read_csv(
     other text is kept character for character. If the layout has ``source_seq`` and no file
     does, rows are numbered by file name and then by their place in the file.
 
+    A large uncompressed file is read by many tasks. A record with too many or too few fields fails
+    the job with an error that names its file.
+
     Args:
-        multi_line: Whether values may hold line breaks. Such a file can only be read by one
-            task, so deliver a large table as many files, or turn this off if it has none.
+        multi_line: Whether values may hold line breaks. If not, a large file is read in one pass.
         keep_markers: Leave missing-value markers in text columns as they are.
 
     Raises:
-        InputError: There is no file, or a file lacks a column.
+        InputError: There is no file, a file lacks a column, or it has an unclosed quote.
     """
     if not files.exists(spark, path):
         raise InputError(f"The input {path} is absent")
-    by_header = _files_by_header(spark, path)
-    is_numbered = any(_fold(SOURCE_SEQ) in header.names for header in by_header)
-    if is_numbered or SOURCE_SEQ not in layout:
-        text = union_all(
-            _read_as_text(spark, uris, header, list(layout), multi_line).select(*layout)
-            for header, uris in by_header.items()
-        )
-    else:
-        text = _read_and_number(spark, by_header, [name for name in layout if name != SOURCE_SEQ])
+    found = _data_files(spark, path)
+    has_numbers = any(_fold(SOURCE_SEQ) in file.header.names for file in found)
+    columns = [name for name in layout if has_numbers or name != SOURCE_SEQ]
+    alike = defaultdict(list)
+    for file in found:
+        alike[file.header, file.is_worth_splitting].append(file)
+    needs_places = len(columns) < len(layout)
+    text = union_all(
+        _read_as_text(spark, group, columns, multi_line, needs_places) for group in alike.values()
+    )
+    if multi_line:
+        _check_quotes(spark, found)
 
     def typed(name: str, kind: str) -> Column:
+        if name == SOURCE_SEQ:
+            number = _whole_number(name) if has_numbers else F.col("_position")
+            return number.alias(name, metadata={_FROM_FILES: has_numbers})
         if kind == schemas.TEXT:
-            return F.col(name) if keep_markers else null_if_missing(name)
-        return _whole_number(name)
+            return (F.col(name) if keep_markers else null_if_missing(name)).alias(name)
+        return _whole_number(name).alias(name)
 
-    return text.select(*(typed(name, kind).alias(name) for name, kind in layout.items()))
+    return text.select(*(typed(name, kind) for name, kind in layout.items()))
 
 
 def _whole_number(name: str) -> Column:
@@ -138,54 +186,86 @@ def _fold(name: str) -> str:
     return name.strip().replace("_", "").lower()
 
 
-def _files_by_header(spark: SparkSession, path: str) -> Mapping[_Header, list[str]]:
-    """Group the data files by header. Spark alone would apply one file's header to them all."""
+def _data_files(spark: SparkSession, path: str) -> list[_File]:
+    """Look at each file's header. Spark alone would apply one file's header to them all."""
+
+    def look_at(uri: str) -> tuple[str, int]:
+        return files.first_line(spark, unquote(uri)), files.size(spark, unquote(uri))
+
     uris = sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles())
+    found, place, one_split = [], 0, split_bytes(spark)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        lines = pool.map(lambda uri: files.first_line(spark, unquote(uri)), uris)
-    by_header = defaultdict(list)
-    for uri, line in zip(uris, lines):
-        if line:
-            content = line.rstrip("\r\n")
-            names = next(csv.reader([content.removeprefix(_BYTE_ORDER_MARK)]))
-            by_header[_Header(tuple(map(_fold, names)), line[len(content) :] or "\n")].append(uri)
-    if not by_header:
+        for uri, (line, size) in zip(uris, pool.map(look_at, uris)):
+            if line:
+                text = line.rstrip("\r\n")
+                header = _Header(text.removeprefix(_BYTE_ORDER_MARK), line[len(text) :] or "\n")
+                splits = size > one_split and not uri.endswith(_COMPRESSED)
+                found.append(_File(uri, header, splits, place))
+                place += size + _ROWS_PER_TASK
+    if not found:
         raise InputError(f"The input {path} has no file with a header")
-    return by_header
+    return found
+
+
+def _paths(group: Sequence[_File]) -> list[str]:
+    return [files.literally(unquote(file.uri)) for file in group]
+
+
+def _check_quotes(spark: SparkSession, group: Sequence[_File]) -> None:
+    """An unclosed quote would take the records after it for part of its value."""
+    toggles = spark.read.text(_paths(group)).where(csv_lines.has_odd_quotes("value"))
+    per_file = toggles.groupBy(F.col("_metadata.file_path").alias("file")).count()
+    if unclosed := per_file.where("count % 2 = 1").first():
+        raise InputError(f"The file {unquote(unclosed.file)} has an unclosed quote")
 
 
 def _read_as_text(
     spark: SparkSession,
-    uris: Sequence[str],
-    header: _Header,
+    group: Sequence[_File],
     columns: Sequence[str],
     multi_line: bool,
+    needs_places: bool,
 ) -> DataFrame:
-    paths = [unquote(uri) for uri in uris]
-    absent = [name for name in columns if _fold(name) not in header.names]
-    if absent:
-        raise InputError(f"The file {paths[0]} lacks the columns {', '.join(absent)}")
+    """Read files with one header. Spark's reader takes those that one task reads whole anyway."""
+    header = group[0].header
+    if absent := [name for name in columns if _fold(name) not in header.names]:
+        raise InputError(f"The file {unquote(group[0].uri)} lacks the columns {', '.join(absent)}")
     name_at = {header.names.index(_fold(name)): name for name in columns}
-    in_file_order = [name_at.get(index, f"_unused_{index}") for index in range(len(header.names))]
-    reader = spark.read.schema(schemas.ddl(dict.fromkeys(in_file_order, schemas.TEXT)))
-    # Left to guess the line ending, the reader would also rewrite it inside quoted values.
-    return reader.options(**_DIALECT).csv(
-        [files.literally(path) for path in paths], multiLine=multi_line, lineSep=header.line_ending
-    )
-
-
-def _read_and_number(
-    spark: SparkSession, by_header: Mapping[_Header, list[str]], columns: Sequence[str]
-) -> DataFrame:
-    """Give each file its own range of numbers. They rise through it because one task reads it."""
-    file_path = F.parse_url("_metadata.file_path", F.lit("PATH")).alias("_file")
-    in_task = (F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)).alias("_row")
-    rows = union_all(
-        _read_as_text(spark, uris, header, columns, True).select(*columns, file_path, in_task)
-        for header, uris in by_header.items()
+    names = [name_at.get(index, f"_unused_{index}") for index in range(len(header.names))]
+    file_path = F.col("_metadata.file_path").alias("_file")
+    complaint = f" has a record with an unclosed quote, or more or fewer than {len(names)} fields: "
+    # Spark refuses a scan for nothing but faulty records, so the message may name a field too.
+    record = f"left(coalesce(_text, {names[0]}), 200)"
+    fault = F.expr(f"raise_error('The file ' || _file || '{complaint}' || {record})")
+
+    if multi_line and not group[0].is_worth_splitting:
+        reader = spark.read.schema(schemas.ddl(dict.fromkeys([*names, "_text"], schemas.TEXT)))
+        reader = reader.options(**_DIALECT, columnPruning=False, columnNameOfCorruptRecord="_text")
+        # Left to guess the line ending, the reader would also rewrite it inside quoted values.
+        rows = reader.csv(_paths(group), multiLine=True, lineSep=header.line_ending)
+        rows = rows.select("*", file_path)
+        rows = _with_places(rows, group) if needs_places else rows
+        return rows.where(F.when(F.isnull("_text"), True).otherwise(fault.isNull()))
+
+    lines = spark.read.text(_paths(group), lineSep=header.line_ending)
+    records = _with_places(lines.select(F.col("value").alias("_text"), file_path), group)
+    if multi_line:
+        records = csv_lines.join_broken_records(records, header.line_ending)
+    return csv_lines.with_fields(records.where(~F.col("_text").isin("", header.text)), names, fault)
+
+
+def _with_places(rows: DataFrame, group: Sequence[_File]) -> DataFrame:
+    """Add a ``_position`` that rises by file, by split, and then by row.
+
+    A split has fewer rows than bytes, so counting on from its offset never reaches the next one.
+    """
+    in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    if len(group) == 1:
+        return rows.withColumn("_position", in_file + group[0].first_place)
+    listed = F.lit("\n".join(f"{urlsplit(file.uri).path} {file.first_place}" for file in group))
+    firsts = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.str_to_map(listed, F.lit("\n"), F.lit(" "))).alias("_path", "_first")
     )
-    paths = sorted(urlsplit(uri).path for uris in by_header.values() for uri in uris)
-    listed = F.split(F.lit("\n".join(paths)), "\n")
-    ranks = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("_rank", "_file"))
-    place = F.expr(f"string(shiftleft(bigint(_rank), {_ROW_NUMBER_BITS}) + _row)")
-    return lookup(rows, ranks, "_file").withColumn(SOURCE_SEQ, place)
+    placed = rows.withColumns({"_position": in_file, "_path": F.parse_url("_file", F.lit("PATH"))})
+    placed = lookup(placed, firsts, "_path", salt_on=["_position"])
+    return placed.select(*rows.columns, F.expr("bigint(_first) + _position as _position"))

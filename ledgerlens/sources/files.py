@@ -35,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Return the number of bytes that a file takes."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern, in name order."""
     file_system, hadoop_path = _locate(spark, pattern)

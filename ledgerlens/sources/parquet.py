@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens import schemas
 from ledgerlens.sources import files
 
+# The raw transactions of a second channel, which payers use when the main one does not answer.
+FALLBACK_TABLE = "fallback_transactions"
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Return where one of the eleven input tables lies: a file, or a folder of files."""
@@ -13,11 +16,12 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table, or the fallback channel's, with its declared schema."""
     path = input_path(data_dir, table)
     if not files.exists(spark, path):
         raise files.InputError(f"The raw table {path} is absent")
-    return spark.read.schema(schemas.ddl(schemas.INPUTS[table])).parquet(path)
+    layout = schemas.INPUTS["transactions" if table == FALLBACK_TABLE else table]
+    return spark.read.schema(schemas.ddl(layout)).parquet(path)
 
 
 def stream_raw_transactions(

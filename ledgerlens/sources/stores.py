@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from ledgerlens import schemas
-from ledgerlens.operators.sizing import estimated_bytes
+from ledgerlens.naming import source_name
+from ledgerlens.operators.staging import release, stage
 from ledgerlens.schemas import Layout
 from ledgerlens.sources import files
 
 _PARTITION_COLUMNS = {schemas.SCORED_TABLE: ("transaction_year", "transaction_month")}
 
+_NO_SUCH_TABLE = re.compile(r"does(n't| not) exist|not found", re.IGNORECASE)
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has finished storing."""
@@ -31,28 +40,36 @@ class TableStore(Protocol):
     def read_table(self, name: str, layout: Layout) -> DataFrame:
         """Read the table with its declared columns."""
 
+    def column_names(self, name: str) -> list[str]:
+        """The names that the stored table has; none if they cannot be told."""
+
 
 @dataclass(frozen=True)
 class ParquetStore:
     """One Parquet folder per table.
 
-    Attributes:
-        partition_from_bytes: From this size, the scored transactions get a folder per month, so
-            that a date slicer reads only its months. Smaller ones would end up in tiny files.
+    The scored transactions always have a subfolder per year and month, so that a date slicer
+    reads only its months. Other readers find those two columns last.
     """
 
     spark: SparkSession
     folder: str
-    partition_from_bytes: int = 8 << 30
 
     def write_table(self, name: str, rows: DataFrame) -> None:
-        path, columns = f"{self.folder}/{name}", _PARTITION_COLUMNS.get(name)
-        if columns and estimated_bytes(rows) >= self.partition_from_bytes:
-            # Rebalancing gathers each month's rows, but splits a month that is too large.
-            gathered = rows.hint("rebalance", *columns)
-            files.replacing_writer(gathered, path).partitionBy(*columns).parquet(path)
-        else:
-            files.replacing_writer(rows, path).parquet(path)
+        columns = [
+            column if column in rows.columns else source_name(column)
+            for column in _PARTITION_COLUMNS.get(name, ())
+        ]
+        # Rebalancing gathers each month's rows, but splits a month that is too large.
+        gathered = rows.hint("rebalance", *columns) if columns else rows
+        path = f"{self.folder}/{name}"
+        files.replacing_writer(gathered, path).parquet(path, partitionBy=columns or None)
+
+    def column_names(self, name: str) -> list[str]:
+        path = f"{self.folder}/{name}"
+        has_rows = files.matching(self.spark, f"{files.literally(path)}/{{part-*,*=*}}")
+        is_readable = has_rows and files.is_complete(self.spark, path)
+        return self.spark.read.parquet(path).columns if is_readable else []
 
     def read_table(self, name: str, layout: Layout) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -77,13 +94,16 @@ class CatalogStore:
             raise MissingTableError(f"The catalog has no table {name}")
         return schemas.conform(self.spark.table(name), layout)
 
+    def column_names(self, name: str) -> list[str]:
+        return self.spark.table(name).columns if self.spark.catalog.tableExists(name) else []
+
 
 @dataclass(frozen=True)
 class Database:
     """How to reach a SQL database over JDBC. Its connector must be on Spark's class path.
 
     Attributes:
-        connections: How many tasks read or write at once. A prime spreads ids with regular gaps.
+        connections: How many tasks read or write at once.
     """
 
     url: str
@@ -137,42 +157,87 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseStore:
-    """Tables in a SQL database, written and read by several tasks at once."""
+    """Tables in a SQL database, written and read by several tasks at once.
+
+    Beside each table stands a one-row table ``<name>_loaded``. It is emptied before a load and
+    filled after it, with the ids that divide the rows into equal parts for reading.
+    """
 
     spark: SparkSession
     database: Database
 
     def write_table(self, name: str, rows: DataFrame) -> None:
-        """Replace the table, then check its row count.
+        """Replace the table, check its row count, and then record it as complete.
 
         An executor that is lost just after its commit has its rows inserted again. The count
         turns that into an error, which a rerun repairs, and not into doubled rows.
         """
-        options = self.database.options(name)
-        rows.limit(0).write.save(format="jdbc", mode="overwrite", **options)
+        staged, key = stage(rows, "database-rows"), _leading_id(rows.schema)
+        expected, bounds = staged.agg(F.count("*"), self._part_bounds(key)).first()
+        record = self.spark.range(1, numPartitions=1).select(
+            F.lit(json.dumps(sorted(set(bounds or [])))).alias("bounds")
+        )
+        self._save(f"{name}_loaded", record.limit(0), "overwrite")
+        self._save(name, staged.limit(0), "overwrite")
         if changes := self.database.column_changes(rows.schema):
-            self._alter_empty_table(name, changes)
-        rows.write.save(format="jdbc", mode="append", **options)
-        expected, stored = rows.count(), self._read(name).count()
+            self._run_on_empty_table(name, f"ALTER TABLE {name} {changes}")
+        if key:
+            index = f"CREATE INDEX {name}_by_id ON {name} ({self.database.quote(key)})"
+            self._run_on_empty_table(name, index)
+        self._save(name, staged, "append")
+        release(staged)
+        stored = self._read(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0]
         if stored != expected:
             raise RuntimeError(f"The table {name} holds {stored} rows and not {expected}")
+        self._save(f"{name}_loaded", record, "append")
 
     def read_table(self, name: str, layout: Layout) -> DataFrame:
-        return schemas.conform(self._read(name), layout)
-
-    def _read(self, name: str) -> DataFrame:
-        """Read in parts by the remainder of the first id: far-out ids would unbalance ranges."""
-        options = self.database.options(name)
-        whole = self.spark.read.load(format="jdbc", **options)
-        first_column = whole.schema[0]
-        if first_column.dataType != LongType():
-            return whole
-        key, parts = self.database.quote(first_column.name), self.database.connections
-        shares = [f"ABS(MOD(COALESCE({key}, 0), {parts})) = {part}" for part in range(parts)]
-        return self.spark.read.jdbc(self.database.url, name, predicates=shares, properties=options)
-
-    def _alter_empty_table(self, name: str, changes: str) -> None:
+        record = self.column_names(f"{name}_loaded") and self._read(f"{name}_loaded").first()
+        if not record:
+            raise MissingTableError(f"The table {name} is absent or was not written to its end")
+        rows = self._read(name)
+        if bounds := json.loads(record.bounds):
+            parts = _range_conditions(self.database.quote(rows.columns[0]), bounds)
+            options = self.database.options(name)
+            rows = self.spark.read.jdbc(options["url"], name, predicates=parts, properties=options)
+        return schemas.conform(rows, layout)
+
+    def column_names(self, name: str) -> list[str]:
+        try:
+            return self._read(name).columns
+        except (AnalysisException, Py4JJavaError) as error:
+            if _NO_SUCH_TABLE.search(f"{error} {getattr(error, '_cause', '')}"):
+                return []
+            raise
+
+    def _part_bounds(self, key: str | None) -> Column:
+        """Quantiles of the ids, because far-out ids would leave ranges of equal width unequal."""
+        parts = self.database.connections
+        shares = [part / parts for part in range(1, parts)]
+        return F.percentile_approx(key, shares) if key and shares else F.array()
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.load(format="jdbc", **self.database.options(table))
+
+    def _save(self, table: str, rows: DataFrame, mode: str) -> None:
+        rows.write.save(format="jdbc", mode=mode, **self.database.options(table))
+
+    def _run_on_empty_table(self, name: str, statement: str) -> None:
         """Spark runs a statement of ours only when it opens a connection, so read the table."""
-        statement = f"ALTER TABLE {name} {changes}"
         reader = self.spark.read.format("jdbc").option("sessionInitStatement", statement)
         reader.load(**self.database.options(name)).isEmpty()
+
+
+def configured_store(spark: SparkSession) -> DatabaseStore | None:
+    """The database that the environment names, if it names one."""
+    database = Database.from_environment()
+    return DatabaseStore(spark, database) if database else None
+
+
+def _leading_id(schema: StructType) -> str | None:
+    return schema[0].name if schema[0].dataType == LongType() else None
+
+
+def _range_conditions(key: str, bounds: Sequence[int]) -> list[str]:
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds)]
+    return [f"{key} IS NULL OR {key} < {bounds[0]}", *inner, f"{key} >= {bounds[-1]}"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
-from ledgerlens.naming import source_name
+from ledgerlens.naming import source_name, with_source_names
 from ledgerlens.schemas import Layout
 from ledgerlens.sources import csv, files
 from ledgerlens.sources.stores import ParquetStore, TableStore
@@ -13,7 +13,8 @@ class Warehouse:
     """Exports go to ``<folder>/exports``; tables to ``<folder>/tables`` or to another store.
 
     Args:
-        source_names: Head the exports' columns as the source systems do, as in ``AccountID``.
+        source_names: Write tables and exports with the source systems' column names, such as
+            ``AccountID``. What is read back has the library's own names either way.
     """
 
     def __init__(
@@ -25,32 +26,48 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self._heading = source_name if source_names else str
-        self._tables_folder = f"{folder}/tables"
-        self._store = store or ParquetStore(spark, self._tables_folder)
+        self.source_names = source_names
+        self._store = store or ParquetStore(spark, f"{folder}/tables")
+        self._written: set[str] = set()
 
-    def has_own_tables(self) -> bool:
-        """Tell whether a job has stored tables in this folder."""
-        return files.exists(self.spark, self._tables_folder)
+    def has_output(self) -> bool:
+        """Tell whether a job has written to this folder."""
+        return any(files.exists(self.spark, f"{self.folder}/{to}") for to in ("tables", "exports"))
 
     def write_table(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
         """Replace a table with the layout's columns of ``rows``, and return it read back."""
-        self._store.write_table(name, schemas.conform(rows, layout))
+        self._store.write_table(name, self.as_published(name, schemas.conform(rows, layout)))
+        self._written.add(name)
         return self.read_table(name, layout)
 
     def read_table(self, name: str, layout: Layout) -> DataFrame:
-        """Read a stored table."""
+        """Read a stored table, whichever column names the job that wrote it has used."""
+        renamed = _source_layout(name, layout)
+        if name in self._written:
+            has_source_names = self.source_names
+        else:
+            has_source_names = set(renamed) == set(self._store.column_names(name))
+        if has_source_names:
+            return self._store.read_table(name, renamed).toDF(*layout)
         return self._store.read_table(name, layout)
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Replace the headed CSV export of that name."""
-        csv.write_csv(rows.toDF(*map(self._heading, rows.columns)), self.export_path(name))
+        csv.write_csv(self.as_published(name, rows), self.export_path(name))
 
     def read_export(self, name: str, layout: Layout) -> DataFrame:
         """Read a CSV export back with its declared types."""
-        headed = {self._heading(column): kind for column, kind in layout.items()}
+        headed = _source_layout(name, layout) if self.source_names else layout
         return csv.read_export(self.spark, self.export_path(name), headed).toDF(*layout)
 
     def export_path(self, name: str) -> str:
         """Return the folder of CSV files that holds an export."""
         return f"{self.folder}/exports/{name}"
+
+    def as_published(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give a dataset the column names that this warehouse shows to others."""
+        return with_source_names(rows, name) if self.source_names else rows
+
+
+def _source_layout(dataset: str, layout: Layout) -> Layout:
+    return {source_name(column, dataset): kind for column, kind in layout.items()}

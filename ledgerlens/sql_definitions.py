@@ -2,7 +2,7 @@
 
 The files in the ``sql`` folders say what a query returns in the most direct way, with whole-group
 windows and pairwise joins that would never scale. The tests compare the Spark code with them. A
-file may read the eleven input tables, and any other file's result by that file's name.
+file may read the input tables, and any other file's result by that file's name.
 """
 
 import re

@@ -2,7 +2,8 @@
 
 Whether a row is part of a burst depends on its account's rows in the window before it. So a row
 that arrives, or is displaced, can raise or clear alerts up to one window later. Each batch
-re-examines just those stretches of just those accounts.
+re-examines just those stretches of just those accounts. It finds them in a narrow copy of the
+transactions that is sorted by time.
 """
 
 from abc import abstractmethod
@@ -11,20 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.fields import ID, ORIGIN, TIME
+from ledgerlens.fields import EVIDENCE, ID, ORIGIN, TIME
 from ledgerlens.functions.dates import period_number
-from ledgerlens.operators.joins import lookup, union_all
+from ledgerlens.operators.joins import union_all
+from ledgerlens.operators.ranges import near_keys_of
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk.baselines import Baselines
 from ledgerlens.plans.risk.rules import fired_rules, is_suspect
 from ledgerlens.plans.risk.scoring import score_against
-from ledgerlens.plans.risk.velocity import trailing_counts
+from ledgerlens.plans.risk.velocity import in_periods, periods_around, trailing_counts
 from ledgerlens.schemas import COUNT, TEXT
 from ledgerlens.settings import DEFAULT_RULES, ScoringRules
 from ledgerlens.sources.journal import SIGN, added, net_changes
 from ledgerlens.streaming.feed import LiveTable, MicroBatch
 
-_EVIDENCE = [ID, ORIGIN, TIME, "amount", "is_night", "is_self_transfer"]
+
+class _Timeline(LiveTable):
+    """The evidence on all transactions with a payer and a date, in periods of one window."""
+
+    keys = ("period", ID)
+    layout = {"period": COUNT, **schemas.pick(schemas.SCORED, *EVIDENCE)}
+
+    def __init__(self, minutes: int) -> None:
+        self.name = f"timeline_{minutes}_minutes"
+        self.minutes = minutes
+
+    def changes(self, batch: MicroBatch, current: DataFrame) -> DataFrame:
+        placed = batch.changes.dropna(subset=[ORIGIN, TIME])
+        return placed.withColumn("period", period_number(TIME, self.minutes))
 
 
 class _Alerts(LiveTable):
@@ -34,6 +49,7 @@ class _Alerts(LiveTable):
 
     def __init__(self, settings: ScoringRules = DEFAULT_RULES) -> None:
         self.settings = settings
+        self.draws_on = [_Timeline(settings.burst_minutes)]
 
     @abstractmethod
     def find(self, transactions: DataFrame) -> DataFrame:
@@ -41,30 +57,22 @@ class _Alerts(LiveTable):
 
     def changes(self, batch: MicroBatch, current: DataFrame) -> DataFrame:
         if batch.is_first:
-            return added(self.find(batch.transactions.select(*_EVIDENCE)))
+            return added(self.find(batch.transactions.select(*EVIDENCE)))
         nearby = stage(self._nearby(batch), "nearby-transactions")
-        affected = nearby.where("is_affected").select(ID)
-        alerts = self.find(nearby.select(*_EVIDENCE)).select(*self.layout)
-        return net_changes(
-            current.join(affected, ID, "left_semi"), alerts.join(affected, ID, "left_semi")
-        )
+        # A displaced row may have left its period, and its alert has to go all the same.
+        affected = union_all([nearby.where("is_affected").select(ID), batch.changes.select(ID)])
+        alerts = self.find(nearby.select(*EVIDENCE)).select(*self.layout)
+        old = current.where(near_keys_of(affected, ID)).join(affected, ID, "left_semi")
+        return net_changes(old, alerts.join(affected, ID, "left_semi"))
 
     def _nearby(self, batch: MicroBatch) -> DataFrame:
-        """The rows that the batch can affect, and the window of rows before them as context.
-
-        Time is divided into periods of one window. A change affects its own and the next.
-        """
-        period = period_number(TIME, self.settings.burst_minutes)
-        in_a_timeline = F.isnotnull(ORIGIN) & F.isnotnull(TIME)
-        periods = (
-            batch.changes.where(in_a_timeline)
-            .withColumn("offset", F.explode(F.lit([-1, 0, 1])))
-            .groupBy(ORIGIN, (period + F.col("offset")).alias("period"))
-            .agg((F.max("offset") >= 0).alias("is_affected"))
-        )
-        stored = batch.transactions.where(in_a_timeline).select(*_EVIDENCE, period.alias("period"))
-        neighbours = lookup(stored, stage(periods, "periods"), [ORIGIN, "period"], "inner")
-        loners = batch.changes.where((F.col(SIGN) == 1) & ~in_a_timeline).select(*_EVIDENCE)
+        """The rows that the batch can affect, and the window of rows before them as context."""
+        (timeline,) = self.draws_on
+        periods = periods_around(batch.changes, timeline.minutes)
+        stored = batch.read(timeline).where(near_keys_of(periods, "period"))
+        is_loner = F.isnull(ORIGIN) | F.isnull(TIME)
+        loners = batch.changes.where((F.col(SIGN) == 1) & is_loner).select(*EVIDENCE)
+        neighbours = in_periods(stored, periods, timeline.minutes)
         return union_all([neighbours, loners.withColumn("is_affected", F.lit(True))])
 
 

@@ -10,7 +10,7 @@ stop, the tables that already have it skip it and the others catch up.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -24,6 +24,7 @@ from ledgerlens.jobs.incremental import first_copy_changes, transaction_table
 from ledgerlens.operators.staging import scratch_scope
 from ledgerlens.plans.cleaning import tables as cleaning
 from ledgerlens.schemas import SOURCE_SEQ, Layout
+from ledgerlens.settings import DEFAULT_DATES, DateSettings
 from ledgerlens.sources import files
 from ledgerlens.sources.journal import JournalTable
 
@@ -36,13 +37,16 @@ class MicroBatch:
         raw: The rows as they arrived, repeats included.
         changes: The clean rows that the batch added (``sign`` 1) or displaced (``sign`` -1).
         transactions: The whole clean table, this batch included.
+        read: Gives a table that the live table ``draws_on``, this batch included.
     """
 
     number: int
     cut_off: date
+    dates: DateSettings
     raw: DataFrame
     changes: DataFrame
     transactions: DataFrame
+    read: Callable[["LiveTable"], DataFrame]
 
     @property
     def is_first(self) -> bool:
@@ -51,11 +55,16 @@ class MicroBatch:
 
 
 class LiveTable(ABC):
-    """A stored table that follows the clean transactions."""
+    """A stored table that follows the clean transactions.
+
+    Attributes:
+        draws_on: Other live tables that it needs. The feed brings those up to date first.
+    """
 
     name: str
     layout: Layout
     keys: Sequence[str]
+    draws_on: Sequence["LiveTable"] = ()
 
     @abstractmethod
     def changes(self, batch: MicroBatch, current: DataFrame) -> DataFrame:
@@ -81,12 +90,15 @@ class TransactionFeed:
         cut_off: date,
         accounts: DataFrame | None = None,
         live_tables: Sequence[LiveTable] = (),
+        dates: DateSettings = DEFAULT_DATES,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.cut_off = cut_off
         self.accounts = accounts
         self.live_tables = live_tables
+        self.dates = dates
+        self._journals: dict[str, JournalTable] = {}
         layout = {
             name: kind
             for name, kind in {SOURCE_SEQ: schemas.KEY, **schemas.CLEAN["transactions"]}.items()
@@ -112,8 +124,11 @@ class TransactionFeed:
         with scratch_scope(self.spark):
             if _lacks(clean, number):
                 clean.commit(number, first_copy_changes(clean, self._clean(raw)))
-            batch = MicroBatch(number, self.cut_off, raw, clean.changes(number), clean.read())
-            for_each(self.spark, self.live_tables, lambda live: self._update(live, batch))
+            changes, current = clean.changes(number), clean.read()
+            batch = MicroBatch(number, self.cut_off, self.dates, raw, changes, current, self.read)
+            needed = {other.name: other for live in self.live_tables for other in live.draws_on}
+            for tables in (needed.values(), self.live_tables):
+                for_each(self.spark, tables, lambda live: self._update(live, batch))
 
     def transactions(self) -> DataFrame:
         """The clean table as it stands."""
@@ -129,10 +144,11 @@ class TransactionFeed:
             table.commit(batch.number, live.changes(batch, table.read()))
 
     def _stored(self, live: LiveTable) -> JournalTable:
-        return JournalTable(self.spark, f"{self.folder}/{live.name}", live.layout, live.keys)
+        table = JournalTable(self.spark, f"{self.folder}/{live.name}", live.layout, live.keys)
+        return self._journals.setdefault(live.name, table)
 
     def _clean(self, raw: DataFrame) -> DataFrame:
-        rows = cleaning.clean_transactions(raw, self.cut_off)
+        rows = cleaning.clean_transactions(raw, self.cut_off, self.dates)
         if self.accounts is None:
             return rows
         return cleaning.with_orphan_flags(rows, "transactions", self.accounts, raw)

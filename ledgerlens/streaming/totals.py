@@ -11,6 +11,7 @@ from ledgerlens.functions.numbers import or_zero
 from ledgerlens.operators.joins import lookup, union_all
 from ledgerlens.operators.moments import MOMENTS, moment_terms, with_statistics
 from ledgerlens.operators.profiling import tally
+from ledgerlens.operators.ranges import near_keys_of
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.quality.report import fault_flags, raw_fault_counts
 from ledgerlens.schemas import COUNT, DATE, KEY, MONEY_TOTAL, TEXT, TIMESTAMP
@@ -30,6 +31,7 @@ def _sums(names: Sequence[str]) -> list[Column]:
 
 def _touched(current: DataFrame, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that the batch changes. Null is a key like any other."""
+    current = current.where(near_keys_of(deltas, keys[0]))
     same_key = all_of(current[key].eqNullSafe(deltas[key]) for key in keys)
     return stage(current.join(deltas, same_key, "left_semi"), "touched-totals")
 
@@ -128,7 +130,7 @@ class QualityCounters(LiveTable):
         on_raw_rows = {
             "rows_read": F.count("*"),
             "duplicate_keys": F.count("*"),
-            **raw_fault_counts("transactions", batch.cut_off),
+            **raw_fault_counts("transactions", batch.cut_off, batch.dates),
         }
         on_kept_rows = {
             issue: or_zero(F.sum(F.col(flag).cast("int") * F.col(SIGN)))

@@ -20,10 +20,15 @@ _DATES = [
     "2024-07-01", "2024-07-01 00:00:00.000001", "2024-01-01", "2025/2/3T22:00:00", " 2022-12-31 ",
     "2023-03-12 02:30:00", "2023-11-05 01:30:00",
 ]
+_SPELLED_DATES = [
+    "20230425", " 20230312T2:30 ", "20230230", "99991231", "2023425", "25 aPR 2023 23:59:59.5",
+    "5 May 2024", "31 Apr 2023", "25 April 2023", "APRIL 5, 2023 24:00", "July 2, 2024 7:05",
+    "Apr 25, 2023", "march 1, 1677",
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The raw rows of all eleven tables; the same for the same seed."""
+    """The raw rows of all tables; the same for the same seed."""
     rng = random.Random(seed)
 
     def pointer(known: int) -> int | None:
@@ -111,4 +116,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "account_types": names("account_type_id", "type_name", ["Wage", "Wage", "T" * 60]),
         "customer_types": names("customer_type_id", "type_name", ["Person", "person", "None"]),
         "transaction_types": names("transaction_type_id", "type_name", ["Wire", "Cash", "Wire"]),
+        "fallback_transactions": delivered(
+            "transaction_id", 200, lambda: {"transaction_date": rng.choice(_SPELLED_DATES + _DATES)}
+        ),
     }

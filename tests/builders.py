@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlens import schemas
-from ledgerlens.sources.parquet import input_path
+from ledgerlens.sources.parquet import FALLBACK_TABLE, input_path
 
 LOOKUP_NAMES = {
     "account_statuses": ["Active", "INACTIVE", "Closed by bank", "Active, under review"],
@@ -57,7 +57,7 @@ def raw_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
 
 
 def write_export(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Write all eleven tables. Those not given are empty, except the lookups and one branch."""
+    """Write all tables. Those not given are empty, except the lookups and one branch."""
     defaults = {
         table: [{"status_name": name, "type_name": name} for name in names]
         for table, names in LOOKUP_NAMES.items()
@@ -66,6 +66,8 @@ def write_export(folder: Path, **tables: Sequence[Mapping]) -> str:
     for table in schemas.INPUTS:
         rows = tables.get(table, defaults.get(table, []))
         pq.write_table(raw_table(table, rows), input_path(str(folder), table))
+    fallback = raw_table("transactions", tables.get(FALLBACK_TABLE, []))
+    pq.write_table(fallback, input_path(str(folder), FALLBACK_TABLE))
     return str(folder)
 
 

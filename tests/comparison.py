@@ -8,15 +8,15 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ledgerlens import schemas
-from ledgerlens.sources.parquet import input_path
+from ledgerlens.sources.parquet import FALLBACK_TABLE, input_path
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """Open DuckDB with the eleven input tables as views."""
+    """Open DuckDB with the input tables as views."""
     connection = duckdb.connect()
-    for table in schemas.INPUTS:
+    for table in [*schemas.INPUTS, FALLBACK_TABLE]:
         path = Path(input_path(data_dir, table))
         source = f"{path}/*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")

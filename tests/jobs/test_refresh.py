@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -28,6 +29,43 @@ DEFINED_BY = {
     schemas.SCORED_TABLE: "score_transactions",
 }
 
+_TRANSACTIONS = (
+    "TransactionID,AccountOriginID,AccountDestinationID,TransactionTypeID,Amount,TransactionDate,"
+    "BranchID,Description,is_future_date,is_self_transfer,origin_orphan,destination_orphan,"
+    "TransactionYear,TransactionMonth,TransactionHour,TransactionDOW,is_weekend,is_night"
+)
+SOURCE_HEADERS = {
+    "account_statuses": "AccountStatusID,StatusName",
+    "account_types": "AccountTypeID,TypeName",
+    "customer_types": "CustomerTypeID,TypeName",
+    "loan_statuses": "LoanStatusID,StatusName",
+    "transaction_types": "TransactionTypeID,TypeName",
+    "addresses": "AddressID,Street,City,Country",
+    "branches": "BranchID,BranchName,AddressID",
+    "customers": "CustomerID,FirstName,LastName,DateOfBirth,AddressID,CustomerTypeID",
+    "accounts": "AccountID,CustomerID,AccountTypeID,AccountStatusID,Balance,OpeningDate,"
+    "is_orphan_customer",
+    "loans": "LoanID,AccountID,LoanStatusID,PrincipalAmount,InterestRate,StartDate,"
+    "EstimatedEndDate,is_orphan_account",
+    "transactions": _TRANSACTIONS,
+    "data_quality_report": "table,issue,count",
+    "transactions_flagged": f"{_TRANSACTIONS},rule_R1_amount_outlier,rule_R2_night_high_amount,"
+    "rule_R3_self_transfer,rule_R4_burst,origin_balance,rule_R5_drains_balance,origin_status_id,"
+    "rule_R6_inactive_account,fraud_risk_score,is_suspected_fraud",
+    "vw_fact_transactions": "TransactionID,TransactionDate,AnneeMois,Amount,TypeTransaction,Agence,"
+    "AccountOriginID,AccountDestinationID,is_weekend,is_night,is_self_transfer,fraud_risk_score,"
+    "is_suspected_fraud",
+    "vw_dim_customer_360": "CustomerID,NomComplet,DateOfBirth,TypeClient,Ville,Pays,NbComptes,"
+    "BalanceTotale",
+    "vw_dim_account": "AccountID,CustomerID,TypeCompte,StatutCompte,Balance,OpeningDate",
+    "vw_fact_loans": "LoanID,AccountID,CustomerID,StatutPret,PrincipalAmount,InterestRate,"
+    "StartDate,EstimatedEndDate",
+    "vw_kpi_monthly_summary": "AnneeMois,NbTransactions,MontantTotal,MontantMoyen,NbSuspectes,"
+    "TauxFraudePct",
+    "vw_fraud_summary": "Agence,NbTransactions,NbSuspectes,ScoreRisqueMoyen,MontantSuspectTotal",
+    "dim_date": "DateKey,Year,Month,MonthName,Day,DayOfWeek,DayName,Quarter,IsWeekend,AnneeMois",
+}
+
 
 @pytest.fixture(scope="module")
 def raw_dir(awkward_export, tmp_path_factory) -> str:
@@ -73,13 +111,40 @@ def test_a_restart_after_a_stop_replaces_everything(spark, raw_dir, warehouse, t
     assert_same_rows(totals_of(refresh.run_full_refresh(*arguments)), totals_of(warehouse))
 
 
-def test_the_stages_can_hand_data_on_through_a_database(spark, raw_dir, warehouse, tmp_path):
+def test_the_stages_can_hand_data_on_through_a_database(
+    spark, raw_dir, warehouse, tmp_path, monkeypatch, capsys
+):
     store = DatabaseStore(spark, Database("jdbc:derby:memory:refresh;create=true", connections=2))
     through_database = refresh.run_full_refresh(
         spark, raw_dir, str(tmp_path), DEFAULT_CUT_OFF, store=store
     )
     assert_same_rows(totals_of(through_database), totals_of(warehouse))
     assert store.read_table("vw_fraud_summary", schemas.VIEWS["vw_fraud_summary"]).count() > 0
+    monkeypatch.setenv("DB_URL", store.database.url)
+    monkeypatch.setenv("DB_USER", "")
+    cli.main(["query", "kpi_fraud_rate", "--output-dir", str(tmp_path)], spark)
+    assert "1200" in capsys.readouterr().out
+
+
+def test_source_names_reach_exports_tables_views_star_and_kpis(
+    spark, raw_dir, warehouse, tmp_path, capsys
+):
+    named = refresh.run_full_refresh(
+        spark, raw_dir, str(tmp_path), DEFAULT_CUT_OFF, source_names=True
+    )
+    totals = totals_of(named)
+    assert {row.dataset: row.header for row in totals} == SOURCE_HEADERS
+    assert_same_rows([row[2:] for row in totals], [row[2:] for row in totals_of(warehouse)])
+    for name in [*schemas.CLEAN, schemas.SCORED_TABLE, schemas.CALENDAR_TABLE]:
+        stored = spark.read.parquet(f"{tmp_path}/tables/{name}")
+        assert set(stored.columns) == set(SOURCE_HEADERS[name].split(","))
+    for name in schemas.VIEWS:
+        assert ",".join(spark.table(name).columns) == SOURCE_HEADERS[name]
+
+    for command in (["star"], ["kpis", "kpi_top_customers"]):
+        cli.main([*command, "--source-names", "--output-dir", str(tmp_path)], spark)
+    assert re.search(r"CustomerID *\|client *\|nb_comptes", capsys.readouterr().out)
+    assert spark.read.parquet(f"{tmp_path}/star/tables/dim_date").columns[-1] == "IsWeekend"
 
 
 def test_every_raw_row_is_accepted_or_quarantined(spark, awkward_export, tmp_path):
@@ -101,7 +166,8 @@ def test_command_line_stages_run_one_by_one(spark, raw_dir, tmp_path):
     with pytest.raises(SystemExit, match="account_statuses.csv is absent"):
         run("refresh", "--raw-dir", str(tmp_path))
 
-    run("clean", "--raw-dir", raw_dir, "--cut-off", "2030-01-01")
+    dates = ["--cut-off", "2030-01-01", "--day-first", "--date-format", "d MMM yyyy"]
+    run("clean", "--raw-dir", raw_dir, *dates)
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"weights": {"self_transfer": 100}}))
     run("score", "--rules", str(rules))
@@ -110,6 +176,8 @@ def test_command_line_stages_run_one_by_one(spark, raw_dir, tmp_path):
     assert header == "AccountID,CustomerID,TypeCompte,StatutCompte,Balance,OpeningDate"
     scored = StoredBank(Warehouse(spark, str(tmp_path))).scored_table()
     assert scored.where("is_future_date or (is_self_transfer and fraud_risk_score < 100)").isEmpty()
+    assert scored.where("transaction_date = '2023-03-04'").isEmpty()
+    assert not scored.where("transaction_date = '2023-04-03'").isEmpty()
     assert len(list((tmp_path / "exports").iterdir())) == 20
 
 

@@ -103,6 +103,22 @@ def test_time_measures_do_not_skip_an_empty_month(model):
     )
 
 
+def test_empty_periods_are_filled_only_when_asked(model):
+    arguments = ["total_amount", "amount_ytd"], ["account_id", "date_key"]
+    january, march = date(2023, 1, 31), date(2023, 3, 2)
+    expected = [(1, january, 100, 100), (1, march, 50, 150), (2, None, 30, None)]
+    check(model.evaluate(*arguments), expected)
+    assert model.evaluate(*arguments, fill_periods=True).count() == 2 * 31 + 1
+
+
+def test_a_stray_payer_keeps_the_null_group_even_if_it_is_filtered_out(make_bank):
+    bank = make_bank(customers=[{}], accounts=[{}], transactions=[{"account_origin_id": 77}])
+    sliced = DashboardModel.of(bank).evaluate(
+        ["transaction_count"], ["type_client"], {"year": [1999]}, keep_empty_groups=True
+    )
+    check(sliced, [("Person", 0), (None, 0)])
+
+
 def test_time_measures_look_beyond_the_date_filter(model):
     def between(first: date, last: date):
         filters = {"date_key": Between(first, last)}
@@ -121,7 +137,8 @@ def test_time_measures_look_beyond_the_date_filter(model):
     ],
 )
 def test_the_model_gives_the_trend_charts_too(spark, small_export, name, by, wanted):
-    result = queries.evaluate_any_measures(spark, small_export, ["total_amount", *wanted], by)
+    names = ["total_amount", *wanted]
+    result = queries.evaluate_any_measures(spark, small_export, names, by, fill_periods=True)
     assert_matches_sql(result.dropna(subset=by[0]), small_export, definition(name))
 
 

@@ -7,8 +7,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.operators.sizing import HOT_GROUP_SETTING
 from ledgerlens.sources import csv
 from ledgerlens.sources.files import InputError
 from tests.builders import column
@@ -30,6 +32,52 @@ def write_file(path, header, rows, line_end="\n"):
         standard_csv.writer(file, lineterminator=line_end).writerows([header, *rows])
 
 
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session in which a few kilobytes are a large file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    session.conf.set(HOT_GROUP_SETTING, "300")
+    return session
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_share_a_file_with_line_breaks_in_its_values(splitting, tmp_path, line_end):
+    texts = [*TEXTS, f'many "lines"{line_end}' * 5000]
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    write_file(tmp_path / "t.csv", list(LAYOUT)[1:], rows, line_end)
+    read = csv.read_csv(splitting, str(tmp_path), LAYOUT)
+    assert [tuple(row[1:]) for row in sorted(read.collect())] == rows
+
+
+def test_many_tasks_read_unnumbered_single_lines_in_file_order(splitting, tmp_path):
+    for name, ids in {"a.csv": range(20_000), "b.csv": range(20_000, 20_010)}.items():
+        write_file(tmp_path / name, list(LAYOUT)[1:], [('a,"b"', number, "") for number in ids])
+    rows = csv.read_csv(splitting, str(tmp_path), LAYOUT, multi_line=False)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 10
+    expected = [('a,"b"', number, None) for number in range(20_010)]
+    assert [row[1:] for row in sorted(rows.collect())] == expected
+
+
+@pytest.mark.parametrize("record", ["2,1,234.50,7,z", '2,a,7,"open', '2,"open,7,z', "2,a"])
+@pytest.mark.parametrize(
+    "session, multi_line", [("spark", True), ("splitting", True), ("spark", False)]
+)
+def test_a_malformed_record_stops_the_job_and_names_its_file(
+    request, tmp_path, record, session, multi_line
+):
+    sound = "1,a,7,z\n" * 3000
+    (tmp_path / "loans.csv").write_text(f"{','.join(LAYOUT)}\n{sound}{record}\n{sound}")
+    with pytest.raises(Exception, match="loans.csv has (an unclosed quote|a record with)"):
+        csv.read_csv(request.getfixturevalue(session), str(tmp_path), LAYOUT, multi_line).count()
+
+
+def test_a_faulty_delivery_is_an_input_error(spark, tmp_path):
+    (tmp_path / "account_types.csv").write_text("AccountTypeID,TypeName\n1,Wage,surplus\n")
+    with pytest.raises(InputError, match="account_types.csv has a record with"):
+        csv.read_delivery(spark, str(tmp_path), ["account_types"])
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_no_character_is_lost(spark, tmp_path, line_end):
     rows = [(seq, text, 2**63 - 1 - seq, text) for seq, text in enumerate(TEXTS)]

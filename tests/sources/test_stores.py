@@ -2,6 +2,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.sources.stores import (
@@ -63,6 +64,26 @@ def test_a_half_written_table_is_refused(spark, tmp_path):
         ParquetStore(spark, str(tmp_path)).read_table("partial", LAYOUT)
 
 
+def test_a_half_written_database_table_is_refused(spark):
+    class StopsHalfway(DatabaseStore):
+        def _save(self, table, rows, mode):
+            super()._save(table, rows.limit(3), mode)
+            if mode == "append":
+                raise ConnectionError("the cluster went away")
+
+    database = Database("jdbc:derby:memory:stores;create=true", connections=4)
+    store, layout = DatabaseStore(spark, database), {"id": "bigint"}
+    with pytest.raises(MissingTableError):
+        store.read_table("halved", layout)
+    store.write_table("halved", spark.range(99).union(spark.range(10**15, 10**15 + 1)))
+    parts = store.read_table("halved", layout).groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(part["count"] for part in parts) == pytest.approx([25] * 4, abs=1)
+    with pytest.raises(ConnectionError):
+        StopsHalfway(spark, database).write_table("halved", spark.range(100))
+    with pytest.raises(MissingTableError):
+        store.read_table("halved", layout)
+
+
 def test_the_database_comes_from_the_environment():
     assert Database.from_environment({"DB_HOST": "db.example"}) is None
     # These credentials are made up for the test.

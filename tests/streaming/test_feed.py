@@ -19,6 +19,7 @@ from ledgerlens.streaming.frozen import baselines_of_feed
 from ledgerlens.streaming.totals import AccountBaselines, BranchDailyTotals, QualityCounters
 from tests.builders import after, column, raw_table
 from tests.comparison import assert_matches_sql
+from tests.measuring import rows_read
 
 FILES = 4
 
@@ -108,6 +109,28 @@ def test_late_rows_raise_alerts_and_earlier_copies_take_them_back(spark, tmp_pat
         deliver("more", [{}])
 
 
+def test_a_small_batch_reads_a_small_share_of_a_large_table(spark, tmp_path):
+    def raw(numbers):
+        return numbers.selectExpr(
+            "id as source_seq",
+            "if(id % 100 = 3, id * 1000003 + 10000000000, id) as transaction_id",
+            "if(id % 3 = 0, 0, id % 500) as account_origin_id",
+            *(f"1L as {name}_id" for name in ("account_destination", "transaction_type", "branch")),
+            "'10' as amount",
+            "string(timestamp_ntz'2023-01-01' + interval '1' minute * id) as transaction_date",
+            "string(null) as description",
+        )
+
+    size, alerts = 1_000_000, BurstAlerts()
+    feed = TransactionFeed(spark, str(tmp_path), DEFAULT_CUT_OFF, live_tables=[alerts])
+    feed.process(raw(spark.range(size).where("id != 60000")), 0)
+    before = max(rows_read(spark))
+    late_repeated_and_new = spark.range(60_000, 60_002).union(spark.range(size, size + 8))
+    feed.process(raw(late_repeated_and_new), 1)
+    assert sum(rows for stage, rows in rows_read(spark).items() if stage > before) < size / 10
+    assert feed.read(alerts).count() == len(range(0, size + 8, 3)) - 5
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, awkward_export, tmp_path):
     feed = TransactionFeed(spark, str(tmp_path), DEFAULT_CUT_OFF)
     feed.process(open_export(spark, awkward_export).raw("transactions"), 0)

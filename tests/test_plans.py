@@ -4,14 +4,14 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ledgerlens.bank import StoredBank, open_export
 from ledgerlens.jobs.refresh import load_bank
+from ledgerlens.plans.dashboard import queries as dashboard
 from ledgerlens.plans.dashboard.model import Between, DashboardModel
 from ledgerlens.plans.reporting import kpis, views
 from ledgerlens.plans.risk.scoring import score_transactions
-from ledgerlens.sources.stores import ParquetStore
 from ledgerlens.sources.warehouse import Warehouse
 from ledgerlens.sql_definitions import definition
 from tests.comparison import assert_matches_sql
@@ -19,9 +19,8 @@ from tests.comparison import assert_matches_sql
 
 @pytest.fixture(scope="module")
 def bank(spark, awkward_export, tmp_path_factory) -> StoredBank:
-    folder = str(tmp_path_factory.mktemp("by-month"))
-    by_month = ParquetStore(spark, f"{folder}/tables", partition_from_bytes=0)
-    return load_bank(open_export(spark, awkward_export), Warehouse(spark, folder, by_month))
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("by-month")))
+    return load_bank(open_export(spark, awkward_export), warehouse)
 
 
 @pytest.fixture
@@ -33,6 +32,23 @@ def explain(capsys):
     return formatted_plan
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Everything that is staged or stored during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return frames
+
+
+def shuffles_in(plan: str) -> list[str]:
+    return [step for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
+
+
 def scans_of(table: str, plan: str) -> list[str]:
     return [step for step in plan.split("\n\n") if re.search(rf"Location: .*/{table}\]", step)]
 
@@ -65,11 +81,48 @@ def test_a_date_slicer_reaches_the_files(bank, explain):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(transaction_date", scan)
 
 
-def test_scoring_shuffles_the_transactions_once_and_needs_no_broadcast(
-    bank, spark_at_scale, explain
+@pytest.mark.parametrize(
+    "filters",
+    [
+        {"date_key": Between(date(2023, 12, 30), date(2024, 1, 1))},
+        {"date_key": ["2023-12-30", None]},
+        {"year": [2024]},
+        {"annee_mois": Between("2023-01", "2023-04")},
+    ],
+)
+def test_date_filters_prune_months_without_changing_the_result(bank, explain, filters):
+    sliced = DashboardModel.of(bank).evaluate(["transaction_count"], [], filters)
+    (scan,) = scans_of("transactions_flagged", explain(sliced))
+    assert re.search(r"PartitionFilters: .*transaction_year", scan)
+    unpruned = DashboardModel(lambda name: views.VIEWS[name](bank))
+    assert sliced.first() == unpruned.evaluate(["transaction_count"], [], filters).first() != (0,)
+
+
+def test_the_sliced_report_reads_only_its_months(spark, bank, explain):
+    plan = explain(dashboard.measures_under_slicers(spark, bank.warehouse.folder))
+    (scan,) = scans_of("transactions_flagged", plan)
+    assert re.search(r"PartitionFilters: .*transaction_year", scan)
+
+
+def test_the_overview_cards_need_no_scoring(spark, awkward_export, written):
+    dashboard.overview_cards(spark, awkward_export)
+    assert written == []
+
+
+def test_the_kpi_report_scans_the_transactions_twice(bank, explain, written):
+    plans = "".join(map(explain, [kpis.kpi_report(bank), *written]))
+    assert len(scans_of("transactions(_flagged)?", plans)) == 2
+
+
+def test_scoring_shuffles_whole_rows_once_at_most_and_never_for_the_window(
+    bank, spark_at_scale, explain, written
 ):
     large = StoredBank(Warehouse(spark_at_scale, bank.warehouse.folder))
     plan = explain(score_transactions(large.history, large.origins))
-    shuffles = [step for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
-    assert sum("transaction_id" in shuffle for shuffle in shuffles) == 1
-    assert "Broadcast" not in plan
+    assert sum("description" in shuffle for shuffle in shuffles_in(plan)) == 1
+    assert "Broadcast" not in plan and "Window" not in plan
+    prepared = "".join(map(explain, written))
+    assert "Window" in prepared and "description" not in prepared
+
+    plan = explain(score_transactions(bank.history, bank.origins))
+    assert not any("description" in shuffle for shuffle in shuffles_in(plan))

@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ledgerlens.catalogue import QUERIES
 from ledgerlens.sql_definitions import definition, has_definition
@@ -56,8 +56,19 @@ def on_awkward_data(request, spark_at_scale, awkward_export):
         else:
             assert result.collect()
 
-    with checked_together(request, check) as checks:
-        yield checks
+    def checking_the_plan(write):
+        def checked(writer: DataFrameWriter, *arguments, **options):
+            assert_scalable_plan(writer._df)
+            return write(writer, *arguments, **options)
+
+        return checked
+
+    # Most work ends in a staged or stored table, and is no part of the result's own plan.
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "csv", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, checking_the_plan(vars(DataFrameWriter)[method]))
+        with checked_together(request, check) as checks:
+            yield checks
 
 
 @pytest.fixture(scope="module")
