@@ -31,7 +31,8 @@ def store_records(records: DataFrame, folder: str) -> None:
         F.coalesce("http_header", F.lit(b"")).alias("http_header"),
         F.coalesce("payload", F.lit(b"")).alias("content"),
     )
-    is_revisit = F.lower(header_field("WARC-Type")).eqNullSafe("revisit") & (F.col("content") == b"")
+    kind = F.lower(header_field("WARC-Type"))
+    is_revisit = kind.eqNullSafe("revisit") & (F.col("content") == b"")
     parts = parts.withColumn("is_revisit", is_revisit).withColumns(
         {
             "payload_digest": F.when(~F.col("is_revisit"), F.sha2("content", 256)),

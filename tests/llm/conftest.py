@@ -14,8 +14,7 @@ def make_documents(spark, make_frame) -> Callable[..., DataFrame]:
 
     def build(rows: Sequence[tuple], session=spark) -> DataFrame:
         extra = ", ".join(f"{name} string" for name in CLASHING_COLUMNS)
-        return make_frame(
-            session, [(*row, *CLASHING_COLUMNS) for row in rows], f"doc_id long, text string, {extra}"
-        )
+        widened = [(*row, *CLASHING_COLUMNS) for row in rows]
+        return make_frame(session, widened, f"doc_id long, text string, {extra}")
 
     return build

@@ -30,7 +30,8 @@ SYLLABLES = ("ka", "lo", "mi", "né", "su", "tra", "ön", "vek", "zu", "ish")
 def prose(seed: int, words: int) -> str:
     """Invented words, the same for the same seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:

@@ -32,7 +32,8 @@ def test_notices_get_their_labels(make_documents):
 
 def test_the_filters_lose_no_block_that_meets_the_threshold(spark_at_scale, make_documents):
     chance = random.Random(5)
-    alphabets = {label: [f"{label}{n}" for n in range(size)] for label, size in zip("abc", (3, 7, 12))}
+    sizes = {"a": 3, "b": 7, "c": 12}
+    alphabets = {label: [f"{label}{n}" for n in range(size)] for label, size in sizes.items()}
     everything = [word for alphabet in alphabets.values() for word in alphabet] + ["other"] * 5
     rows, expected = [], []
     for doc_id in range(60):

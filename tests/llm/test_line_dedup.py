@@ -39,7 +39,8 @@ def test_paragraphs_are_compared_whole_however_they_are_wrapped(make_documents):
 
 def test_the_lowest_rank_keeps_its_copy_and_null_ranks_last(make_documents):
     documents = make_documents([(n, f"{n}\n{LINE}") for n in (1, 2, 3, 4)])
-    found = texts_after(documents, rank=F.expr("case doc_id when 1 then null when 2 then 9 else 5 end"))
+    rank = F.expr("case doc_id when 1 then null when 2 then 9 else 5 end")
+    found = texts_after(documents, rank=rank)
     assert_rows(found, [(1, "1\n"), (2, "2\n"), (3, f"3\n{LINE}"), (4, "4\n")])
 
 

@@ -101,7 +101,8 @@ def test_an_empty_table_gives_no_sequences(make_documents):
 
 def test_the_query_packs_the_sample_nearly_without_waste(spark, small_export, tokenizer_file):
     rows = stored_rows(small_export, "documents", "doc_id", "text")
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(tokenizer_file, rows, 4096)]
+    pieces = plain_pieces(tokenizer_file, rows, 4096)
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
     packed = queries.best_fit_packing(spark, small_export)
     assert_rows(packed.drop("sequence_id", "offset"), expected)
     loads = loads_of(packed.collect(), 4096)

@@ -58,7 +58,8 @@ def test_groups_match_brute_force(spark_at_scale, make_documents, max_distance,
     rows = [(n, f"{prose(n % 3, 150)} {prose(n, n % 5)}") for n in range(120)] + odd_rows()
     expected = brute_force.simhash_groups(rows, max_distance)
     assert 3 < len({row[2] for row in expected}) < len({row[1] for row in expected})
-    groups = near_duplicate_groups(make_documents(rows, spark_at_scale), 3, max_distance, slice_rows)
+    documents = make_documents(rows, spark_at_scale)
+    groups = near_duplicate_groups(documents, 3, max_distance, slice_rows)
     assert_rows(groups.selectExpr("doc_id", UNSIGNED, "component_id"), expected)
 
 

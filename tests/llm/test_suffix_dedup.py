@@ -50,7 +50,7 @@ def test_every_window_is_in_one_run_and_equal_windows_share_an_anchor(texts, anc
         for start in range(offset, offset + length - 23):
             covered.append((text, start))
             anchors[texts[text][start : start + 24]].add(anchor)
-    assert covered == [(n, start) for n, text in enumerate(texts) for start in range(len(text) - 23)]
+    assert covered == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - 23)]
     assert all(len(found) == 1 for found in anchors.values())
 
 
@@ -109,6 +109,7 @@ def test_strings_too_short_to_anchor_are_refused(make_documents):
 
 def test_the_query_matches_brute_force_on_the_sample(spark, small_export):
     rows = stored_rows(small_export, "documents", "doc_id", "text")
-    expected = [(*row[:4], brute_force.sha256(row[4])) for row in brute_force.repeat_removal(rows, 100)]
+    removal = brute_force.repeat_removal(rows, 100)
+    expected = [(*row[:4], brute_force.sha256(row[4])) for row in removal]
     assert any(row[2] for row in expected)
     assert_rows(queries.suffix_array_dedup(spark, small_export), expected)

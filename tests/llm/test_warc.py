@@ -28,8 +28,8 @@ def record(kind: str, block: bytes, *fields: str) -> bytes:
 
 def http_record(kind: str, block: bytes, declared_for: bytes = BODY) -> bytes:
     digest = base64.b32encode(hashlib.sha1(declared_for).digest()).decode()
-    fields = "Content-Type: application/http;msgtype=response", f"WARC-Payload-Digest: sha1:{digest}"
-    return record(kind, block, *fields)
+    content_type = "Content-Type: application/http;msgtype=response"
+    return record(kind, block, content_type, f"WARC-Payload-Digest: sha1:{digest}")
 
 
 FOREIGN_RECORDS = [
@@ -128,14 +128,16 @@ def test_broken_files_are_refused(data, message):
 
 
 def test_a_damaged_or_unfinished_archive_is_refused(spark, make_frame, tmp_path):
-    records = make_frame(spark, [(None, None, b"ok")], " binary, ".join(warc.RECORD_PARTS) + " binary")
+    schema = "warc_header binary, http_header binary, payload binary"
+    records = make_frame(spark, [(None, None, b"ok")], schema)
     with pytest.raises(InputError):
         archive.restore_records(spark, f"{tmp_path}/sound")
     archive.store_records(records, f"{tmp_path}/sound")
     (tmp_path / "damaged/payloads").mkdir(parents=True)
     (tmp_path / "damaged/headers").symlink_to(tmp_path / "sound/headers")
-    payloads = pq.read_table(f"{tmp_path}/sound/payloads").set_column(1, "content", pa.array([b"no"]))
-    pq.write_table(payloads, tmp_path / "damaged/payloads/part.parquet")
+    payloads = pq.read_table(f"{tmp_path}/sound/payloads")
+    tampered = payloads.set_column(1, "content", pa.array([b"no"]))
+    pq.write_table(tampered, tmp_path / "damaged/payloads/part.parquet")
     with pytest.raises(Exception, match="Damaged or missing payload"):
         archive.restore_records(spark, f"{tmp_path}/damaged").collect()
 
