@@ -1,5 +1,6 @@
 """Folding text so that disguised spellings of a word look alike: ``1d!0t`` and ``ÍDIОT``."""
 
+import re
 import unicodedata
 from collections.abc import Sequence
 
@@ -41,6 +42,9 @@ _LATIN = {alike: letter for letter, alikes in LOOKALIKES.items() for alike in al
 _SPACE, _SEPARATOR = ord(" "), "\0"
 _UNKNOWN, _INVISIBLE, _INNER, _BETWEEN_TEXTS = range(4)
 
+# Portions of about a million characters, each up to a space, bound the arrays of a long text.
+_PORTION = re.compile(r".{1,1000000}+[^ ]*+", re.DOTALL)
+
 # What each code point folds to, filled in as code points are met.
 _table = np.zeros(0x110000, np.uint32)
 
@@ -53,7 +57,13 @@ def fold(texts: Sequence[str]) -> list[str]:
     """
     plain = (unicodedata.normalize("NFKC", text).replace(_SEPARATOR, " ") for text in texts)
     joined = "".join(f" {text} {_SEPARATOR}" for text in plain)
-    points = np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4")
+    portions = (_fold_portion(f"{found[0]} ")[:-1] for found in _PORTION.finditer(joined))
+    return "".join(portions).split(chr(_BETWEEN_TEXTS))[:-1]
+
+
+def _fold_portion(text: str) -> str:
+    """Fold a stretch of text that starts and ends with a space."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
     folded = _table.take(points)
     if not folded.all():
         for point in np.unique(points[folded == _UNKNOWN]).tolist():
@@ -69,7 +79,7 @@ def fold(texts: Sequence[str]) -> list[str]:
 
     is_space = folded == _SPACE
     single_spaced = folded[~is_space | changes(is_space)]
-    return single_spaced.astype("<u4").tobytes().decode("utf-32-le").split(chr(_BETWEEN_TEXTS))[:-1]
+    return single_spaced.astype("<u4").tobytes().decode("utf-32-le")
 
 
 def _fold_character(character: str) -> int:

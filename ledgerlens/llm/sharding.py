@@ -43,8 +43,8 @@ class Directory:
         """One row for each shard. Empty buckets are no shards."""
         return union_all(self.pages.values())
 
-    def assign(self, documents: DataFrame) -> DataFrame:
-        """Add the column ``shard``, or replace it: a struct with the row's entry in ``shards``."""
+    def assign(self, documents: DataFrame, column: str = "shard") -> DataFrame:
+        """Add ``column``, or replace it: a struct with the row's entry in ``shards``."""
         slot, entry, found = (f"_{uuid.uuid4().hex}" for _ in range(3))
         assigned = documents.withColumn(found, F.lit(None))
         for bits, shards in self.pages.items():
@@ -62,7 +62,7 @@ class Directory:
                 salt_on=["doc_id"],
             )
             assigned = assigned.withColumn(found, F.coalesce(found, entry)).drop(slot, entry)
-        return assigned.withColumn("shard", F.col(found)).drop(found)
+        return assigned.withColumn(column, F.col(found)).drop(found)
 
 
 def build_directory(documents: DataFrame, max_shard_bytes: int, key: str = "doc_id") -> Directory:
@@ -100,8 +100,13 @@ def build_directory(documents: DataFrame, max_shard_bytes: int, key: str = "doc_
 
 
 def write_shards(documents: DataFrame, directory: Directory, folder: str) -> None:
-    """Write one Parquet file for each shard, as ``shard_id=N`` in a new ``folder``."""
-    rows = directory.assign(documents).withColumn("shard_id", F.col("shard.shard_id")).drop("shard")
+    """Write one Parquet file for each shard, as ``shard_id=N`` in a new ``folder``.
+
+    A column of that name is replaced; all others are kept.
+    """
+    entry = f"_{uuid.uuid4().hex}"
+    assigned = directory.assign(documents, entry)
+    rows = assigned.withColumn("shard_id", F.col(entry)["shard_id"]).drop(entry)
     rows.repartition("shard_id").write.partitionBy("shard_id").parquet(folder)
 
 

@@ -21,8 +21,9 @@ from ledgerlens.llm.words import split_in_chunks
 # Ids are stored as little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
 ID_TYPE = np.dtype("<u4")
 
-# About 100 MB in each Python worker.
+# Typically about 100 MB in each Python worker. Longer runs of text without spaces rarely recur.
 MAX_REMEMBERED_WORDS = 690_000
+MAX_REMEMBERED_BYTES = 48
 
 _SPACING_PROBE = b" One  two,\tthree\nfour\r\n5 6\x0bit's\x0c. "
 
@@ -67,7 +68,7 @@ class Encoder(dict[bytes, bytes]):
 
     If the tokenizer never looks across white space, the ids of words are remembered. If it
     prepares a run of letters one letter at a time, a new plain word goes straight to its model,
-    which takes a quarter of the time.
+    which is about twice as fast.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -92,7 +93,9 @@ class Encoder(dict[bytes, bytes]):
         return b"".join(map(self._encode_words, split_in_chunks(data)))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = self._encode_new(word.decode(errors="replace"))
+        ids = self._encode_new(word.decode(errors="replace"))
+        if len(word) <= MAX_REMEMBERED_BYTES:
+            self[word] = ids
         return ids
 
     def _encode_words(self, words: list[bytes]) -> bytes:

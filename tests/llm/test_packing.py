@@ -61,6 +61,12 @@ def test_remembering_words_never_changes_the_ids(monkeypatch, name):
     check()
 
 
+def test_long_runs_without_spaces_are_not_remembered(tokenizer_file):
+    encoder = Encoder(Path(tokenizer_file).read_bytes())
+    encoder.encode(b"short " + "中文".encode() * 500)
+    assert b"short" in encoder and max(map(len, encoder)) <= tokens.MAX_REMEMBERED_BYTES
+
+
 def test_an_item_goes_into_the_fullest_bin_with_room():
     firsts, offsets = best_fit(np.array([1, 4, 5, 7]), 10)
     assert (firsts.tolist(), offsets.tolist()) == ([2, 2, 2, 3], [9, 5, 0, 0])

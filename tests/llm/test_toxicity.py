@@ -1,9 +1,11 @@
 """Folding, lexicon matching and lexicon learning. The insults are made up for these tests."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
-from ledgerlens.llm import queries
+from ledgerlens.llm import folding, queries
 from ledgerlens.llm.folding import fold
 from ledgerlens.llm.lexicon_learning import learn_lexicon
 from ledgerlens.llm.toxicity import Lexicon, Matcher, drop_toxic
@@ -27,6 +29,14 @@ def test_numbers_and_punctuation_are_no_words():
     assert fold(["", "a\0b", "$455 | 1053!", "한국어"]) == [" ", " a b ", " ", " 한국어 "]
 
 
+def test_folding_does_not_depend_on_where_long_texts_are_cut(monkeypatch):
+    texts = ["You,   1d!ot ... 42  ", "", "  ?! ", prose(1, 50).replace("ka ", ". ! ")]
+    whole = fold(texts)
+    for size in (1, 2, 7):
+        monkeypatch.setattr(folding, "_PORTION", re.compile(f"(?s).{{1,{size}}}[^ ]*"))
+        assert fold(texts) == whole
+
+
 def test_terms_match_whole_words_unless_starred():
     lexicon = Lexicon({"ass": 1, "grok*": 1, "go away": 1}, exceptions=())
     texts = ["classic assets", "a$$", "grokking", "ungrok", "Go,\naway!", "go awayward"]
