@@ -25,6 +25,9 @@ from ledgerlens.settings import DEFAULT_RULES, ScoringRules
 # How many different amounts of one account a single pass of the trimming walks through.
 AMOUNTS_PER_PASS = 1000
 
+# The most tasks whose highest amounts of one account meet in a single task.
+_FAN_IN = 256
+
 
 def prior_history_outliers(
     transactions: DataFrame, settings: ScoringRules = DEFAULT_RULES
@@ -114,7 +117,8 @@ def _find_trims(tops: DataFrame, amounts_per_pass: int) -> DataFrame:
     """
     passes = []
     while True:
-        highest = first_rows(tops, [ORIGIN], [F.desc("top.amount")], amounts_per_pass)
+        dealt = tops.repartition(ORIGIN, F.pmod(F.xxhash64("top.amount"), _FAN_IN))
+        highest = first_rows(dealt, [ORIGIN], [F.desc("top.amount")], amounts_per_pass)
         gathered = highest.groupBy(ORIGIN, "trims_done").agg(
             F.sort_array(F.collect_list("top"), asc=False).alias("tops")
         )
