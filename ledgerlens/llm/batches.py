@@ -20,6 +20,10 @@ from ledgerlens.sources import files
 # Kernels make several arrays of eight bytes per input byte, which should stay near the CPU cache.
 BATCH_BYTES = 1 << 20
 
+# Spark's default of 64 MB is held several times over outside the heap, by the JVM and by Python.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 << 20
+
 BatchFunction = Callable[[pa.RecordBatch], Sequence[Any]]
 
 _supplied_applications: set[str] = set()
@@ -44,7 +48,7 @@ def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str)
 
 def batch_udf(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
     """Make a column function out of one that maps small Arrow arrays to one value per row."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns):
@@ -61,7 +65,7 @@ def _map(
     function: BatchFunction,
     schema: str,
 ) -> DataFrame:
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +98,14 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield pa.concat_batches(held)
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for the kernels. Arrow transfers become small, unless their size is set."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     context = spark.sparkContext
     package = Path(__file__).parents[1]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerlens.llm.batches import ship_library
+from ledgerlens.llm.batches import prepare_session
 from ledgerlens.llm.scratch import materialize
 
 # The most bytes of rows that a task holds while it packs them.
@@ -136,7 +136,7 @@ def _moved(placed: DataFrame, moves: DataFrame) -> DataFrame:
 
 def _pack_level(items: DataFrame, capacity: int, pool_items: int) -> DataFrame:
     """Add each item's ``bin``, named after its first item, its ``shift`` there and the ``load``."""
-    ship_library(items.sparkSession)
+    prepare_session(items.sparkSession)
     schema = StructType([*items.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
     pack_partition = partial(_pack_partition, capacity=capacity, pool_items=pool_items)
     return materialize(items.mapInArrow(pack_partition, schema), "bins")

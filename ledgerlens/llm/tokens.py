@@ -3,9 +3,9 @@
 import re
 import string
 import struct
-import uuid
 from functools import partial
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -53,12 +53,9 @@ def token_pieces(
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
-    cut = partial(
-        _piece_batch, job=uuid.uuid4().hex, definition=definition, end_id=end_id, size=max_tokens
-    )
     return map_batches(
         documents.select(F.col("doc_id").cast("long"), utf8().alias("data")),
-        cut,
+        partial(_piece_batch, definition=definition, end_id=end_id, size=max_tokens),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
@@ -81,8 +78,7 @@ class Encoder(dict[bytes, bytes]):
 
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probes = [*added, *(word + stop for word in (_LETTERS, "Letters") for stop in _STOPS)]
-        is_by_letter = all(self._encode_word(word) == self._encode_whole(word) for word in probes)
-        self._encode_new = self._encode_word if is_by_letter else self._encode_whole
+        self._goes_by_letter = all(self._encode_word(p) == self._encode_whole(p) for p in probes)
         by_word = self._encode_words(_SPACING_PROBE.split())
         self._goes_by_word = by_word == self._encode_whole(_SPACING_PROBE.decode())
 
@@ -93,7 +89,8 @@ class Encoder(dict[bytes, bytes]):
         return b"".join(map(self._encode_words, split_in_chunks(data)))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode_new(word.decode(errors="replace"))
+        encode = self._encode_word if self._goes_by_letter else self._encode_whole
+        ids = encode(word.decode(errors="replace"))
         if len(word) <= MAX_REMEMBERED_BYTES:
             self[word] = ids
         return ids
@@ -125,20 +122,17 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-# The current job's encoder, which a reused Python worker keeps from task to task.
-_encoders: dict[str, Encoder] = {}
+# A reused Python worker keeps a broadcast until it gets a task without it, and the encoder as long.
+_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
 
 
-def _piece_batch(
-    documents: pa.RecordBatch, job: str, definition: Broadcast, end_id: int, size: int
-) -> list:
-    if job not in _encoders:
-        _encoders.clear()
-        _encoders[job] = Encoder(definition.value)
+def _piece_batch(documents: pa.RecordBatch, definition: Broadcast, end_id: int, size: int) -> list:
+    if definition not in _encoders:
+        _encoders[definition] = Encoder(definition.value)
     end, width = _packed([end_id]), ID_TYPE.itemsize
     pieces = []
     for doc_id, data in zip(documents["doc_id"].to_pylist(), documents["data"].to_pylist()):
-        ids = _encoders[job].encode(data) + end
+        ids = _encoders[definition].encode(data) + end
         for piece, start in enumerate(range(0, len(ids) // width, size)):
             own = ids[start * width : (start + size) * width]
             pieces.append((doc_id, piece, start, len(own) // width, own))

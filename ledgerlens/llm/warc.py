@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import BATCH_BYTES, ship_library
+from ledgerlens.llm.batches import BATCH_BYTES, prepare_session
 from ledgerlens.llm.documents import utf8
 from ledgerlens.llm.scratch import materialize
 from ledgerlens.operators.joins import lookup
@@ -117,7 +117,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Files named ``*.warc`` are held in memory one at a time. A fault in a file fails the job with
     a ``WarcError`` that names the file.
     """
-    ship_library(spark)
+    prepare_session(spark)
     compressed = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.gz").select(
         F.col("_metadata.file_path").alias("path"),
         F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)).alias("content"),
