@@ -114,7 +114,7 @@ def test_a_small_batch_reads_a_small_share_of_a_large_table(spark, tmp_path):
         return numbers.selectExpr(
             "id as source_seq",
             "if(id % 100 = 3, id * 1000003 + 10000000000, id) as transaction_id",
-            "if(id % 3 = 0, 0, id % 500) as account_origin_id",
+            "if(id % 3 = 0, 0, 1 + id % 500) as account_origin_id",
             *(f"1L as {name}_id" for name in ("account_destination", "transaction_type", "branch")),
             "'10' as amount",
             "string(timestamp_ntz'2023-01-01' + interval '1' minute * id) as transaction_date",
