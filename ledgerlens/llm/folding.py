@@ -45,30 +45,33 @@ _UNKNOWN, _INVISIBLE, _INNER, _BETWEEN_TEXTS = range(4)
 # Portions of about a million characters, each up to a space, bound the arrays of a long text.
 _PORTION = re.compile(r".{1,1000000}+[^ ]*+", re.DOTALL)
 
-# What each code point folds to, filled in as code points are met.
-_table = np.zeros(0x110000, np.uint32)
+# What each code point folds to, without and with accents, filled in as code points are met.
+_tables = {keep_accents: np.zeros(0x110000, np.uint32) for keep_accents in (False, True)}
 
 
-def fold(texts: Sequence[str]) -> list[str]:
+def fold(texts: Sequence[str], keep_accents: bool = False) -> list[str]:
     """Reduce each text to its folded words, with one space before, between and after them.
 
     Case, accents, invisible characters and look-alikes are folded away. Numbers that stand by
-    themselves are no disguised words, and are left out.
+    themselves are no disguised words, and are left out. With ``keep_accents``, every letter has
+    the same place in the result as without.
     """
     plain = (unicodedata.normalize("NFKC", text).replace(_SEPARATOR, " ") for text in texts)
     joined = "".join(f" {text} {_SEPARATOR}" for text in plain)
-    portions = (_fold_portion(f"{found[0]} ")[:-1] for found in _PORTION.finditer(joined))
-    return "".join(portions).split(chr(_BETWEEN_TEXTS))[:-1]
+    portions = (f"{found[0]} " for found in _PORTION.finditer(joined))
+    folded = "".join(_fold_portion(portion, keep_accents)[:-1] for portion in portions)
+    return folded.split(chr(_BETWEEN_TEXTS))[:-1]
 
 
-def _fold_portion(text: str) -> str:
+def _fold_portion(text: str, keep_accents: bool) -> str:
     """Fold a stretch of text that starts and ends with a space."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
-    folded = _table.take(points)
+    table = _tables[keep_accents]
+    folded = table.take(points)
     if not folded.all():
         for point in np.unique(points[folded == _UNKNOWN]).tolist():
-            _table[point] = _fold_character(chr(point))
-        folded = _table.take(points)
+            table[point] = _fold_character(chr(point), keep_accents)
+        folded = table.take(points)
     if (is_invisible := folded == _INVISIBLE).any():
         points, folded = points[~is_invisible], folded[~is_invisible]
 
@@ -82,7 +85,7 @@ def _fold_portion(text: str) -> str:
     return single_spaced.astype("<u4").tobytes().decode("utf-32-le")
 
 
-def _fold_character(character: str) -> int:
+def _fold_character(character: str, keep_accents: bool) -> int:
     if character == _SEPARATOR:
         return _BETWEEN_TEXTS
     if character in INNER_LOOKALIKES:
@@ -94,7 +97,9 @@ def _fold_character(character: str) -> int:
         base = character
     lower = base.lower()[0]
     letter = _LATIN.get(base) or _LATIN.get(lower, lower)
-    return ord(letter) if unicodedata.category(letter)[0] in "LMN" else _SPACE
+    if unicodedata.category(letter)[0] not in "LMN":
+        return _SPACE
+    return ord(character.lower()[0] if keep_accents and base != character else letter)
 
 
 def _blank_numbers(points: np.ndarray, folded: np.ndarray) -> None:

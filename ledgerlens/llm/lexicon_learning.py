@@ -1,7 +1,8 @@
 """Learning a toxicity lexicon, in any language, from labelled documents.
 
-1. Spark counts every word and word stem in toxic and in clean documents. Those that stand mostly in
-   toxic ones, more often than chance explains, become candidates.
+1. Spark counts every word and word stem, with and without its accents, in toxic and in clean
+   documents. Those that stand mostly in toxic ones, more often than chance explains, become
+   candidates. A few harmless words that begin with a stem do not spoil it: they become exceptions.
 2. The candidates are matched in the same documents. One that adds too little to a single better
    candidate is dropped. This removes the harmless words of a toxic text that has many copies.
    The weight of each other term is the share of its documents that are toxic.
@@ -17,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import map_batches
@@ -27,9 +28,15 @@ from ledgerlens.llm.scratch import materialize
 from ledgerlens.llm.toxicity import Lexicon, Matcher
 from ledgerlens.operators.staging import release
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
 MIN_DOCUMENTS = 3
 
+# A stem with more harmless words than this is judged with all of them counted against it.
+MAX_EXCEPTIONS_PER_STEM = 8
+
+# The evidence, in nats, that each exception costs, so that leaving words out cannot fake a stem.
+_EXCEPTION_COST = 2
+
 # A starting weight counts like this many labelled documents.
 _PRIOR_DOCUMENTS = 2
 _PRIOR_WEIGHT = 0.5
@@ -49,7 +56,8 @@ def learn_lexicon(
     """Extend and reweigh the lexicon ``start`` by ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Null labels, and labels without a document, are ignored. An id labelled both ways is toxic.
-    Without usable labels, ``start`` is returned as it is.
+    Of different texts under one id, the last in byte order is learned from. Without usable
+    labels, ``start`` is returned as it is.
 
     Args:
         min_precision: The least share of a new term's occurrences that must be in toxic documents.
@@ -61,13 +69,14 @@ def learn_lexicon(
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled_rows)
     sample = documents.select("doc_id", utf8().alias("data")).join(F.broadcast(chosen), "doc_id")
+    sample = sample.groupBy("doc_id", "toxic").agg(F.max("data").alias("data"))
     sample = materialize(sample.select("data", "toxic").distinct(), "labelled")
 
     candidates = _candidates(sample, min_precision, max_terms)
     priors = {**dict.fromkeys(candidates, _PRIOR_WEIGHT), **start.weights}
-    match = partial(_match_batch, matcher=Matcher(replace(start, weights=priors)))
+    match = partial(_match_batch, matcher=Matcher(_extended(start, priors, candidates)))
     matched = map_batches(sample, match, "toxic boolean, terms array<int>").where("size(terms) > 0")
-    lexicon = replace(start, weights=_weights(start, priors, matched.collect()))
+    lexicon = _extended(start, _weights(start, priors, matched.collect()), candidates)
 
     weigh = partial(_density_batch, matcher=Matcher(lexicon))
     densities = map_batches(sample, weigh, "toxic boolean, density double").where("density > 0")
@@ -76,43 +85,111 @@ def learn_lexicon(
     return replace(lexicon, midpoint=midpoint or start.midpoint)
 
 
-def _candidates(sample: DataFrame, min_precision: float, max_terms: int) -> list[str]:
-    """The words and stems that mark toxic documents, those with the most evidence first."""
-    words = map_batches(sample, _count_batch, "word string, toxic long, total long")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "total")]
-    stems = [f"if(length(word) < {size}, null, left(word, {size}) || '*')" for size in STEM_LENGTHS]
-    terms = (
-        words.groupBy("word")
-        .agg(*sums)
-        .selectExpr(f"explode(array(word, {', '.join(stems)})) as term", "toxic", "total")
-        .where("term is not null")
+def _extended(
+    start: Lexicon, weights: Mapping[str, float], exceptions: Mapping[str, list[str]]
+) -> Lexicon:
+    """``start`` with other ``weights``, and with the exceptions that those terms need."""
+    needed = sorted({word for term in weights for word in exceptions.get(term, ())})
+    return replace(start, weights=weights, exceptions=(*start.exceptions, *needed))
+
+
+def _candidates(sample: DataFrame, min_precision: float, max_terms: int) -> dict[str, list[str]]:
+    """The terms that mark toxic documents, with their exceptions; the most evident come first."""
+    words = map_batches(sample, _count_batch, "word string, plain string, toxic long, total long")
+    words = materialize(words.groupBy("word", "plain").agg(*_sums()), "word-counts")
+    uses = words.select(
+        "*",
+        F.explode(_terms_of_word()).alias("term"),
+        F.expr(f"total - toxic >= greatest({MIN_DOCUMENTS}, toxic + 1) as is_harmless"),
+    )
+    terms = materialize(_term_counts(uses), "term-counts")
+    toxic, total = words.agg(*_sums()).first()
+
+    candidates: dict[str, list[str]] = {}
+    if toxic and toxic < total:
+        strongest = _telling(terms, toxic / total, min_precision).take(max_terms)
+        candidates = {row.term: [] for row in strongest}
+        stems = [row.term for row in strongest if row.exceptions]
+        excepted = uses.where("is_harmless").where(F.col("term").isin(stems))
+        for term, word in excepted.select("term", "word").collect():
+            candidates[term].append(word)
+    release(words, terms)
+    return candidates
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("toxic", "total")]
+
+
+def _terms_of_word() -> Column:
+    """A word and its stems. Those that hold no accent are counted under its ``plain`` spelling."""
+    stems = (
+        F.expr(
+            f"if(length(word) < {size} or left(word, {size}) = left(plain, {size}),"
+            f" null, left(word, {size}) || '*')"
+        )
+        for size in STEM_LENGTHS
+    )
+    return F.array("word", *stems)
+
+
+def _term_counts(uses: DataFrame) -> DataFrame:
+    """Each term's number of ``exceptions``, and its ``toxic`` and ``total`` uses outside them."""
+    sums = (
+        uses.where("term is not null")
         .groupBy("term")
-        .agg(*sums)
-        .where(F.col("total") >= MIN_DOCUMENTS)
+        .agg(
+            *_sums(),
+            F.count_if("is_harmless").alias("harmless"),
+            F.expr("sum(if(is_harmless, toxic, 0)) as harmless_toxic"),
+            F.expr("sum(if(is_harmless, total, 0)) as harmless_total"),
+        )
+    )
+    excepted = f"int(harmless <= {MAX_EXCEPTIONS_PER_STEM})"
+    return sums.where(F.col("total") >= MIN_DOCUMENTS).selectExpr(
+        "term",
+        f"{excepted} * harmless as exceptions",
+        f"toxic - {excepted} * harmless_toxic as toxic",
+        f"total - {excepted} * harmless_total as total",
     )
-    terms = materialize(terms, "term-counts")
-    tested, toxic, total = terms.agg(F.count("*"), *sums).first()
-    if not toxic or toxic == total:
-        return []
 
+
+def _telling(terms: DataFrame, chance: float, min_precision: float) -> DataFrame:
+    """The precise terms that luck does not explain, given how many were tested, best first."""
     # The log-likelihood ratio against a term that falls into toxic documents by chance.
-    share, chance = F.col("toxic") / F.col("total"), toxic / total
-    evidence = F.col("toxic") * F.log(share / chance) + F.coalesce(
-        F.expr("total - toxic") * F.log((1 - share) / (1 - chance)), F.lit(0)
+    share = F.try_divide("toxic", "total")
+    evidence = (
+        F.col("toxic") * F.log(share / chance)
+        + F.coalesce(F.expr("total - toxic") * F.log((1 - share) / (1 - chance)), F.lit(0))
+        - F.col("exceptions") * _EXCEPTION_COST
     )
-    telling = terms.where((share >= max(min_precision, chance)) & (evidence > math.log(tested) + 2))
-    strongest = telling.orderBy(evidence.desc(), F.length("term").desc(), "term").limit(max_terms)
-    return [row.term for row in strongest.collect()]
+    is_precise = share >= max(min_precision, chance)
+    telling = terms.where(is_precise & (evidence > math.log(terms.count() or 1) + 2))
+    return telling.orderBy(evidence.desc(), F.length("term").desc(), "term")
 
 
 def _count_batch(sample: pa.RecordBatch) -> list:
-    """Count the documents, and the toxic ones, that each word is in."""
-    texts = fold([data.decode(errors="replace") for data in sample["data"].to_pylist()])
-    words = pa.array([list(set(text.split())) for text in texts], pa.list_(pa.string()))
-    toxic = sample["toxic"].take(pc.list_parent_indices(words))
-    counts = pa.table({"word": words.flatten(), "toxic": toxic}).group_by("word", use_threads=False)
+    """Count the documents, and the toxic ones, that each word is in.
+
+    A word with accents counts twice: without them, and as it stands beside that ``plain`` spelling.
+    """
+    texts = [data.decode(errors="replace") for data in sample["data"].to_pylist()]
+    plain, accented = (
+        pc.split_pattern(pa.array(fold(texts, keep_accents), pa.string()), " ")
+        for keep_accents in (False, True)
+    )
+    text = pc.list_parent_indices(plain)
+    words = pa.table({"text": text, "word": accented.flatten(), "plain": plain.flatten()})
+    spellings = [
+        pa.table({"text": text, "word": words["plain"]}).filter(pc.field("word") != ""),
+        words.filter(pc.field("word") != pc.field("plain")),
+    ]
+    words = pa.concat_tables(spellings, promote_options="default")
+    words = words.group_by(words.column_names, use_threads=False).aggregate([])
+    words = words.append_column("toxic", sample["toxic"].take(words["text"].combine_chunks()))
+    counts = words.group_by(["word", "plain"], use_threads=False)
     counts = counts.aggregate([("toxic", "sum"), ("toxic", "count")])
-    return [counts[name].combine_chunks() for name in ("word", "toxic_sum", "toxic_count")]
+    return [counts[name].combine_chunks() for name in ("word", "plain", "toxic_sum", "toxic_count")]
 
 
 def _match_batch(sample: pa.RecordBatch, matcher: Matcher) -> list:

@@ -3,6 +3,7 @@
 Scoring needs no shuffle. The lexicon can be written by hand or learned (see ``lexicon_learning``).
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -57,7 +58,8 @@ class Lexicon:
 
     Attributes:
         weights: Words or phrases with their weights. They match whole words; a trailing ``*``
-            lets the last word go on.
+            lets the last word go on. A term without accents matches with any, and a term with
+            accents only with those, since they can be all that tells an insult from a plain word.
         exceptions: Phrases in the same notation, inside which no term counts.
         midpoint: The weight per word at which a text scores 0.5.
     """
@@ -104,17 +106,24 @@ class Matcher:
 
         Unless ``overlapping``, only the heaviest of the terms that start at one word counts.
         """
-        for text in fold([data.decode(errors="replace") for data in texts.to_pylist()]):
-            found = list(self._outside_exceptions(text))
+        decoded = [data.decode(errors="replace") for data in texts.to_pylist()]
+        plain = fold(decoded)
+        accented = fold(decoded, keep_accents=True) if True in self._automata else plain
+        for text, with_accents in zip(plain, accented):
+            found = list(self._outside_exceptions(text, with_accents))
             if not overlapping:
                 found = dict(sorted(found, key=lambda hit: self._weights[hit[1]])).items()
             yield text.count(" ") - 1, [term for _, term in found]
 
-    def _outside_exceptions(self, text: str) -> Iterator[tuple[int, int]]:
+    def _outside_exceptions(self, text: str, with_accents: str) -> Iterator[tuple[int, int]]:
         """Yield the start and term of each match whose words no exception covers."""
-        matches = self._automaton.iter(text) if len(self._automaton) else ()
+        matches = (
+            (last - size, term, last)
+            for has_accents, automaton in self._automata.items()
+            for last, (term, size) in automaton.iter(with_accents if has_accents else text)
+        )
         excepted_until = 0
-        for start, term, last in sorted((at - size, term, at) for at, (term, size) in matches):
+        for start, term, last in sorted(matches):
             end = text.index(" ", last)
             if term == self._EXCEPTION:
                 excepted_until = max(excepted_until, end)
@@ -122,14 +131,18 @@ class Matcher:
                 yield start, term
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
+    def _automata(self) -> dict[bool, ahocorasick.Automaton]:
+        """One automaton for the entries with accents, if there are any, and one for the rest."""
         # Where two entries fold to one pattern the later stays: the heavier, or the exception.
         entries = sorted(enumerate(self._lexicon.weights), key=lambda at: self._weights[at[0]])
         entries += [(self._EXCEPTION, phrase) for phrase in self._lexicon.exceptions]
-        automaton = ahocorasick.Automaton()
-        for (term, phrase), folded in zip(entries, fold([phrase for _, phrase in entries])):
+        phrases = [phrase for _, phrase in entries]
+        spellings = zip(fold(phrases, keep_accents=True), fold(phrases))
+        automata = defaultdict(ahocorasick.Automaton)
+        for (term, phrase), (folded, plain) in zip(entries, spellings):
             pattern = folded[:-1] if phrase.endswith("*") else folded
             if pattern.strip():
-                automaton.add_word(pattern, (term, len(pattern)))
-        automaton.make_automaton()
-        return automaton
+                automata[folded != plain].add_word(pattern, (term, len(pattern)))
+        for automaton in automata.values():
+            automaton.make_automaton()
+        return dict(automata)

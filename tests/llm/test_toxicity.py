@@ -48,6 +48,12 @@ def test_an_exception_covers_only_its_own_words():
     assert harmless == also_harmless == 0 < 0.5 < toxic
 
 
+def test_a_term_with_accents_needs_them_and_one_without_does_not():
+    lexicon = Lexicon({"groño*": 1, "vekle": 1}, exceptions=("gronotype", "véklé"))
+    texts = ["GR0ÑOS", "gron\u0303o", "gronos", "groñotype", "vèkle", "≠ 42 véklé"]
+    assert [score > 0.5 for score in scores(*texts, lexicon=lexicon)] == [1, 1, 0, 0, 1, 0]
+
+
 def test_the_score_is_by_weight_per_word():
     lexicon = Lexicon({"bad": 0.5, "bad*": 0.25, "worse": 1.0}, midpoint=0.01)
     found = scores(
@@ -77,6 +83,25 @@ def test_a_stem_is_learned_but_not_the_other_words_of_a_copied_text(
     assert harmless == 0 < 0.5 < unseen
 
 
+def test_a_harmless_word_with_a_toxic_stem_becomes_an_exception(spark, make_documents, make_frame):
+    rows = [(n, f"{prose(n, 40)} grobx grobxfield") for n in range(200)]
+    rows += [(n, f"{prose(n, 40)} grobx{prose(n, 1)}") for n in range(200, 230)]
+    labels = make_frame(spark, [(n, int(n >= 200)) for n in range(230)], LABELS)
+    lexicon = learn_lexicon(make_documents(rows), labels)
+    assert set(lexicon.exceptions) - set(Lexicon().exceptions) == {"grobx", "grobxfieid"}
+    unseen, harmless = scores("you grobxen", "Grobx in the grobxfield", lexicon=lexicon)
+    assert harmless == 0 < 0.5 < unseen
+
+
+def test_a_stem_is_learned_with_the_accents_that_set_it_apart(spark, make_documents, make_frame):
+    stems = ["grono"] * 200 + ["groño"] * 30
+    rows = [(n, f"{prose(n, 40)} {stem}{prose(n, 1)}") for n, stem in enumerate(stems)]
+    labels = make_frame(spark, [(n, int(n >= 200)) for n in range(230)], LABELS)
+    lexicon = learn_lexicon(make_documents(rows), labels)
+    unseen, harmless = scores("you groñoxen", "you gronoxen", lexicon=lexicon)
+    assert harmless == 0 < 0.5 < unseen
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_telling_labels_the_lexicon_stays(spark, make_documents, make_frame, labels):
     documents = make_documents([(1, prose(1, 50))])
