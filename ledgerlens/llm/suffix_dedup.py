@@ -64,7 +64,7 @@ def repeated_spans(
     for anchor_bytes in _anchor_lengths(min_bytes):
         wanted = _runs_with_shared_anchors(pieces, min_bytes, anchor_bytes, max_anchor_bytes)
         runs = map_batches(
-            pieces.join(wanted, _PIECE),
+            _each_piece_once(pieces, wanted),
             _extract_runs,
             f"{_PIECE_SCHEMA}, block long, is_dealt boolean, data binary",
         )
@@ -90,7 +90,10 @@ def _anchor_lengths(window: int) -> Iterator[int]:
 def _runs_with_shared_anchors(
     pieces: DataFrame, window: int, anchor_bytes: int, max_anchor_bytes: int
 ) -> DataFrame:
-    """List for each piece the ``runs`` that could hold a repeat, with the block they go to."""
+    """List for each piece the ``runs`` that could hold a repeat, with the block they go to.
+
+    ``is_repeated`` marks the pieces that stand in several rows.
+    """
     runs = map_batches(
         pieces,
         partial(_anchor_batch, window=window, anchor_bytes=anchor_bytes),
@@ -110,10 +113,20 @@ def _runs_with_shared_anchors(
     block = F.xxhash64("anchor", F.pmod(F.xxhash64(*place), "blocks")).alias("block")
     run = F.struct("offset", "length", block, F.expr("blocks > 1 as is_dealt"))
     wanted = lookup(runs, shared, "anchor", "inner", salt_on=place)
-    wanted = wanted.groupBy(*_PIECE).agg(F.collect_set(run).alias("runs"))
+    wanted = wanted.groupBy(*_PIECE).agg(F.collect_set(run).alias("runs"), F.count("*").alias("n"))
+    wanted = wanted.selectExpr(*_PIECE, "runs", "n > size(runs) as is_repeated")
     return materialize(wanted, "shared-runs", staged, shared)
 
 
+def _each_piece_once(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Give the pieces their runs. Copies of a row go, as they would all meet in the same blocks."""
+    single = pieces.join(wanted.where("not is_repeated"), _PIECE)
+    repeated = wanted.where("is_repeated")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(pieces.join(repeated, _PIECE).dropDuplicates(_PIECE))
+
+
 def _anchor_batch(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> list:
     runs = anchors.anchored_runs(*arrays.flat_bytes(pieces["data"]), window, anchor_bytes)
     lists = arrays.lists_by_owner(

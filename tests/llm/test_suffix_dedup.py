@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import queries, suffix_sort
+from ledgerlens.llm import queries, suffix_dedup, suffix_sort
 from ledgerlens.llm.anchors import anchored_runs
 from ledgerlens.llm.arrays import bounds_of
 from ledgerlens.llm.spans import cut_documents, cut_report
@@ -113,3 +113,12 @@ def test_the_query_matches_brute_force_on_the_sample(spark, small_export):
     expected = [(*row[:4], brute_force.sha256(row[4])) for row in removal]
     assert any(row[2] for row in expected)
     assert_rows(queries.suffix_array_dedup(spark, small_export), expected)
+
+
+def test_a_row_repeated_beyond_one_block_is_still_one_document(make_documents, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_anchor_lengths", lambda window: [window] * 3)
+    text = prose(1, 30)
+    documents = make_documents([(1, text)] * 50 + [(2, text)] * 2)
+    report = cut_report(documents, repeated_spans(documents, max_anchor_bytes=400))
+    expected = [(1, 0)] * 50 + [(2, len(text.encode()))] * 2
+    assert_rows(report.select("doc_id", "n_removed"), expected)
