@@ -1,7 +1,7 @@
 """What all operators agree on about documents: their bytes, and how results find their rows.
 
-A null text counts as empty. A document is identified by its id together with a hash of its text,
-so repeated rows are one document, and rows that share only their id stay apart.
+A null text counts as empty. A document is identified by its id together with a 64-bit hash of its
+text, so repeated rows are one document, and rows that share only their id stay apart.
 """
 
 import uuid
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDENTITY = ["doc_id", "text_hash"]
-IDENTITY_SCHEMA = "doc_id long, text_hash int"
+IDENTITY_SCHEMA = "doc_id long, text_hash long"
 
 
 def utf8(column: str = "text") -> Column:
@@ -20,7 +20,7 @@ def utf8(column: str = "text") -> Column:
 
 def identity() -> list[Column]:
     """The ``IDENTITY`` columns of a table of documents."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash(utf8()).alias("text_hash")]
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(utf8()).alias("text_hash")]
 
 
 def attach(documents: DataFrame, results: DataFrame, column: str) -> tuple[DataFrame, Column]:
@@ -37,5 +37,5 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 def _join(documents: DataFrame, results: DataFrame, how: str, *wanted: Column) -> DataFrame:
     keys = [f"_{uuid.uuid4().hex}" for _ in IDENTITY]
     renamed = results.select(*(F.col(old).alias(new) for old, new in zip(IDENTITY, keys)), *wanted)
-    same = [F.col("doc_id").eqNullSafe(F.col(keys[0])), F.hash(utf8()) == F.col(keys[1])]
+    same = [F.col("doc_id").eqNullSafe(F.col(keys[0])), F.xxhash64(utf8()) == F.col(keys[1])]
     return documents.join(renamed, same, how).drop(*keys)
