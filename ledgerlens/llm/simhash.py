@@ -2,7 +2,8 @@
 
 Equal fingerprints are reduced to one before the search, so a group of copies costs one row. The
 others meet under their fuzzy keys (see ``golay``), where the bit distance is checked. No link is
-missed, and only enough links to connect each group leave a task.
+missed, and only enough links to connect each group leave a task. Up to a distance of two bits, even
+the work for a key that a large cluster crowds grows only in step with the cluster.
 """
 
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ def near_duplicate_groups(
     count whole. Repeated rows each get the same answer. A row without an id joins no group.
 
     Args:
-        slice_rows: Keys with more fingerprints than this are compared in several tasks.
+        slice_rows: Keys with more fingerprints than this are divided among several tasks.
 
     Returns:
         For every input row its identity, its 64-bit ``fingerprint``, and ``component_id``, the
@@ -106,11 +107,31 @@ def _links(distinct: DataFrame, max_distance: int, slice_rows: int) -> DataFrame
         partial(_key_batch, max_distance=max_distance),
         "bucket long, fingerprint long, node long",
     )
-    tiles = in_tiles(entries, crowded_buckets(entries, slice_rows), "fingerprint")
+    crowded = crowded_buckets(entries, slice_rows)
+    if max_distance <= 2:
+        tiles = _divided_by_midpoint(entries, crowded)
+    else:
+        tiles = in_tiles(entries, crowded, "fingerprint")
     verify = partial(_link_tiles, max_distance=max_distance)
     return materialize(map_groups(tiles, "tile", verify, "node long, root long"), "links")
 
 
+def _divided_by_midpoint(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Make each ordinary bucket a ``tile``, and let the members of crowded ones meet halfway.
+
+    Two fingerprints within two bits of each other are both within one bit of a third value. Each
+    member therefore goes to the 65 values around it, and no such tile gets more than 65 members.
+    """
+    marked = lookup(entries, crowded, "bucket", salt_on=["fingerprint"])
+    ordinary = marked.where("slices is null").selectExpr("bucket as tile", "fingerprint", "node")
+    members = marked.where("slices is not null").select("fingerprint", "node").distinct()
+    flips = F.expr("array_append(transform(sequence(0, 63), bit -> shiftleft(1L, bit)), 0L)")
+    halfway = members.withColumn("flip", F.explode(flips)).selectExpr(
+        "xxhash64(fingerprint ^ flip) as tile", "fingerprint", "node"
+    )
+    return ordinary.unionByName(halfway).withColumn("side", F.lit(0))
+
+
 def _key_batch(distinct: pa.RecordBatch, max_distance: int) -> list:
     rows, keys = golay.fuzzy_keys(distinct["fingerprint"].to_numpy(), max_distance)
     return [keys, distinct["fingerprint"].take(rows), distinct["node"].take(rows)]

@@ -53,7 +53,7 @@ def test_a_single_shingle_is_its_own_hash(make_documents):
     assert documents.select(fingerprint() == F.xxhash64(F.lit("größe of É"))).first()[0]
 
 
-@pytest.mark.parametrize("max_distance, slice_rows", [(2, 3), (4, 512)])
+@pytest.mark.parametrize("max_distance, slice_rows", [(2, 3), (4, 512), (3, 8)])
 def test_groups_match_brute_force(spark_at_scale, make_documents, max_distance, slice_rows):
     rows = [(n, f"{prose(n % 3, 150)} {prose(n, n % 5)}") for n in range(120)] + odd_rows()
     expected = brute_force.simhash_groups(rows, max_distance)
@@ -63,6 +63,18 @@ def test_groups_match_brute_force(spark_at_scale, make_documents, max_distance,
     assert_rows(groups.selectExpr("doc_id", UNSIGNED, "component_id"), expected)
 
 
+def test_a_crowded_key_is_divided_into_small_tiles_that_keep_every_link(spark, make_frame):
+    prints = [value << 54 for value in range(-512, 512, 3)]
+    schema = "bucket long, fingerprint long, node long"
+    entries = make_frame(spark, [(1, value, value) for value in prints], schema)
+    crowded = make_frame(spark, [(1, 100)], "bucket long, slices long")
+    tiles = simhash._divided_by_midpoint(entries, crowded).groupBy("tile")
+    members = [sorted(nodes) for _, nodes in tiles.agg(F.collect_list("node")).collect()]
+    close = {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % (1 << 64)).bit_count() <= 2}
+    assert {pair for nodes in members for pair in combinations(nodes, 2)} == close
+    assert sum(map(len, members)) == 65 * len(prints)
+
+
 def test_one_document_of_each_group_stays_unchanged(make_documents):
     long_text = prose(1, 3000) * 60
     rows = [(1, long_text), (2, long_text.replace("ka", "KA")), (3, prose(2, 50)), *odd_rows()]
