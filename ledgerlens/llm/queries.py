@@ -119,12 +119,10 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extendible_hash_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's shard, with the shard's hash prefix and size."""
     documents = read_table(spark, sf_dir, "documents")
-    assigned = build_directory(documents, MAX_SHARD_BYTES).assign(documents)
-    return assigned.select(
-        "doc_id",
-        F.length(utf8()).cast("long").alias("n_bytes"),
-        "shard.*",
-        F.expr("substring(bin(shard.shard_id), 2) as hash_prefix"),
+    directory = build_directory(documents, MAX_SHARD_BYTES)
+    n_bytes = F.length(utf8()).cast("long").alias("n_bytes")
+    return directory.assign(documents, keep=["doc_id", n_bytes]).selectExpr(
+        "doc_id", "n_bytes", "shard.*", "substring(bin(shard.shard_id), 2) as hash_prefix"
     )
 
 

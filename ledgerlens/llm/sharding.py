@@ -11,6 +11,7 @@ few more, under the buckets that were still too large.
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,26 +44,34 @@ class Directory:
         """One row for each shard. Empty buckets are no shards."""
         return union_all(self.pages.values())
 
-    def assign(self, documents: DataFrame, column: str = "shard") -> DataFrame:
-        """Add ``column``, or replace it: a struct with the row's entry in ``shards``."""
-        slot, entry, found = (f"_{uuid.uuid4().hex}" for _ in range(3))
-        assigned = documents.withColumn(found, F.lit(None))
+    def assign(
+        self, documents: DataFrame, column: str = "shard", keep: Sequence[str | Column] = ("*",)
+    ) -> DataFrame:
+        """Add ``column``, or replace it: a struct with the row's entry in ``shards``.
+
+        Args:
+            keep: What to return beside it. A directory that is too large to broadcast is joined
+                by a shuffle, which then carries only these columns.
+        """
+        address, slot, entry, found = (f"_{uuid.uuid4().hex}" for _ in range(4))
+        addressed = documents.select(*keep, _address(self.key).alias(address))
+        assigned = addressed.withColumn(found, F.lit(None))
         for bits, shards in self.pages.items():
             first, after = (f"shiftleft(shard_id + {step}, {bits} - depth)" for step in (0, 1))
             page = shards.select(
                 F.explode(F.expr(f"sequence({first}, {after} - 1)")).alias(slot),
                 F.struct(*shards.columns).alias(entry),
             )
-            prefix = _bucket(_address(self.key), bits).alias(slot)
+            prefix = _bucket(F.col(address), bits).alias(slot)
             assigned = lookup(
                 assigned.select("*", prefix),
                 materialize(page, "directory"),
                 slot,
-                skewed_like=documents.select(prefix),
-                salt_on=["doc_id"],
+                skewed_like=addressed.select(prefix),
+                salt_on=[address],
             )
             assigned = assigned.withColumn(found, F.coalesce(found, entry)).drop(slot, entry)
-        return assigned.withColumn(column, F.col(found)).drop(found)
+        return assigned.withColumn(column, F.col(found)).drop(found, address)
 
 
 def build_directory(documents: DataFrame, max_shard_bytes: int, key: str = "doc_id") -> Directory:

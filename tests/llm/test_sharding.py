@@ -70,3 +70,9 @@ def test_the_query_runs_no_python_on_executors(spark, small_export):
     result = queries.extendible_hash_sharding(spark, small_export)
     assert result.where("shard_id is not null").count() == 200
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().toString())
+
+
+def test_listing_the_shards_of_documents_shuffles_no_text(spark_at_scale, small_export, capsys):
+    queries.extendible_hash_sharding(spark_at_scale, small_export).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
