@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -11,6 +12,7 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?part-|\.?_|\.spark-staging-|\w+=")
 
 _LINE = r"[^\r\n]*\r?\n?"
 _MAX_LINE_LENGTH = 1_000_000
+_RENAMERS = 16
 
 
 class InputError(ValueError):
@@ -82,6 +84,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toString()
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to ``folder`` the suffix of their true format."""
+
+    def rename(path: str) -> None:
+        file_system, source = _locate(spark, path)
+        if not file_system.rename(source, _locate(spark, path.removesuffix(old) + new)[1]):
+            raise OSError(f"{path} could not be given the suffix {new}")
+
+    with ThreadPoolExecutor(_RENAMERS) as pool:
+        list(pool.map(rename, matching(spark, f"{literally(folder)}/part-*{old}")))
+
+
 class TemporaryFolder:
     """A folder with a new random name, so that removing it can never touch anyone's files."""
 
