@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -14,7 +15,6 @@ from ledgerlens.operators import sizing
 MAX_SALTED_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_SALT = "_salt"
 
 
 def lookup(
@@ -80,9 +80,10 @@ def salted_join(
     partitions = sizing.shuffle_partitions(facts.sparkSession)
     salts = F.when(key_hash_in(keys, hot), partitions * 4).otherwise(1)
     other_ids = [n for n in facts.columns if n.endswith(("_id", "_seq")) and n not in keys]
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*(salt_on or other_ids or ["*"])), salts))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    salt = f"_salt_{uuid.uuid4().hex}"
+    salted = facts.withColumn(salt, F.pmod(F.hash(*(salt_on or other_ids or ["*"])), salts))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 def flag_orphans(

@@ -46,6 +46,13 @@ def test_a_hot_key_is_spread_although_its_counts_are_constant(spark_at_scale, ma
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5000 / 3
 
 
+def test_salting_keeps_a_column_that_is_named_like_the_salt(spark_at_scale, make_frame):
+    facts = make_frame(spark_at_scale, FACTS, "_salt long, key long")
+    table = make_frame(spark_at_scale, TABLE, "key long, label string")
+    expected = facts.join(table, "key", "left")
+    assert_same_rows(lookup(facts, table, "key").collect(), expected.collect())
+
+
 def test_null_and_unknown_ids_are_orphans(any_spark, make_frame):
     child = make_frame(any_spark, [(1, 10), (2, 11), (3, None)], "id long, parent_id long")
     parent = make_frame(any_spark, [(10,), (10,), (None,)], "key long")
