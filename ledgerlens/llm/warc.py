@@ -8,6 +8,7 @@ concatenation, followed by two line ends, is the record exactly as it stands in
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import groupby
@@ -17,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import BATCH_BYTES, prepare_session
+from ledgerlens.llm.batches import BATCH_BYTES, batch_udf, prepare_session
 from ledgerlens.llm.documents import utf8
 from ledgerlens.llm.scratch import materialize
 from ledgerlens.operators.joins import lookup
+from ledgerlens.sources import files
 
 RECORD_PARTS = ["warc_header", "http_header", "payload"]
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -39,6 +41,21 @@ _LENGTH, _CONTENT_TYPE, _TYPE, _DIGEST, _TRUNCATED = (
     )
 )
 
+# A gzip member ends with its length, whose last byte is zero below 16 MiB. Spark's text writer
+# puts a separator after every row, so it is left to supply that byte.
+_LAST_MEMBER_BYTE = b"\0"
+_MAX_MEMBER_BYTES = (1 << 24) - 1
+# On single pages, the default level takes half as long again and saves about one per cent.
+_GZIP = {"level": 4, "wbits": 31}
+
+# A record cannot be recognised from the middle of a file, and Spark splits no file with a codec.
+# Hadoop's shaded client, which comes with Spark, knows the setting under a longer name.
+_UNSPLIT_PLAIN_FILES = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".warc",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".warc",
+}
+
 Record = tuple[bytes, bytes, bytes]
 
 
@@ -105,26 +122,35 @@ def page_records(pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write the records byte for byte to a new ``folder``, as one gzip stream per partition."""
-    content = records.select(F.concat(*RECORD_PARTS).cast("string"))
-    content.write.text(folder, compression="gzip", lineSep=_BLANK_LINE.decode())
+    """Write the records byte for byte to a new ``folder``, one ``*.warc.gz`` file per partition.
+
+    Each record is compressed by itself, as the standard recommends, so that other tools can index
+    the files and read a record from its offset. The success marker is written last.
+    """
+    spark = records.sparkSession
+    parts = (F.coalesce(part, F.lit(b"")) for part in RECORD_PARTS)
+    members = batch_udf(_gzip_batch, "binary")(F.concat(*parts, F.lit(_BLANK_LINE)))
+    writer = records.select(members.cast("string")).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.text(folder, compression="none", lineSep=_LAST_MEMBER_BYTE.decode())
+    files.change_suffix(spark, folder, ".txt", ".warc.gz")
+    files.write_bytes(spark, f"{folder}/{files.SUCCESS_MARKER}", b"")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Read the records of all WARC files at ``path``, and check their declared payload digests.
 
-    Files named ``*.gz``, compressed whole or record by record, are streamed, each by one task.
-    Files named ``*.warc`` are held in memory one at a time. A fault in a file fails the job with
-    a ``WarcError`` that names the file.
+    Files are named ``*.warc``, or ``*.gz`` if compressed whole or record by record. Each is
+    streamed by one task, so it may be of any size. A fault in a file fails the job with a
+    ``WarcError`` that names the file.
     """
     prepare_session(spark)
-    compressed = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.gz").select(
+    reader = spark.read.options(**_UNSPLIT_PLAIN_FILES)
+    chunks = reader.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.{gz,warc}").select(
         F.col("_metadata.file_path").alias("path"),
         F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)).alias("content"),
     )
-    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
-    schema = ", ".join(f"{part} binary" for part in RECORD_PARTS)
-    return compressed.unionByName(plain).mapInArrow(_parse_partition, schema)
+    return chunks.mapInArrow(_parse_partition, ", ".join(f"{part} binary" for part in RECORD_PARTS))
 
 
 def parse_records(chunks: Iterable[bytes]) -> Iterator[Record]:
@@ -161,6 +187,15 @@ def _header(first_line: str, fields: dict[str, Column]) -> Column:
     return F.concat_ws(_LINE_END, F.lit(first_line), *lines, F.lit(_LINE_END)).cast("binary")
 
 
+def _gzip_batch(records: pa.Array) -> list[bytes]:
+    return [_gzip(record).removesuffix(_LAST_MEMBER_BYTE) for record in records.to_pylist()]
+
+
+def _gzip(record: bytes) -> bytes:
+    starts = range(0, len(record), _MAX_MEMBER_BYTES)
+    return b"".join(zlib.compress(record[at : at + _MAX_MEMBER_BYTES], **_GZIP) for at in starts)
+
+
 def _parse_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunks = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     records, size = [], 0

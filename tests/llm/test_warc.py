@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -72,7 +73,7 @@ def test_pages_come_back_through_files_and_archive(any_spark, make_frame, tmp_pa
 def test_a_written_file_is_plain_warc(spark, make_frame, tmp_path):
     pages = make_frame(spark, [(7, "http://example.org/a b", "é")], PAGES)
     warc.write_warc(warc.page_records(pages, FETCHED), f"{tmp_path}/warc")
-    (file,) = tmp_path.glob("warc/*.gz")
+    (file,) = tmp_path.glob("warc/*.warc.gz")
     digest = hashlib.sha256("é".encode()).hexdigest()
     assert gzip.decompress(file.read_bytes()).decode().split("\r\n") == [
         "WARC/1.1",
@@ -94,6 +95,30 @@ def test_a_written_file_is_plain_warc(spark, make_frame, tmp_path):
     ]
 
 
+def test_each_record_can_be_unpacked_from_its_own_offset(spark, make_frame, tmp_path):
+    rows = [(1, "u", None), (2, "u", prose(2, 500)), (3, "u", "long " * 3_500_000), (4, "u", "x")]
+    records = warc.page_records(make_frame(spark, rows, PAGES), FETCHED).coalesce(1)
+    warc.write_warc(records, f"{tmp_path}/warc")
+    (file,) = tmp_path.glob("warc/part-*")
+    rest, members = file.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(wbits=31)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert [member.startswith(b"WARC/") for member in members] == [True, True, True, False, True]
+    assert b"".join(members) == b"".join(content for (content,) in whole(records).collect())
+    assert (tmp_path / "warc/_SUCCESS").exists()
+
+
+def test_a_plain_file_larger_than_a_split_is_streamed_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "crawl.warc").write_bytes(b"".join(FOREIGN_RECORDS * 200))
+    found = warc.read_warc(session, str(tmp_path))
+    assert_rows(whole(found), [(original,) for original in FOREIGN_RECORDS * 200])
+
+
 def test_files_of_other_writers_are_restored_byte_for_byte(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN_RECORDS[:3])))
