@@ -56,3 +56,18 @@ def lists_by_owner(owners: np.ndarray, count: int, **fields) -> pa.ListArray:
     """Build ``count`` lists of structs from flat ``fields`` that are sorted by their owner."""
     bounds = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields.values(), fields))
+
+
+def matrices(embeddings: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the rows that have it and their vectors as doubles.
+
+    Each vector is scaled by a power of two, which is exact and keeps its square finite.
+    """
+    lengths = embeddings.value_lengths().to_numpy()
+    found = []
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        vectors = embeddings.take(rows).flatten().to_numpy().reshape(-1, length).astype(np.float64)
+        exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1]
+        found.append((rows, np.ldexp(vectors, -exponents)))
+    return found

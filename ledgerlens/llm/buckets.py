@@ -8,25 +8,48 @@ from ledgerlens.llm.scratch import materialize
 from ledgerlens.operators.joins import lookup
 
 
-def crowded_buckets(entries: DataFrame, slice_rows: int) -> DataFrame:
-    """Each ``bucket`` with more than ``slice_rows`` entries, and the ``slices`` that it needs."""
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > slice_rows)
-    slices = F.ceil(F.col("count") / slice_rows).alias("slices")
-    return materialize(sizes.select("bucket", slices), "crowded-buckets")
+def crowded_buckets(entries: DataFrame, max_rows: int) -> DataFrame:
+    """Each ``bucket`` with more than ``max_rows`` entries, and its ``n_entries``."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_entries"))
+    return materialize(sizes.where(F.col("n_entries") > max_rows), "crowded-buckets")
 
 
-def in_tiles(entries: DataFrame, crowded: DataFrame, member: str) -> DataFrame:
+def plan_tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
+    """Say how ``in_tiles`` is to cut each ``bucket`` that has more than ``slice_rows`` entries.
+
+    Entries with the same ``clique``, if not null, need not meet. A bucket's largest clique gets
+    ``clique_slices`` of its own, and the other entries get ``slices``.
+    """
+    parts = entries.groupBy("bucket", "clique").agg(F.count("*").alias("n"))
+    parts = parts.withColumn("members", F.expr("if(clique is null, 0, n)"))
+    sizes = parts.groupBy("bucket").agg(
+        F.sum("n").alias("n"), F.max(F.struct("members", "clique")).alias("largest")
+    )
+    plan = sizes.where(F.col("n") > slice_rows).selectExpr(
+        "bucket",
+        "largest.clique as largest_clique",
+        f"ceil(largest.members / {slice_rows}) as clique_slices",
+        f"ceil((n - largest.members) / {slice_rows}) as slices",
+    )
+    return materialize(plan, "tile-plan")
+
+
+def in_tiles(entries: DataFrame, plan: DataFrame, member: str) -> DataFrame:
     """Replace ``bucket`` by a ``tile`` of bounded size and the entry's ``side`` in it.
 
     An ordinary bucket is one tile. A crowded one is cut into slices by the hash of ``member``, and
-    has a tile for each pair of slices. Two entries of a bucket meet in exactly one tile with
-    sides that add up to zero.
+    has a tile for each pair of slices that are not both of its largest clique. Apart from that
+    clique's own pairs, two entries of a bucket meet in exactly one tile with sides that add up to
+    zero.
     """
-    slices = F.coalesce("slices", F.lit(1))
-    sliced = lookup(entries, crowded, "bucket", salt_on=[member]).select(
+    slices, clique_slices = F.coalesce("slices", F.lit(1)), F.coalesce("clique_slices", F.lit(0))
+    in_clique, spread = F.col("clique") == F.col("largest_clique"), F.xxhash64(member)
+    clique_slice = slices + F.pmod(spread, clique_slices)
+    partners = F.when(in_clique, slices).otherwise(slices + clique_slices)
+    sliced = lookup(entries, plan, "bucket", salt_on=[member]).select(
         *entries.columns,
-        F.pmod(F.xxhash64(member), slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
+        F.when(in_clique, clique_slice).otherwise(F.pmod(spread, slices)).alias("own"),
+        F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))).alias("other"),
     )
     return sliced.select(
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),

@@ -5,8 +5,13 @@ one bucket and visits a few (see ``cross_polytope``). A pair is a candidate wher
 visits the bucket of the earlier one, and counts in the first table where it does. So pairs are
 never written or shuffled: a task returns one count and one link per vector. The tables are worked
 through one after the other, so the disk holds one table's shuffle at a time.
+
+A tight cluster that crowds a bucket is verified against its centre (see ``cliques``). Its members
+are then compared only with the vectors outside it, so its cost grows in step with its size.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrays import changes, stretches
+from ledgerlens.llm.arrays import changes, matrices, stretches
 from ledgerlens.llm.batches import batch_udf, map_groups
-from ledgerlens.llm.buckets import Forest, crowded_buckets, in_tiles
+from ledgerlens.llm.buckets import Forest, crowded_buckets, in_tiles, plan_tiles
+from ledgerlens.llm.cliques import Centres
 from ledgerlens.llm.cross_polytope import HashFamily, plan_family
 from ledgerlens.llm.scratch import materialize
 from ledgerlens.operators.graphs import connected_components
@@ -33,6 +39,7 @@ def near_duplicate_vectors(
     recall: float = 0.9995,
     probes: int = 4,
     bucket_rows: int = 256,
+    sample_rows: int = 2048,
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``) whose cosine is at least ``min_cosine``.
 
@@ -46,6 +53,8 @@ def near_duplicate_vectors(
             Closer pairs are found more surely.
         probes: The buckets that a vector visits in each table.
         bucket_rows: The mean bucket size not to exceed. Far fuller buckets are cut into tiles.
+        sample_rows: The most vectors of crowded buckets that are collected to find the centres of
+            tight clusters. A smaller sample loses no link; it only saves fewer comparisons.
 
     Returns:
         For every input row ``vec_id``, ``n_links`` (the other rows linked directly),
@@ -53,6 +62,8 @@ def near_duplicate_vectors(
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
+    if min(probes, bucket_rows, sample_rows) < 1:
+        raise ValueError("probes, bucket_rows and sample_rows must be at least 1")
     members = _digested(embeddings, F.lit(0) if within is None else F.col(within))
     distinct = (
         members.where("digest is not null")
@@ -65,6 +76,7 @@ def near_duplicate_vectors(
     family = plan_family(rows or 0, dimensions or 1, min_cosine, recall, probes, bucket_rows)
     hash_vectors = batch_udf(partial(_bucket_batch, family=family), "array<long>")
     hashed = materialize(distinct.withColumn("codes", hash_vectors("embedding")), "codes", distinct)
+    hashed = _with_cliques(hashed, min_cosine, 2 * bucket_rows, sample_rows)
 
     links = _links(hashed, family, min_cosine, slice_rows=2 * probes * bucket_rows)
     counts = links.groupBy("node", "digest").agg(F.sum("n_links").alias("n_links"))
@@ -100,6 +112,31 @@ def _digested(embeddings: DataFrame, label: Column) -> DataFrame:
     return rows.select("vec_id", "embedding", scope.alias("scope"), *digests)
 
 
+def _with_cliques(
+    hashed: DataFrame, min_cosine: float, crowd_rows: int, sample_rows: int
+) -> DataFrame:
+    """Add each vector's ``clique`` or null, from the first table's buckets over ``crowd_rows``."""
+    homes = hashed.withColumn("bucket", F.xxhash64("scope", F.col("codes")[0]))
+    crowded = crowded_buckets(homes, crowd_rows)
+    if residents := crowded.agg(F.sum("n_entries")).first()[0]:
+        drawn = homes.where(F.pmod("digest", F.lit(math.ceil(residents / sample_rows))) == 0)
+        sample = lookup(drawn, crowded, "bucket", "left_semi", salt_on=["digest"])
+        sample = sample.select("scope", "embedding").limit(sample_rows).toArrow()
+        centres = Centres(*(column.combine_chunks() for column in sample.columns), min_cosine)
+        if centres.count:
+            clique = batch_udf(centres.cliques, "int")("scope", "embedding")
+            return materialize(hashed.withColumn("clique", clique), "cliques", hashed)
+    return hashed.withColumn("clique", F.lit(None).cast("int"))
+
+
+def _clique_links(hashed: DataFrame) -> DataFrame:
+    """Link each member of a clique with all the others. The sample bounds what is broadcast."""
+    members = hashed.where("clique is not null")
+    totals = members.groupBy("clique").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
+    linked = members.join(F.broadcast(totals), "clique")
+    return linked.selectExpr("node", "digest", "n - copies as n_links", "root")
+
+
 def _links(hashed: DataFrame, family: HashFamily, min_cosine: float, slice_rows: int) -> DataFrame:
     def entries(table: int) -> DataFrame:
         codes = F.slice("codes", table * family.probes + 1, family.probes)
@@ -109,36 +146,22 @@ def _links(hashed: DataFrame, family: HashFamily, min_cosine: float, slice_rows:
             "node",
             "digest",
             "copies",
+            "clique",
             "embedding",
         )
 
-    crowded = crowded_buckets(union_all(map(entries, range(family.tables))), slice_rows)
-    found = []
+    plan = plan_tiles(union_all(map(entries, range(family.tables))), slice_rows)
+    found = [_clique_links(hashed)]
     for table in range(family.tables):
-        tiles = in_tiles(entries(table), crowded, "digest")
+        tiles = in_tiles(entries(table), plan, "digest")
         verify = partial(_link_tiles, family=family, table=table, min_cosine=min_cosine)
         found.append(materialize(map_groups(tiles, "tile", verify, _LINKS_SCHEMA), "links"))
     return union_all(found)
 
 
-def _matrices(embeddings: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs, the rows that have it and their vectors as doubles.
-
-    Each vector is scaled by a power of two, which is exact and keeps its square finite.
-    """
-    lengths = embeddings.value_lengths().to_numpy()
-    found = []
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        vectors = embeddings.take(rows).flatten().to_numpy().reshape(-1, length).astype(np.float64)
-        exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1]
-        found.append((rows, np.ldexp(vectors, -exponents)))
-    return found
-
-
 def _bucket_batch(embeddings: pa.ListArray, family: HashFamily) -> list[np.ndarray]:
     codes = np.empty((len(embeddings), family.tables * family.probes), np.int64)
-    for rows, vectors in _matrices(embeddings):
+    for rows, vectors in matrices(embeddings):
         codes[rows] = np.hstack([family.buckets(vectors, table) for table in range(family.tables)])
     return list(codes)
 
@@ -147,8 +170,8 @@ def _link_tiles(entries: pa.RecordBatch, family: HashFamily, table: int, min_cos
     entries = entries.sort_by([(name, "ascending") for name in ("tile", "node", "digest")])
     nodes, digests, copies = (entries[name].to_numpy() for name in ("node", "digest", "copies"))
     n_links, forest = np.zeros(len(entries), np.int64), Forest(len(entries))
-    for rows, vectors in _matrices(entries["embedding"]):
-        roles = entries.select(["tile", "side", "resides"]).take(rows)
+    for rows, vectors in matrices(entries["embedding"]):
+        roles = entries.select(["tile", "side", "resides", "clique"]).take(rows)
         residents, visitors = _close_pairs(roles, vectors, min_cosine)
         for earlier in range(table):
             residents, visitors = _not_met(family, earlier, vectors, residents, visitors)
@@ -161,19 +184,29 @@ def _link_tiles(entries: pa.RecordBatch, family: HashFamily, table: int, min_cos
 
 
 def _close_pairs(roles: pa.RecordBatch, vectors: np.ndarray, min_cosine: float) -> np.ndarray:
-    """The (resident, later visitor) pairs of each tile that reach the threshold."""
-    tiles, sides, resides = (column.to_numpy(zero_copy_only=False) for column in roles.columns)
+    """The (resident, later visitor) pairs of each tile that reach the threshold, cliques apart."""
+    # A null clique arrives as NaN, which equals no other.
+    tiles, sides, resides, cliques = (role.to_numpy(zero_copy_only=False) for role in roles.columns)
     squares = np.einsum("ij,ij->i", vectors, vectors)
     pairs = [np.empty((2, 0), np.int32)]
+    for residents, visitors in _meetings(tiles, sides, resides):
+        cosines = vectors[residents] @ vectors[visitors].T
+        cosines /= np.sqrt(np.outer(squares[residents], squares[visitors]))
+        is_new = (residents[:, None] < visitors) & (cliques[residents, None] != cliques[visitors])
+        row, column = np.nonzero(is_new & (cosines >= min_cosine))
+        pairs.append(np.array([residents[row], visitors[column]], np.int32))
+    return np.hstack(pairs)
+
+
+def _meetings(
+    tiles: np.ndarray, sides: np.ndarray, resides: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the residents on each side of each tile, with all entries on the opposite side."""
     for first, after in zip(*stretches(changes(tiles))):
         residents = first + np.flatnonzero(resides[first : after - 1])
-        if len(residents):
-            cosines = vectors[residents] @ vectors[first:after].T
-            cosines /= np.sqrt(np.outer(squares[residents], squares[first:after]))
-            row, column = np.nonzero(cosines >= min_cosine)
-            close = np.array([residents[row], first + column], np.int32)
-            pairs.append(close[:, (close[0] < close[1]) & (sides[close].sum(axis=0) == 0)])
-    return np.hstack(pairs)
+        for side in set(sides[residents].tolist()):
+            opposite = first + np.flatnonzero(sides[first:after] == -side)
+            yield residents[sides[residents] == side], opposite
 
 
 def _not_met(

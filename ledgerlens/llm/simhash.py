@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import golay
 from ledgerlens.llm.batches import batch_udf, map_batches, map_groups
-from ledgerlens.llm.buckets import Forest, crowded_buckets, in_tiles
+from ledgerlens.llm.buckets import Forest, crowded_buckets, in_tiles, plan_tiles
 from ledgerlens.llm.documents import IDENTITY, identity, utf8, without
 from ledgerlens.llm.scratch import materialize
 from ledgerlens.llm.words import split_in_chunks
@@ -107,11 +107,11 @@ def _links(distinct: DataFrame, max_distance: int, slice_rows: int) -> DataFrame
         partial(_key_batch, max_distance=max_distance),
         "bucket long, fingerprint long, node long",
     )
-    crowded = crowded_buckets(entries, slice_rows)
     if max_distance <= 2:
-        tiles = _divided_by_midpoint(entries, crowded)
+        tiles = _divided_by_midpoint(entries, crowded_buckets(entries, slice_rows))
     else:
-        tiles = in_tiles(entries, crowded, "fingerprint")
+        entries = entries.withColumn("clique", F.lit(None).cast("int"))
+        tiles = in_tiles(entries, plan_tiles(entries, slice_rows), "fingerprint")
     verify = partial(_link_tiles, max_distance=max_distance)
     return materialize(map_groups(tiles, "tile", verify, "node long, root long"), "links")
 
@@ -123,8 +123,8 @@ def _divided_by_midpoint(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     member therefore goes to the 65 values around it, and no such tile gets more than 65 members.
     """
     marked = lookup(entries, crowded, "bucket", salt_on=["fingerprint"])
-    ordinary = marked.where("slices is null").selectExpr("bucket as tile", "fingerprint", "node")
-    members = marked.where("slices is not null").select("fingerprint", "node").distinct()
+    ordinary = marked.where("n_entries is null").selectExpr("bucket as tile", "fingerprint", "node")
+    members = marked.where("n_entries is not null").select("fingerprint", "node").distinct()
     flips = F.expr("array_append(transform(sequence(0, 63), bit -> shiftleft(1L, bit)), 0L)")
     halfway = members.withColumn("flip", F.explode(flips)).selectExpr(
         "xxhash64(fingerprint ^ flip) as tile", "fingerprint", "node"

@@ -3,9 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import queries
+from ledgerlens.llm.buckets import in_tiles, plan_tiles
+from ledgerlens.llm.cliques import Centres
 from ledgerlens.llm.cross_polytope import plan_family, rotate
 from ledgerlens.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm import brute_force
@@ -50,13 +53,43 @@ def test_links_and_groups_match_all_pairs(spark_at_scale, make_frame, bucket_row
     centres = random.normal(size=(40, 64))
     vectors = [centres[n % 40] + random.normal(size=64) * 0.26 for n in range(200)]
     vectors += [centres[0] + random.normal(size=64) * 0.03 for _ in range(150)]
-    vectors += [vectors[1]] * 30
+    vectors += [centres[2] + random.normal(size=64) * 0.19 for _ in range(80)]
+    vectors += [vectors[1]] * 30 + [vectors[200]] * 5
     rows = [(1000 - n, vector.tolist(), n % 7 // 5) for n, vector in enumerate(vectors)]
     embeddings = make_frame(spark_at_scale, rows, SCHEMA)
     found = near_duplicate_vectors(embeddings, within="label", bucket_rows=bucket_rows)
     assert_rows(found, all_pairs_answer(rows))
 
 
+def test_a_clique_holds_a_tight_cluster_and_no_pair_below_the_threshold():
+    random = np.random.default_rng(5)
+    spreads = np.repeat([0.05, 0.17, 0.2, 0.3, 9], 200)[:, None]
+    vectors = np.ones(64) + spreads * random.normal(size=(1000, 64))
+    scopes, embeddings = pa.array([7, 8] * 500), pa.array(vectors.tolist())
+    cliques = Centres(scopes[::3], embeddings[::3], 0.93).cliques(scopes, embeddings)
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    together = (cliques[:, None] == cliques).filled(False)
+    assert (units @ units.T)[together].min() >= 0.93
+    assert together[:200:2, :200:2].all() and not together[::2, 1::2].any()
+    assert cliques.mask[800:].all()
+
+
+def test_a_clique_meets_only_the_outsiders_of_its_bucket(spark, make_frame):
+    rows = [(1, n, 5) for n in range(300)] + [(1, 300, None), (1, 301, None), (1, 302, 6)]
+    rows += [(2, n, 5) for n in range(1000, 1300)]
+    entries = make_frame(spark, rows, "bucket long, node long, clique int")
+    tiled = in_tiles(entries, plan_tiles(entries, slice_rows=10), "node").collect()
+    met = [
+        (one.node, other.node)
+        for one in tiled
+        for other in tiled
+        if one.tile == other.tile and one.side == -other.side and one.node < other.node
+    ]
+    assert len(tiled) == 300 + 3 * 31
+    assert sorted(met) == sorted((one, other) for other in (300, 301, 302) for one in range(other))
+
+
 def test_unusable_vectors_link_with_nothing(spark, make_frame):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

@@ -67,7 +67,7 @@ def test_a_crowded_key_is_divided_into_small_tiles_that_keep_every_link(spark, m
     prints = [value << 54 for value in range(-512, 512, 3)]
     schema = "bucket long, fingerprint long, node long"
     entries = make_frame(spark, [(1, value, value) for value in prints], schema)
-    crowded = make_frame(spark, [(1, 100)], "bucket long, slices long")
+    crowded = make_frame(spark, [(1, 100)], "bucket long, n_entries long")
     tiles = simhash._divided_by_midpoint(entries, crowded).groupBy("tile")
     members = [sorted(nodes) for _, nodes in tiles.agg(F.collect_list("node")).collect()]
     close = {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % (1 << 64)).bit_count() <= 2}
