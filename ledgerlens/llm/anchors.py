@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ledgerlens.llm.arrays import GOLDEN, at_every_byte, changes, mix, stretches
+from ledgerlens.llm.arrays import GOLDEN, at_every_byte, changes, mix, sliding_minimum, stretches
 
 # A hash and a place share 32 bits, so a step and a window together must stay below 2^16 bytes.
 _STEP = 1 << 15
@@ -68,19 +68,10 @@ def _anchor_changes(
     for low in range(0, length, _STEP):
         high = min(low + _STEP, length)
         hashes = (words[low : high + choices - 1] * GOLDEN >> np.uint64(48)).astype(np.uint32)
-        lowest = _sliding_minimum(hashes << 16 | steps[: len(hashes)], choices)
+        lowest = sliding_minimum(hashes << 16 | steps[: len(hashes)], choices)
         moved = changes(lowest)
         moved[edges[slice(*np.searchsorted(edges, [low, high]))] - low] = True
         at = np.flatnonzero(moved)
         starts.append(low + at)
         places.append(low + (lowest[at] & 0xFFFF).astype(np.int64))
     return np.concatenate(starts), np.concatenate(places)
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values

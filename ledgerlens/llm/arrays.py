@@ -39,6 +39,16 @@ def stretches(is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:]
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def at_every_byte(data: bytes, dtype: str, padding: int = 0) -> np.ndarray:
     """View the overlapping values that start at each byte of ``data``, with zeros past its end."""
     padded = data + bytes(padding + np.dtype(dtype).itemsize)

@@ -1,18 +1,25 @@
-"""Removal of lines or paragraphs that occur earlier in the corpus, found by their digests."""
+"""Removal of lines or paragraphs that occur earlier in the corpus, found by their digests.
+
+A passage that is pasted into the middle of a line leaves that line unique. So long units can also
+be hashed in overlapping parts. Where these start is chosen by their content alone (Schleimer et
+al., "Winnowing", 2003), so all copies of a passage have parts in common.
+"""
 
 import re
 import unicodedata
-from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import arrays
 from ledgerlens.llm.batches import batch_udf
 from ledgerlens.llm.documents import IDENTITY, identity, utf8
 from ledgerlens.llm.scratch import materialize
+from ledgerlens.llm.words import Words
 from ledgerlens.operators.joins import lookup
 
 UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*+\n)++")}
@@ -21,7 +28,11 @@ _WHITE_SPACE = b" \t\n\r\v\f"
 
 
 def repeated_units(
-    documents: DataFrame, unit: str = "line", min_bytes: int = 24, rank: Column | None = None
+    documents: DataFrame,
+    unit: str = "line",
+    min_bytes: int = 24,
+    rank: Column | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Find every occurrence of a line or paragraph but the earliest.
 
@@ -36,42 +47,98 @@ def repeated_units(
         unit: ``line``, or ``paragraph`` for text between blank lines.
         min_bytes: Units with a shorter normal form always stay, as they recur by chance.
         rank: An expression over ``documents`` that says whose copy to prefer. Null ranks last.
+        passage_words: If given, a passage of that many words is also found inside units that
+            differ. Fewer than half that many words stay at either end of it, and no repeat of up
+            to half that many is touched. A part that overlaps its own earliest copy stays.
 
     Returns:
         A table of spans for ``spans.cut_documents`` or ``spans.cut_report``. Each covers one unit
-        and the line breaks after it; ``kept_doc_id`` and ``kept_start`` locate the copy that stays.
+        and the line breaks after it, or one part of a unit. ``kept_doc_id`` and ``kept_start``
+        locate the earliest copy.
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("passage_words must be at least 2")
     split = batch_udf(
-        partial(_digest_batch, unit=unit, min_bytes=max(min_bytes, 1)),
+        partial(_digest_batch, unit=unit, min_bytes=max(min_bytes, 1), passage_words=passage_words),
         "array<struct<start: int, end: int, digest: binary>>",
     )
     units = documents.where("doc_id is not null").select(
         *identity(), (F.lit(0) if rank is None else rank).alias("rank"), F.inline(split(utf8()))
     )
-    units = materialize(units, "units")
-
-    place = F.struct(F.isnull("rank").alias("is_unranked"), "rank", *IDENTITY, "start")
-    earliest = units.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("copies"))
-    earliest = materialize(earliest.where("copies > 1").drop("copies"), "earliest-units")
-    copies = lookup(units, earliest, "digest", "inner", salt_on=["doc_id", "start"])
-    later = copies.where(place != F.col("kept")).selectExpr(
-        *IDENTITY, "start", "end", "kept.doc_id as kept_doc_id", "kept.start as kept_start"
+    copies = _recurring(materialize(units, "units"))
+
+    first = F.min(F.struct(_place("start").alias("first"), _place("end").alias("after")))
+    earliest = materialize(copies.groupBy("digest").agg(first.alias("kept")), "earliest-units")
+    later = (
+        lookup(copies, earliest, "digest", "inner", salt_on=["doc_id", "start"])
+        .where(_place("start") >= F.col("kept.after"))
+        .select(*IDENTITY, "start", "end", "kept.first")
+        .selectExpr("* except (first)", "first.doc_id as kept_doc_id", "first.at as kept_start")
     )
-    return materialize(later, "repeated-units", units, earliest)
-
-
-def _digest_batch(texts: pa.Array, unit: str, min_bytes: int) -> list[list[tuple]]:
-    return [list(_digests(data, unit, min_bytes)) for data in texts.to_pylist()]
-
-
-def _digests(data: bytes, unit: str, min_bytes: int) -> Iterator[tuple[int, int, bytes]]:
-    ends = [match.end() for match in UNIT_ENDS[unit].finditer(data)]
-    for start, end in zip([0, *ends], [*ends, len(data)]):
-        normal = _normal_form(data[start:end])
+    return materialize(later, "repeated-units", copies, earliest)
+
+
+def _recurring(units: DataFrame) -> DataFrame:
+    """The units whose digest occurs again. Counting is far cheaper than ranking all of them."""
+    shared = units.groupBy("digest").count().where("count > 1").select("digest")
+    shared = materialize(shared, "shared-digests")
+    copies = lookup(units, shared, "digest", "left_semi", salt_on=["doc_id", "start"])
+    return materialize(copies, "recurring-units", units, shared)
+
+
+def _place(offset: str) -> Column:
+    """Where a byte of a document lies in the order of the whole corpus."""
+    is_unranked = F.isnull("rank").alias("is_unranked")
+    return F.struct(is_unranked, "rank", *IDENTITY, F.col(offset).alias("at"))
+
+
+def _digest_batch(
+    texts: pa.Array, unit: str, min_bytes: int, passage_words: int | None
+) -> pa.Array:
+    words, contents = Words(texts), texts.to_pylist()
+    offsets = arrays.bounds_of([len(data) + 1 for data in contents])
+    ranges = []
+    for offset, data in zip(offsets.tolist(), contents):
+        breaks = [offset + found.end() for found in UNIT_ENDS[unit].finditer(data)]
+        ranges += zip([offset, *breaks], [*breaks, offset + len(data)])
+    if passage_words:
+        ranges = sorted({*ranges, *_parts(words, [start for start, _ in ranges], passage_words)})
+
+    places, digests = [], []
+    for start, end in ranges:
+        normal = _normal_form(words.data[start:end])
         if len(normal) >= min_bytes:
-            yield start, end, xxhash.xxh3_128_digest(normal)
+            places += start, end
+            digests.append(xxhash.xxh3_128_digest(normal))
+    places = np.array(places, np.int64).reshape(-1, 2).T
+    text = np.searchsorted(offsets, places[0], side="right") - 1
+    start, end = np.ascontiguousarray(places - offsets[text], np.int32)
+    digest = pa.array(digests, pa.binary())
+    return arrays.lists_by_owner(text, len(texts), start=start, end=end, digest=digest)
+
+
+def _parts(words: Words, unit_starts: list[int], passage_words: int) -> list[tuple[int, int]]:
+    """Byte ranges: of every ``passage_words`` words in a unit, the half with the lowest hash."""
+    unit = np.searchsorted(unit_starts, words.starts, side="right")
+    passages = np.flatnonzero(unit[: 1 - passage_words] == unit[passage_words - 1 :])
+    if not len(passages):
+        return []
+    size = passage_words // 2 + 1
+    choices = passage_words - size + 1
+    pairs = words.shingle_hashes(2)[2]
+    sums = np.insert(np.cumsum(pairs), 0, 0)
+    totals = sums[size - 1 :] - sums[: 1 - size]
+    hashes = arrays.mix(totals * arrays.GOLDEN, pairs[: len(totals)])
+
+    keys = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
+    lowest = arrays.sliding_minimum(keys, choices)[passages]
+    firsts = (lowest[arrays.changes(lowest)] & 0xFFFFFFFF).astype(np.int64)
+    # Periodic text would otherwise give a part at every period.
+    into_unit = firsts - np.searchsorted(unit, unit[firsts])
+    firsts = firsts[arrays.changes(unit[firsts], hashes[firsts], into_unit // choices)]
+    return list(zip(words.starts[firsts].tolist(), words.ends[firsts + size - 1].tolist()))
 
 
 def _normal_form(data: bytes) -> bytes:

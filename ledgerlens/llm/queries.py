@@ -28,6 +28,7 @@ END_OF_DOCUMENT_ID = 1
 SEQUENCE_TOKENS = 4096
 MIN_COSINE = 0.93
 MIN_REPEAT_BYTES = 100
+PASSAGE_WORDS = 50
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 BENCHMARK_WINDOW_WORDS = 10
@@ -127,9 +128,9 @@ def extendible_hash_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the lines that occur earlier, and the byte ranges that they had."""
+    """Each document without the lines and long parts of lines seen earlier, and where they were."""
     documents = read_table(spark, sf_dir, "documents")
-    return cut_report(documents, repeated_units(documents)).selectExpr(
+    return cut_report(documents, repeated_units(documents, passage_words=PASSAGE_WORDS)).selectExpr(
         "doc_id", "n_bytes", "n_removed", "n_spans", "removed", "string(kept) as text"
     )
 

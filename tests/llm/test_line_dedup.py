@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
@@ -10,6 +11,7 @@ from ledgerlens.llm.spans import cut_documents, cut_report
 from tests.llm.corpora import assert_rows, odd_rows, prose, stored_rows
 
 LINE = "Größe counts, and this line is long enough."
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
 def texts_after(documents, **options):
@@ -51,12 +53,41 @@ def test_a_hot_line_and_a_very_long_text(spark_at_scale, make_documents):
     assert_rows(texts_after(make_documents(rows, spark_at_scale)), expected)
 
 
-def test_an_empty_table_has_no_repeats(make_documents):
-    documents = make_documents([])
-    assert cut_report(documents, repeated_units(documents)).collect() == []
+def test_every_passage_of_fifty_words_is_found_inside_other_lines(make_documents):
+    def pasted(doc_id: int, passage: str) -> tuple:
+        return doc_id, f"{prose(doc_id, doc_id % 37)} ({passage}) {prose(doc_id + 5000, 60)}"
 
+    passages = [prose(n, 50 + n % 2 * 200) for n in range(100)]
+    originals = [pasted(1000 + n, passage) for n, passage in enumerate(passages)]
+    copies = [pasted(2000 + n, passage) for n, passage in enumerate(passages)]
+    quotes = [pasted(3000 + n, f"{n} {prose(n, 25)} {n}") for n in range(100)]
+    documents = make_documents([*copies, *originals, *quotes, *odd_rows()])
+    report = cut_report(documents, repeated_units(documents, passage_words=50))
+    cuts = {row.doc_id: row.removed for row in report.where("n_removed > 0").collect()}
 
-def test_the_query_matches_a_single_pass_over_the_sample(spark, small_export):
+    assert sorted(cuts) == [doc_id for doc_id, _ in copies]
+    for (doc_id, text), passage in zip(copies, passages):
+        ((start, end),) = cuts[doc_id]
+        removed = text.encode()[start:end].decode()
+        assert removed in passage
+        assert len(removed.split()) >= max(26, len(passage.split()) - 48)
+
+
+def test_a_periodic_line_keeps_its_first_part_and_gives_few_spans(make_documents):
+    documents = make_documents([(1, "ha " * 100_000)])
+    spans = repeated_units(documents, passage_words=50)
+    assert spans.count() <= 100_000 / 25
+    assert 26 <= len(cut_documents(documents, spans).first().text.split()) <= 100
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+def test_a_table_without_text_has_no_repeats(make_documents, rows):
+    documents = make_documents(rows)
+    report = cut_report(documents, repeated_units(documents, passage_words=50))
+    assert_rows(report.select("doc_id", "n_removed"), [(doc_id, 0) for doc_id, _ in rows])
+
+
+def test_whole_lines_match_a_single_pass_over_the_sample(spark, small_export):
     seen, expected = set(), []
     for doc_id, text in sorted(stored_rows(small_export, "documents", "doc_id", "text")):
         kept = ""
@@ -66,5 +97,35 @@ def test_the_query_matches_a_single_pass_over_the_sample(spark, small_export):
             seen.add(normal)
         expected.append((doc_id, kept, len(text.encode()) - len(kept.encode())))
     assert any(row[2] for row in expected)
-    found = queries.line_dedup(spark, small_export)
-    assert_rows(found.select("doc_id", "text", "n_removed"), expected)
+    documents = queries.read_table(spark, small_export, "documents")
+    found = cut_report(documents, repeated_units(documents))
+    assert_rows(found.selectExpr("doc_id", "string(kept)", "n_removed"), expected)
+
+
+def test_the_query_cuts_all_repeated_lines_and_passages_and_nothing_new(spark, small_export):
+    cuts = {row.doc_id: row.removed for row in queries.line_dedup(spark, small_export).collect()}
+    first_ends, found_inside = {}, 0
+
+    def repeats(kind: str, start: int, end: int) -> bool:
+        written = data[start:end].decode()
+        normal = written if kind == "passage" else "".join(written.casefold().split())
+        first_end = first_ends.setdefault((kind, normal), (doc_id, end))
+        return first_end <= (doc_id, start) and len(normal.encode()) >= 24
+
+    for doc_id, text in sorted(stored_rows(small_export, "documents", "doc_id", "text")):
+        data, may_go = text.encode(), set()
+        gone = {at for start, end in cuts[doc_id] for at in range(start, end)}
+        for line in re.finditer(rb"[^\n]*\n?", data):
+            if is_repeat := repeats("line", *line.span()):
+                assert gone.issuperset(range(*line.span()))
+                may_go.update(range(*line.span()))
+            words = [word.span() for word in WORD.finditer(data, *line.span())]
+            for (start, _), (_, end) in zip(words, words[25:]):
+                if repeats("part", start, end):
+                    may_go.update(range(start, end))
+            for (start, _), (_, end) in zip(words, words[49:]):
+                if repeats("passage", start, end):
+                    assert not gone.isdisjoint(range(start, end))
+                    found_inside += not is_repeat
+        assert gone <= may_go
+    assert found_inside
