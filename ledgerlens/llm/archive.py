@@ -2,8 +2,13 @@
 
 ``payloads`` holds each distinct payload once, under its SHA-256. ``headers`` holds the exact header
 bytes of every record, with the digest of its payload. A join gives the original records back.
+
+An archive never changes. A new crawl goes into a folder of its own that builds on the earlier ones,
+and holds only the payloads that they lack.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +18,13 @@ from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.staging import release
 from ledgerlens.sources import files
 
-_PAYLOADS = "payload_digest string, content binary"
-_HEADERS = "warc_header binary, http_header binary, payload_digest string, is_revisit boolean"
+_TABLES = {
+    "payloads": "payload_digest string, content binary",
+    "headers": "warc_header binary, http_header binary, payload_digest string, is_revisit boolean",
+}
 
 
-def store_records(records: DataFrame, folder: str) -> None:
+def store_records(records: DataFrame, folder: str, earlier: Sequence[str] = ()) -> None:
     """Store a table of WARC records as an archive in a new ``folder``.
 
     Digests are computed from the bytes, never taken on trust. A revisit record, which has no
@@ -25,7 +32,14 @@ def store_records(records: DataFrame, folder: str) -> None:
 
     Null parts count as empty. Repeated records keep one header row each. Headers are written
     last, so an archive whose headers are complete has all its payloads.
+
+    Args:
+        earlier: Archives whose payloads are not stored again, and whose records may be revisited.
+
+    Raises:
+        InputError: One of the earlier archives was not written to its end.
     """
+    spark, declared = records.sparkSession, F.lower(header_field("WARC-Payload-Digest"))
     parts = records.select(
         F.coalesce("warc_header", F.lit(b"")).alias("warc_header"),
         F.coalesce("http_header", F.lit(b"")).alias("http_header"),
@@ -33,40 +47,49 @@ def store_records(records: DataFrame, folder: str) -> None:
     )
     kind = F.lower(header_field("WARC-Type"))
     is_revisit = kind.eqNullSafe("revisit") & (F.col("content") == b"")
-    parts = parts.withColumn("is_revisit", is_revisit).withColumns(
-        {
-            "payload_digest": F.when(~F.col("is_revisit"), F.sha2("content", 256)),
-            "declared": F.lower(header_field("WARC-Payload-Digest")),
-        }
-    )
+    digest = F.when(~F.col("is_revisit"), F.sha2("content", 256))
+    parts = parts.withColumn("is_revisit", is_revisit)
+    parts = parts.withColumns({"payload_digest": digest, "declared": declared})
     payloads = parts.where("not is_revisit").select("payload_digest", "content").distinct()
+    if earlier:
+        # An anti join would be moved before the step that reduces a hot payload to one row.
+        known = _read(spark, earlier, "payloads").selectExpr("payload_digest", "true as is_known")
+        payloads = payloads.join(known, "payload_digest", "left")
+        payloads = payloads.where("is_known is null").drop("is_known")
     _write(payloads, f"{folder}/payloads")
 
     headers = materialize(parts.drop("content"), "headers")
     whole, revisits = headers.where("not is_revisit"), headers.where("is_revisit")
-    verified = whole.groupBy("declared").agg(F.min("payload_digest").alias("payload_digest"))
+    originals = whole
+    if earlier:
+        stored = _read(spark, earlier, "headers").where("not is_revisit")
+        originals = whole.unionByName(stored.withColumn("declared", declared))
+    verified = originals.groupBy("declared").agg(F.min("payload_digest").alias("payload_digest"))
     resolved = lookup(revisits.drop("payload_digest"), verified, "declared")
     _write(whole.unionByName(resolved).drop("declared"), f"{folder}/headers")
     release(headers)
 
 
-def restore_records(spark: SparkSession, folder: str) -> DataFrame:
+def restore_records(spark: SparkSession, folder: str, earlier: Sequence[str] = ()) -> DataFrame:
     """Rebuild an archive's records byte for byte, checking every payload against its digest.
 
     A damaged or missing payload fails the job.
 
+    Args:
+        earlier: The archives that this one builds on.
+
     Returns:
         The table of records, with each one's full ``content`` and its ``payload_digest``. For a
-        revisit these are the original's, or null if the original is not in the archive.
+        revisit these are the original's, or null if the original is in none of the archives.
 
     Raises:
-        InputError: The archive was not written to its end.
+        InputError: An archive was not written to its end.
     """
-    if not files.is_complete(spark, f"{folder}/headers"):
-        raise files.InputError(f"{folder} holds no complete archive")
-    headers = spark.read.schema(_HEADERS).parquet(f"{folder}/headers")
-    payloads = spark.read.schema(_PAYLOADS).parquet(f"{folder}/payloads")
+    headers = _read(spark, [folder], "headers")
+    payloads = _read(spark, [folder, *earlier], "payloads")
     intact = payloads.where(F.sha2("content", 256) == F.col("payload_digest"))
+    if earlier:
+        intact = intact.dropDuplicates(["payload_digest"])
     joined = lookup(headers, intact, "payload_digest", salt_on=["warc_header"])
 
     fault = F.raise_error(F.concat(F.lit("Damaged or missing payload "), "payload_digest"))
@@ -80,6 +103,13 @@ def restore_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _read(spark: SparkSession, folders: Sequence[str], table: str) -> DataFrame:
+    for folder in folders:
+        if not files.is_complete(spark, f"{folder}/headers"):
+            raise files.InputError(f"{folder} holds no complete archive")
+    return spark.read.schema(_TABLES[table]).parquet(*(f"{folder}/{table}" for folder in folders))
+
+
 def _write(rows: DataFrame, folder: str) -> None:
     with short_lived_shuffles(rows.sparkSession):
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -131,6 +131,23 @@ def test_files_of_other_writers_are_restored_byte_for_byte(spark, tmp_path):
     assert len(pq.read_table(f"{tmp_path}/archive/payloads")) == 3
 
 
+def test_a_later_crawl_stores_only_new_payloads_and_revisits_old_ones(spark, tmp_path):
+    crawls = {
+        "first": FOREIGN_RECORDS[1:2],
+        "other": [record("resource", BODY)],
+        "later": [*FOREIGN_RECORDS[1:4], record("resource", b"new")],
+    }
+    earlier = [f"{tmp_path}/first", f"{tmp_path}/other"]
+    for name, records in crawls.items():
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(records))
+        crawl = warc.read_warc(spark, f"{tmp_path}/{name}.warc")
+        archive.store_records(crawl, f"{tmp_path}/{name}", earlier if name == "later" else ())
+    restored = archive.restore_records(spark, f"{tmp_path}/later", earlier)
+    assert pq.read_table(f"{tmp_path}/later/payloads")["content"].to_pylist() == [b"new"]
+    assert_rows(whole(restored), [(original,) for original in crawls["later"]])
+    assert_rows(restored.select("content"), [(BODY,), (BODY,), (BODY,), (b"new",)])
+
+
 @pytest.mark.parametrize("size", [1, 7, 10_000])
 def test_parsing_does_not_depend_on_how_bytes_arrive(size):
     data = b"".join(FOREIGN_RECORDS)
