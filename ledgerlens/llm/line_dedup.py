@@ -7,6 +7,7 @@ al., "Winnowing", 2003), so all copies of a passage have parts in common.
 
 import re
 import unicodedata
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -60,13 +61,10 @@ def repeated_units(
         raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}")
     if passage_words is not None and passage_words < 2:
         raise ValueError("passage_words must be at least 2")
-    split = batch_udf(
-        partial(_digest_batch, unit=unit, min_bytes=max(min_bytes, 1), passage_words=passage_words),
-        "array<struct<start: int, end: int, digest: binary>>",
-    )
-    units = documents.where("doc_id is not null").select(
-        *identity(), (F.lit(0) if rank is None else rank).alias("rank"), F.inline(split(utf8()))
+    split = partial(
+        _digest_batch, unit=unit, min_bytes=max(min_bytes, 1), passage_words=passage_words
     )
+    units = _units(documents, F.lit(0) if rank is None else rank, split)
     copies = _recurring(materialize(units, "units"))
 
     first = F.min(F.struct(_place("start").alias("first"), _place("end").alias("after")))
@@ -80,6 +78,15 @@ def repeated_units(
     return materialize(later, "repeated-units", copies, earliest)
 
 
+def _units(documents: DataFrame, rank: Column, split: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """One row per unit. A text is hashed and ranked before that, and not again for every unit."""
+    function = batch_udf(split, "array<struct<start: int, end: int, digest: binary>>")
+    # Spark would otherwise call the function a second time, to filter out texts without units.
+    units = function.asNondeterministic()(utf8()).alias("units")
+    listed = documents.where("doc_id is not null").select(*identity(), rank.alias("rank"), units)
+    return listed.select(*IDENTITY, "rank", F.inline("units"))
+
+
 def _recurring(units: DataFrame) -> DataFrame:
     """The units whose digest occurs again. Counting is far cheaper than ranking all of them."""
     shared = units.groupBy("digest").count().where("count > 1").select("digest")

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import queries
+from ledgerlens.llm import line_dedup, queries
 from ledgerlens.llm.line_dedup import repeated_units
 from ledgerlens.llm.spans import cut_documents, cut_report
 from tests.llm.corpora import assert_rows, odd_rows, prose, stored_rows
@@ -53,6 +53,13 @@ def test_a_hot_line_and_a_very_long_text(spark_at_scale, make_documents):
     assert_rows(texts_after(make_documents(rows, spark_at_scale)), expected)
 
 
+def test_a_text_is_hashed_and_split_once_however_many_units_it_has(make_documents, capsys):
+    line_dedup._units(make_documents([(1, LINE)]), F.length("text"), list).explain("formatted")
+    plan = capsys.readouterr().out
+    (exploded,) = re.findall(r"\) Generate.*\nInput .*", plan)
+    assert "text#" not in exploded and plan.count(") ArrowEvalPython") == 1
+
+
 def test_every_passage_of_fifty_words_is_found_inside_other_lines(make_documents):
     def pasted(doc_id: int, passage: str) -> tuple:
         return doc_id, f"{prose(doc_id, doc_id % 37)} ({passage}) {prose(doc_id + 5000, 60)}"
