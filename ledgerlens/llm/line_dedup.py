@@ -31,7 +31,7 @@ _WHITE_SPACE = b" \t\n\r\v\f"
 def repeated_units(
     documents: DataFrame,
     unit: str = "line",
-    min_bytes: int = 24,
+    min_bytes: int = 1,
     rank: Column | None = None,
     passage_words: int | None = None,
 ) -> DataFrame:
@@ -46,7 +46,7 @@ def repeated_units(
 
     Args:
         unit: ``line``, or ``paragraph`` for text between blank lines.
-        min_bytes: Units with a shorter normal form always stay, as they recur by chance.
+        min_bytes: Units with a shorter normal form always stay; by default only blank ones.
         rank: An expression over ``documents`` that says whose copy to prefer. Null ranks last.
         passage_words: If given, a passage of that many words is also found inside units that
             differ. Fewer than half that many words stay at either end of it, and no repeat of up

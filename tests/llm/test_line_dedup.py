@@ -26,10 +26,20 @@ def test_later_copies_go_with_their_original_offsets(make_documents):
     after_first = 4 + len(disguised.encode())
     assert_rows(
         spans.drop("text_hash"),
-        [(2, 3, after_first, 1, 7), (2, after_first + 7, len(rows[0][1].encode()), 1, 7)],
+        [
+            (1, len(rows[1][1].encode()) - 6, len(rows[1][1].encode()), 1, 0),
+            (2, 3, after_first, 1, 7),
+            (2, after_first, after_first + 7, 1, 0),
+            (2, after_first + 7, len(rows[0][1].encode()), 1, 7),
+        ],
     )
     cut = cut_documents(documents, spans)
-    assert_rows(cut.select("doc_id", "text"), [(2, "é\nShort.\n"), *rows[1:]])
+    assert_rows(cut.select("doc_id", "text"), [(2, "é\n"), (1, f"Short.\n{LINE}\n"), *rows[2:]])
+
+
+def test_a_repeated_line_goes_however_short_and_blank_lines_stay(make_documents):
+    rows = [(n, f"All rights reserved.\n\n*\n \n{n}") for n in range(3)]
+    assert_rows(texts_after(make_documents(rows)), [rows[0], (1, "\n \n1"), (2, "\n \n2")])
 
 
 def test_paragraphs_are_compared_whole_however_they_are_wrapped(make_documents):
@@ -100,7 +110,7 @@ def test_whole_lines_match_a_single_pass_over_the_sample(spark, small_export):
         kept = ""
         for line in re.findall(r"[^\n]*\n?", text):
             normal = "".join(line.casefold().split())
-            kept += "" if normal in seen and len(normal.encode()) >= 24 else line
+            kept += "" if normal and normal in seen else line
             seen.add(normal)
         expected.append((doc_id, kept, len(text.encode()) - len(kept.encode())))
     assert any(row[2] for row in expected)
@@ -117,7 +127,7 @@ def test_the_query_cuts_all_repeated_lines_and_passages_and_nothing_new(spark, s
         written = data[start:end].decode()
         normal = written if kind == "passage" else "".join(written.casefold().split())
         first_end = first_ends.setdefault((kind, normal), (doc_id, end))
-        return first_end <= (doc_id, start) and len(normal.encode()) >= 24
+        return first_end <= (doc_id, start) and bool(normal)
 
     for doc_id, text in sorted(stored_rows(small_export, "documents", "doc_id", "text")):
         data, may_go = text.encode(), set()
