@@ -1,8 +1,8 @@
 """Removal of lines or paragraphs that occur earlier in the corpus, found by their digests.
 
-A passage that is pasted into the middle of a line leaves that line unique. So long units can also
-be hashed in overlapping parts. Where these start is chosen by their content alone (Schleimer et
-al., "Winnowing", 2003), so all copies of a passage have parts in common.
+A passage that is pasted into the middle of a line leaves that line unique. So texts can also be
+hashed in overlapping parts, which run across line breaks. Where these start is chosen by their
+content alone (Schleimer et al., "Winnowing", 2003), so all copies of a passage share some parts.
 """
 
 import re
@@ -48,13 +48,14 @@ def repeated_units(
         unit: ``line``, or ``paragraph`` for text between blank lines.
         min_bytes: Units with a shorter normal form always stay; by default only blank ones.
         rank: An expression over ``documents`` that says whose copy to prefer. Null ranks last.
-        passage_words: If given, a passage of that many words is also found inside units that
-            differ. Fewer than half that many words stay at either end of it, and no repeat of up
-            to half that many is touched. A part that overlaps its own earliest copy stays.
+        passage_words: If given, a passage of that many words is also found inside and across
+            units that differ. Fewer than half that many words stay at either end of it, and no
+            repeat of up to half that many is touched, unless it is a whole unit. A part that
+            overlaps its own earliest copy stays.
 
     Returns:
         A table of spans for ``spans.cut_documents`` or ``spans.cut_report``. Each covers one unit
-        and the line breaks after it, or one part of a unit. ``kept_doc_id`` and ``kept_start``
+        and the line breaks after it, or one part of a text. ``kept_doc_id`` and ``kept_start``
         locate the earliest copy.
     """
     if unit not in UNIT_ENDS:
@@ -111,7 +112,7 @@ def _digest_batch(
         breaks = [offset + found.end() for found in UNIT_ENDS[unit].finditer(data)]
         ranges += zip([offset, *breaks], [*breaks, offset + len(data)])
     if passage_words:
-        ranges = sorted({*ranges, *_parts(words, [start for start, _ in ranges], passage_words)})
+        ranges = sorted({*ranges, *_parts(words, passage_words)})
 
     places, digests = [], []
     for start, end in ranges:
@@ -126,10 +127,10 @@ def _digest_batch(
     return arrays.lists_by_owner(text, len(texts), start=start, end=end, digest=digest)
 
 
-def _parts(words: Words, unit_starts: list[int], passage_words: int) -> list[tuple[int, int]]:
-    """Byte ranges: of every ``passage_words`` words in a unit, the half with the lowest hash."""
-    unit = np.searchsorted(unit_starts, words.starts, side="right")
-    passages = np.flatnonzero(unit[: 1 - passage_words] == unit[passage_words - 1 :])
+def _parts(words: Words, passage_words: int) -> list[tuple[int, int]]:
+    """Byte ranges: of every ``passage_words`` words in a text, the half with the lowest hash."""
+    text, into_text = arrays.enumerate_stretches(np.diff(words.bounds))
+    passages = np.flatnonzero(text[: 1 - passage_words] == text[passage_words - 1 :])
     if not len(passages):
         return []
     size = passage_words // 2 + 1
@@ -143,8 +144,7 @@ def _parts(words: Words, unit_starts: list[int], passage_words: int) -> list[tup
     lowest = arrays.sliding_minimum(keys, choices)[passages]
     firsts = (lowest[arrays.changes(lowest)] & 0xFFFFFFFF).astype(np.int64)
     # Periodic text would otherwise give a part at every period.
-    into_unit = firsts - np.searchsorted(unit, unit[firsts])
-    firsts = firsts[arrays.changes(unit[firsts], hashes[firsts], into_unit // choices)]
+    firsts = firsts[arrays.changes(text[firsts], hashes[firsts], into_text[firsts] // choices)]
     return list(zip(words.starts[firsts].tolist(), words.ends[firsts + size - 1].tolist()))
 
 

@@ -128,7 +128,7 @@ def extendible_hash_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the lines and long parts of lines seen earlier, and where they were."""
+    """Each document without the lines and long passages seen earlier, and where they were."""
     documents = read_table(spark, sf_dir, "documents")
     return cut_report(documents, repeated_units(documents, passage_words=PASSAGE_WORDS)).selectExpr(
         "doc_id", "n_bytes", "n_removed", "n_spans", "removed", "string(kept) as text"

@@ -90,6 +90,25 @@ def test_every_passage_of_fifty_words_is_found_inside_other_lines(make_documents
         assert len(removed.split()) >= max(26, len(passage.split()) - 48)
 
 
+@pytest.mark.parametrize("size, line_words", [(51, 26), (200, 40)])
+def test_a_passage_is_found_across_line_breaks(make_documents, size, line_words):
+    def pasted(doc_id: int) -> tuple:
+        words = prose(doc_id % 100, size).split()
+        lines = (" ".join(words[at : at + line_words]) for at in range(0, size, line_words))
+        return doc_id, f"before{doc_id} " + "\n".join(lines) + f" after{doc_id}"
+
+    originals, copies = ([pasted(first + n) for n in range(40)] for first in (0, 100))
+    documents = make_documents([*copies, *originals])
+    report = cut_report(documents, repeated_units(documents, passage_words=50))
+    cuts = {row.doc_id: row.removed for row in report.where("n_removed > 0").collect()}
+
+    assert sorted(cuts) == [doc_id for doc_id, _ in copies]
+    for doc_id, text in copies:
+        ((start, end),) = cuts[doc_id]
+        for kept in (text.encode()[:start], text.encode()[end:]):
+            assert 1 <= len(kept.split()) <= 1 + 24
+
+
 def test_a_periodic_line_keeps_its_first_part_and_gives_few_spans(make_documents):
     documents = make_documents([(1, "ha " * 100_000)])
     spans = repeated_units(documents, passage_words=50)
@@ -133,16 +152,17 @@ def test_the_query_cuts_all_repeated_lines_and_passages_and_nothing_new(spark, s
         data, may_go = text.encode(), set()
         gone = {at for start, end in cuts[doc_id] for at in range(start, end)}
         for line in re.finditer(rb"[^\n]*\n?", data):
-            if is_repeat := repeats("line", *line.span()):
+            if repeats("line", *line.span()):
                 assert gone.issuperset(range(*line.span()))
                 may_go.update(range(*line.span()))
-            words = [word.span() for word in WORD.finditer(data, *line.span())]
-            for (start, _), (_, end) in zip(words, words[25:]):
-                if repeats("part", start, end):
-                    may_go.update(range(start, end))
-            for (start, _), (_, end) in zip(words, words[49:]):
-                if repeats("passage", start, end):
-                    assert not gone.isdisjoint(range(start, end))
-                    found_inside += not is_repeat
+        in_repeated_lines = set(may_go)
+        words = [word.span() for word in WORD.finditer(data)]
+        for (start, _), (_, end) in zip(words, words[25:]):
+            if repeats("part", start, end):
+                may_go.update(range(start, end))
+        for (start, _), (_, end) in zip(words, words[49:]):
+            if repeats("passage", start, end):
+                assert not gone.isdisjoint(range(start, end))
+                found_inside += in_repeated_lines.isdisjoint(range(start, end))
         assert gone <= may_go
     assert found_inside
