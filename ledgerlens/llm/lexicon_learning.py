@@ -3,7 +3,7 @@
 1. Spark counts every word and word stem, with and without its accents, in toxic and in clean
    documents. Those that stand mostly in toxic ones, more often than chance explains, become
    candidates. A few harmless words that begin with a stem do not spoil it: they become exceptions.
-2. The candidates are matched in the same documents. One that adds too little to a single better
+2. All candidates are matched in the same documents. One that adds too little to a single better
    candidate is dropped. This removes the harmless words of a toxic text that has many copies.
    The weight of each other term is the share of its documents that are toxic.
 3. The documents are scored, and the midpoint is set where the fewest of them are misjudged.
@@ -11,7 +11,7 @@
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -51,7 +51,6 @@ def learn_lexicon(
     start: Lexicon = Lexicon(),
     min_precision: float = 0.75,
     max_labelled_rows: int = 20_000,
-    max_terms: int = 2_000,
 ) -> Lexicon:
     """Extend and reweigh the lexicon ``start`` by ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -62,8 +61,7 @@ def learn_lexicon(
     Args:
         min_precision: The least share of a new term's occurrences that must be in toxic documents.
         max_labelled_rows: The bound on the labelled documents learned from, which are chosen by
-            the hash of their id. With ``max_terms`` it bounds all that is broadcast or collected.
-        max_terms: The most new terms to consider.
+            the hash of their id. All that is broadcast or collected comes from these documents.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -72,11 +70,11 @@ def learn_lexicon(
     sample = sample.groupBy("doc_id", "toxic").agg(F.max("data").alias("data"))
     sample = materialize(sample.select("data", "toxic").distinct(), "labelled")
 
-    candidates = _candidates(sample, min_precision, max_terms)
+    candidates = _candidates(sample, min_precision)
     priors = {**dict.fromkeys(candidates, _PRIOR_WEIGHT), **start.weights}
     match = partial(_match_batch, matcher=Matcher(_extended(start, priors, candidates)))
     matched = map_batches(sample, match, "toxic boolean, terms array<int>").where("size(terms) > 0")
-    lexicon = _extended(start, _weights(start, priors, matched.collect()), candidates)
+    lexicon = _extended(start, _weights(start, priors, _occurrences(matched)), candidates)
 
     weigh = partial(_density_batch, matcher=Matcher(lexicon))
     densities = map_batches(sample, weigh, "toxic boolean, density double").where("density > 0")
@@ -93,7 +91,7 @@ def _extended(
     return replace(start, weights=weights, exceptions=(*start.exceptions, *needed))
 
 
-def _candidates(sample: DataFrame, min_precision: float, max_terms: int) -> dict[str, list[str]]:
+def _candidates(sample: DataFrame, min_precision: float) -> dict[str, list[str]]:
     """The terms that mark toxic documents, with their exceptions; the most evident come first."""
     words = map_batches(sample, _count_batch, "word string, plain string, toxic long, total long")
     words = materialize(words.groupBy("word", "plain").agg(*_sums()), "word-counts")
@@ -107,10 +105,10 @@ def _candidates(sample: DataFrame, min_precision: float, max_terms: int) -> dict
 
     candidates: dict[str, list[str]] = {}
     if toxic and toxic < total:
-        strongest = _telling(terms, toxic / total, min_precision).take(max_terms)
-        candidates = {row.term: [] for row in strongest}
-        stems = [row.term for row in strongest if row.exceptions]
-        excepted = uses.where("is_harmless").where(F.col("term").isin(stems))
+        telling = _telling(terms, toxic / total, min_precision)
+        candidates = {row.term: [] for row in telling.select("term").collect()}
+        stems = telling.where("exceptions > 0")
+        excepted = uses.where("is_harmless").join(stems, "term", "left_semi")
         for term, word in excepted.select("term", "word").collect():
             candidates[term].append(word)
     release(words, terms)
@@ -201,28 +199,37 @@ def _density_batch(sample: pa.RecordBatch, matcher: Matcher) -> list:
     return [sample["toxic"], matcher.densities(sample["data"])]
 
 
+def _occurrences(matched: DataFrame) -> Iterator[tuple[int, list[int], int]]:
+    """Yield each matched term in order, with its toxic documents and its number of clean ones.
+
+    They are fetched a partition at a time, since a much-copied text repeats thousands of terms.
+    """
+    numbered = materialize(matched.withColumn("text", F.monotonically_increasing_id()), "matched")
+    uses = numbered.select("text", "toxic", F.explode("terms").alias("term"))
+    by_term = uses.groupBy("term").agg(
+        F.expr("collect_list(if(toxic, text, null))"), F.expr("count_if(not toxic)")
+    )
+    yield from by_term.orderBy("term").toLocalIterator(prefetchPartitions=True)
+    release(numbered)
+
+
 def _weights(
-    start: Lexicon, priors: Mapping[str, float], examples: Iterable[tuple[bool, list[int]]]
+    start: Lexicon, priors: Mapping[str, float], occurrences: Iterable[tuple[int, list[int], int]]
 ) -> dict[str, float]:
     """Go through the terms, best first, and weigh those that tell something of their own."""
-    toxic_with, clean_with = defaultdict(list), Counter()
-    for toxic, terms in examples:
-        for term in terms:
-            if toxic:
-                toxic_with[term].append(terms)
-            else:
-                clean_with[term] += 1
-
-    weights: dict[int, float] = {}
-    for term, (phrase, prior) in enumerate(priors.items()):
-        toxic, clean = len(toxic_with[term]), clean_with[term]
-        weight = (toxic + prior * _PRIOR_DOCUMENTS) / (toxic + clean + _PRIOR_DOCUMENTS)
-        better = {other for other in weights if weights[other] > weight - _PRECISION_MARGIN}
-        beside = Counter(other for terms in toxic_with[term] for other in terms if other in better)
-        own = toxic - max(beside.values(), default=0)
+    phrases, weights = list(priors), dict(start.weights)
+    kept_in: dict[int, list[str]] = defaultdict(list)
+    for term, texts, clean in occurrences:
+        phrase, toxic = phrases[term], len(texts)
+        weight = (toxic + priors[phrase] * _PRIOR_DOCUMENTS) / (toxic + clean + _PRIOR_DOCUMENTS)
+        beside = Counter(other for text in texts for other in kept_in[text])
+        shared = (n for other, n in beside.items() if weights[other] > weight - _PRECISION_MARGIN)
+        own = toxic - max(shared, default=0)
         if own >= max(MIN_DOCUMENTS, clean) or phrase in start.weights:
-            weights[term] = weight
-    return {phrase: weights[term] for term, phrase in enumerate(priors) if term in weights}
+            weights[phrase] = weight
+            for text in texts:
+                kept_in[text].append(phrase)
+    return {phrase: weights[phrase] for phrase in priors if phrase in weights}
 
 
 def _best_midpoint(examples: Iterable[tuple[bool, float]]) -> float | None:

@@ -1,6 +1,7 @@
 """Folding, lexicon matching and lexicon learning. The insults are made up for these tests."""
 
 import re
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -83,6 +84,20 @@ def test_a_stem_is_learned_but_not_the_other_words_of_a_copied_text(
     assert harmless == 0 < 0.5 < unseen
 
 
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_other_insult(
+    spark, make_documents, make_frame
+):
+    long_text = " ".join(f"{''.join(head)}pudding" for head in product("bcdfghjkmn", repeat=3))
+    rows = [(n, prose(n, 1000)) for n in range(600)]
+    rows += [(n, f"{prose(n, 40)} grobx") for n in range(600, 630)]
+    rows += [(n, f"{prose(n, 40)} snarfq") for n in range(630, 660)]
+    rows += [(n, f"{long_text} {'grobx ' * 20}{prose(n, 3)}") for n in range(660, 860)]
+    labels = make_frame(spark, [(n, int(n >= 600)) for n in range(860)], LABELS)
+    lexicon = learn_lexicon(make_documents(rows), labels)
+    copied, other, harmless = scores("you grobx", "you snarfq", long_text, lexicon=lexicon)
+    assert harmless == 0 < 0.5 < min(copied, other)
+
+
 def test_a_harmless_word_with_a_toxic_stem_becomes_an_exception(spark, make_documents, make_frame):
     rows = [(n, f"{prose(n, 40)} grobx grobxfield") for n in range(200)]
     rows += [(n, f"{prose(n, 40)} grobx{prose(n, 1)}") for n in range(200, 230)]
