@@ -15,12 +15,13 @@ from ledgerlens.llm.licenses import scan_licenses
 from ledgerlens.llm.line_dedup import repeated_units
 from ledgerlens.llm.packing import pack
 from ledgerlens.llm.scratch import materialize, short_lived_shuffles
-from ledgerlens.llm.sharding import build_directory
+from ledgerlens.llm.sharding import build_directory, write_shards
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.spans import cut_report
 from ledgerlens.llm.suffix_dedup import repeated_spans
 from ledgerlens.llm.tokens import token_pieces
 from ledgerlens.llm.toxicity import Lexicon, toxicity_score
+from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.staging import release, scratch_folder, scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -118,12 +119,18 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def extendible_hash_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's shard, with the shard's hash prefix and size."""
+    """Each document as read back from its written shard, with the shard's hash prefix and size."""
     documents = read_table(spark, sf_dir, "documents")
     directory = build_directory(documents, MAX_SHARD_BYTES)
+    folder = scratch_path(spark, "shards")
+    with short_lived_shuffles(spark):
+        write_shards(documents, directory, folder)
+    schema = documents.withColumn("shard_id", F.lit(None).cast("long")).schema
     n_bytes = F.length(utf8()).cast("long").alias("n_bytes")
-    return directory.assign(documents, keep=["doc_id", n_bytes]).selectExpr(
-        "doc_id", "n_bytes", "shard.*", "substring(bin(shard.shard_id), 2) as hash_prefix"
+    stored = spark.read.schema(schema).parquet(folder).select("doc_id", n_bytes, "shard_id")
+    shards = materialize(directory.shards, "shard-list")
+    return lookup(stored, shards, "shard_id", salt_on=["doc_id"]).selectExpr(
+        "doc_id", "n_bytes", *shards.columns, "substring(bin(shard_id), 2) as hash_prefix"
     )
 
 

@@ -1,8 +1,10 @@
 """Shards by extendible hashing."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
@@ -66,6 +68,27 @@ def test_an_empty_table_has_no_shards(make_documents):
     assert members_by_shard(make_documents([])) == {}
 
 
+@pytest.mark.parametrize("rows", [ROWS[:100] + odd_rows(), []])
+def test_the_query_lists_the_shards_that_it_wrote(
+    spark, make_documents, tmp_path, monkeypatch, rows
+):
+    make_documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "MAX_SHARD_BYTES", LIMIT)
+    monkeypatch.setattr(queries, "scratch_path", lambda _, purpose: str(tmp_path / purpose))
+    result = queries.extendible_hash_sharding(spark, str(tmp_path))
+
+    written, expected = [], []
+    for file in tmp_path.glob("shards/shard_id=*/*.parquet"):
+        shard_id = int(file.parent.name.removeprefix("shard_id="))
+        members = [(row["doc_id"], row["text"]) for row in pq.ParquetFile(file).read().to_pylist()]
+        sizes = [(doc_id, len((text or "").encode())) for doc_id, text in members]
+        expected += [(*size, shard_id, len(sizes), sum(n for _, n in sizes)) for size in sizes]
+        written += members
+    assert Counter(written) == Counter(rows)
+    listed = result.select("doc_id", "n_bytes", "shard_id", "shard_rows", "shard_bytes")
+    assert_rows(listed, expected)
+
+
 def test_the_query_runs_no_python_on_executors(spark, small_export):
     result = queries.extendible_hash_sharding(spark, small_export)
     assert result.where("shard_id is not null").count() == 200
