@@ -30,16 +30,13 @@ BLOCK_END = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\w\x80-\xff\n]*+
 
 _SCAN_SCHEMA = (
     "doc_id long, n_words long, mentions array<struct<word long, label string>>, "
-    "blocks array<struct<first_word long, ranks array<long>>>"
+    "blocks array<struct<first_word long, ranks array<long>, places array<int>, words array<int>>>"
 )
 _INDEX_SCHEMA = (
-    "rank long, template_place int, label string, template array<long>, needed int, size int"
+    "rank long, template_place int, label string, template array<long>, needed int, size int, "
+    "wording array<long>"
 )
-
-# A block that names the Lesser GPL also holds all that it shares with the GPL's notice.
-_IS_BEST = """one -> not exists(matches, other ->
-    size(array_except(one.shared, other.shared)) = 0
-    and (size(other.shared) > size(one.shared) or other.containment > one.containment))"""
+_BEST_SCHEMA = "row long, first_word long, matches array<struct<label string, containment double>>"
 
 
 def scan_licenses(
@@ -51,8 +48,9 @@ def scan_licenses(
     """Find the blocks that contain a license template, and the places that name a license.
 
     Of the templates that a block meets, one is left out if another accounts for the same words
-    and fits better; equal fits both stay. Null and empty texts have no words and no labels. Long
-    texts are scanned whole. Every row is answered by itself, whatever its id.
+    and fits better, with any further words standing within the notice itself. Otherwise both stay.
+    Null and empty texts have no words and no labels. Long texts are scanned whole. Every row is
+    answered by itself, whatever its id.
 
     Args:
         templates: For each label, its notices.
@@ -104,16 +102,18 @@ def _prefix_index(
     entries = []
     for label, notices in templates.items():
         for notice in notices:
-            ranks = sorted({rank[word] for word in plain_words(notice)})
+            wording = [rank[word] for word in plain_words(notice)]
+            ranks = sorted(set(wording))
             needed = math.ceil(len(ranks) * min_containment - 1e-9)
-            prefix = enumerate(ranks[: len(ranks) - needed + 1])
-            entries += [(word, place, label, ranks, needed, len(ranks)) for place, word in prefix]
+            for place, word in enumerate(ranks[: len(ranks) - needed + 1]):
+                entries.append((word, place, label, ranks, needed, len(ranks), wording))
     return entries
 
 
 def _matches(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
     blocks = scanned.select("row", F.inline("blocks"))
-    tokens = blocks.select("*", F.posexplode("ranks").alias("block_place", "rank"))
+    word_sets = blocks.drop("places", "words")
+    tokens = word_sets.select("*", F.posexplode("ranks").alias("block_place", "rank"))
     verified = (
         lookup(tokens, prefixes, "rank", "inner", salt_on=["row", "first_word"])
         .where("size(ranks) >= needed")
@@ -122,15 +122,64 @@ def _matches(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
         .where("size(shared) >= needed and array_min(shared) = rank")
         .selectExpr("*", "size(shared) / size as containment")
     )
-    return (
+    met = (
         verified.groupBy("row", "first_word")
-        .agg(F.expr("collect_list(struct(label, containment, shared)) as matches"))
-        .selectExpr("row", "first_word", f"inline(filter(matches, {_IS_BEST}))")
+        .agg(F.expr("collect_list(struct(label, containment, shared, wording)) as matches"))
+        .join(blocks.drop("ranks"), ["row", "first_word"])
+    )
+    return (
+        map_batches(met, _best_batch, _BEST_SCHEMA)
+        .select("row", "first_word", F.inline("matches"))
         .groupBy("row")
         .agg(F.expr("collect_set(struct(first_word, label, containment)) as matches"))
     )
 
 
+def _best_batch(blocks: pa.RecordBatch) -> list:
+    best = []
+    for block in blocks.to_pylist():
+        matches, word_at = block["matches"], dict(zip(block["places"], block["words"]))
+        kept = (one for one in matches if not _is_displaced(one, matches, word_at))
+        best.append([(one["label"], one["containment"]) for one in kept])
+    return [blocks["row"], blocks["first_word"], best]
+
+
+def _is_displaced(one: dict, matches: list[dict], word_at: dict[int, int]) -> bool:
+    """Whether each notice that meets ``one`` is a better match's, as the Lesser GPL's is."""
+    shared, fit = set(one["shared"]), (len(one["shared"]), one["containment"])
+    better = [
+        other
+        for other in matches
+        if shared.issubset(other["shared"]) and (len(other["shared"]), other["containment"]) > fit
+    ]
+    return bool(better) and all(
+        any(_stands_at(other, first, last, word_at) for other in better)
+        for first, last in _notices(shared, word_at)
+    )
+
+
+def _notices(shared: set[int], word_at: dict[int, int]) -> list[tuple[int, int]]:
+    """The first and last places of the shortest stretches that hold all the ``shared`` words."""
+    latest, found = {}, []
+    for place, word in word_at.items():
+        if word in shared:
+            latest[word] = place
+            if len(latest) == len(shared):
+                found.append((min(latest.values()), place))
+    shortest = min(last - first for first, last in found)
+    return [(first, last) for first, last in found if last - first == shortest]
+
+
+def _stands_at(match: dict, first: int, last: int, word_at: dict[int, int]) -> bool:
+    """Whether all of a match's words lie in a stretch, or continue it as its template does."""
+    wording = match["wording"]
+    for word in reversed(wording[: wording.index(word_at[first])]):
+        first -= word_at.get(first - 1) == word
+    for word in wording[wording.index(word_at[last]) + 1 :]:
+        last += word_at.get(last + 1) == word
+    return set(map(word_at.get, range(first, last + 1))).issuperset(match["shared"])
+
+
 def _count_batch(texts: pa.RecordBatch, vocabulary: list[bytes]) -> tuple:
     indices = Words(texts["data"]).indices_in(vocabulary)
     return np.unique(indices[indices >= 0], return_counts=True)
@@ -170,13 +219,19 @@ def _mentions(words: Words, ranks: np.ndarray, phrases: list[tuple[list[int], st
 
 
 def _blocks(words: Words, ranks: np.ndarray, prefix_ranks: list[int]) -> pa.Array:
-    """The sorted distinct template words of each block that has a word of some prefix."""
+    """The template words of each block that has a word of some prefix.
+
+    ``ranks`` has them sorted and distinct, and ``words`` as they stand, at their ``places``.
+    """
     breaks = np.searchsorted(words.starts, [end.start() for end in BLOCK_END.finditer(words.data)])
     block_starts = np.union1d(words.bounds, breaks)
     known = np.flatnonzero(ranks >= 0)
     block = block_starts[np.searchsorted(block_starts, known, side="right") - 1]
     is_wanted = np.isin(block, block[np.isin(ranks[known], prefix_ranks)])
-    block, block_ranks = np.divmod(np.unique((block << 32 | ranks[known])[is_wanted]), 1 << 32)
+    known, block = known[is_wanted], block[is_wanted]
+    bounds = np.append(np.flatnonzero(changes(block)), len(block)).astype(np.int32)
+    places = (known - block).astype(np.int32)
+    block, block_ranks = np.divmod(np.unique(block << 32 | ranks[known]), 1 << 32)
 
     first, _ = stretches(changes(block))
     text = words.text_of(block[first])
@@ -185,4 +240,6 @@ def _blocks(words: Words, ranks: np.ndarray, prefix_ranks: list[int]) -> pa.Arra
         len(words.bounds) - 1,
         first_word=block[first] - words.bounds[text],
         ranks=pa.ListArray.from_arrays(np.append(first, len(block)).astype(np.int32), block_ranks),
+        places=pa.ListArray.from_arrays(bounds, places),
+        words=pa.ListArray.from_arrays(bounds, ranks[known]),
     )

@@ -30,6 +30,21 @@ def test_notices_get_their_labels(make_documents):
     assert_rows(found, [(doc_id, expected.get(text, "")) for doc_id, text in rows])
 
 
+def test_only_words_within_a_notice_displace_its_label(make_documents):
+    expected = {
+        "xq nd zv\nLicensed under CC BY-NC 4.0.": "cc-by-nc,cc-by-nc-nd",
+        "xq nd\nLicensed under CC BY-NC 4.0.": "cc-by-nc,cc-by-nc-nd",
+        "Licensed under CC BY 4.0 by Vek SA.": "cc-by,cc-by-sa",
+        "Licensed under CC BY, maps licensed under CC BY-ND.": "cc-by,cc-by-nd",
+        "A lesser tool, licensed under the GNU General Public License.": "gpl,lgpl",
+        "Licensed under CC BY-NC-ND 4.0.": "cc-by-nc-nd",
+        "# Licensed under CC BY-\n# NC-SA 4.0.": "cc-by-nc-sa",
+        "Licensed under the GNU Lesser General Public License.": "lgpl",
+    }
+    found = scan_licenses(make_documents(list(enumerate(expected))), phrases={})
+    assert_rows(found.selectExpr("doc_id", "array_join(labels, ',')"), enumerate(expected.values()))
+
+
 def test_the_filters_lose_no_block_that_meets_the_threshold(spark_at_scale, make_documents):
     chance = random.Random(5)
     sizes = {"a": 3, "b": 7, "c": 12}
