@@ -60,9 +60,9 @@ class _File(NamedTuple):
     first_place: int
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder of headed CSV files, one per task."""
-    files.replacing_writer(rows, path).options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
+    """Replace ``path`` with a folder of CSV files, one per task and by default headed."""
+    files.replacing_writer(rows, path).options(**_DIALECT).csv(path, header=header)
 
 
 def read_export(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
