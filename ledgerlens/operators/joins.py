@@ -107,6 +107,25 @@ def flag_orphans(
     return child
 
 
+def absent_ids(used: DataFrame, known: DataFrame) -> DataFrame:
+    """The different values in the one column of ``used`` that the same column of ``known`` lacks.
+
+    Spark would move an anti-join below the removal of repeats, and so shuffle every row.
+    """
+    both = union_all([used, known.withColumn("_known", F.lit(True))])
+    ids = both.groupBy(*used.columns).agg(F.max("_known").alias("_known"))
+    return ids.where("_known is null").drop("_known")
+
+
+def flag_listed(rows: DataFrame, ids: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+    """Add ``flags`` that are true where their column is null or among a few different ``ids``."""
+    for flag, column in flags.items():
+        listed = F.broadcast(ids.toDF(column).withColumn(flag, F.lit(True)))
+        is_flagged = F.isnull(column) | F.isnotnull(flag)
+        rows = rows.join(listed, column, "left").select(*rows.columns, is_flagged.alias(flag))
+    return rows
+
+
 def attach_by_group(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the other columns of ``figures``, which has one row per group.
 

@@ -81,8 +81,8 @@ def with_orphan_flags(rows: DataFrame, table: str, parent: DataFrame, raw: DataF
     """Add a table's orphan flags.
 
     If the parent's ids are too many to broadcast, joining to them would shuffle the whole rows
-    again for each flag. Then only the raw ids are joined, and the few orphans are matched to the
-    rows by their own id, which removing the repeats has already partitioned them by.
+    again for each flag. Then the ids that the parent lacks are broadcast instead. If even those are
+    too many, only the raw ids are joined, and the orphans are matched to the rows by their own id.
 
     Args:
         rows: The first copies among the ``raw`` rows, with their ``source_seq``.
@@ -95,7 +95,13 @@ def with_orphan_flags(rows: DataFrame, table: str, parent: DataFrame, raw: DataF
 
     pointers = raw.unpivot([own_id, SOURCE_SEQ], list(flags.values()), "_column", "_pointer")
     known = parent.select(F.col(parent_id).alias("_pointer")).distinct()
-    broken = lookup(pointers.where("_pointer is not null"), known, "_pointer", "left_anti")
+    pointers = pointers.where("_pointer is not null")
+    if broadcast_limit(rows.sparkSession) >= 0:
+        unknown = stage(absent_ids(pointers.select("_pointer"), known), "unknown-ids")
+        if fits_broadcast(unknown):
+            return flag_listed(rows, unknown, flags)
+
+    broken = lookup(pointers, known, "_pointer", "left_anti")
     first_broken = broken.groupBy(own_id).agg(
         *(
             F.min(F.when(F.col("_column") == column, F.col(SOURCE_SEQ))).alias(flag)
