@@ -16,6 +16,10 @@ MAX_SALTED_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
+# In stored bytes. A task holds its share of the tables in memory, at many times that size.
+_FACT_BYTES_PER_TASK = 16 << 20
+_TABLE_BYTES_PER_TASK = 2 << 20
+
 
 def lookup(
     facts: DataFrame,
@@ -43,6 +47,46 @@ def lookup(
     return salted_join(facts, table, keys, how, hot, salt_on)
 
 
+def lookup_all(
+    facts: DataFrame, key: str, row_id: str, tables: Sequence[tuple[DataFrame, Sequence[str]]]
+) -> DataFrame:
+    """Left-join several tables whose keys all include ``key``, shuffling ``facts`` once at most.
+
+    Tables too large to broadcast are dealt to the same partitions as the facts, by ``key``, and
+    the facts stream past them unsorted. The facts of a hot key are dealt by ``row_id`` instead.
+    Its table rows follow them if they have that id, and are otherwise copied to every partition.
+
+    Args:
+        tables: Stored or staged tables, each with its further key columns.
+    """
+    small, large = [], []
+    for table, further in tables:
+        (small if sizing.fits_broadcast(table) else large).append((table, [key, *further]))
+    if large:
+        count = max(
+            sizing.partitions_for(facts, _FACT_BYTES_PER_TASK),
+            *(sizing.partitions_for(table, _TABLE_BYTES_PER_TASK) for table, _ in large),
+        )
+        hot = find_hot_keys(facts, [key])
+        is_hot = key_hash_in([key], hot) if hot else F.lit(False)
+        by_key, by_row = (F.pmod(F.hash(name), count) for name in (key, row_id))
+        own = F.when(is_hot, by_row).otherwise(by_key)
+        every = F.when(is_hot, F.sequence(F.lit(0), F.lit(count - 1))).otherwise(F.array(by_key))
+        part = f"_part_{uuid.uuid4().hex}"
+
+        def dealt(rows: DataFrame, to: Column) -> DataFrame:
+            return rows.withColumn(part, to).repartitionById(count, part)
+
+        facts = dealt(facts, own)
+        for table, keys in large:
+            shares = dealt(table, own if row_id in keys else F.explode(every))
+            facts = facts.join(shares.hint("shuffle_hash"), [part, *keys], "left")
+        facts = facts.drop(part)
+    for table, keys in small:
+        facts = facts.join(F.broadcast(table), keys, "left")
+    return facts
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Return the hashes of the keys, null included, that a sample shows to be hot."""
     if sizing.too_small_for_skew(rows):

@@ -7,6 +7,9 @@ DEFAULT_HOT_GROUP_ROWS = 40_000
 
 _TYPICAL_STORED_ROW_BYTES = 32
 
+# Spark reports exabytes for rows whose size it cannot tell.
+_UNKNOWN_BYTES = 1 << 53
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Return Spark's estimate of the size of ``rows``, but no more than the size of its inputs.
@@ -45,6 +48,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """Return the session's shuffle partitions, or more if each would get over ``bytes_each``."""
+    size = estimated_bytes(rows)
+    needed = size // bytes_each + 1 if size < _UNKNOWN_BYTES else 1
+    return max(shuffle_partitions(rows.sparkSession), needed)
+
+
 def hot_group_rows(spark: SparkSession) -> int:
     """Return the number of rows below which a group is never worth splitting."""
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.concurrency import run_together
-from ledgerlens.fields import EVIDENCE, ID, ORIGIN, TIME
-from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.sizing import fits_broadcast
+from ledgerlens.fields import ID, ORIGIN, TIME
+from ledgerlens.operators.joins import lookup, lookup_all
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk import rules
 from ledgerlens.plans.risk.baselines import Baselines, high_amount, usual_ceilings
@@ -64,9 +63,9 @@ def score_against(
 
 
 def staged_bursts(transactions: DataFrame, settings: ScoringRules) -> DataFrame:
-    """The id and ``burst_start`` of the transactions that fire the burst rule."""
+    """The id, payer and ``burst_start`` of the transactions that fire the burst rule."""
     hits = burst_hits(transactions.select(ID, ORIGIN, TIME), settings)
-    return stage(hits.select(ID, "burst_start"), "bursts")
+    return stage(hits.select(ID, ORIGIN, "burst_start"), "bursts")
 
 
 def _apply_rules(
@@ -76,21 +75,13 @@ def _apply_rules(
     baselines: Baselines,
     settings: ScoringRules,
 ) -> DataFrame:
-    """Join the evidence to whole rows if no shuffle by payer is needed, else to narrow ones."""
-    is_direct = fits_broadcast(origins) and fits_broadcast(baselines.ceilings)
-    if is_direct:
-        rows = lookup(lookup(transactions, origins, ORIGIN), baselines.ceilings, ORIGIN)
-    else:
-        payers = stage(origins.join(baselines.ceilings, ORIGIN, "full"), "payers")
-        rows = lookup(transactions.select(*EVIDENCE), payers, ORIGIN)
+    """Join all evidence to the rows by their payer, and judge them."""
+    evidence = [(origins, []), (baselines.ceilings, []), (bursts, [ID])]
     flags = rules.rule_flags(settings, baselines.high_amount)
-    flagged = rows.join(bursts, ID, "left").withColumns(
+    flagged = lookup_all(transactions, ORIGIN, ID, evidence).withColumns(
         {rules.RULES[name].column: flag for name, flag in flags.items()}
     )
-    scored = with_score(flagged, settings)
-    if not is_direct:
-        scored = transactions.join(scored.select(ID, *SCORE_COLUMNS), ID)
-    return scored.select(*transactions.columns, *SCORE_COLUMNS)
+    return with_score(flagged, settings).select(*transactions.columns, *SCORE_COLUMNS)
 
 
 def with_score(flagged: DataFrame, settings: ScoringRules = DEFAULT_RULES) -> DataFrame:
