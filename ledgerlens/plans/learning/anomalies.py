@@ -6,13 +6,13 @@ account does something at least that unusual. The score is the sum of the four (
 so 7 means that the four chances multiply to about one in a thousand.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.concurrency import for_each
 from ledgerlens.fields import ID, ORIGIN, SCORE, TIME
 from ledgerlens.functions.numbers import log_scale, or_zero
-from ledgerlens.operators.joins import lookup
+from ledgerlens.operators.joins import lookup_all
 from ledgerlens.operators.ordered import OrderedGroups, running_sum
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.risk.rules import is_suspect
@@ -45,10 +45,11 @@ def anomaly_scores(scored: DataFrame) -> DataFrame:
     )
     rows = stage(rows, "habits")
 
-    judged = _with_amount_surprise(rows)
+    sums = _level_sums(rows)
     surprises = for_each(rows.sparkSession, habits, lambda habit: _habit_surprises(rows, habit))
-    for habit, per_value in surprises.items():
-        judged = lookup(judged, per_value, [ORIGIN, habit], skewed_like=rows)
+    learned = [(sums, []), *((per_value, [habit]) for habit, per_value in surprises.items())]
+    judged = lookup_all(rows, ORIGIN, ID, learned)
+    judged = judged.withColumn("amount_surprise", _amount_surprise(sums))
 
     parts = {reason: or_zero(f"{reason}_surprise") for reason in ["amount", *habits]}
     reasons = (F.struct(parts[name].alias("size"), F.lit(name).alias("name")) for name in parts)
@@ -69,25 +70,28 @@ def missed_anomalies(scored: DataFrame, min_score: float = REPORTED_SCORE) -> Da
     return ranked.select("anomaly_rank", *_SHOWN, "anomaly_score", "main_reason")
 
 
-def _with_amount_surprise(rows: DataFrame) -> DataFrame:
-    """Judge each log amount, high or low, against the other amounts of its account."""
+def _level_sums(rows: DataFrame) -> DataFrame:
+    """The count, sum and sum of squares of each account's log amounts."""
     sums = rows.groupBy(ORIGIN).agg(
         F.count("level").alias("levels"),
         F.sum("level").alias("level_sum"),
         F.sum(F.pow("level", 2)).alias("level_squares"),
     )
-    sums = stage(sums, "levels")
+    return stage(sums, "levels")
+
+
+def _amount_surprise(sums: DataFrame) -> Column:
+    """Judge each log amount, high or low, against the other amounts of its account."""
     whole_bank = sums.agg(F.sum("levels"), F.sum("level_sum"), F.sum("level_squares"))
     count, total, squares = whole_bank.first()
     if not count:
-        return rows.withColumn("amount_surprise", F.lit(0.0))
+        return F.lit(0.0)
 
     level, others = F.col("level"), F.col("levels") - 1 + _PRIOR_ROWS
     mean = (F.col("level_sum") - level + _PRIOR_ROWS * total / count) / others
     mean_square = (F.col("level_squares") - level**2 + _PRIOR_ROWS * squares / count) / others
     squared_distance = (level - mean) ** 2 / F.greatest(mean_square - mean**2, F.lit(_MIN_VARIANCE))
-    surprise = _DEGREES_OF_FREEDOM / 2 * F.log1p(squared_distance / _DEGREES_OF_FREEDOM)
-    return lookup(rows, sums, ORIGIN).withColumn("amount_surprise", surprise)
+    return _DEGREES_OF_FREEDOM / 2 * F.log1p(squared_distance / _DEGREES_OF_FREEDOM)
 
 
 def _habit_surprises(rows: DataFrame, habit: str) -> DataFrame:
