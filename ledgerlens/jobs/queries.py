@@ -14,7 +14,7 @@ from ledgerlens.bank import open_export
 from ledgerlens.functions.columns import holds
 from ledgerlens.functions.dates import midnight
 from ledgerlens.jobs import control_totals, incremental, redating, refresh, strict_load
-from ledgerlens.operators.staging import scratch_path, scratch_scope, stage
+from ledgerlens.operators.staging import scratch_path, scratch_scope
 from ledgerlens.plans.dashboard.measures import HEADLINE_MEASURES
 from ledgerlens.plans.dashboard.model import DashboardModel
 from ledgerlens.plans.reporting import kpis, views
@@ -72,7 +72,8 @@ def score_transactions(
     """Score every transaction from 0 to 100, store and export the result, and log the hits."""
     warehouse = _warehouse(spark, output_dir)
     with scratch_scope(spark):
-        refresh.store_scores(open_export(spark, data_dir, rules).scored_table(), rules, warehouse)
+        scored = open_export(spark, data_dir, rules).scored_by_month()
+        refresh.store_scores(scored, rules, warehouse)
     return warehouse.read_table(schemas.SCORED_TABLE, schemas.SCORED)
 
 
@@ -158,7 +159,7 @@ def rescore_after_new_batch(
 ) -> DataFrame:
     """Store the scores of earlier years, add this year's rows, and list the scores that move."""
     bank = open_export(spark, data_dir)
-    transactions = stage(bank.clean_table("transactions"), "transactions")
+    transactions = bank.staged_transactions()
     is_old = holds(F.col("transaction_date") < midnight(new_from or start_of_year(bank.cut_off)))
     table = incremental.score_table(spark, output_dir or scratch_path(spark, "scores"))
     incremental.add_to_scores(table, transactions.where(is_old), bank.origins)

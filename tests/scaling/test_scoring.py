@@ -1,5 +1,24 @@
+from pyspark.sql import DataFrameWriter
+
 from ledgerlens.bank import open_export
+from ledgerlens.jobs.queries import score_transactions
 
 
 def test_scoring_shuffles_the_amounts_once(spark_at_scale, awkward_export, shuffles_of):
     assert len(shuffles_of(open_export(spark_at_scale, awkward_export).scores, "amount")) == 1
+
+
+def test_one_shuffle_of_whole_rows_scores_them_and_gathers_their_months(
+    spark_at_scale, awkward_export, tmp_path, monkeypatch, shuffles_of
+):
+    written, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str, **options) -> None:
+        written[path.rpartition("/")[2]] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    files = score_transactions(spark_at_scale, awkward_export, str(tmp_path)).inputFiles()
+    assert len(shuffles_of(written["transactions_flagged"], "description")) == 1
+    months = {path.rpartition("/")[0] for path in files}
+    assert len(files) < len(months) + 8
