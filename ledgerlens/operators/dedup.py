@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import ColumnOrName
 from ledgerlens.operators import sizing
+from ledgerlens.operators.sieves import sift
 from ledgerlens.operators.staging import stage
 from ledgerlens.schemas import SOURCE_SEQ
 
@@ -35,8 +36,8 @@ def dedup_by_key(
 def dedup_by_id(rows: DataFrame, key: str) -> DataFrame:
     """``dedup_by_key`` for a large table in which most values of the integer ``key`` occur once.
 
-    Only the ids are shuffled to find the repeated ones. Unless those are too many to broadcast,
-    all other rows stay where they are, unsorted.
+    Only the ids are shuffled to find the repeated ones, and the other rows stay where they are,
+    unsorted. If the repeated ids are too many to broadcast, a sieve picks out their rows.
 
     Args:
         rows: Read several times, so it should be stored, staged or cheaply derived.
@@ -44,10 +45,10 @@ def dedup_by_id(rows: DataFrame, key: str) -> DataFrame:
     limit = sizing.broadcast_limit(rows.sparkSession)
     if limit < 0 or sizing.fits_broadcast(rows):
         return dedup_by_key(rows, [key])
-    ids = rows.select(key).dropna()
-    repeated = stage(ids.groupBy(key).count().where("count > 1").select(key), "repeated-ids")
+    repeated = stage(rows.groupBy(key).count().where("count > 1").select(key), "repeated-ids")
     if repeated.count() * _ID_BYTES > limit:
-        return dedup_by_key(rows, [key])
+        singles, candidates = sift(rows, repeated)
+        return singles.unionByName(dedup_by_key(candidates, [key]))
     marks = F.broadcast(repeated.withColumn("_repeats", F.lit(True)))
     marked = rows.join(marks, key, "left")
     is_single = F.isnull("_repeats") & F.isnotnull(key)
