@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import all_of
 from ledgerlens.operators import sizing
+from ledgerlens.operators.sieves import flag_candidates
 
 # Keys past this rank hold under a thousandth of the rows each. They are joined unsalted, and
 # adaptive execution splits any partition that is still too large.
@@ -170,6 +171,23 @@ def flag_listed(rows: DataFrame, ids: DataFrame, flags: Mapping[str, str]) -> Da
     return rows
 
 
+def flag_among_many(
+    rows: DataFrame, ids: DataFrame, flags: Mapping[str, str], skewed_like: DataFrame
+) -> DataFrame:
+    """``flag_listed`` for staged ``ids`` too many to broadcast. Only likely rows are shuffled."""
+    marked = rows
+    for flag, column in flags.items():
+        marked = flag_candidates(marked, ids.toDF(column), flag)
+    is_clear = all_of(~F.col(flag) for flag in flags)
+    clear = marked.where(is_clear).withColumns({flag: F.isnull(flags[flag]) for flag in flags})
+    likely = marked.where(~is_clear).drop(*flags)
+    for flag, column in flags.items():
+        listed = ids.toDF(column).withColumn(flag, F.lit(True))
+        likely = lookup(likely, listed, column, skewed_like=skewed_like)
+        likely = likely.withColumn(flag, F.isnull(column) | F.isnotnull(flag))
+    return clear.unionByName(likely)
+
+
 def attach_by_group(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the other columns of ``figures``, which has one row per group.
 

@@ -18,7 +18,13 @@ from ledgerlens.functions.columns import ColumnOrName, as_column, built_once, ho
 from ledgerlens.functions.numbers import parse_number
 from ledgerlens.functions.text import normalize_text, standard_name
 from ledgerlens.operators.dedup import dedup_by_id, dedup_by_key, dedup_exact
-from ledgerlens.operators.joins import absent_ids, flag_listed, flag_orphans, lookup
+from ledgerlens.operators.joins import (
+    absent_ids,
+    flag_among_many,
+    flag_listed,
+    flag_orphans,
+    lookup,
+)
 from ledgerlens.operators.sizing import broadcast_limit, fits_broadcast
 from ledgerlens.operators.staging import stage
 from ledgerlens.schemas import SOURCE_SEQ
@@ -82,7 +88,8 @@ def with_orphan_flags(rows: DataFrame, table: str, parent: DataFrame, raw: DataF
 
     If the parent's ids are too many to broadcast, joining to them would shuffle the whole rows
     again for each flag. Then the ids that the parent lacks are broadcast instead. If even those are
-    too many, only the raw ids are joined, and the orphans are matched to the rows by their own id.
+    too many, a sieve picks the rows to join to them. In a session that broadcasts nothing, only the
+    raw ids are joined, and the orphans are matched to the rows by their own id.
 
     Args:
         rows: The first copies among the ``raw`` rows, with their ``source_seq``.
@@ -100,6 +107,7 @@ def with_orphan_flags(rows: DataFrame, table: str, parent: DataFrame, raw: DataF
         unknown = stage(absent_ids(pointers.select("_pointer"), known), "unknown-ids")
         if fits_broadcast(unknown):
             return flag_listed(rows, unknown, flags)
+        return flag_among_many(rows, unknown, flags, skewed_like=raw)
 
     broken = lookup(pointers, known, "_pointer", "left_anti")
     first_broken = broken.groupBy(own_id).agg(
