@@ -31,6 +31,9 @@ _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
 _SAMPLED_ROWS_PER_SLICE = 100
 
+# In stored bytes. A task sorts its rows in memory at many times that size.
+_SORTED_BYTES_PER_TASK = 4 << 20
+
 _SLICE = "_slice"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -157,13 +160,14 @@ class OrderedGroups:
         groups = cls(rows, keys, order, cuts)
         lagged = {name: F.lag(*lag).over(groups._within_slice) for name, lag in lags.items()}
         if not cuts:
-            return replace(groups, _sliced=rows.withColumns(lagged))
+            dealt = groups._dealt(rows) if lags else rows
+            return replace(groups, _sliced=dealt.withColumns(lagged))
 
         rows = cuts.count_marks(rows, "_marks", operator.ge, [*keys, *order])
         own_slice = F.expr("_marks div 2")
         if lags:
             with_copies = F.expr("explode(sequence(_marks div 2, (_marks + 1) div 2))")
-            rows = rows.withColumn(_SLICE, with_copies).withColumns(lagged)
+            rows = groups._dealt(rows.withColumn(_SLICE, with_copies)).withColumns(lagged)
             rows = rows.where(F.col(_SLICE) == own_slice)
         else:
             rows = rows.withColumn(_SLICE, own_slice)
@@ -219,6 +223,14 @@ class OrderedGroups:
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys).orderBy(*self._order)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Give the window over a large table enough partitions to sort each without spilling."""
+        count = sizing.fewest_partitions(self._sliced, _SORTED_BYTES_PER_TASK)
+        spark = rows.sparkSession
+        if count <= min(sizing.shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+            return rows
+        return rows.repartition(count, *self._slice_keys)
+
     def _before_each_slice(self, totals: Mapping[str, Running]) -> DataFrame:
         """The totals over all earlier slices, for the cut groups: at most two rows per cut."""
         subtotals = (

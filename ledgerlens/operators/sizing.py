@@ -50,9 +50,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def partitions_for(rows: DataFrame, bytes_each: int) -> int:
     """Return the session's shuffle partitions, or more if each would get over ``bytes_each``."""
+    return max(shuffle_partitions(rows.sparkSession), fewest_partitions(rows, bytes_each))
+
+
+def fewest_partitions(rows: DataFrame, bytes_each: int) -> int:
+    """Return how many partitions keep each within ``bytes_each``; one if the size is unknown."""
     size = estimated_bytes(rows)
-    needed = size // bytes_each + 1 if size < _UNKNOWN_BYTES else 1
-    return max(shuffle_partitions(rows.sparkSession), needed)
+    return size // bytes_each + 1 if size < _UNKNOWN_BYTES else 1
 
 
 def hot_group_rows(spark: SparkSession) -> int:
