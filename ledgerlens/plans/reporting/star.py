@@ -32,5 +32,5 @@ def to_star_schema(bank: Bank) -> dict[str, DataFrame]:
         if name != "transactions"
     }
     tables["fact_transaction"] = bank.scored_table()
-    tables["dim_date"] = dim_date(bank.table("transactions"))
+    tables["dim_date"] = dim_date(tables["fact_transaction"])
     return {name: schemas.conform(tables[name], layout) for name, layout in schemas.STAR.items()}
