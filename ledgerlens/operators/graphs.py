@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import fraction, or_zero
-from ledgerlens.operators.joins import find_hot_keys, lookup, salted_join, union_all
+from ledgerlens.operators.joins import lookup, repeated_join, union_all
 from ledgerlens.operators.staging import restage, stage
 
 # Staging costs a write, and a longer plan costs time to optimize and to recompute after a loss.
@@ -81,7 +81,6 @@ def personalized_pagerank(
         ``seeds`` with each node's ``rank``.
     """
     moves = _transitions(edges, seeds)
-    hot = find_hot_keys(moves, _NODE)
     restart = seeds.sparkSession.range(1, numPartitions=1).selectExpr(
         "id as node", "true as is_restart"
     )
@@ -89,12 +88,13 @@ def personalized_pagerank(
     passed_on = ["target as node", "to_restart as is_restart", f"{damping}D * share * mass as mass"]
 
     masses, earlier = restart.withColumn("mass", F.lit(1.0)), []
-    for step in range(1, steps + 1):
-        received = salted_join(moves, masses, _NODE, "inner", hot).selectExpr(*passed_on)
-        masses = received.unionByName(fresh).groupBy(*_NODE).agg(F.sum("mass").alias("mass"))
-        if step % _STEPS_PER_STAGE == 0 or step == steps:
-            masses = restage(masses, "ranks", *earlier)
-            earlier = [masses]
+    with repeated_join(moves, _NODE, sized_like=seeds) as along_moves:
+        for step in range(1, steps + 1):
+            received = along_moves(masses).selectExpr(*passed_on)
+            masses = received.unionByName(fresh).groupBy(*_NODE).agg(F.sum("mass").alias("mass"))
+            if step % _STEPS_PER_STAGE == 0 or step == steps:
+                masses = restage(masses, "ranks", *earlier)
+                earlier = [masses]
 
     restart_mass = masses.where("is_restart").select("mass").scalar()
     ranks = seeds.join(masses.where("not is_restart"), "node", "left")

@@ -1,7 +1,8 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 # In stored bytes. A task holds its share of the tables in memory, at many times that size.
 _FACT_BYTES_PER_TASK = 16 << 20
 _TABLE_BYTES_PER_TASK = 2 << 20
+_KEPT_BYTES_PER_TASK = 32 << 20
 
 
 def lookup(
@@ -131,6 +133,43 @@ def salted_join(
     return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
+@contextmanager
+def repeated_join(
+    facts: DataFrame, keys: Sequence[str], sized_like: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that inner-joins ``facts`` to a table with one row per key.
+
+    The facts are salted and shuffled once, and cached until the block ends, so each join moves
+    only its table and sorts nothing. A lost partition is computed again from the files.
+
+    Args:
+        facts: Stored or staged.
+        sized_like: Stored or staged, and about as large as the largest table.
+    """
+    spark = facts.sparkSession
+    # The fewer the partitions, the more a sum after the join can combine before its shuffle.
+    count = max(
+        min(spark.sparkContext.defaultParallelism, sizing.shuffle_partitions(spark)),
+        sizing.fewest_partitions(facts, _KEPT_BYTES_PER_TASK),
+        sizing.fewest_partitions(sized_like, _TABLE_BYTES_PER_TASK),
+    )
+    hot = find_hot_keys(facts, keys)
+    salts = F.when(key_hash_in(keys, hot), count * 4).otherwise(1) if hot else F.lit(1)
+    on = [*keys, "_salt"] if hot else list(keys)
+    dealt = facts.withColumn("_salt", F.pmod(F.hash("*"), salts)).repartition(count, *on).persist()
+
+    def join(table: DataFrame) -> DataFrame:
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied.hint("shuffle_hash"), on).drop("_salt")
+
+    try:
+        # Spark plans with the partitioning of a cache only once that is filled.
+        dealt.count()
+        yield join
+    finally:
+        dealt.unpersist()
+
+
 def flag_orphans(
     child: DataFrame,
     parent: DataFrame,
