@@ -141,7 +141,8 @@ class RawBank(Bank):
 
     @cached_property
     def movements(self) -> DataFrame:
-        return self.table("transactions")
+        is_staged = "history" in vars(self)
+        return self.history if is_staged else self.table("transactions")
 
     @cached_property
     def origins(self) -> DataFrame:

@@ -51,7 +51,11 @@ def lookup(
 
 
 def lookup_all(
-    facts: DataFrame, key: str, row_id: str, tables: Sequence[tuple[DataFrame, Sequence[str]]]
+    facts: DataFrame,
+    key: str,
+    row_id: str,
+    tables: Sequence[tuple[DataFrame, Sequence[str]]],
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join several tables whose keys all include ``key``, shuffling ``facts`` once at most.
 
@@ -61,6 +65,7 @@ def lookup_all(
 
     Args:
         tables: Stored or staged tables, each with its further key columns.
+        skewed_like: A frame with the same keys as ``facts`` that is cheaper to sample.
     """
     small, large = [], []
     for table, further in tables:
@@ -70,7 +75,7 @@ def lookup_all(
             sizing.partitions_for(facts, _FACT_BYTES_PER_TASK),
             *(sizing.partitions_for(table, _TABLE_BYTES_PER_TASK) for table, _ in large),
         )
-        hot = find_hot_keys(facts, [key])
+        hot = find_hot_keys(facts if skewed_like is None else skewed_like, [key])
         is_hot = key_hash_in([key], hot) if hot else F.lit(False)
         by_key, by_row = (F.pmod(F.hash(name), count) for name in (key, row_id))
         own = F.when(is_hot, by_row).otherwise(by_key)

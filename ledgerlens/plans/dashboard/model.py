@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.bank import Bank
+from ledgerlens.fields import ID
 from ledgerlens.functions.columns import all_of
-from ledgerlens.operators.joins import attach_by_group, lookup, union_all
+from ledgerlens.operators.joins import attach_by_group, lookup, lookup_all, union_all
 from ledgerlens.operators.profiling import count_duplicates, tally
 from ledgerlens.operators.staging import stage
 from ledgerlens.plans.dashboard import measures as m
@@ -95,6 +96,13 @@ def _summed(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataF
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
 
 
+def _filtered(rows: DataFrame, names: Sequence[str], selection: _Selection) -> DataFrame:
+    """Drop the rows that the filters exclude, or only their values if their groups are to stay."""
+    if selection.filters and selection.keep_empty_groups:
+        return rows.withColumns({name: F.when(selection.condition, F.col(name)) for name in names})
+    return rows.where(selection.condition) if selection.filters else rows
+
+
 class DashboardModel:
     """The four detail views and the calendar, and measures over them.
 
@@ -196,6 +204,8 @@ class DashboardModel:
 
         The rows are summed per key before each step up, so a join meets a hot account or a hot
         customer as a few subtotals. Only a grouping as fine as single accounts needs salting.
+        Subtotals per account and period would be nearly as many as the transactions, so those
+        meet all their owners' attributes in one join instead.
         """
         is_by_owner = set(selection.by) <= set(m.reachable_attributes(m.ACCOUNTS))
         is_fact = table == m.TRANSACTIONS
@@ -209,13 +219,14 @@ class DashboardModel:
         while True:
             here = selection.restricted_to(m.ATTRIBUTES[table])
             grouped += here.by
-            if here.filters and here.keep_empty_groups:
-                rows = rows.withColumns({n: F.when(here.condition, F.col(n)) for n in names})
-            elif here.filters:
-                rows = rows.where(here.condition)
+            rows = _filtered(rows, names, here)
             link = m.LINKS.get(table)
             if not link or selection.attributes.isdisjoint(m.reachable_attributes(link.parent)):
                 return _summed(rows, grouped, names)
+            if not set(grouped).isdisjoint(m.CALENDAR_ATTRIBUTES):
+                above = selection.restricted_to(m.reachable_attributes(link.parent))
+                rows = self._with_owners(rows.select(ID, link.column, *grouped, *names), above)
+                return _summed(_filtered(rows, names, above), [*grouped, *above.by], names)
             table = link.parent
             rows = _summed(rows.withColumn("_key", F.col(link.column)), ["_key", *grouped], names)
             parent = self.table(table).withColumn("_key", F.col(m.UNIQUE_KEYS[table]))
@@ -224,6 +235,18 @@ class DashboardModel:
             else:
                 rows = lookup(stage(rows, "subtotals"), parent, "_key", salt_on=grouped)
 
+    def _with_owners(self, transactions: DataFrame, selection: _Selection) -> DataFrame:
+        """Add the selected attributes of the paying account and of its customer."""
+        payer, owners = m.LINKS[m.TRANSACTIONS].column, self.table(m.ACCOUNTS)
+        if not selection.attributes.isdisjoint(m.ATTRIBUTES[m.CUSTOMERS]):
+            customers = self.table(m.CUSTOMERS)
+            customers = customers.withColumn("_key", F.col(m.UNIQUE_KEYS[m.CUSTOMERS]))
+            accounts = owners.withColumnRenamed(m.LINKS[m.ACCOUNTS].column, "_key")
+            owners = lookup(accounts, customers, "_key")
+        account_key = F.col(m.UNIQUE_KEYS[m.ACCOUNTS]).alias(payer)
+        owners = stage(owners.select(account_key, *sorted(selection.attributes)), "owners")
+        return lookup_all(transactions, payer, ID, [(owners, [])], skewed_like=self._unscored())
+
     def _transactions(self, values: Mapping[str, str], selection: _Selection) -> DataFrame:
         """The transactions, scored only if need be, and without months that cannot count."""
         used = " ".join([*values.values(), *selection.attributes])
