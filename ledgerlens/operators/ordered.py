@@ -7,8 +7,9 @@ window per slice. The result is always that of the plain window:
 
 * For running totals, each slice is handed the subtotal of the slices before it.
 * For lags, the last rows of each slice are also copied to the start of the next.
+* For sums over a whole group, the cut groups are summed apart and their sums broadcast.
 
-Ordinary groups are one slice and pay nothing for either.
+Ordinary groups are one slice and pay nothing for any of this.
 """
 
 from __future__ import annotations
@@ -108,7 +109,8 @@ def _find_cuts(
     if sizing.too_small_for_skew(rows):
         return None
     spark = rows.sparkSession
-    slices = min(sizing.shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    partitions = sizing.partitions_for(rows, _SORTED_BYTES_PER_TASK)
+    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
     slice_rows = max(rows.count() // slices, sizing.hot_group_rows(spark))
     per_slice = max(min(slice_rows, _SAMPLED_ROWS_PER_SLICE), 2 * overlap)
 
@@ -134,6 +136,7 @@ class OrderedGroups:
         history.with_running({"spent": running_sum("amount")}).rows
     """
 
+    _source: DataFrame
     _sliced: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
@@ -157,7 +160,7 @@ class OrderedGroups:
         """
         lags = lags or {}
         cuts = _find_cuts(rows, keys, order, max((back for _, back in lags.values()), default=0))
-        groups = cls(rows, keys, order, cuts)
+        groups = cls(rows, rows, keys, order, cuts)
         lagged = {name: F.lag(*lag).over(groups._within_slice) for name, lag in lags.items()}
         if not cuts:
             dealt = groups._dealt(rows) if lags else rows
@@ -200,6 +203,29 @@ class OrderedGroups:
         }
         return replace(self, _sliced=rows.withColumns(merged).drop(*carried))
 
+    def with_sums(self, terms: Mapping[str, Column]) -> OrderedGroups:
+        """Add, under each name, a term's sum over the whole group, in the window's own shuffle.
+
+        Args:
+            terms: Expressions on the columns of the rows that were given to ``of``.
+        """
+        whole_slice = Window.partitionBy(*self._slice_keys)
+        rows = self._sliced.withColumns(
+            {name: F.sum(term).over(whole_slice) for name, term in terms.items()}
+        )
+        if not self._cuts:
+            return replace(self, _sliced=rows)
+
+        whole = {name: f"_whole_{name}" for name in terms}
+        cut_groups = (
+            self._source.where(self._cuts.in_cut_group)
+            .groupBy(*self._keys)
+            .agg(*(F.sum(term).alias(whole[name]) for name, term in terms.items()))
+        )
+        rows = attach_by_group(rows, F.broadcast(cut_groups), self._keys)
+        sums = {name: F.coalesce(whole[name], name) for name in terms}
+        return replace(self, _sliced=rows.withColumns(sums).drop(*whole.values()))
+
     def with_group_columns(self, table: DataFrame) -> OrderedGroups:
         """Left-join a table with one row per group, without shuffling the rows again.
 

@@ -1,7 +1,11 @@
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerlens.bank import open_export
 from ledgerlens.jobs.queries import score_transactions
+from ledgerlens.settings import ScoringRules
+from tests.builders import write_export
+from tests.comparison import assert_same_rows
 
 
 def test_scoring_shuffles_the_amounts_once(spark_at_scale, awkward_export, shuffles_of):
@@ -22,3 +26,21 @@ def test_one_shuffle_of_whole_rows_scores_them_and_gathers_their_months(
     assert len(shuffles_of(written["transactions_flagged"], "description")) == 1
     months = {path.rpartition("/")[0] for path in files}
     assert len(files) < len(months) + 8
+
+
+@pytest.mark.parametrize("base", [10, 10**15])
+def test_sums_along_the_timelines_judge_close_calls_exactly(any_spark, tmp_path, base):
+    # The mean is base and the deviation is 1, so the highest amounts lie exactly on the limit.
+    few, many = [-1, 0, 1], [*[-1] * 30, 0, *[1] * 30]
+    offsets = {1: few, 2: many, 3: [0, *few], 4: [0, *many], None: [0, *many]}
+    payments = [
+        {"account_origin_id": payer, "amount": amount}
+        for payer, steps in offsets.items()
+        for amount in [None, *(f"{base + step}.00" for step in steps)]
+    ]
+    rules = ScoringRules(outlier_sigmas=1, outlier_min_count=3)
+    bank = open_export(any_spark, write_export(tmp_path, transactions=payments), rules)
+    scored = bank.scored_by_month().collect()
+    outliers = [row.account_origin_id for row in scored if row.rule_r1_amount_outlier]
+    assert sorted(outliers) == [3, *[4] * 30]
+    assert_same_rows(scored, bank.scored_table().collect())

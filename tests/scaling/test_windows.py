@@ -13,3 +13,12 @@ def test_a_large_table_is_sorted_in_more_partitions_than_the_session_has(spark):
     parts = lagged.select(F.spark_partition_id().alias("part"), is_right.alias("is_right"))
     sizes = [size for _, size in parts.groupBy("part").agg(F.count_if("is_right")).collect()]
     assert sum(sizes) == 800_000 and max(sizes) < 400_000
+
+
+def test_a_large_table_cuts_its_hot_group_finer_than_the_session_would(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    rows = session.range(800_000).selectExpr("id", "0 as key", "xxhash64(id) as value")
+    slices = OrderedGroups.of(stage(rows, "rows"), ["key"], ["id"]).slice_sizes()
+    sizes = [row["count"] for row in slices.collect()]
+    assert sum(sizes) == 800_000 and max(sizes) < 150_000
